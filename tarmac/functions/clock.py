@@ -17,19 +17,17 @@ def clock_text(hhmm: Column) -> Column:
 
     Impossible times keep their digits: 5 is ``00:05``, -5 is ``-0:05``, 12345 is ``12:345``.
     """
-    padded = (
-        F.when((hhmm > 999) | (hhmm < -99), hhmm.cast("string"))
-        .when(hhmm >= 0, F.lpad(hhmm.cast("string"), 4, "0"))
-        .otherwise(F.concat(F.lit("-"), F.lpad((-hhmm).cast("string"), 3, "0")))
-    )
-    return F.overlay(padded, F.lit(":"), 3, 0)
+    # Padding is several times cheaper than formatting, which only impossible times need.
+    padded, formatted = F.lpad(hhmm.cast("string"), 4, "0"), F.format_string("%04d", hhmm)
+    digits = F.when(hhmm.between(0, 9999), padded).when(hhmm.isNotNull(), formatted)
+    return F.concat(F.substring(digits, 1, 2), F.lit(":"), F.substr(digits, F.lit(3)))
 
 
 def clock_minute(text: Column) -> Column:
     """Minutes after midnight, 0 to 1440, for a `clock_text`; null for an impossible time."""
-    hours, minutes = F.substring(text, 1, 2), F.substring(text, 4, 2)
-    possible = (F.octet_length(text) == 5) & text.between("00:00", "24:00") & (minutes < "60")
-    return F.when(possible, hours.try_cast("int") * 60 + minutes.try_cast("int"))
+    hhmm = F.replace(text, F.lit(":")).try_cast("int")
+    hours, minutes = (hhmm / 100).cast("int"), hhmm % 100
+    return F.when(hhmm.between(0, 2400) & (minutes < 60), hours * 60 + minutes)
 
 
 def minutes_until(start_minute: Column, end_minute: Column) -> Column:

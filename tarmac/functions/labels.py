@@ -25,8 +25,8 @@ def dominant(amounts: Mapping[str, Column]) -> Column:
     Null if that amount is 0 or if all amounts are null.
     """
     top = F.greatest(*amounts.values())
-    position = F.array_position(F.array(*amounts.values()), top).cast("int")
-    return F.when(top != 0, F.get(F.lit(list(amounts)), position - 1))
+    position = F.array_position(F.array(*amounts.values()), F.when(top != 0, top))
+    return F.get(F.lit(list(amounts)), position.cast("int") - 1)
 
 
 def composite_key(parts: Sequence[Column], separator: str = "", missing: str = "-") -> Column:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]*)? *\z"
-_BARE_FRACTION = r"^ *[+-]?\.[0-9]+ *\z"
+_NUMBER = r"^ *+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++) *+\z"
 _NONZERO_FRACTION = r"\.0*[1-9]"
 _DATE = r"(?s)^ *(?!0000)[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)? *\z"
 
@@ -19,10 +18,14 @@ def blank_to_null(text: Column) -> Column:
 def to_number(text: Column) -> Column:
     """Decimal text as a 32-bit integer, cut toward zero: ``-3.7`` is -3, ``1e3`` is null.
 
-    Only the digits before the point are cast, so no floating-point error can carry over.
+    Nearly all values look like ``930.0``. Such text can hold no exponent, ``NaN`` or other form
+    that a cast would wrongly accept, so it skips the pattern, which costs three times as much.
+    Other numbers get a 0 after the point, so that no run of nines can round them up.
     """
-    whole_part = F.substring_index(text, ".", 1).try_cast("int")
-    return F.when(text.rlike(_NUMBER), whole_part).when(text.rlike(_BARE_FRACTION), 0)
+    is_usual = text.endswith(".0") & (text >= "+")
+    smaller_fraction = F.replace(text, F.lit("."), F.lit(".0"))
+    decimal = F.when(is_usual, text).when(text.rlike(_NUMBER), smaller_fraction)
+    return decimal.try_cast("double").try_cast("int")
 
 
 def has_fraction(text: Column) -> Column:

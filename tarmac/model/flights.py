@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tarmac.functions.clock import clock_minute, clock_text, moment, nearest_moment
 from tarmac.functions.labels import composite_key, dominant
 from tarmac.functions.parsing import blank_to_null, is_positive, to_date, to_number
-from tarmac.sources.schemas import FLIGHT_COLUMNS, FLIGHT_NUMBER_COLUMNS, column_names
+from tarmac.sources.schemas import (
+    FLIGHT_CODE_COLUMNS,
+    FLIGHT_COLUMNS,
+    FLIGHT_NUMBER_COLUMNS,
+    column_names,
+)
 
 FACT_SCHEMA = (
     "pk string, dt date, airline_iata_code string, flight_number int, origin_airport string, "
@@ -39,57 +44,43 @@ CLOCK_SOURCES = {
     "wheels_on_time": "wheels_on",
 }
 
-# Delivered columns that enter the fact under another name.
-_FACT_NAMES = {
-    "fl_date": "dt",
-    "op_carrier": "airline_iata_code",
-    "op_carrier_fl_num": "flight_number",
-    "origin": "origin_airport",
-    "dest": "destination_airport",
-    "dep_delay": "delay_time",
-}
-
 
 def to_facts(delivered: DataFrame) -> DataFrame:
     """One fact row per delivered row, in a batch or a stream; never drops or refuses one.
 
-    Columns other than the delivered CSV columns, such as ``batch_date``, pass through.
+    Columns other than the delivered CSV columns, such as ``batch_date``, pass through. A query
+    that uses only some fact columns reads and parses only the delivered columns behind them.
     """
     extras = [name for name in delivered.columns if name not in FLIGHT_COLUMNS]
-    return (
-        delivered.select(*_typed_columns(), *extras)
-        .withColumns(_derived_columns())
-        .withColumn("pk", _primary_key())
-        .select(*FACT_COLUMNS, *extras)
-    )
-
-
-def read_value(name: str) -> Column:
-    """A delivered column as the date, number or code that it holds."""
-    if name == "fl_date":
-        return to_date(F.col(name))
-    return to_number(F.col(name)) if name in FLIGHT_NUMBER_COLUMNS else blank_to_null(F.col(name))
+    return delivered.select(*_fact_columns(), *extras)
 
 
 @cache
-def _typed_columns() -> list[Column]:
-    return [read_value(name).alias(_FACT_NAMES.get(name, name)) for name in FLIGHT_COLUMNS]
-
+def _fact_columns() -> list[Column]:
+    """The fact as a single projection.
 
-@cache
-def _derived_columns() -> dict[str, Column]:
-    return {
-        **{name: clock_text(F.col(source)) for name, source in CLOCK_SOURCES.items()},
-        "is_delayed": is_positive(F.col("delay_time")),
-        "delay_is_carrier": is_positive(F.col("carrier_delay")),
-        "main_delay_reason": dominant({cause: F.col(f"{cause}_delay") for cause in DELAY_REASONS}),
-        "is_cancelled": F.col("cancelled") == 1,
+    Spark then parses each value once, in a small method of its own. In a chain of projections
+    all parsing lands in one generated method, which is too long for the JVM to compile.
+    """
+    number = {name: to_number(F.col(name)) for name in FLIGHT_NUMBER_COLUMNS}
+    code = {name: blank_to_null(F.col(name)) for name in FLIGHT_CODE_COLUMNS}
+    fact = {
+        "dt": to_date(F.col("fl_date")),
+        "airline_iata_code": code["op_carrier"],
+        "flight_number": number["op_carrier_fl_num"],
+        "origin_airport": code["origin"],
+        "destination_airport": code["dest"],
+        **{name: clock_text(number[source]) for name, source in CLOCK_SOURCES.items()},
+        **{name: number[name] for name in ("air_time", "crs_elapsed_time", "actual_elapsed_time")},
+        "delay_time": number["dep_delay"],
+        "is_delayed": is_positive(number["dep_delay"]),
+        "delay_is_carrier": is_positive(number["carrier_delay"]),
+        "main_delay_reason": dominant({name: number[f"{name}_delay"] for name in DELAY_REASONS}),
+        "is_cancelled": number["cancelled"] == 1,
+        "cancellation_code": code["cancellation_code"],
     }
-
-
-@cache
-def _primary_key() -> Column:
-    return composite_key([F.col(name) for name in KEY_FIELDS])
+    fact["pk"] = composite_key([fact[name] for name in KEY_FIELDS])
+    return [fact[name].alias(name) for name in FACT_COLUMNS]
 
 
 def to_facts_with_text(delivered: DataFrame) -> DataFrame:

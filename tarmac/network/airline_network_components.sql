@@ -5,7 +5,8 @@ WITH RECURSIVE links AS (
     SELECT airline_iata_code, destination_airport, origin_airport FROM flown_legs
 ),
 connected AS (
-    SELECT DISTINCT airline_iata_code, here AS airport, here FROM links
+    SELECT DISTINCT airline_iata_code, here AS airport, here
+    FROM links WHERE airline_iata_code IS NOT NULL
     UNION
     SELECT airline_iata_code, airport, there FROM connected JOIN links USING (airline_iata_code, here)
 )

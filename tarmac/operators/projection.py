@@ -15,4 +15,4 @@ def select_once(rows: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     scan belong before this call.
     """
     named = [value.alias(name) for name, value in derived.items()]
-    return rows.select(F.inline(F.array(F.struct(*columns, *named))))
+    return rows.select(*columns, *named).select(F.inline(F.array(F.struct("*"))))
