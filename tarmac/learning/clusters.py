@@ -43,10 +43,9 @@ def airport_types(
         return profiles.withColumn("cluster", F.lit(0))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = [
-        partial(KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit, points)
-        for seed in range(starts)
-    ]
+    # Each step of the initialisation finds a new point, so even a few points fill all clusters.
+    options = {"k": clusters, "initSteps": clusters - 1, "maxIter": 50, "predictionCol": "cluster"}
+    fits = [partial(KMeans(seed=seed, **options).fit, points) for seed in range(starts)]
     best = min(side_by_side(flights.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).drop("features")
 

@@ -52,11 +52,16 @@ def to_facts(delivered: DataFrame) -> DataFrame:
     that uses only some fact columns reads and parses only the delivered columns behind them.
     """
     extras = [name for name in delivered.columns if name not in FLIGHT_COLUMNS]
-    return delivered.select(*_fact_columns(), *extras)
+    return delivered.select(*_fact_columns().values(), *extras)
+
+
+def with_key(delivered: DataFrame) -> DataFrame:
+    """Delivered rows, still as text, with ``pk`` and the typed key fields added."""
+    return delivered.select("*", *[_fact_columns()[name] for name in ("pk", *KEY_FIELDS)])
 
 
 @cache
-def _fact_columns() -> list[Column]:
+def _fact_columns() -> dict[str, Column]:
     """The fact as a single projection.
 
     Spark then parses each value once, in a small method of its own. In a chain of projections
@@ -80,13 +85,23 @@ def _fact_columns() -> list[Column]:
         "cancellation_code": code["cancellation_code"],
     }
     fact["pk"] = composite_key([fact[name] for name in KEY_FIELDS])
-    return [fact[name].alias(name) for name in FACT_COLUMNS]
+    return {name: fact[name].alias(name) for name in FACT_COLUMNS}
+
+
+def delivered_text() -> Column:
+    """Over delivered rows: the CSV columns as one value, equal only for a verbatim repeat."""
+    return F.array(*[blank_to_null(F.col(name)) for name in FLIGHT_COLUMNS])
 
 
-def to_facts_with_text(delivered: DataFrame) -> DataFrame:
-    """`to_facts`, with the delivered CSV columns kept verbatim in the struct ``text``."""
-    text = F.struct(*[blank_to_null(F.col(name)).alias(name) for name in FLIGHT_COLUMNS])
-    return to_facts(delivered.withColumn("text", text))
+def has_readable_key() -> Column:
+    """Over delivered rows: `has_complete_key` of their fact rows, without typing the rest."""
+    parts = [
+        to_date(F.col("fl_date")),
+        to_number(F.col("crs_dep_time")),
+        blank_to_null(F.col("op_carrier")),
+        to_number(F.col("op_carrier_fl_num")),
+    ]
+    return F.least(*[part.isNotNull() for part in parts])
 
 
 def has_complete_key() -> Column:

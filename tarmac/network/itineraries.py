@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.model.flights import ROUTE, arrival_delay, cancelled
@@ -98,10 +98,9 @@ def cheapest_ways(offers: DataFrame, travellers: Sequence[Traveller] = TRAVELLER
             "smooth_chance": F.col("smooth_chance") * leg["smooth_chance"],
             **{name: F.col(name) + leg[name] for name in ("changes", "travel_minutes", "cost")},
         }
-        continued = onward.join(ways, "inner").where(leg[DESTINATION] != F.col(ORIGIN))
-        return continued.withColumns(longer).drop("leg")
+        return ways.where(leg[DESTINATION] != F.col(ORIGIN)).withColumns(longer).drop("leg")
 
-    return best_labels(direct, ["traveller", *ROUTE], ["cost"], fly_on)
+    return best_labels(direct, ["traveller", *ROUTE], ["cost"], onward, fly_on)
 
 
 def _cheapest_legs(

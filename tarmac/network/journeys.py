@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.clock import wall_clock
 from tarmac.model.flights import ROUTE, arrival_delay, planned_arrival, planned_departure
 from tarmac.model.views import flights_in
-from tarmac.network.legs import DESTINATION, ORIGIN, busiest_origin, flown_legs
+from tarmac.network.legs import DESTINATION, ORIGIN, flown_legs
 from tarmac.operators.lookup import Lookup
 from tarmac.operators.paths import best_labels
 from tarmac.operators.projection import select_once
@@ -23,11 +23,11 @@ def leg_counts(flights: DataFrame) -> DataFrame:
     columns = [ORIGIN, "stop", "legs", "first_stop"]
 
     def fly_on(ways: DataFrame) -> DataFrame:
-        longer = routes.join(ways, "inner").where(F.col("next") != F.col(ORIGIN))
+        longer = ways.where(F.col("next") != F.col(ORIGIN))
         return longer.select(ORIGIN, "next", F.col("legs") + 1, "first_stop").toDF(*columns)
 
     direct = routes.table.select("stop", "next", F.lit(1), "next").toDF(*columns)
-    ways = best_labels(direct, [ORIGIN, "stop"], ["legs", "first_stop"], fly_on)
+    ways = best_labels(direct, [ORIGIN, "stop"], ["legs", "first_stop"], routes, fly_on)
     return ways.withColumnRenamed("stop", DESTINATION)
 
 
@@ -47,26 +47,24 @@ def reliable_paths(
     """
     punctual = F.count_if(arrival_delay() < late_minutes)
     routes = Lookup(
-        flown_legs(flights)
-        .groupBy(*ROUTE)
+        _hops(flown_legs(flights))
+        .groupBy("airport", "next")
         .agg(F.count("*").alias("flights"), ((punctual + 1) / (F.count("*") + 2)).alias("chance")),
-        [ORIGIN],
+        ["airport"],
     )
-    start = F.lit(source or busiest_origin(routes.table)).cast("string")
+    start = _start(source, routes.table)
 
-    def arrive(legs: DataFrame) -> DataFrame:
+    def fly_on(ways: DataFrame) -> DataFrame:
         # The search looks for least labels, so the reliability travels with its sign reversed.
-        return legs.where(F.col(DESTINATION) != start).select(
-            F.col(DESTINATION).alias("airport"),
+        return ways.where(F.col("next") != start).select(
+            F.col("next").alias("airport"),
             (F.col("negated") * F.col("chance")).alias("negated"),
-            F.col(ORIGIN).alias("previous_airport"),
+            F.col("airport").alias("previous_airport"),
         )
 
-    def fly_on(ways: DataFrame) -> DataFrame:
-        return arrive(routes.join(ways.withColumnRenamed("airport", ORIGIN), "inner"))
-
-    direct = arrive(routes.table.where(F.col(ORIGIN) == start).withColumn("negated", F.lit(-1.0)))
-    return best_labels(direct, ["airport"], ["negated"], fly_on).select(
+    from_start = routes.table.where(F.col("airport") == start)
+    direct = fly_on(from_start.withColumn("negated", F.lit(-1.0)))
+    return best_labels(direct, ["airport"], ["negated"], routes, fly_on).select(
         "airport", start.alias("source"), F.abs("negated").alias("reliability"), "previous_airport"
     )
 
@@ -82,32 +80,32 @@ def first_arrivals(
     """For each day, how early its timetable gets one from ``source`` to each other airport.
 
     The source is by default the busiest airport. All days are searched together, and each pass
-    adds one flight to the journeys that the pass before improved.
+    adds one flight to the journeys that the pass before improved. Journeys are at most one per day
+    and airport, so they go to the timetable, which stays where it is.
     """
     times = {"departure": planned_departure(), "arrival": planned_arrival()}
     timetable = Lookup(
-        select_once(flown_legs(flights), "dt", *ROUTE, **times)
+        select_once(_hops(flown_legs(flights)), "dt", "airport", "next", **times)
         .dropna()
-        .groupBy("dt", *ROUTE, "departure")
+        .groupBy("dt", "airport", "next", "departure")
         .agg(F.min("arrival").alias("arrival"), F.count("*").alias("flights")),
-        ["dt", ORIGIN],
+        ["dt", "airport"],
     )
-    start = F.lit(source or busiest_origin(timetable.table)).cast("string")
+    start = _start(source, timetable.table)
 
     def arrive(legs: DataFrame, changed: bool) -> DataFrame:
         return (
-            legs.where(F.col(DESTINATION) != start)
-            .groupBy("dt", F.col(DESTINATION).alias("airport"))
+            legs.where(F.col("next") != start)
+            .groupBy("dt", F.col("next").alias("airport"))
             .agg(F.min("arrival").alias("reached"), F.lit(changed).alias("changed"))
         )
 
     def fly_on(journeys: DataFrame) -> DataFrame:
-        onward = timetable.join(journeys.withColumnRenamed("airport", ORIGIN), "inner")
         in_time = F.col("departure") >= F.col("reached") + min_layover
-        return arrive(onward.where(in_time), changed=True)
+        return arrive(journeys.where(in_time), changed=True)
 
-    direct = arrive(timetable.table.where(F.col(ORIGIN) == start), changed=False)
-    return best_labels(direct, ["dt", "airport"], ["reached", "changed"], fly_on).select(
+    direct = arrive(timetable.table.where(F.col("airport") == start), changed=False)
+    return best_labels(direct, ["dt", "airport"], ["reached", "changed"], timetable, fly_on).select(
         "dt",
         "airport",
         start.alias("source"),
@@ -119,3 +117,17 @@ def first_arrivals(
 def earliest_arrivals(spark: SparkSession, archive: str) -> DataFrame:
     """`first_arrivals` from an archive's busiest airport."""
     return first_arrivals(flights_in(spark, archive))
+
+
+def _hops(legs: DataFrame) -> DataFrame:
+    """Legs that lead from ``airport`` to ``next``."""
+    return legs.withColumnsRenamed({ORIGIN: "airport", DESTINATION: "next"})
+
+
+def _start(source: str | None, hops: DataFrame) -> Column:
+    """``source``, or else the airport with the most ``flights``; the smallest code on a tie."""
+    if source is None:
+        totals = hops.groupBy("airport").agg(F.sum("flights").alias("flights"))
+        busiest = totals.orderBy(F.desc("flights"), "airport").first()
+        source = busiest.airport if busiest else None
+    return F.lit(source).cast("string")

@@ -13,10 +13,3 @@ ORIGIN, DESTINATION = ROUTE
 def flown_legs(flights: DataFrame) -> DataFrame:
     """The operated flights between two different airports, listed in dim_airports or not."""
     return flights.where((F.col(ORIGIN) != F.col(DESTINATION)) & ~cancelled())
-
-
-def busiest_origin(edges: DataFrame) -> str | None:
-    """The origin with the greatest sum of ``flights``; the smallest code on a tie."""
-    origins = edges.groupBy(ORIGIN).agg(F.sum("flights").alias("flights"))
-    busiest = origins.orderBy(F.desc("flights"), ORIGIN).first()
-    return busiest[ORIGIN] if busiest else None

@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.lookup import Lookup
-from tarmac.operators.paths import best_labels
+from tarmac.workspace import checkpoint_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``graph``, ``node`` and ``component`` from undirected links ``(graph, node, target)``.
 
-    A component is named by its least node, whose name spreads one link further with each pass.
-    That suits networks of hubs, in which no node is more than a few links from any other.
+    A link joins two different nodes, and a component is named by its least node. Links are moved
+    towards lesser nodes until each component is a star about its least one. The passes grow with
+    the logarithm of a component's size, and not with its diameter (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014).
     """
-    node, target = F.col("node"), F.col("target")
-    both_ways = F.array(F.struct(node, target), F.struct(target.alias("node"), node.alias("target")))
-    edges = Lookup(links.select("graph", F.inline(both_ways)).distinct(), ["graph", "node"])
-    seeds = edges.table.select("graph", node, F.least(node, target).alias("component"))
-
-    def pass_on(labelled: DataFrame) -> DataFrame:
-        return edges.join(labelled, "inner").select("graph", target.alias("node"), "component")
-
-    return best_labels(seeds, ["graph", "node"], ["component"], pass_on)
+    node, target, least = F.col("node"), F.col("target"), F.col("least")
+    of_node = Window.partitionBy("graph", "node")
+    least_nearby = F.least(node, F.min(target).over(of_node))
+    off_star = F.count_if((least != node) & (least != target))
+    while True:
+        neighbours = _links(links, (node, target), (target, node)).distinct()
+        neighbours, measured = checkpoint_and_measure(
+            neighbours.withColumn("least", least_nearby), off_star=off_star
+        )
+        if not measured["off_star"]:
+            return neighbours.select("graph", node, least.alias("component")).distinct()
+
+        # Each node hands its greater neighbours, and then its lesser ones, to the least it knows.
+        downward = _links(neighbours.where(target > node), (target, least))
+        links = _links(downward.withColumn("least", least_nearby), (node, least), (target, least))
+
+
+def _links(rows: DataFrame, *ends: tuple[Column, Column]) -> DataFrame:
+    """For each row, a link between each pair of ``ends`` that differ."""
+    links = [F.struct(start.alias("node"), end.alias("target")) for start, end in ends]
+    return rows.select("graph", F.inline(F.array(*links))).where(F.col("node") != F.col("target"))

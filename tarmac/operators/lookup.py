@@ -22,14 +22,21 @@ class Lookup:
     """A table that is computed and measured once, and can then be joined any number of times.
 
     It is broadcast only if its measured size is within ``spark.tarmac.broadcastBytes``. Beyond
-    that the join shuffles, with frequent keys salted in proportion to their frequency.
+    that the join shuffles, with frequent keys salted in proportion to their frequency. A caller
+    that has already stored the table and summed its `row_bytes` passes that sum as ``size``.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
-        self.on = list(on)
-        self.table, measured = checkpoint_and_measure(table, size=F.sum(_row_bytes(table)))
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self.is_small = (measured["size"] or 0) <= int(limit)
+    def __init__(self, table: DataFrame, on: Sequence[str], size: int | None = None) -> None:
+        if size is None:
+            table, measured = checkpoint_and_measure(table, size=F.sum(row_bytes(table)))
+            size = measured["size"] or 0
+        self.table, self.on, self.size = table, list(on), size
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        settings = self.table.sparkSession.conf
+        return self.size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -58,7 +65,8 @@ class Lookup:
         return checkpoint(counted.where(F.col("_pieces") > 1))
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def row_bytes(table: DataFrame) -> Column:
+    """About what a row of ``table`` takes in memory, with its text counted in full."""
     size = F.lit(_FIELD_BYTES * len(table.columns)).cast("long")
     for field in table.schema:
         if not isinstance(field.dataType, (NumericType, DateType, BooleanType)):

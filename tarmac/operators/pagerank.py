@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from tarmac.workspace import checkpoint_and_measure
 
 _STEPS_PER_PASS = 8
 _MAX_PASSES = 200
+_EDGE_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
-def pagerank(shares: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(shares: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node`` and ``score`` from edges ``(node, target, share)``; a node's shares add up to 1.
 
     Nodes without edges spread their score evenly, as teleporting does. So the scores are
@@ -29,34 +32,39 @@ def pagerank(shares: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
     edges = Lookup(shares.select("node", "target", "share").unionByName(loops), ["node"])
 
-    last = F.col(f"x{_STEPS_PER_PASS}")
-    moves = [F.col(f"x{step + 1}") - F.col(f"x{step}") for step in range(_STEPS_PER_PASS)]
-    scale = F.greatest(last, F.lit(1.0))
-    products = F.array(*[F.sum(one * other / scale) for one in moves for other in moves])
+    # A step is too little work to spread thinly, so the tasks follow the size of the graph.
+    tasks = max(1, math.ceil(edges.size / _EDGE_BYTES_PER_TASK))
+
+    # The columns x0, x1, ... hold a node's latest scores; each step shifts them by one.
+    history = [F.col(f"x{step}") for step in range(_STEPS_PER_PASS + 1)]
+    last, stays = history[-1], F.col("node") == F.col("target")
+    shifted = [F.max(F.when(stays, score)) for score in history[1:]]
+    next_step = _as_history([*shifted, 1 + damping * F.sum(F.col("share") * last)])
+
+    moves = [f"(x{step + 1} - x{step})" for step in range(_STEPS_PER_PASS)]
+    scale = f"greatest(x{_STEPS_PER_PASS}, 1)"
+    products = ", ".join(f"sum({one} * {other} / {scale})" for one in moves for other in moves)
+    progress = {
+        "total": F.sum(last),
+        "move": F.expr(f"max(abs({moves[-1]}) / {scale})"),
+        "products": F.expr(f"array({products})"),
+    }
 
-    scores = nodes.withColumn("x0", F.lit(1.0))
+    scores, restart = nodes.withColumn("start", F.lit(1.0)), [F.col("start")] * len(history)
     for _ in range(_MAX_PASSES):
-        for step in range(_STEPS_PER_PASS):
-            scores = _step(scores, edges, step, damping)
-        scores, measured = checkpoint_and_measure(
-            scores, total=F.sum(last), move=F.max(F.abs(moves[-1]) / scale), products=products
-        )
+        scores = scores.repartition(tasks, "node").select("node", *_as_history(restart))
+        for _ in range(_STEPS_PER_PASS):
+            flows = edges.join(scores, "inner")
+            scores = flows.groupBy(F.col("target").alias("node")).agg(*next_step)
+        scores, measured = checkpoint_and_measure(scores, **progress)
         if (measured["move"] or 0.0) <= tolerance:
             return scores.select("node", (last / (measured["total"] or 1.0)).alias("score"))
-        scores = scores.select("node", _best_mix(measured["products"]).alias("x0"))
+        scores = scores.select("node", _best_mix(measured["products"]).alias("start"))
     raise ArithmeticError(f"PageRank did not settle within a tolerance of {tolerance}")
 
 
-def _step(scores: DataFrame, edges: Lookup, step: int, damping: float) -> DataFrame:
-    """Add the column ``x<step + 1>`` to the columns ``x0`` to ``x<step>``."""
-    stays = F.col("node") == F.col("target")
-    earlier = [F.max(F.when(stays, F.col(f"x{i}"))).alias(f"x{i}") for i in range(step + 1)]
-    inflow = F.sum(F.col("share") * F.col(f"x{step}"))
-    return (
-        edges.join(scores, "inner")
-        .groupBy(F.col("target").alias("node"))
-        .agg(*earlier, (1 + damping * inflow).alias(f"x{step + 1}"))
-    )
+def _as_history(scores: list[Column]) -> list[Column]:
+    return [score.alias(f"x{step}") for step, score in enumerate(scores)]
 
 
 def _best_mix(products: list[float]) -> Column:

@@ -15,18 +15,26 @@ _RANGES_PER_SLICE = 16
 def count_pairs(events: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """Count, per group of ``keys``, the pairs of a probe and a target within its range.
 
-    ``events`` has ``keys``, ``is_probe``, and the integers ``position`` and ``value``, of which
-    the latter may be null. A probe's range is the ``width`` positions from its own on. Returns
-    ``pairs``; ``valued_pairs``, those in which both have a value; and ``lower_pairs``, those in
-    which the target's value is less than the probe's. Groups without pairs are left out.
+    ``events`` has ``keys``, ``is_probe``, a non-null ``kin``, and the integers ``position`` and
+    ``value``, of which the latter may be null. A probe's range is the ``width`` positions from
+    its own on, and events of the same ``kin`` form no pair. Returns ``pairs``; ``valued_pairs``,
+    those in which both have a value; and ``lower_pairs``, those in which the target's value is
+    less than the probe's. Groups without pairs are left out.
 
     The work grows with the number of events and the logarithm of ``width``, not with the number
     of pairs, and equal events are counted together first.
     """
-    cells = events.groupBy(*keys, "is_probe", "position", "value").agg(F.count("*").alias("n"))
-    sliced = in_slices(cells, "position", width * _RANGES_PER_SLICE, ahead=width - 1)
-    sliced = sliced.where(F.col("is_home") | ~F.col("is_probe"))
-    in_slice = Window.partitionBy(*keys, "slice")
+    cell = [*keys, "kin", "is_probe", "position", "value"]
+    cells = events.groupBy(*cell).agg(F.count("*").alias("n"))
+    # Each cell counts once among all (kin null), and once among its kin, which is then deducted.
+    sliced = (
+        in_slices(cells, "position", width * _RANGES_PER_SLICE, ahead=width - 1)
+        .where(F.col("is_home") | ~F.col("is_probe"))
+        .repartition(*keys, "slice")
+        .withColumn("kin", F.explode(F.array(F.lit(None), "kin")))
+    )
+    scope = [*keys, "kin"]
+    in_slice = Window.partitionBy(*scope, "slice")
 
     backwards = in_slice.orderBy(F.desc("position"))
     from_here = backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -53,12 +61,14 @@ def count_pairs(events: DataFrame, keys: Sequence[str], width: int) -> DataFrame
         is_high_probe | (is_target & (F.col("value") < F.col("highest_behind")))
     )
 
-    totals = ranged.where(F.col("pairs") > 0).select(*keys, "pairs", "valued_pairs")
-    parts = totals.unionByName(_lower_pairs(involved, keys, width), allowMissingColumns=True)
-    counts = ("pairs", "valued_pairs", "lower_pairs")
-    return parts.groupBy(*keys).agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
-    )
+    totals = ranged.where(F.col("pairs") > 0).select(*scope, "pairs", "valued_pairs")
+    parts = totals.unionByName(_lower_pairs(involved, scope, width), allowMissingColumns=True)
+    sign = F.when(F.col("kin").isNull(), 1).otherwise(-1)
+    counts = [
+        F.zeroifnull(F.sum(sign * F.col(name))).alias(name)
+        for name in ("pairs", "valued_pairs", "lower_pairs")
+    ]
+    return parts.groupBy(*keys).agg(*counts).where(F.col("pairs") > 0)
 
 
 def _lower_pairs(cells: DataFrame, keys: Sequence[str], width: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import keep_first
+from tarmac.operators.lookup import Lookup, row_bytes
 from tarmac.workspace import checkpoint_and_measure
 
 
@@ -15,21 +16,26 @@ def best_labels(
     seeds: DataFrame,
     keys: Sequence[str],
     label: Sequence[str],
+    edges: Lookup,
     extend: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The least ``label`` that each key can get from ``seeds`` by any number of ``extend`` steps.
+    """The least ``label`` that each key can get from ``seeds`` along any number of ``edges``.
 
-    ``extend`` takes rows like the seeds and returns what they offer one edge further on. Each
-    pass extends only the labels that the pass before improved, and ends in a checkpoint. There is
-    no limit on the number of passes: the search ends when nothing improves, so no cycle may
-    lower a label for ever.
+    ``extend`` takes rows like the seeds, each joined to an edge, and returns what they offer at
+    its far end. Each pass extends only the labels that the pass before improved, and ends in a
+    checkpoint. Of those labels and the edges, the smaller side is looked up from the larger.
+
+    There is no limit on the number of passes: the search ends when nothing improves, so no cycle
+    may lower a label for ever.
     """
+    fresh_bytes = F.sum(F.when(F.col("_fresh"), row_bytes(seeds)))
     offers = seeds.withColumn("_fresh", F.lit(True))
     while True:
-        best, measured = checkpoint_and_measure(
-            keep_first(offers, keys, [*label, "_fresh"]), improved=F.count_if("_fresh")
-        )
-        if not measured["improved"]:
+        best = keep_first(offers, keys, [*label, "_fresh"])
+        best, measured = checkpoint_and_measure(best, size=fresh_bytes)
+        if not measured["size"]:
             return best.drop("_fresh")
-        extended = extend(best.where("_fresh").drop("_fresh")).withColumn("_fresh", F.lit(True))
+        improved = Lookup(best.where("_fresh").drop("_fresh"), edges.on, measured["size"])
+        smaller, larger = sorted([edges, improved], key=lambda side: side.size)
+        extended = extend(smaller.join(larger.table, "inner")).withColumn("_fresh", F.lit(True))
         offers = best.withColumn("_fresh", F.lit(False)).unionByName(extended)

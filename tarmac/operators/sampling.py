@@ -2,51 +2,63 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.lookup import Lookup
+from tarmac.workspace import checkpoint, checkpoint_and_measure
+
 _COPIES_PER_CHUNK = 10_000
-_BUCKETS_PER_TASK = 16
+_TICKETS_PER_BUCKET = 100_000
 
 
-def sample_strata(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0) -> DataFrame:
+def sample_strata(
+    rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0, margin: float = 8.0
+) -> DataFrame:
     """Draw ``ceil(n / one_in)`` of each stratum's n rows without replacement, with a ``weight``.
 
-    Every row gets a lottery ticket from its content, and from its number among equal rows; the
-    lowest tickets win. The sample therefore depends on ``seed`` but not on the input's order.
-    Tickets are ranked within ranges of their value, so no task sorts a whole stratum.
+    Every row gets a lottery ticket between 0 and n from its content, and from its number among
+    equal rows; the lowest tickets win. The sample therefore depends on ``seed`` but not on the
+    input's order.
+
+    Only tickets up to ``margin`` standard deviations above the last winner's expected one are
+    ranked. Should a stratum ever have too few of them, the draw is repeated with all tickets.
     """
+    stratum, size, drawn = F.struct(*strata).alias("_stratum"), F.col("_size"), F.col("_drawn")
+    counted = rows.groupBy(stratum).agg(F.count("*").alias("_size"))
+    sizes = Lookup(counted.withColumn("_drawn", F.ceil(size / one_in)), ["_stratum"])
+
     # Hashing skips nulls, so their places are hashed too.
-    content = [*rows.columns, *[F.isnull(name) for name in rows.columns]]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket_bits = (tasks * _BUCKETS_PER_TASK).bit_length()
-    tickets = (
-        _number_copies(rows)
-        .withColumn("_ticket", F.xxhash64(F.lit(seed), *content, "_copy"))
-        .withColumn("_bucket", F.shiftright("_ticket", 64 - bucket_bits))
-        .withColumn("_stratum", F.struct(*strata))
+    content = [*rows.columns, *[F.isnull(name) for name in rows.columns], "_copy"]
+    uniform = F.xxhash64(F.lit(seed), *content) / 2.0**64 + 0.5
+    tickets = sizes.join(_number_copies(rows).select("*", stratum)).withColumn(
+        "_ticket", uniform * size
     )
+    promising = tickets.where(F.col("_ticket") <= drawn + margin * (F.sqrt(drawn) + margin))
+    winners = _lowest_tickets(checkpoint(promising), rows.columns)
 
-    stratum = Window.partitionBy("_stratum")
-    size = F.sum("count").over(stratum)
-    drawn = F.ceil(size / one_in)
-    in_lower_buckets = F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")
-    quotas = (
-        tickets.groupBy("_stratum", "_bucket")
-        .count()
-        .withColumns({"_quota": drawn - in_lower_buckets, "weight": size / drawn})
-        .where(F.col("_quota") > 0)
-        .drop("count")
+    sample, measured = checkpoint_and_measure(
+        winners.select(*rows.columns, (size / drawn).alias("weight")), size=F.count("*")
     )
+    if measured["size"] < (sizes.table.agg(F.sum(drawn)).first()[0] or 0):
+        return sample_strata(rows, strata, one_in, seed, margin=math.inf)
+    return sample
+
 
-    in_bucket = Window.partitionBy("_stratum", "_bucket").orderBy("_ticket", *rows.columns)
+def _lowest_tickets(tickets: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
+    """Each stratum's ``_drawn`` lowest tickets. No task sorts more than one bucket of them."""
+    bucket = ["_stratum", "_bucket"]
+    tickets = tickets.withColumn("_bucket", F.floor(F.col("_ticket") / _TICKETS_PER_BUCKET))
+    up_to_bucket = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_bucket"))
+    offsets = tickets.groupBy(*bucket).count().withColumn("_below", up_to_bucket - F.col("count"))
+    in_bucket = Window.partitionBy(*bucket).orderBy("_ticket", *tie_breakers)
     return (
-        tickets.join(quotas, ["_stratum", "_bucket"])
-        .withColumn("_place", F.row_number().over(in_bucket))
-        .where(F.col("_place") <= F.col("_quota"))
-        .select(*rows.columns, "weight")
+        tickets.join(offsets, bucket)
+        .withColumn("_place", F.col("_below") + F.row_number().over(in_bucket))
+        .where(F.col("_place") <= F.col("_drawn"))
     )
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import clock_minute
-from tarmac.model.flights import KEY_FIELDS, to_facts, to_facts_with_text
+from tarmac.model.flights import KEY_FIELDS, delivered_text, to_facts, with_key
 from tarmac.operators.keys import repeated_keys, require_key
 from tarmac.operators.lookup import Lookup
-from tarmac.operators.projection import select_once
 from tarmac.sources.archive import BATCHED_FLIGHT_SCHEMA, read_raw
 from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
@@ -29,16 +28,18 @@ def load_sound_flights(warehouse: Warehouse, delivered: DataFrame) -> None:
     ``key_conflict``. Of equal rows, one from the earliest batch loads and the rest are a
     ``repeat``. Only pk is shuffled to find the suspects, and only they are compared in full.
     """
-    flights = to_facts_with_text(delivered)
-    contested = Lookup(repeated_keys(flights, "pk").withColumn("contested", F.lit(True)), ["pk"])
-    rows = contested.join(select_once(flights, "pk", "batch_date", "text", defect=_key_defect()))
-    is_suspect = F.col("defect").isNotNull() | F.col("contested").isNotNull()
+    rows = with_key(delivered).withColumn("defect", _key_defect())
+    repeated = repeated_keys(rows, "pk").withColumn("rivalry", F.lit("repeated"))
+    rows = Lookup(repeated, ["pk"]).join(rows)
+    # As a single test on both sides of the join, this is not moved down into the parsing.
+    is_suspect = F.coalesce("defect", "rivalry").isNotNull()
 
     # The checkpoint fixes the ids, which tell equal rows apart.
-    suspects = checkpoint(rows.where(is_suspect).withColumn("id", F.monotonically_increasing_id()))
-    judged = _judge(suspects).select("text.*", "batch_date", "outcome")
+    row_id = F.monotonically_increasing_id().alias("id")
+    suspects = checkpoint(rows.where(is_suspect).select(*delivered.columns, "pk", "defect", row_id))
+    judged = _judge(suspects).select(*delivered.columns, "outcome")
     is_loaded = F.col("outcome") == "loaded"
-    undisputed = rows.where(~is_suspect).select("text.*", "batch_date")
+    undisputed = rows.where(~is_suspect).select(*delivered.columns)
     loaded = to_facts(undisputed.unionByName(judged.where(is_loaded).drop("outcome")))
 
     require_key(loaded, "pk")
@@ -59,6 +60,7 @@ def _key_defect() -> Column:
 def _judge(suspects: DataFrame) -> DataFrame:
     keys = (
         suspects.where(F.col("defect").isNull())
+        .withColumn("text", delivered_text())
         .groupBy("pk")
         .agg(
             (F.min("text") != F.max("text")).alias("in_conflict"),

@@ -7,9 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.model.flights import ROUTE, has_complete_key
-from tarmac.model.views import flights_in, incoming_flights_in
+from tarmac.model.flights import ROUTE, has_complete_key, has_readable_key, to_facts
 from tarmac.operators.dedup import keep_last
+from tarmac.operators.projection import select_once
+from tarmac.sources.archive import BATCHED_FLIGHT_SCHEMA, read_raw
 from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
 
@@ -23,34 +24,35 @@ def merged_flights(warehouse: Warehouse) -> Table:
 
 
 def unkeyed_flights(warehouse: Warehouse) -> Table:
-    """The side table for rows with a null key field, which match nothing reliably."""
-    return warehouse.table("unkeyed_flights", f"{warehouse.flights.schema}, load string", "load")
+    """The rows with a null key field, which match nothing reliably, as they were delivered."""
+    return warehouse.table("unkeyed_flights", f"{BATCHED_FLIGHT_SCHEMA}, load string", "load")
 
 
-def merge_flights(warehouse: Warehouse, flights: DataFrame, load: str) -> None:
-    """Keep the latest version of each pk, rewriting only the days that ``flights`` touch.
+def merge_flights(warehouse: Warehouse, delivered: DataFrame, load: str) -> None:
+    """Keep the latest version of each pk, rewriting only the days that ``delivered`` rows touch.
 
     Versions have a total order, so loads may be merged twice or out of order. ``load`` names this
     input in the side table, where merging it again replaces its earlier rows.
     """
-    unkeyed = flights.where(~has_complete_key()).withColumn("load", F.lit(load))
+    unkeyed = delivered.where(~has_readable_key()).withColumn("load", F.lit(load))
     unkeyed_flights(warehouse).replace_partitions(unkeyed)
 
     table = merged_flights(warehouse)
-    versions = flights.where(has_complete_key()).withColumn("first_batch_date", F.col("batch_date"))
+    days = table.partitions_of(to_facts(delivered.where(has_readable_key())))
+    versions = select_once(to_facts(delivered), *warehouse.flights.columns)
 
     def latest_versions(stored: DataFrame) -> DataFrame:
-        known = stored.unionByName(versions.select(*table.columns))
-        first_seen = F.min("first_batch_date")
+        known = stored.unionByName(versions.where(has_complete_key()), allowMissingColumns=True)
+        first_seen = F.min(F.coalesce("first_batch_date", "batch_date"))
         return keep_last(known, ["dt", "pk"], VERSION_ORDER, first_batch_date=first_seen)
 
-    table.rewrite(latest_versions, table.partitions_of(versions))
+    table.rewrite(latest_versions, days)
 
 
 def upsert_flights(spark: SparkSession, archive: str) -> DataFrame:
     """The latest version of every flight in the archive's history and incoming batches."""
     warehouse = Warehouse.scratch(spark)
-    merge_flights(warehouse, flights_in(spark, archive), load="history")
-    merge_flights(warehouse, incoming_flights_in(spark, archive), load="incoming")
+    for name in ("raw_flights", "incoming_flights"):
+        merge_flights(warehouse, read_raw(spark, archive, name), load=name)
     shown = ("pk", "dt", *ROUTE, "delay_time", "is_cancelled", "batch_date", "first_batch_date")
     return merged_flights(warehouse).read().select(*shown)

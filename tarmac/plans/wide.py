@@ -38,9 +38,15 @@ def widen(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataF
     return wide.withColumns(periods).select(*column_names(WIDE_SCHEMA))
 
 
+def publish_wide(
+    warehouse: Warehouse, flights: DataFrame, airlines: DataFrame, airports: DataFrame
+) -> None:
+    """Replace the wide table. While the dimensions are small, no flight is shuffled."""
+    wide_table(warehouse).replace(widen(flights, airlines, airports), shuffle=False)
+
+
 def publish_wide_flights(spark: SparkSession, archive: str) -> DataFrame:
     """Publish the archive's flights as the wide table, and read that back."""
-    table = wide_table(Warehouse.scratch(spark))
-    flights = flights_in(spark, archive)
-    table.replace(widen(flights, airlines_in(spark, archive), airports_in(spark, archive)))
-    return table.read()
+    warehouse, flights = Warehouse.scratch(spark), flights_in(spark, archive)
+    publish_wide(warehouse, flights, airlines_in(spark, archive), airports_in(spark, archive))
+    return wide_table(warehouse).read()

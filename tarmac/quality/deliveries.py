@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.periods import is_among
 from tarmac.model.flights import ROUTE
 from tarmac.model.views import flights_in, incoming_flights_in
 from tarmac.operators.lookup import Lookup
 from tarmac.operators.projection import select_once
 from tarmac.plans.gate import latest_batch_per_day
+from tarmac.workspace import checkpoint
 
 
 def missing_days(flights: DataFrame) -> DataFrame:
@@ -17,7 +19,7 @@ def missing_days(flights: DataFrame) -> DataFrame:
 
     ``silent_days`` are those on which no airline reported: a lost delivery rather than a pause.
     """
-    reported = select_once(flights, "airline_iata_code", "dt").dropna().distinct()
+    reported = checkpoint(select_once(flights, "airline_iata_code", "dt").dropna().distinct())
     previous = F.lag("dt").over(Window.partitionBy("airline_iata_code").orderBy("dt"))
     gaps = reported.select(
         "airline_iata_code",
@@ -47,17 +49,14 @@ def restatements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The flights that the latest delivery of each incoming day adds, removes or changes.
 
     A flight has changed if the two sides hold different sets of route, delay and cancellation
-    under its key. Repeated rows and respelled numbers are no change.
+    under its key. Repeated rows and respelled numbers are no change. Of a stored table, only the
+    incoming days are read.
     """
     version = ["dt", "pk", *ROUTE, "delay_time", "is_cancelled"]
-    latest = latest_batch_per_day(incoming).withColumnRenamed("batch_date", "latest_batch")
-    days = Lookup(latest, ["dt"])
-    old = days.join(stored, "left_semi").select(*version, F.lit(False).alias("is_new"))
-    new = (
-        days.join(incoming, "inner")
-        .where(F.col("batch_date") == F.col("latest_batch"))
-        .select(*version, F.lit(True).alias("is_new"))
-    )
+    latest = Lookup(latest_batch_per_day(incoming), ["dt", "batch_date"])
+    is_redelivered = is_among("dt", [row.dt for row in latest.table.collect()])
+    old = stored.where(is_redelivered).select(*version, F.lit(False).alias("is_new"))
+    new = latest.join(incoming, "left_semi").select(*version, F.lit(True).alias("is_new"))
     in_old, in_new = F.col("in_old"), F.col("in_new")
     change = (
         F.when(~F.bool_or(in_old), "added")

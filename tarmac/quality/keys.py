@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.model.flights import KEY_FIELDS, has_complete_key, to_facts_with_text
+from tarmac.model.flights import KEY_FIELDS, delivered_text, has_complete_key, with_key
 from tarmac.model.views import flights_in
 from tarmac.operators.keys import repeated_keys
 from tarmac.operators.lookup import Lookup
@@ -43,8 +43,13 @@ def key_duplicates(delivered: DataFrame) -> DataFrame:
     flight 12 and airline Q's flight 712. A ``conflict`` is one flight in differing versions, and
     a ``repeat`` is the same text sent again. Whole rows are shuffled only for the repeated keys.
     """
-    flights = to_facts_with_text(delivered).select("pk", *KEY_FIELDS, "batch_date", "text")
-    suspects = Lookup(repeated_keys(flights, "pk"), ["pk"]).join(flights, "inner")
+    flights = with_key(delivered)
+    suspects = (
+        Lookup(repeated_keys(flights, "pk"), ["pk"])
+        .join(flights, "inner")
+        .groupBy("pk", *KEY_FIELDS, "batch_date", delivered_text().alias("text"))
+        .count()
+    )
     versions = F.count_distinct("text")
     kind = (
         F.when(F.count_distinct(F.struct(*KEY_FIELDS)) > 1, "collision")
@@ -52,7 +57,7 @@ def key_duplicates(delivered: DataFrame) -> DataFrame:
         .otherwise("repeat")
     )
     return suspects.groupBy("pk").agg(
-        F.count("*").alias("row_count"),
+        F.sum("count").alias("row_count"),
         F.count_distinct("batch_date").alias("batches"),
         versions.alias("versions"),
         kind.alias("kind"),

@@ -24,7 +24,7 @@ def connection_outcomes(
     A connection is an arrival and a departure planned ``min_layover`` to ``max_layover`` minutes
     later that does not fly straight back. It is missed if less than ``change_minutes`` actually
     lay between the two. A hub's connections grow with the square of its flights, so they are
-    counted without being formed: all pairs in range, less those that return the way they came.
+    counted without being formed.
     """
     legs = select_once(
         flights,
@@ -41,7 +41,7 @@ def connection_outcomes(
         airport, far_end = (DESTINATION, ORIGIN) if is_arrival else (ORIGIN, DESTINATION)
         return F.struct(
             F.col(airport).alias("airport"),
-            F.col(far_end).alias("far_end"),
+            F.col(far_end).alias("kin"),
             F.lit(is_arrival).alias("is_probe"),
             position.alias("position"),
             F.when(F.col("operated"), actual).alias("value"),
@@ -53,26 +53,15 @@ def connection_outcomes(
         event(True, arrival + min_layover, ready_to_board),
         event(False, departure, departure + F.col("departure_delay")),
     )
-    # Each event counts once at its airport as a whole (far_end null) and once on its own route.
-    events = legs.select("airline_iata_code", F.inline(both_ends)).withColumn(
-        "far_end", F.explode(F.array(F.lit(None), "far_end"))
-    )
     hub = ["airport", "airline_iata_code"]
-    pairs = count_pairs(events, [*hub, "far_end"], width=max_layover - min_layover + 1)
-
-    def onward(count: str) -> Column:
-        return F.sum(F.when(F.col("far_end").isNull(), F.col(count)).otherwise(-F.col(count)))
-
-    made = F.col("connections") - F.col("cancelled") - F.col("missed")
-    return (
-        pairs.groupBy(*hub)
-        .agg(
-            onward("pairs").alias("connections"),
-            (onward("pairs") - onward("valued_pairs")).alias("cancelled"),
-            onward("lower_pairs").alias("missed"),
-        )
-        .where(F.col("connections") > 0)
-        .withColumn("success_rate", made / F.col("connections"))
+    events = legs.select("airline_iata_code", F.inline(both_ends))
+    planned, operated, missed = F.col("pairs"), F.col("valued_pairs"), F.col("lower_pairs")
+    return count_pairs(events, hub, width=max_layover - min_layover + 1).select(
+        *hub,
+        planned.alias("connections"),
+        (planned - operated).alias("cancelled"),
+        missed.alias("missed"),
+        ((operated - missed) / planned).alias("success_rate"),
     )
 
 
@@ -86,7 +75,7 @@ def replacement_flights(flights: DataFrame, max_wait: int = 2880) -> DataFrame:
 
     The search runs over one row per route and planned minute, in slices of a few weeks.
     """
-    slot = [*ROUTE, "departure"]
+    slot = ["departure", *ROUTE]
     planned = select_once(
         flights, "pk", *ROUTE, departure=planned_departure(), is_cancelled=cancelled()
     ).dropna()

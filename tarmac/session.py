@@ -1,16 +1,23 @@
-"""The Spark session that the command line uses."""
+"""Spark settings: those of the command line's session, and those that single steps prefer."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Typing costs more than reading, so even a night's few megabytes are worth all cores.
+_SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "1m"}
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_MIN_LISTING_TASKS = 16
+
 # Results never depend on these settings; the library runs in any session.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    **_SMALL_SPLITS,
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Late flights count however late they are, so streaming state is kept off the heap.
@@ -30,3 +37,30 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from giving a small input or a small shuffle to one task.
+
+    A write to hundreds of folders spends its time creating files, however few bytes they hold.
+    """
+    return _preferring(spark, _SMALL_SPLITS | _SMALL_TASKS)
+
+
+def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark list folders with a task per core, and not with a task per folder."""
+    tasks = str(max(_MIN_LISTING_TASKS, spark.sparkContext.defaultParallelism))
+    return _preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+@contextmanager
+def _preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` for a while, except those for which the session has a value of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

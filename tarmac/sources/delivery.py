@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tarmac.session import listing_in_one_wave
 from tarmac.sources.schemas import AIRLINE_COLUMNS, AIRPORT_COLUMNS, FLIGHT_COLUMNS, text_schema
 from tarmac.storage.folders import Location
 
@@ -82,6 +83,7 @@ def read_csv(
         raise ValueError(f"{sample} lacks the columns {', '.join(missing)}")
 
     schema = StructType([StructField(title, StringType()) for title in header])
-    rows = reader.csv(path, schema=schema, enforceSchema=False)
+    with listing_in_one_wave(spark):
+        rows = reader.csv(path, schema=schema, enforceSchema=False)
     partition_columns = rows.columns[len(header) :]
     return rows.toDF(*names, *partition_columns).select(*columns, *partition_columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager, nullcontext
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarmac.session import listing_in_one_wave, writing_on_all_cores
 from tarmac.storage.folders import Location, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,6 @@ Transform = Callable[[DataFrame], DataFrame]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
-_SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @dataclass(frozen=True)
@@ -55,16 +55,7 @@ class Table:
 
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is even listed."""
-        reader = self.spark.read.schema(self.schema)
-        if partitions is None:
-            paths = [self.path] if Location(self.spark, self.path).exists() else []
-        else:
-            wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-            stored = sorted(wanted.intersection(self._partition_names()))
-            paths = [f"{self.path}/{self.partition_by}={name}" for name in stored]
-            if paths:
-                reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.columns)
+        return self._read_folders(self._stored_folders(partitions))
 
     def stored_days(self) -> list[date | None]:
         """The partitions of a table that is partitioned by a date, from its folder names."""
@@ -90,10 +81,10 @@ class Table:
         """Distribute ``rows`` so that a small partition gets one file and a huge one many tasks."""
         return rows.select(*self.columns).hint("rebalance", *self.partition_columns)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Make ``rows`` the whole table. Many rows in few partitions need no ``shuffle``."""
         self.finish_interrupted_rewrite()
-        self._write(self.cluster(rows), "overwrite", "static")
+        self._write(self.cluster(rows) if shuffle else rows, "overwrite", "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
@@ -119,10 +110,18 @@ class Table:
         it is. ``layout`` replaces the default distribution of the rows over files.
         """
         self.finish_interrupted_rewrite()
+        layout = layout or self.cluster
+        folders = self._stored_folders(partitions)
+        changed = change(self._read_folders(folders))
+        if not folders:
+            # No stored row is at stake, so there is nothing to stage against.
+            self._write(layout(changed), "overwrite", "dynamic")
+            return
+
         staged = OwnFolder(self.spark, self._staging)
-        change(self.read(partitions)).select(*self.columns).write.parquet(staged.uri)
+        changed.select(*self.columns).write.parquet(staged.uri)
         staged.mark(_READY)
-        self._publish(staged, layout or self.cluster)
+        self._publish(staged, layout)
         staged.unmark(_READY)
         staged.remove()
 
@@ -146,6 +145,20 @@ class Table:
         names = Location(self.spark, self.path).child_names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def _stored_folders(self, partitions: Iterable[PartitionValue] | None) -> list[str]:
+        if partitions is None:
+            return [self.path] if Location(self.spark, self.path).exists() else []
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        stored = sorted(wanted.intersection(self._partition_names()))
+        return [f"{self.path}/{self.partition_by}={name}" for name in stored]
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if folders and folders != [self.path]:
+            reader = reader.option("basePath", self.path)
+        with listing_in_one_wave(self.spark):
+            return reader.parquet(*folders).select(*self.columns)
+
     def _publish(self, staged: Location, layout: Transform) -> None:
         rows = self.spark.read.schema(self.schema).parquet(staged.uri)
         self._write(layout(rows), "overwrite", "dynamic")
@@ -153,21 +166,5 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
         log.info("writing %s", self.path)
         writer = rows.select(*self.columns).write.option("partitionOverwriteMode", overwrite_scope)
-        with on_all_cores(self.spark) if self.partition_by else nullcontext():
+        with writing_on_all_cores(self.spark) if self.partition_by else nullcontext():
             writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
-
-
-@contextmanager
-def on_all_cores(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from merging a small shuffle into one task, unless the session says how to.
-
-    A write to hundreds of folders spends its time creating files, however few bytes they hold.
-    """
-    is_ours = spark.conf.get(_SMALLEST_TASK_SETTING, None) is None
-    if is_ours:
-        spark.conf.set(_SMALLEST_TASK_SETTING, "1k")
-    try:
-        yield
-    finally:
-        if is_ours:
-            spark.conf.unset(_SMALLEST_TASK_SETTING)

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.functions.parsing import blank_to_null
-from tarmac.model.flights import FACT_SCHEMA, to_facts
-from tarmac.sources.schemas import FLIGHT_COLUMNS
+from tarmac.model.flights import FACT_SCHEMA, delivered_text, to_facts
 from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
 from tarmac.streaming.runner import Runner
@@ -36,9 +34,9 @@ def append_unseen(table: Table, delivered: DataFrame) -> None:
     The table itself is the memory. Equal rows have the same day, so only the digests of the days
     at hand are read, and a micro-batch that runs again finds its own rows already there.
     """
-    text = F.to_json(F.array(*[blank_to_null(F.col(name)) for name in FLIGHT_COLUMNS]))
-    flights = to_facts(delivered.withColumn("digest", F.unhex(F.sha2(text, 256))))
+    digest = F.unhex(F.sha2(F.to_json(delivered_text()), 256))
+    flights = to_facts(delivered.withColumn("digest", digest))
     seen = table.read(table.partitions_of(flights)).select("digest", F.lit(True).alias("seen"))
-    # Spark would move an anti join below the distinct, and send all copies of a row to one task.
-    candidates = flights.select(*table.columns).distinct().join(seen, "digest", "left")
+    # Spark would move an anti join before the deduplication, and send all copies to one task.
+    candidates = flights.dropDuplicates(["digest"]).join(seen, "digest", "left")
     table.append(candidates.where(F.col("seen").isNull()))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tarmac.storage.table import Table, on_all_cores
+from tarmac.session import writing_on_all_cores
+from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
 from tarmac.workspace import checkpoint
 
@@ -28,7 +29,7 @@ class Runner:
     def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append each row once. Spark's file sink then owns the table: no batch load may write it."""
         writer = table.cluster(rows).writeStream.format("parquet").option("path", table.path)
-        with on_all_cores(rows.sparkSession):
+        with writing_on_all_cores(rows.sparkSession):
             return self._start(writer.partitionBy(*table.partition_columns), table)
 
     def upsert(self, totals: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
