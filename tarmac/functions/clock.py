@@ -35,6 +35,12 @@ def minutes_until(start_minute: Column, end_minute: Column) -> Column:
     return F.pmod(end_minute - start_minute, F.lit(MINUTES_PER_DAY))
 
 
+def clock_shift(start_minute: Column, end_minute: Column) -> Column:
+    """Minutes, -720 to 719, from one time of day to the nearest occurrence of another."""
+    half_day = MINUTES_PER_DAY // 2
+    return minutes_until(start_minute - half_day, end_minute) - half_day
+
+
 def moment(day: Column, minute: Column) -> Column:
     """The moment ``minute`` minutes after the start of ``day``."""
     return F.unix_date(day).cast("long") * MINUTES_PER_DAY + minute
@@ -42,8 +48,7 @@ def moment(day: Column, minute: Column) -> Column:
 
 def nearest_moment(around: Column, minute: Column) -> Column:
     """The moment nearest to ``around`` whose time of day is ``minute``; the earlier on a tie."""
-    earliest = around - MINUTES_PER_DAY // 2
-    return earliest + minutes_until(earliest, minute)
+    return around + clock_shift(around, minute)
 
 
 def wall_clock(minutes: Column) -> Column:

@@ -2,11 +2,12 @@
 
 Effects are shrunk towards 0, so a rare circumstance counts for little, and one that is null or
 was never seen counts for nothing. Such models train in a few cheap passes and can be explained.
+Schedules repeat, so equal examples are merged into weighted ones before the optimiser sees them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -20,6 +21,10 @@ from tarmac.workspace import checkpoint_and_measure
 
 # The ridge penalty, on the scale of one flight's loss.
 _SHRINKAGE = 10.0
+
+# A model is sent to every task, so it keeps effects for this many circumstances, the commonest.
+_EFFECTS = 2**18
+
 _FITTING = {"weightCol": "weight", "standardization": False, "maxIter": 40, "tol": 1e-5}
 
 
@@ -37,12 +42,16 @@ def fit_classifier(
     rows: DataFrame, features: Mapping[str, Column], label: Column, classes: int = 2
 ) -> PipelineModel:
     """A logistic model of ``label``, 0 to ``classes - 1``, that gives every class some chance."""
-    return _fit(LogisticRegression(**_FITTING), rows, features, label, range(classes))
+    alike = rows.groupBy(*_named(features), label.cast("double").alias("label"))
+    examples = alike.agg(F.count("*").alias("weight"))
+    return _fit(LogisticRegression(**_FITTING), examples, features, range(classes))
 
 
 def fit_regressor(rows: DataFrame, features: Mapping[str, Column], label: Column) -> PipelineModel:
     """A linear model of the number ``label``."""
-    return _fit(LinearRegression(solver="l-bfgs", **_FITTING), rows, features, label, [0])
+    alike = rows.groupBy(*_named(features))
+    examples = alike.agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+    return _fit(LinearRegression(solver="l-bfgs", **_FITTING), examples, features, [0])
 
 
 def score(model: PipelineModel, rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
@@ -60,22 +69,17 @@ def effects(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(pa.table(table))
 
 
+def _named(features: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in features.items()]
+
+
 def _fit(
-    estimator: Estimator,
-    rows: DataFrame,
-    features: Mapping[str, Column],
-    label: Column,
-    prior_labels: Sequence[int],
+    estimator: Estimator, merged: DataFrame, features: Iterable[str], prior_labels: Sequence[int]
 ) -> PipelineModel:
-    # Schedules repeat, so equal examples are merged before the optimiser makes its passes.
-    named = [value.alias(name) for name, value in features.items()]
-    observed = (
-        rows.groupBy(*named, label.cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
-        .withColumn("circumstances", circumstances({name: F.col(name) for name in features}))
-    )
+    seen = circumstances({name: F.col(name) for name in features})
+    observed = merged.withColumn("circumstances", seen)
     # One neutral example per label keeps the fit defined, however little there is to learn from.
-    prior = rows.sparkSession.range(1, numPartitions=1).select(
+    prior = merged.sparkSession.range(1, numPartitions=1).select(
         F.lit(["prior="]).alias("circumstances"),
         F.explode(F.lit([float(value) for value in prior_labels])).alias("label"),
         F.lit(1).alias("weight"),
@@ -83,6 +87,6 @@ def _fit(
     examples, measured = checkpoint_and_measure(
         observed.select(*prior.columns).union(prior), weight=F.sum("weight")
     )
-    vectorizer = CountVectorizer(inputCol="circumstances", outputCol="features")
+    vectorizer = CountVectorizer(inputCol="circumstances", outputCol="features", vocabSize=_EFFECTS)
     estimator.setRegParam(_SHRINKAGE / measured["weight"])
     return Pipeline(stages=[vectorizer, estimator]).fit(examples)

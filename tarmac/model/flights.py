@@ -29,7 +29,9 @@ FACT_COLUMNS = column_names(FACT_SCHEMA)
 
 # The fields that make up pk, in the order in which they are joined.
 KEY_FIELDS = ("dt", "crs_departure_time", "airline_iata_code", "flight_number")
-ROUTE = ("origin_airport", "destination_airport")
+
+ORIGIN, DESTINATION = "origin_airport", "destination_airport"
+ROUTE = (ORIGIN, DESTINATION)
 
 # Causes of delay, in the order that settles ties; each has a delivered column <cause>_delay.
 DELAY_REASONS = ("carrier", "weather", "nas", "security")
@@ -119,6 +121,16 @@ def disrupted(long_delay: int = 60) -> Column:
     return cancelled() | (F.col("delay_time") >= long_delay).eqNullSafe(True)
 
 
+def lag_days() -> Column:
+    """The days from the flight to the batch that brought it; normally 1."""
+    return F.datediff("batch_date", "dt")
+
+
+def delivered_late() -> Column:
+    """Whether the row came after the night that follows its day; undated rows never do."""
+    return (lag_days() > 1).eqNullSafe(True)
+
+
 def arrival_delay() -> Column:
     """Minutes late at the destination: the departure delay plus the time lost on the way."""
     lost = F.col("actual_elapsed_time").cast("long") - F.col("crs_elapsed_time")

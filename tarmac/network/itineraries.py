@@ -13,9 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.model.flights import ROUTE, arrival_delay, cancelled
+from tarmac.model.flights import DESTINATION, ORIGIN, ROUTE, arrival_delay, cancelled
 from tarmac.model.views import airlines_in, airports_in, flights_in
-from tarmac.network.legs import DESTINATION, ORIGIN
 from tarmac.operators.dedup import keep_first
 from tarmac.operators.lookup import Lookup
 from tarmac.operators.paths import best_labels

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import wall_clock
-from tarmac.model.flights import ROUTE, arrival_delay, planned_arrival, planned_departure
+from tarmac.model.flights import (
+    DESTINATION,
+    ORIGIN,
+    arrival_delay,
+    planned_arrival,
+    planned_departure,
+)
 from tarmac.model.views import flights_in
-from tarmac.network.legs import DESTINATION, ORIGIN, flown_legs
+from tarmac.network.legs import flown_hops, start_airport
 from tarmac.operators.lookup import Lookup
 from tarmac.operators.paths import best_labels
 from tarmac.operators.projection import select_once
@@ -19,16 +25,16 @@ def leg_counts(flights: DataFrame) -> DataFrame:
 
     Among equally short ways, the one with the smallest first stop is shown.
     """
-    routes = Lookup(flown_legs(flights).select(*ROUTE).distinct().toDF("stop", "next"), ["stop"])
-    columns = [ORIGIN, "stop", "legs", "first_stop"]
+    routes = Lookup(flown_hops(flights).select("airport", "next").distinct(), ["airport"])
+    columns = [ORIGIN, "airport", "legs", "first_stop"]
 
     def fly_on(ways: DataFrame) -> DataFrame:
         longer = ways.where(F.col("next") != F.col(ORIGIN))
         return longer.select(ORIGIN, "next", F.col("legs") + 1, "first_stop").toDF(*columns)
 
-    direct = routes.table.select("stop", "next", F.lit(1), "next").toDF(*columns)
-    ways = best_labels(direct, [ORIGIN, "stop"], ["legs", "first_stop"], routes, fly_on)
-    return ways.withColumnRenamed("stop", DESTINATION)
+    direct = routes.table.select("airport", "next", F.lit(1), "next").toDF(*columns)
+    ways = best_labels(direct, [ORIGIN, "airport"], ["legs", "first_stop"], routes, fly_on)
+    return ways.withColumnRenamed("airport", DESTINATION)
 
 
 def fewest_legs(spark: SparkSession, archive: str) -> DataFrame:
@@ -47,12 +53,12 @@ def reliable_paths(
     """
     punctual = F.count_if(arrival_delay() < late_minutes)
     routes = Lookup(
-        _hops(flown_legs(flights))
+        flown_hops(flights)
         .groupBy("airport", "next")
         .agg(F.count("*").alias("flights"), ((punctual + 1) / (F.count("*") + 2)).alias("chance")),
         ["airport"],
     )
-    start = _start(source, routes.table)
+    start = start_airport(source, routes.table)
 
     def fly_on(ways: DataFrame) -> DataFrame:
         # The search looks for least labels, so the reliability travels with its sign reversed.
@@ -85,13 +91,13 @@ def first_arrivals(
     """
     times = {"departure": planned_departure(), "arrival": planned_arrival()}
     timetable = Lookup(
-        select_once(_hops(flown_legs(flights)), "dt", "airport", "next", **times)
+        select_once(flown_hops(flights), "dt", "airport", "next", **times)
         .dropna()
         .groupBy("dt", "airport", "next", "departure")
         .agg(F.min("arrival").alias("arrival"), F.count("*").alias("flights")),
         ["dt", "airport"],
     )
-    start = _start(source, timetable.table)
+    start = start_airport(source, timetable.table)
 
     def arrive(legs: DataFrame, changed: bool) -> DataFrame:
         return (
@@ -117,17 +123,3 @@ def first_arrivals(
 def earliest_arrivals(spark: SparkSession, archive: str) -> DataFrame:
     """`first_arrivals` from an archive's busiest airport."""
     return first_arrivals(flights_in(spark, archive))
-
-
-def _hops(legs: DataFrame) -> DataFrame:
-    """Legs that lead from ``airport`` to ``next``."""
-    return legs.withColumnsRenamed({ORIGIN: "airport", DESTINATION: "next"})
-
-
-def _start(source: str | None, hops: DataFrame) -> Column:
-    """``source``, or else the airport with the most ``flights``; the smallest code on a tie."""
-    if source is None:
-        totals = hops.groupBy("airport").agg(F.sum("flights").alias("flights"))
-        busiest = totals.orderBy(F.desc("flights"), "airport").first()
-        source = busiest.airport if busiest else None
-    return F.lit(source).cast("string")

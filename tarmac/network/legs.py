@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.model.flights import ROUTE, cancelled
-
-ORIGIN, DESTINATION = ROUTE
+from tarmac.model.flights import DESTINATION, ORIGIN, cancelled
 
 
 def flown_legs(flights: DataFrame) -> DataFrame:
     """The operated flights between two different airports, listed in dim_airports or not."""
     return flights.where((F.col(ORIGIN) != F.col(DESTINATION)) & ~cancelled())
+
+
+def flown_hops(flights: DataFrame) -> DataFrame:
+    """`flown_legs` as a search follows them: from ``airport`` to ``next``."""
+    return flown_legs(flights).withColumnsRenamed({ORIGIN: "airport", DESTINATION: "next"})
+
+
+def start_airport(source: str | None, hops: DataFrame) -> Column:
+    """``source``, or else the ``airport`` with the most ``flights``; the smallest code on a tie."""
+    if source is None:
+        totals = hops.groupBy("airport").agg(F.sum("flights").alias("flights"))
+        busiest = totals.orderBy(F.desc("flights"), "airport").first()
+        source = busiest.airport if busiest else None
+    return F.lit(source).cast("string")

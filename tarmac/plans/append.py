@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from datetime import date
 
@@ -14,6 +15,8 @@ from tarmac.plans.gate import check_batches
 from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def batch_log(warehouse: Warehouse) -> Table:
     """The lasting record of batches: ``refused``, or ``started`` and then ``loaded``."""
@@ -47,6 +50,7 @@ class PendingBatches:
         if resumed := chosen & self._started:
             new_rows = new_rows.join(self._stored_rows(resumed), ["batch_date", "pk"], "left_anti")
 
+        log.info("appending %d batch(es); %d were loaded before", len(chosen), len(self._loaded))
         self._log(refused=self.check.refused, started=chosen)
         self._started |= chosen
         if chosen:

@@ -6,23 +6,19 @@ import math
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.model.flights import delivered_late
 from tarmac.operators.lookup import Lookup
 from tarmac.storage.table import Table
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
 
-def is_late() -> Column:
-    """Whether a row came after the night that follows its day; undated rows never do."""
-    return (F.datediff("batch_date", "dt") > 1).eqNullSafe(True)
-
-
 def days_with_late_rows(table: Table) -> list[date]:
     """The days of a fact table that a later batch has added to."""
-    return table.partitions_of(table.read().where(is_late()))
+    return table.partitions_of(table.read().where(delivered_late()))
 
 
 def compact_days(

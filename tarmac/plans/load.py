@@ -44,12 +44,14 @@ def load_flights(
 ) -> BatchCheck:
     """Replace dim_date, then append the delivered batches that are new and pass the key check.
 
-    Files outside a ``batch_date=`` folder form the batch of ``run_date``; with ``one_batch``, all
-    files do. The files are read twice: once for keys and dates, once for the accepted rows.
+    Without ``batch_date=`` folders, or with ``one_batch``, all files form the batch of
+    ``run_date``. The files are read twice: once for keys and dates, once for the accepted rows.
+    The folders of batches that are loaded already are not read at all.
     """
-    batch_date = F.lit(run_date) if one_batch else F.coalesce("batch_date", F.lit(run_date))
-    flights = to_facts(delivery.flights().withColumn("batch_date", batch_date))
-    pending = PendingBatches(warehouse, flights)
+    delivered = delivery.flights(run_date)
+    if one_batch:
+        delivered = delivered.withColumn("batch_date", F.lit(run_date))
+    pending = PendingBatches(warehouse, to_facts(delivered))
     _replace_dates(warehouse, pending.check.days)
     pending.append()
     return pending.check

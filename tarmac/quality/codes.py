@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.geo import distance_km
 from tarmac.functions.labels import is_real_code
 from tarmac.functions.parsing import blank_to_null
 from tarmac.model.airlines import JUNK_AIRLINE_CODES
-from tarmac.model.airports import JUNK_AIRPORT_CODES
+from tarmac.model.airports import JUNK_AIRPORT_CODES, airport_places
+from tarmac.model.flights import DESTINATION, ORIGIN, ROUTE
 from tarmac.model.views import airlines_in, airports_in, flights_in
+from tarmac.operators.projection import select_once
+from tarmac.operators.ranking import histogram, median
+from tarmac.operators.star import attach
 from tarmac.sources.archive import read_raw
 
 
@@ -85,3 +90,37 @@ def dimension_drop_audit(spark: SparkSession, archive: str) -> DataFrame:
     listed = read_raw(spark, archive, "raw_airlines")
     register = read_raw(spark, archive, "raw_airports")
     return dropped_dimension_rows(listed, register, flights_in(spark, archive))
+
+
+def location_checks(
+    flights: DataFrame, airports: DataFrame, min_kmh: float = 100, max_kmh: float = 1200
+) -> DataFrame:
+    """Whether each airport's coordinates fit the time that flights to and from it spend in the air.
+
+    A route is implausible if its length and median air time give a speed outside the limits. An
+    airport with mostly such routes ``is_suspect``: typically the dimension has kept the wrong one
+    of several entries with its code. Airports without valid coordinates take no part.
+    """
+    airborne = select_once(flights, *ROUTE, "air_time").where(
+        (F.col(ORIGIN) != F.col(DESTINATION)) & (F.col("air_time") > 0)
+    )
+    routes = histogram(airborne, ROUTE, "air_time").groupBy(*ROUTE)
+    routes = routes.agg(median("air_time").alias("minutes"))
+    places = airport_places(airports)
+    routes = attach(attach(routes, places, ORIGIN, start="place"), places, DESTINATION, end="place")
+    kmh = 60 * distance_km(F.col("start"), F.col("end")) / F.col("minutes")
+    return (
+        routes.dropna(subset=["start", "end"])
+        .select(F.explode(F.array(*ROUTE)).alias("airport"), kmh.alias("kmh"))
+        .groupBy("airport")
+        .agg(
+            F.count("*").alias("routes"),
+            F.count_if(~F.col("kmh").between(min_kmh, max_kmh)).alias("implausible_routes"),
+        )
+        .withColumn("is_suspect", 2 * F.col("implausible_routes") > F.col("routes"))
+    )
+
+
+def airport_location_check(spark: SparkSession, archive: str) -> DataFrame:
+    """`location_checks` for an archive."""
+    return location_checks(flights_in(spark, archive), airports_in(spark, archive))

@@ -1,15 +1,17 @@
-"""Reports on whole deliveries: days that never came, and days that came again with changes."""
+"""Reports on whole deliveries: days that came late, in part, again with changes, or never."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.periods import is_among
-from tarmac.model.flights import ROUTE
+from tarmac.functions.periods import is_among, weekday
+from tarmac.model.flights import ROUTE, lag_days
 from tarmac.model.views import flights_in, incoming_flights_in
 from tarmac.operators.lookup import Lookup
 from tarmac.operators.projection import select_once
+from tarmac.operators.ranking import histogram, percentile
+from tarmac.operators.timeline import days_window
 from tarmac.plans.gate import latest_batch_per_day
 from tarmac.workspace import checkpoint
 
@@ -45,6 +47,52 @@ def reporting_gaps(spark: SparkSession, archive: str) -> DataFrame:
     return missing_days(flights_in(spark, archive))
 
 
+def daily_volumes(flights: DataFrame, weeks: int = 4, tolerance: float = 0.25) -> DataFrame:
+    """Each day's flights against the mean of the same weekday in the ``weeks`` before it.
+
+    Timetables repeat weekly, so a day that is ``thin`` or ``swollen`` by more than ``tolerance``
+    was probably delivered in part or twice. Days without flights are left to `missing_days`.
+    """
+    earlier = days_window(weekday(F.col("dt")), -7 * weeks, -1)
+    count, usual = F.col("flights"), F.col("usual_flights")
+    verdict = (
+        F.when(usual.isNull(), "unknown")
+        .when(count < (1 - tolerance) * usual, "thin")
+        .when(count > (1 + tolerance) * usual, "swollen")
+        .otherwise("usual")
+    )
+    days = select_once(flights, "dt").dropna().groupBy("dt").agg(F.count("*").alias("flights"))
+    compared = days.withColumn("usual_flights", F.avg(count).over(earlier))
+    return compared.withColumn("verdict", verdict)
+
+
+def daily_volume_check(spark: SparkSession, archive: str) -> DataFrame:
+    """`daily_volumes` for an archive's flights."""
+    return daily_volumes(flights_in(spark, archive))
+
+
+def reporting_lags(flights: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Per airline, the days it takes until that many percent of its dated flights are delivered.
+
+    This tells how long a day's figures must stay open before they can be taken as final.
+    """
+    lags = select_once(flights, "airline_iata_code", lag=lag_days()).dropna(subset="lag")
+    return (
+        histogram(lags, ["airline_iata_code"], "lag")
+        .groupBy("airline_iata_code")
+        .agg(
+            F.sum("occurrences").alias("flights"),
+            *[percentile("lag", percent).alias(f"p{percent}_days") for percent in percents],
+            F.max("lag").alias("max_days"),
+        )
+    )
+
+
+def delivery_lag(spark: SparkSession, archive: str) -> DataFrame:
+    """`reporting_lags` for an archive's flights."""
+    return reporting_lags(flights_in(spark, archive))
+
+
 def restatements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The flights that the latest delivery of each incoming day adds, removes or changes.
 

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tarmac.functions.arithmetic import exact_product, share, without_noise
 from tarmac.functions.clock import MINUTES_PER_DAY, clock_minute, minutes_until
 from tarmac.model.airports import airport_places
-from tarmac.model.flights import ROUTE, arrival_delay, cancelled, disrupted, planned_departure
+from tarmac.model.flights import (
+    DESTINATION,
+    ORIGIN,
+    ROUTE,
+    arrival_delay,
+    cancelled,
+    disrupted,
+    planned_departure,
+)
 from tarmac.model.views import airports_in, flights_in
 from tarmac.operators.correlation import correlate
 from tarmac.operators.nearest import nearest_within
@@ -19,8 +27,6 @@ from tarmac.operators.tallies import DELAY_TALLIES, add_up, delay_tallies, mean_
 from tarmac.operators.timeline import days_window, in_slices
 from tarmac.workspace import checkpoint
 
-ORIGIN, DESTINATION = ROUTE
-
 
 def airport_rates(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Each airport's figures for departures and arrivals side by side, from one pass."""

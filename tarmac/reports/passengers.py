@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.model.flights import ROUTE, arrival_delay, cancelled, planned_arrival, planned_departure
+from tarmac.model.flights import (
+    DESTINATION,
+    ORIGIN,
+    ROUTE,
+    arrival_delay,
+    cancelled,
+    planned_arrival,
+    planned_departure,
+)
 from tarmac.model.views import flights_in
 from tarmac.operators.lookup import Lookup
 from tarmac.operators.pair_counts import count_pairs
 from tarmac.operators.projection import select_once
 from tarmac.operators.timeline import in_slices
 
-ORIGIN, DESTINATION = ROUTE
 _WAITS_PER_SLICE = 10
 
 

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from tarmac.functions.arithmetic import share
 from tarmac.functions.geo import distance_km
 from tarmac.model.airports import airport_places
-from tarmac.model.flights import ROUTE, cancelled
+from tarmac.model.flights import DESTINATION, ORIGIN, ROUTE, cancelled
 from tarmac.model.views import airlines_in, airports_in, flights_in
 from tarmac.operators.projection import select_once
 from tarmac.operators.ranking import histogram, percentile, top
 from tarmac.operators.star import attach, restrict
 from tarmac.operators.tallies import add_up, rates, tally
 
-ORIGIN, DESTINATION = ROUTE
-
 
 def country_pair_rates(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Rates by country of departure and arrival; null stands for an unknown country."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.clock import clock_minute, clock_shift
 from tarmac.functions.periods import month_number, month_start
 from tarmac.model.flights import ROUTE, arrival_delay, cancelled, planned_departure
 from tarmac.model.views import flights_in
@@ -79,6 +80,46 @@ def delay_streaks(spark: SparkSession, archive: str) -> DataFrame:
     return bad_streaks(flights_in(spark, archive))
 
 
+def timetable(flights: DataFrame) -> DataFrame:
+    """The periods in which each service kept its planned time, and its delay rate in each.
+
+    ``shift_minutes`` and ``previous_delay_rate`` compare a period with the one before, which
+    shows whether moving a flight helped. A day with several planned times counts for the first.
+    """
+    service = [*FLIGHT_NUMBER, *ROUTE]
+    planned = clock_minute(F.col("crs_departure_time"))
+    days = (
+        select_once(flights, *service, "dt", "is_delayed", minute=planned)
+        .dropna()
+        .groupBy(*service, "dt")
+        .agg(
+            F.min("minute").alias("departure_minute"),
+            F.count("*").alias("flights"),
+            F.count_if("is_delayed").alias("delayed"),
+        )
+    )
+    minute = F.col("departure_minute")
+    by_day, by_period = (Window.partitionBy(*service).orderBy(day) for day in ("dt", "first_dt"))
+    return (
+        number_runs(days, by_day, continues=F.lag(minute).over(by_day) == minute)
+        .groupBy(*service, "run", minute)
+        .agg(
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+            F.sum("flights").alias("flights"),
+            (F.sum("delayed") / F.sum("flights")).alias("delay_rate"),
+        )
+        .withColumn("shift_minutes", clock_shift(F.lag(minute).over(by_period), minute))
+        .withColumn("previous_delay_rate", F.lag("delay_rate").over(by_period))
+        .drop("run")
+    )
+
+
+def timetable_periods(spark: SparkSession, archive: str) -> DataFrame:
+    """The `timetable` of an archive's flights."""
+    return timetable(flights_in(spark, archive))
+
+
 def turn_delays(flights: DataFrame) -> DataFrame:
     """Per airline, how a leg's departure suffers from the lateness of the leg before it.
 

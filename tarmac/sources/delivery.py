@@ -49,10 +49,17 @@ class Delivery:
         reader = self.spark.read.schema(text_schema(AIRPORT_COLUMNS)).option("mode", "FAILFAST")
         return reader.options(**self.json_options).json(self._locate("airports"))
 
-    def flights(self) -> DataFrame:
-        """All flight files, with a ``batch_date`` that is null unless their folder names one."""
-        rows = read_csv(self.spark, self._locate("flights"), FLIGHT_COLUMNS, self.csv_options)
-        batch_date = F.col("batch_date") if "batch_date" in rows.columns else F.lit(None)
+    def flights(self, default_batch: date | None = None) -> DataFrame:
+        """All flight files, with the ``batch_date`` that their folder names or ``default_batch``."""
+        folder = self._locate("flights")
+        names = [name for name in Location(self.spark, folder).child_names() if name[0] not in "_."]
+        is_batch = [name.startswith("batch_date=") for name in names]
+        if any(is_batch) and not all(is_batch):
+            raise ValueError(f"{folder} has files beside its batch folders, which Spark would skip")
+
+        options = {"recursiveFileLookup": str(not any(is_batch)), **self.csv_options}
+        rows = read_csv(self.spark, folder, FLIGHT_COLUMNS, options)
+        batch_date = F.col("batch_date") if "batch_date" in rows.columns else F.lit(default_batch)
         return rows.select(*FLIGHT_COLUMNS, batch_date.cast("date").alias("batch_date"))
 
     def _locate(self, name: str) -> str:

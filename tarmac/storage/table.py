@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Callable, Iterable
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -55,6 +56,10 @@ class Table:
 
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is even listed."""
+        if partitions is not None and self._belongs_to_stream():
+            # Only the stream's log, at the table's root, tells which files are committed.
+            name = F.ifnull(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+            return self.read().where(name.isin(_folder_names(partitions)))
         return self._read_folders(self._stored_folders(partitions))
 
     def stored_days(self) -> list[date | None]:
@@ -140,6 +145,9 @@ class Table:
         parent, slash, name = self.path.rpartition("/")
         return f"{parent}{slash}_staging/{name}"
 
+    def _belongs_to_stream(self) -> bool:
+        return Location(self.spark, f"{self.path}/_spark_metadata").exists()
+
     def _partition_names(self) -> list[str]:
         prefix = f"{self.partition_by}="
         names = Location(self.spark, self.path).child_names()
@@ -148,8 +156,7 @@ class Table:
     def _stored_folders(self, partitions: Iterable[PartitionValue] | None) -> list[str]:
         if partitions is None:
             return [self.path] if Location(self.spark, self.path).exists() else []
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        stored = sorted(wanted.intersection(self._partition_names()))
+        stored = sorted(_folder_names(partitions).intersection(self._partition_names()))
         return [f"{self.path}/{self.partition_by}={name}" for name in stored]
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
@@ -164,7 +171,18 @@ class Table:
         self._write(layout(rows), "overwrite", "dynamic")
 
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
+        if self._belongs_to_stream():
+            raise RuntimeError(f"{self.path} is written by a stream, which would hide other rows")
         log.info("writing %s", self.path)
-        writer = rows.select(*self.columns).write.option("partitionOverwriteMode", overwrite_scope)
+        options = {
+            "partitionOverwriteMode": overwrite_scope,
+            # Under a shared attempt id, a commit also publishes what a killed job left behind.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        writer = rows.select(*self.columns).write.options(**options)
         with writing_on_all_cores(self.spark) if self.partition_by else nullcontext():
             writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
+
+
+def _folder_names(partitions: Iterable[PartitionValue]) -> set[str]:
+    return {_NULL_PARTITION if value is None else str(value) for value in partitions}

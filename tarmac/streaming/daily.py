@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.periods import month_start
-from tarmac.model.flights import to_facts
+from tarmac.model.flights import lag_days, to_facts
 from tarmac.operators.star import attach
 from tarmac.operators.tallies import rates, tally
 from tarmac.storage.table import Table
@@ -58,7 +58,7 @@ def start_closed_days(
     Lateness is judged by a row's ``batch_date`` and not by when it is processed, so catching up
     after an outage, or replaying all files, gives the same figures.
     """
-    flights = to_facts(delivered).withColumn("lag", F.datediff("batch_date", "dt"))
+    flights = to_facts(delivered).withColumn("lag", lag_days())
     in_time = F.col("lag") <= grace_days
     figures = (
         flights.where(F.col("dt").isNotNull())
