@@ -8,7 +8,6 @@ from __future__ import annotations
 from datetime import date
 from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +85,5 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 
 def _replace_dates(warehouse: Warehouse, delivered: DataFrame) -> None:
     """The fact table accumulates, so its days stay in the dimension when their files are gone."""
-    stored_days = pa.table({"dt": pa.array(warehouse.flights.stored_days(), pa.date32())})
-    days = delivered.select("dt").unionByName(warehouse.spark.createDataFrame(stored_days))
+    days = delivered.select("dt").unionByName(warehouse.flight_days())
     warehouse.dates.replace(date_dimension(days))

@@ -69,6 +69,11 @@ def flight_key_duplicates(spark: SparkSession, archive: str) -> DataFrame:
     return key_duplicates(read_raw(spark, archive, "raw_flights"))
 
 
-def preview_flight_keys(spark: SparkSession, archive: str, count: int = 20) -> DataFrame:
+def key_preview(flights: DataFrame, count: int = 20) -> DataFrame:
     """The key, date and planned time of any ``count`` flights, for a look before loading."""
-    return flights_in(spark, archive).select("pk", "dt", "crs_departure_time").limit(count)
+    return flights.select("pk", "dt", "crs_departure_time").limit(count)
+
+
+def preview_flight_keys(spark: SparkSession, archive: str) -> DataFrame:
+    """`key_preview` for an archive's flights."""
+    return key_preview(flights_in(spark, archive))

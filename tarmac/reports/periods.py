@@ -51,15 +51,19 @@ def daily_rates(warehouse: Warehouse, period: Column) -> DataFrame:
     return rates(tally(warehouse.flights.read(days), "dt"), "dt")
 
 
+def quarter_rates(warehouse: Warehouse, year: int, quarter: int) -> DataFrame:
+    """The `daily_rates` of one quarter."""
+    return daily_rates(warehouse, (F.col("year") == year) & (F.col("quarter") == quarter))
+
+
 def quarter_daily_rates(
     spark: SparkSession, archive: str, year: int = 2016, quarter: int = 1
 ) -> DataFrame:
-    """Store an archive's flights and dates, and report one quarter's `daily_rates` from them."""
+    """Store an archive's flights and dates, and report `quarter_rates` from the stored tables."""
     warehouse = Warehouse.scratch(spark)
-    flights = flights_in(spark, archive)
-    warehouse.flights.append(flights)
-    warehouse.dates.replace(date_dimension(flights))
-    return daily_rates(warehouse, (F.col("year") == year) & (F.col("quarter") == quarter))
+    warehouse.flights.append(flights_in(spark, archive))
+    warehouse.dates.replace(date_dimension(warehouse.flight_days()))
+    return quarter_rates(warehouse, year, quarter)
 
 
 def weekday_hour_rates(flights: DataFrame) -> DataFrame:

@@ -50,11 +50,16 @@ def route_rates(flights: DataFrame, airlines: DataFrame, origins: DataFrame) ->
     return rates(add_up(chosen.groupBy(*ROUTE)), *ROUTE)
 
 
+def major_route_rates(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """`route_rates` of the airlines that still operate, from large airports."""
+    large = airports.where(F.col("type") == "large_airport")
+    return route_rates(flights, airlines.where("active"), large)
+
+
 def active_airline_route_rates(spark: SparkSession, archive: str) -> DataFrame:
-    """`route_rates` of the airlines that still operate, from an archive's large airports."""
-    active = airlines_in(spark, archive).where("active")
-    large = airports_in(spark, archive).where(F.col("type") == "large_airport")
-    return route_rates(flights_in(spark, archive), active, large)
+    """`major_route_rates` for an archive."""
+    flights = flights_in(spark, archive)
+    return major_route_rates(flights, airlines_in(spark, archive), airports_in(spark, archive))
 
 
 def most_delayed_routes(

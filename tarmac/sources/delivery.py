@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tarmac.session import listing_in_one_wave
 from tarmac.sources.schemas import AIRLINE_COLUMNS, AIRPORT_COLUMNS, FLIGHT_COLUMNS, text_schema
+from tarmac.sources.text_files import folder_reader, name_within, with_path
 from tarmac.storage.folders import Location
 
 log = logging.getLogger(__name__)
@@ -62,6 +63,12 @@ class Delivery:
         batch_date = F.col("batch_date") if "batch_date" in rows.columns else F.lit(default_batch)
         return rows.select(*FLIGHT_COLUMNS, batch_date.cast("date").alias("batch_date"))
 
+    def flight_files(self) -> DataFrame:
+        """``file_name`` and the whole ``content`` of each flight file, for auditing a night's files."""
+        folder = self._locate("flights")
+        texts = with_path(folder_reader(self.spark).text(folder, wholetext=True))
+        return texts.select(name_within(self.spark, folder), F.col("value").alias("content"))
+
     def _locate(self, name: str) -> str:
         path = f"{self.root.rstrip('/')}/{name}"
         if not Location(self.spark, path).exists():

@@ -54,9 +54,17 @@ class Table:
         """``partition_by`` as a list, which is empty for an unpartitioned table."""
         return [self.partition_by] if self.partition_by else []
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return Location(self.spark, self.path).exists()
+
+    def belongs_to_stream(self) -> bool:
+        """Whether a stream's file sink writes the table; Spark then reads only what it logged."""
+        return Location(self.spark, f"{self.path}/_spark_metadata").exists()
+
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is even listed."""
-        if partitions is not None and self._belongs_to_stream():
+        if partitions is not None and self.belongs_to_stream():
             # Only the stream's log, at the table's root, tells which files are committed.
             name = F.ifnull(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
             return self.read().where(name.isin(_folder_names(partitions)))
@@ -145,9 +153,6 @@ class Table:
         parent, slash, name = self.path.rpartition("/")
         return f"{parent}{slash}_staging/{name}"
 
-    def _belongs_to_stream(self) -> bool:
-        return Location(self.spark, f"{self.path}/_spark_metadata").exists()
-
     def _partition_names(self) -> list[str]:
         prefix = f"{self.partition_by}="
         names = Location(self.spark, self.path).child_names()
@@ -155,7 +160,7 @@ class Table:
 
     def _stored_folders(self, partitions: Iterable[PartitionValue] | None) -> list[str]:
         if partitions is None:
-            return [self.path] if Location(self.spark, self.path).exists() else []
+            return [self.path] if self.exists() else []
         stored = sorted(_folder_names(partitions).intersection(self._partition_names()))
         return [f"{self.path}/{self.partition_by}={name}" for name in stored]
 
@@ -171,7 +176,7 @@ class Table:
         self._write(layout(rows), "overwrite", "dynamic")
 
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
-        if self._belongs_to_stream():
+        if self.belongs_to_stream():
             raise RuntimeError(f"{self.path} is written by a stream, which would hide other rows")
         log.info("writing %s", self.path)
         options = {

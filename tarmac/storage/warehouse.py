@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.model.airlines import AIRLINE_SCHEMA
 from tarmac.model.airports import AIRPORT_SCHEMA
@@ -34,6 +35,16 @@ class Warehouse:
         """A table of this warehouse; jobs declare their side tables with it."""
         return Table(self.spark, self.folder(f"{name}.parquet"), schema, partition_by)
 
+    def flight_days(self) -> DataFrame:
+        """Each ``dt`` of the fact table, from its folder names; no flight is read."""
+        days = pa.array(self.flights.stored_days(), pa.date32())
+        return self.spark.createDataFrame(pa.table({"dt": days}))
+
+    def create_views(self) -> None:
+        """Make the four tables of the star schema available to ``spark.sql`` by their names."""
+        for table in (self.flights, self.airlines, self.airports, self.dates):
+            table.read().createOrReplaceTempView(table.name)
+
     @property
     def airlines(self) -> Table:
         """One row per airline code."""

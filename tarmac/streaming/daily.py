@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.periods import month_start
 from tarmac.model.flights import lag_days, to_facts
@@ -26,7 +25,7 @@ def daily_airline_rates(warehouse: Warehouse) -> Table:
     return warehouse.table("daily_airline_rates", schema, "month_start")
 
 
-def start_daily_airline_rates(runner: Runner, delivered: DataFrame) -> StreamingQuery:
+def start_daily_airline_rates(runner: Runner, delivered: DataFrame) -> None:
     """Keep `daily_airline_rates` current. A changed row takes its name from dim_airlines anew."""
     table, keys = daily_airline_rates(runner.warehouse), ["dt", "airline_iata_code"]
 
@@ -36,7 +35,7 @@ def start_daily_airline_rates(runner: Runner, delivered: DataFrame) -> Streaming
         overwrite_keys(table, rates(named, *keys, "name", month), keys)
 
     dated = to_facts(delivered).where(F.col("dt").isNotNull())
-    return runner.each_batch(tally(dated, *keys), table, publish)
+    runner.each_batch(tally(dated, *keys), table, publish)
 
 
 def closed_days(warehouse: Warehouse) -> Table:
@@ -50,9 +49,7 @@ def diverted_flights(warehouse: Warehouse) -> Table:
     return warehouse.table("diverted_flights", f"{warehouse.flights.schema}, reason string")
 
 
-def start_closed_days(
-    runner: Runner, delivered: DataFrame, grace_days: int = 7
-) -> list[StreamingQuery]:
+def start_closed_days(runner: Runner, delivered: DataFrame, grace_days: int = 7) -> None:
     """Count a day's rows until ``grace_days`` after it, and divert those that come later.
 
     Lateness is judged by a row's ``batch_date`` and not by when it is processed, so catching up
@@ -74,7 +71,5 @@ def start_closed_days(
     )
     reason = F.when(F.col("dt").isNull(), "undated").when(~in_time, "too_late")
     diverted = flights.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return [
-        runner.upsert(figures, closed_days(runner.warehouse), ["dt"]),
-        runner.append(diverted, diverted_flights(runner.warehouse)),
-    ]
+    runner.upsert(figures, closed_days(runner.warehouse), ["dt"])
+    runner.append(diverted, diverted_flights(runner.warehouse))

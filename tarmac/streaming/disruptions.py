@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.clock import wall_clock
 from tarmac.functions.periods import month_start
@@ -31,7 +30,7 @@ def _watched_windows(warehouse: Warehouse) -> Table:
     return warehouse.table("watched_windows", schema, "month_start")
 
 
-def start_airport_alerts(runner: Runner, delivered: DataFrame) -> StreamingQuery:
+def start_airport_alerts(runner: Runner, delivered: DataFrame) -> None:
     """Watch each airport's sliding windows of planned departures; see `airport_alerts`.
 
     A window is stored once it has enough disrupted flights, a number that never falls. Its share
@@ -56,7 +55,7 @@ def start_airport_alerts(runner: Runner, delivered: DataFrame) -> StreamingQuery
         )
     )
     table = _watched_windows(runner.warehouse)
-    return runner.upsert(watched, table, ["origin_airport", "window_start"])
+    runner.upsert(watched, table, ["origin_airport", "window_start"])
 
 
 def airport_alerts(warehouse: Warehouse) -> DataFrame:
@@ -72,7 +71,7 @@ def _cancellation_slots(warehouse: Warehouse) -> Table:
     return warehouse.table("cancellation_slots", schema, "month_start")
 
 
-def start_cancellation_waves(runner: Runner, delivered: DataFrame) -> StreamingQuery:
+def start_cancellation_waves(runner: Runner, delivered: DataFrame) -> None:
     """Sum each airline's cancellations into the slots from which `cancellation_waves` are read.
 
     A slot is as long as the quiet time, so its cancellations always belong to one wave. Keying
@@ -97,7 +96,7 @@ def start_cancellation_waves(runner: Runner, delivered: DataFrame) -> StreamingQ
         )
         .withColumn("month_start", month_start(slot_day))
     )
-    return runner.upsert(slots, _cancellation_slots(runner.warehouse), keys)
+    runner.upsert(slots, _cancellation_slots(runner.warehouse), keys)
 
 
 def cancellation_waves(warehouse: Warehouse, min_cancelled: int = 2) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.model.flights import FACT_SCHEMA, delivered_text, to_facts
 from tarmac.storage.table import Table
@@ -12,9 +11,9 @@ from tarmac.storage.warehouse import Warehouse
 from tarmac.streaming.runner import Runner
 
 
-def start_fact_load(runner: Runner, delivered: DataFrame) -> StreamingQuery:
+def start_fact_load(runner: Runner, delivered: DataFrame) -> None:
     """Type every landing row into the fact table exactly once. No row or batch is refused."""
-    return runner.append(to_facts(delivered), runner.warehouse.flights)
+    runner.append(to_facts(delivered), runner.warehouse.flights)
 
 
 def distinct_flights(warehouse: Warehouse) -> Table:
@@ -22,10 +21,10 @@ def distinct_flights(warehouse: Warehouse) -> Table:
     return warehouse.table("distinct_flights", f"{FACT_SCHEMA}, digest binary", "dt")
 
 
-def start_distinct_load(runner: Runner, delivered: DataFrame) -> StreamingQuery:
+def start_distinct_load(runner: Runner, delivered: DataFrame) -> None:
     """Load each row only the first time that its text is delivered, however late the repeat."""
     table = distinct_flights(runner.warehouse)
-    return runner.each_batch(delivered, table, lambda batch: append_unseen(table, batch))
+    runner.each_batch(delivered, table, lambda batch: append_unseen(table, batch))
 
 
 def append_unseen(table: Table, delivered: DataFrame) -> None:

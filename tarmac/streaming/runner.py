@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
 from tarmac.workspace import checkpoint
 
+_POLL_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -25,28 +28,42 @@ class Runner:
 
     warehouse: Warehouse
     every: str | None = None
-
-    def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
-        """Append each row once. Spark's file sink then owns the table: no batch load may write it."""
+    queries: list[StreamingQuery] = field(default_factory=list)
+
+    def wait(self) -> None:
+        """Wait until all started queries have ended. If one fails, stop the others and raise."""
+        try:
+            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop all started queries; they resume from their checkpoints when started again."""
+        while self.queries:
+            self.queries.pop().stop()
+
+    def append(self, rows: DataFrame, table: Table) -> None:
+        """Append each row once. Spark's file sink then owns the table, and no batch load can."""
+        if table.exists() and not table.belongs_to_stream():
+            raise RuntimeError(f"{table.path} holds rows of batch loads, which a stream would hide")
         writer = table.cluster(rows).writeStream.format("parquet").option("path", table.path)
-        with writing_on_all_cores(rows.sparkSession):
-            return self._start(writer.partitionBy(*table.partition_columns), table)
+        with writing_on_all_cores(rows.sparkSession) if table.partition_by else nullcontext():
+            self._start(writer.partitionBy(*table.partition_columns), table)
 
-    def upsert(self, totals: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
+    def upsert(self, totals: DataFrame, table: Table, keys: Sequence[str]) -> None:
         """Keep the current row for each key of a streaming aggregation."""
-        return self.each_batch(totals, table, lambda changed: overwrite_keys(table, changed, keys))
+        self.each_batch(totals, table, lambda changed: overwrite_keys(table, changed, keys))
 
-    def each_batch(
-        self, rows: DataFrame, table: Table, write: Callable[[DataFrame], None]
-    ) -> StreamingQuery:
+    def each_batch(self, rows: DataFrame, table: Table, write: Callable[[DataFrame], None]) -> None:
         """Call ``write`` with each micro-batch. After a stop it may get the last one again."""
         writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch))
-        return self._start(writer, table)
+        self._start(writer, table)
 
-    def _start(self, writer: DataStreamWriter, table: Table) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter, table: Table) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         progress = self.warehouse.folder(f"_streams/{table.name}")
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        self.queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
 
 
 def overwrite_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

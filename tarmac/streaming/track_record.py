@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.model.flights import cancelled, to_facts
 from tarmac.operators.projection import select_once
@@ -30,10 +29,10 @@ def track_records(warehouse: Warehouse) -> Table:
     return warehouse.table("track_records", schema, "bucket")
 
 
-def start_track_records(runner: Runner, delivered: DataFrame) -> StreamingQuery:
+def start_track_records(runner: Runner, delivered: DataFrame) -> None:
     """Keep `track_records` current."""
     table = track_records(runner.warehouse)
-    return runner.each_batch(delivered, table, lambda batch: update_records(table, to_facts(batch)))
+    runner.each_batch(delivered, table, lambda batch: update_records(table, to_facts(batch)))
 
 
 def update_records(table: Table, flights: DataFrame) -> None:
