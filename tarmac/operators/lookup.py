@@ -43,26 +43,26 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
 
-        pieces = F.broadcast(self._frequent_keys(rows))
-        piece_count = F.coalesce("_pieces", F.lit(1))
+        # Structs match on null too, so a mass of rows without a key is spread like any other.
+        key, pieces = F.struct(*self.on), F.coalesce("_pieces", F.lit(1))
+        frequent = F.broadcast(_frequent_keys(rows.select(key.alias("_key"))))
+
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumns({"_key": key, "_input": F.spark_partition_id()})
+            return marked.join(frequent, "_key", "left").select(*side.columns, salt.alias("_salt"))
+
         # Equal rows must spread too, so the salt includes the input partition. It does not
         # depend on the order of rows, and a repeated task therefore salts them the same way.
-        salt = F.pmod(F.xxhash64("_input", *rows.columns), piece_count)
-        salted = (
-            rows.withColumn("_input", F.spark_partition_id())
-            .join(pieces, self.on, "left")
-            .select(*rows.columns, salt.alias("_salt"))
-        )
-        copied = self.table.join(pieces, self.on, "left").select(
-            *self.table.columns, F.explode(F.sequence(F.lit(0), piece_count - 1)).alias("_salt")
-        )
+        salted = with_salt(rows, F.pmod(F.xxhash64("_input", *rows.columns), pieces))
+        copied = with_salt(self.table, F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(copied, [*self.on, "_salt"], how).drop("_salt")
 
-    def _frequent_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys above `_PIECE_SHARE` of the rows, of which there are at most its inverse."""
-        piece_rows = max(1.0, rows.count() * _PIECE_SHARE)
-        counted = rows.groupBy(*self.on).agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
-        return checkpoint(counted.where(F.col("_pieces") > 1))
+
+def _frequent_keys(keys: DataFrame) -> DataFrame:
+    """The keys above `_PIECE_SHARE` of the rows, of which there are at most its inverse."""
+    piece_rows = max(1.0, keys.count() * _PIECE_SHARE)
+    counted = keys.groupBy("_key").agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
+    return checkpoint(counted.where(F.col("_pieces") > 1))
 
 
 def row_bytes(table: DataFrame) -> Column:

@@ -27,15 +27,17 @@ def wide_table(warehouse: Warehouse) -> Table:
 
 def widen(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Every flight once, with its airline, both airports and its calendar periods, if known."""
+    columns = column_names(WIDE_SCHEMA)
+    wide = flights.select(*[name for name in columns if name in flights.columns])
     wide = attach_to_flights(
-        flights, airlines, "airline_iata_code", airline_name="name", airline_active="active"
+        wide, airlines, "airline_iata_code", airline_name="name", airline_active="active"
     )
     for role in ("origin", "destination"):
         attributes = {f"{role}_name": "name", f"{role}_country": "iso_country"}
         wide = attach_to_flights(wide, airports, f"{role}_airport", **attributes)
     day = F.col("dt")
     periods = {"year": F.year(day), "semester": semester(day), "quarter": F.quarter(day)}
-    return wide.withColumns(periods).select(*column_names(WIDE_SCHEMA))
+    return wide.withColumns(periods).select(*columns)
 
 
 def publish_wide(
