@@ -6,6 +6,7 @@ occur, and a third of its flights are copies of a single row.
 
 import json
 import random
+import re
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -37,6 +38,7 @@ FIRST_DAY, DAYS = date(2016, 2, 10), 45
 
 _ODD_DATES = [None, "", "n/a", "2016-02-30", " 2016-3-1 ", "2016-03-02T10:00", "2015-03", "1200"]
 _ODD_CODES = [None, "", "-", "aa", "AA ", "\\N", 'a,"b"', "0"]
+_ODD_REMARKS = ["a", "two\nlines", "two\r\nlines", "lone\rreturn", "ends in \\", '""', " ", "#"]
 _ODD_NUMBERS = [None, "", "n/a", "0.9", "-3.7", "1e3", " 12 ", "+7", "99999999999", "2147483647"]
 _ODD_CLOCKS = [None, "-5", "975.0", "12345", "2400.0", "0.0", "9:30"]
 
@@ -137,6 +139,8 @@ def _day_of_flights(chance, timetable, day, batch):
 def _odd_values(column):
     if column == "fl_date":
         return _ODD_DATES
+    if column == "cancellation_code":
+        return _ODD_REMARKS
     if column in FLIGHT_CODE_COLUMNS:
         return _ODD_CODES
     return _ODD_CLOCKS if column in CLOCK_SOURCES.values() else _ODD_NUMBERS
@@ -178,7 +182,7 @@ def _register(chance):
 
 def _flight_files(flights):
     def line(row):
-        fields = [(row[name] or "").replace('"', "") for name in FLIGHT_COLUMNS]
+        fields = [re.sub('["\r\n]', "", row[name] or "") for name in FLIGHT_COLUMNS]
         return ",".join(f'"{field}"' if "," in field else field for field in fields)
 
     header = ",".join(FLIGHT_HEADER)
