@@ -31,4 +31,5 @@ def dominant(amounts: Mapping[str, Column]) -> Column:
 
 def composite_key(parts: Sequence[Column], separator: str = "", missing: str = "-") -> Column:
     """The parts as text, joined by ``separator``, with ``missing`` in place of each null."""
-    return F.concat_ws(separator, *[F.ifnull(part.cast("string"), F.lit(missing)) for part in parts])
+    texts = [F.ifnull(part.cast("string"), F.lit(missing)) for part in parts]
+    return F.concat_ws(separator, *texts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.workspace import checkpoint
 
 
-def correlate(points: DataFrame, min_overlap: int, series_per_block: int = 128) -> DataFrame:
+def correlate(points: DataFrame, min_overlap: int, series_per_block: int = 100) -> DataFrame:
     """Pearson's coefficient for each two series with at least ``min_overlap`` common times.
 
     ``points`` has one row per ``series`` (text) and ``time`` (integer), with a ``value``. Returns
@@ -57,6 +57,8 @@ def correlate(points: DataFrame, min_overlap: int, series_per_block: int = 128)
         points.withColumn("block", F.pmod(F.hash("series"), F.lit(block_count)))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+        # A tile is few bytes but much work, so Spark must not merge tiles by their size.
+        .repartition(block_count * (block_count + 1) // 2, "low", "high")
     )
     return tiled.groupBy("low", "high").applyInPandas(
         correlate_tile, "series_a string, series_b string, overlap long, correlation double"

@@ -17,7 +17,7 @@ def nearest_within(
     ``neighbour`` and ``distance_km``; ties go to the smaller key. A place is compared only with
     the candidates in its own and the touching grid cells.
     """
-    # Of candidates on one spot only the first few keys can win, one of which may be the place itself.
+    # Of candidates on one spot only the first few keys can win, and one may be the place itself.
     on_spot = Window.partitionBy("place").orderBy(key)
     neighbours = (
         candidates.withColumn("rank", F.row_number().over(on_spot))

@@ -14,15 +14,15 @@ from tarmac.workspace import checkpoint
 
 
 def audit_files(files: DataFrame) -> DataFrame:
-    """For each ``file_name`` and ``content``: its header, its ragged lines and whether it is a copy.
+    """For each ``file_name`` and ``content``: its header, its ragged lines and what it copies.
 
     ``copy_of`` is the first other name under which the same content came. Contents are read once
     and compared by their SHA-256 digest, so none is shuffled.
     """
-    text = without_byte_order_mark(F.col("content"))
+    numbered = F.posexplode(F.split(without_byte_order_mark(F.col("content")), r"\r?\n"))
     lines = (
         files.withColumn("digest", F.sha2("content", 256))
-        .select("file_name", "digest", F.posexplode(F.split(text, r"\r?\n")).alias("number", "line"))
+        .select("file_name", "digest", numbered.alias("number", "line"))
         .withColumn("fields", F.when(F.trim("line") != "", field_count(F.col("line"))))
     )
     fields, expected = F.col("fields"), len(FLIGHT_COLUMNS)
@@ -41,11 +41,8 @@ def audit_files(files: DataFrame) -> DataFrame:
     without_first = {
         name: F.col(name) - F.when(is_kind, 1).otherwise(0) for name, is_kind in kinds.items()
     }
-    audited = checkpoint(
-        counted.withColumns({"header": header_verdict(F.col("first_line")), **without_first}).select(
-            "file_name", "digest", "header", *kinds
-        )
-    )
+    judged = counted.withColumns({"header": header_verdict(F.col("first_line")), **without_first})
+    audited = checkpoint(judged.select("file_name", "digest", "header", *kinds))
 
     originals = (
         audited.groupBy("digest")
@@ -53,7 +50,8 @@ def audit_files(files: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     copy_of = F.nullif(F.col("original"), F.col("file_name")).alias("copy_of")
-    return Lookup(originals, ["digest"]).join(audited).select("file_name", "header", *kinds, copy_of)
+    matched = Lookup(originals, ["digest"]).join(audited)
+    return matched.select("file_name", "header", *kinds, copy_of)
 
 
 def audit_flight_files(spark: SparkSession, archive: str) -> DataFrame:

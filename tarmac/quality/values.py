@@ -19,7 +19,8 @@ def value_profile(delivered: DataFrame) -> DataFrame:
     Columns hold few different texts, so these are counted first and each is parsed once.
     """
     typed = ["fl_date", *FLIGHT_NUMBER_COLUMNS]
-    texts = delivered.unpivot([], typed, "column_name", "text").groupBy("column_name", "text").count()
+    cells = delivered.unpivot([], typed, "column_name", "text")
+    texts = cells.groupBy("column_name", "text").count()
     # These rows keep every column in the report when there are no flights.
     every_column = delivered.sparkSession.range(1).select(
         F.explode(F.lit(typed)).alias("column_name"), F.lit(0).alias("count")

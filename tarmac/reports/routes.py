@@ -65,7 +65,7 @@ def active_airline_route_rates(spark: SparkSession, archive: str) -> DataFrame:
 def most_delayed_routes(
     flights: DataFrame, airports: DataFrame, count: int = 20, min_flights: int = 50
 ) -> DataFrame:
-    """The ``count`` routes with the highest delay rate, among those with enough flights to judge."""
+    """The ``count`` routes with the highest delay rate, among those with ``min_flights``."""
     routes = (
         tally(flights.dropna(subset=ROUTE), *ROUTE)
         .where(F.col("flights") >= min_flights)

@@ -21,7 +21,7 @@ FLIGHT_NUMBER = ("airline_iata_code", "flight_number")
 
 
 def chronic_delays(flights: DataFrame, min_flights: int = 10, late_minutes: int = 30) -> DataFrame:
-    """The services that were mostly late or cancelled in a month, and for how many months running."""
+    """The services mostly late or cancelled in a month, and for how many months running."""
     service = [*FLIGHT_NUMBER, *ROUTE]
     is_bad = cancelled() | (arrival_delay() > late_minutes)
     bad_months = (

@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ class Delivery:
         return reader.options(**self.json_options).json(self._locate("airports"))
 
     def flights(self, default_batch: date | None = None) -> DataFrame:
-        """All flight files, with the ``batch_date`` that their folder names or ``default_batch``."""
+        """All flights, with the ``batch_date`` that their folder names or ``default_batch``."""
         folder = self._locate("flights")
         names = [name for name in Location(self.spark, folder).child_names() if name[0] not in "_."]
         is_batch = [name.startswith("batch_date=") for name in names]
@@ -64,7 +65,7 @@ class Delivery:
         return rows.select(*FLIGHT_COLUMNS, batch_date.cast("date").alias("batch_date"))
 
     def flight_files(self) -> DataFrame:
-        """``file_name`` and the whole ``content`` of each flight file, for auditing a night's files."""
+        """``file_name`` and the whole ``content`` of each of a night's flight files."""
         folder = self._locate("flights")
         texts = with_path(folder_reader(self.spark).text(folder, wholetext=True))
         return texts.select(name_within(self.spark, folder), F.col("value").alias("content"))

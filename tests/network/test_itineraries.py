@@ -30,10 +30,9 @@ def test_each_way_is_the_cheapest_of_all(spark):
     ]
 
     def cost(stops, traveller):
-        legs = [offers[route] for route in pairwise(stops)]
-        risks = sum(leg[2] * traveller.late_arrival + leg[3] * traveller.cancellation for leg in legs)
-        changes = sum(leg[1] + traveller.change for leg in legs[1:])
-        return sum(leg[0] for leg in legs) + changes + risks
+        minutes, layovers, late, cancelled = zip(*[offers[route] for route in pairwise(stops)])
+        risks = sum(late) * traveller.late_arrival + sum(cancelled) * traveller.cancellation
+        return sum(minutes) + sum(wait + traveller.change for wait in layovers[1:]) + risks
 
     cheapest = {}
     for traveller in TRAVELLERS:

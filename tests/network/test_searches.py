@@ -82,7 +82,8 @@ def test_most_reliable_paths_cannot_be_improved(spark, archive, legs):
 
 def test_clock_offsets_follow_the_majority_in_both_directions(spark):
     def route(origin, dest, departure, arrival, flights):
-        return [flight(origin=origin, dest=dest, crs_dep_time=departure, crs_arr_time=arrival)] * flights
+        row = flight(origin=origin, dest=dest, crs_dep_time=departure, crs_arr_time=arrival)
+        return [row] * flights
 
     # Every flight is planned to take an hour.
     timetable = [

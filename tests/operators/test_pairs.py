@@ -70,7 +70,8 @@ def test_correlation_over_common_times(spark, series_per_block):
         sides = [[series[name][time] for time in common] for name in pair]
         if len(common) >= 10:
             varies = all(len(set(side)) > 1 for side in sides)
-            expected.append((*pair, len(common), statistics.correlation(*sides) if varies else None))
+            coefficient = statistics.correlation(*sides) if varies else None
+            expected.append((*pair, len(common), coefficient))
 
     points = [(name, *point) for name, values in series.items() for point in values.items()]
     given = frame(spark, points, "series string, time int, value double")
@@ -96,7 +97,8 @@ def test_nearest_neighbours_also_at_the_pole_and_the_date_line(spark):
         others = sorted((distance(spot, spots[k]), k) for k in range(0, len(spots), 2) if k != key)
         expected += [(key, n, k, km) for n, (km, k) in enumerate(others[:3], 1) if km <= 150]
 
-    given = frame(spark, [(k, *spot) for k, spot in enumerate(spots)], "key int, x double, y double")
+    numbered = [(key, *spot) for key, spot in enumerate(spots)]
+    given = frame(spark, numbered, "key int, x double, y double")
     places = given.select("key", position(F.col("x"), F.col("y")).alias("place"))
     found = nearest_within(places, places.where("key % 2 = 0"), "key", 3, 150)
     assert_same_rows(found.collect(), expected)

@@ -103,7 +103,8 @@ def test_a_retry_after_the_rows_were_written_does_not_double_them(deliver, wareh
             raise failures.pop()
 
     monkeypatch.setattr(Table, "append", append_and_fail_once)
-    outcome = run_night(deliver([flight(1), flight(2)]), warehouse, NIGHT, pause=NO_PAUSE)["flights"]
+    delivery = deliver([flight(1), flight(2)])
+    outcome = run_night(delivery, warehouse, NIGHT, pause=NO_PAUSE)["flights"]
     assert (outcome.status, outcome.attempts) == ("success", 2)
     assert values_of(warehouse.flights.read(), "flight_number") == [1, 2]
 

@@ -20,7 +20,8 @@ def test_distinct_services_are_close_at_every_level(spark, archive):
     flown = flights_in(spark, archive).select("dt", "airline_iata_code", "flight_number", *ROUTE)
     periods = defaultdict(list)
     for day, *service in flown.dropna().collect():
-        for period in ("month", day.year, day.month), ("year", day.year, None), ("total", None, None):
+        year, month = day.year, day.month
+        for period in ("month", year, month), ("year", year, None), ("total", None, None):
             periods[period].append(tuple(service))
 
     found = estimates.approx_distinct_services(spark, archive).collect()

@@ -79,7 +79,8 @@ def test_the_register_may_come_in_any_layout(spark, tmp_path, layout):
     (tmp_path / "airports").mkdir()
     (tmp_path / "airports" / "register.json").write_text(text)
     delivery = Delivery(spark, str(tmp_path), json_options={"multiLine": layout == "indented"})
-    assert rows_of(delivery.airports(), "iata_code", "elevation_ft") == [("AAA", "13"), ("BBB", None)]
+    elevations = rows_of(delivery.airports(), "iata_code", "elevation_ft")
+    assert elevations == [("AAA", "13"), ("BBB", None)]
 
 
 def test_a_key_is_granted_for_the_named_buckets_only(spark):

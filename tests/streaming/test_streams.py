@@ -120,5 +120,5 @@ def test_the_recent_days_go_by_date_and_not_by_arrival(feed, warehouse):
         flight(day="2016-01-04", dep_delay="7", cancelled="1"),
     ]
     feed(track_record.start_track_records, first, later)
-    record = ("AA", 1, "AAA", 10, date(2016, 1, 4), date(2016, 1, 13), 1, 1, 7)
-    assert rows_of(track_record.track_records(warehouse).read().drop("recent", "bucket")) == [record]
+    records = track_record.track_records(warehouse).read().drop("recent", "bucket")
+    assert rows_of(records) == [("AA", 1, "AAA", 10, date(2016, 1, 4), date(2016, 1, 13), 1, 1, 7)]

@@ -1,4 +1,4 @@
-"""Small inputs, written row by row. All airlines, airports and flights are made up for the tests."""
+"""Small inputs, written row by row. All of them are made up for the tests."""
 
 import csv
 import json
