@@ -25,7 +25,7 @@ _SHRINKAGE = 10.0
 # A model is sent to every task, so it keeps effects for this many circumstances, the commonest.
 _EFFECTS = 2**18
 
-_FITTING = {"weightCol": "weight", "standardization": False, "maxIter": 40, "tol": 1e-5}
+_FITTING = {"weightCol": "weight", "standardization": False, "maxIter": 20, "tol": 1e-5}
 
 
 def circumstance(feature: str, value: Column) -> Column:

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.tallies import add_up
 from tarmac.operators.timeline import in_slices
 
 _RANGES_PER_SLICE = 16
+_IN_RANGE = ("pairs", "valued_pairs")
 
 
 def count_pairs(events: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
@@ -30,53 +32,59 @@ def count_pairs(events: DataFrame, keys: Sequence[str], width: int) -> DataFrame
     sliced = (
         in_slices(cells, "position", width * _RANGES_PER_SLICE, ahead=width - 1)
         .where(F.col("is_home") | ~F.col("is_probe"))
-        .repartition(*keys, "slice")
+        .repartition("slice", *keys)
         .withColumn("kin", F.explode(F.array(F.lit(None), "kin")))
     )
-    scope = [*keys, "kin"]
-    in_slice = Window.partitionBy(*scope, "slice")
+    scope = ["slice", *keys, "kin"]
+    parts = _count_lower(_count_in_range(sliced, scope, width), scope, width)
+    sign = F.when(F.col("kin").isNull(), 1).otherwise(-1)
+    counts = [
+        F.zeroifnull(F.sum(sign * F.col(name))).alias(name) for name in (*_IN_RANGE, "lower_pairs")
+    ]
+    return parts.groupBy(*keys).agg(*counts).where(F.col("pairs") > 0)
 
-    backwards = in_slice.orderBy(F.desc("position"))
+
+def _count_in_range(cells: DataFrame, scope: Sequence[str], width: int) -> DataFrame:
+    """Add the `_IN_RANGE` counts as differences of running sums, and merge what is then settled.
+
+    Only probes above some later target, and targets below some such probe, can form a lower pair.
+    All other cells, usually the great majority, become one row without position or value.
+    """
+    backwards = Window.partitionBy(*scope).orderBy(F.desc("position"))
     from_here = backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     past_range = backwards.rangeBetween(Window.unboundedPreceding, -width)
-    is_target, has_value = ~F.col("is_probe"), F.col("value").isNotNull()
+    is_probe, value = F.col("is_probe"), F.col("value")
 
     def pairs_where(condition: Column) -> Column:
-        targets = F.sum(F.when(is_target & condition, F.col("n")).otherwise(0))
+        targets = F.sum(F.when(~is_probe & condition, F.col("n")).otherwise(0))
         in_range = targets.over(from_here) - F.coalesce(targets.over(past_range), F.lit(0))
-        return F.when(F.col("is_probe") & condition, F.col("n") * in_range).otherwise(0)
+        return F.when(is_probe & condition, F.col("n") * in_range).otherwise(0)
 
-    ranged = sliced.withColumns(
+    counted = cells.withColumns(
         {
             "pairs": pairs_where(F.lit(True)),
-            "valued_pairs": pairs_where(has_value),
-            "lowest_ahead": F.min(F.when(is_target, F.col("value"))).over(from_here),
+            "valued_pairs": pairs_where(value.isNotNull()),
+            "lowest_ahead": F.min(F.when(~is_probe, value)).over(from_here),
         }
     )
-
-    # Only probes above some later target, and targets below some such probe, can form a lower pair.
-    is_high_probe = (F.col("valued_pairs") > 0) & (F.col("value") > F.col("lowest_ahead"))
-    highest_behind = F.max(F.when(is_high_probe, F.col("value"))).over(in_slice.orderBy("position"))
-    involved = ranged.withColumn("highest_behind", highest_behind).where(
-        is_high_probe | (is_target & (F.col("value") < F.col("highest_behind")))
-    )
-
-    totals = ranged.where(F.col("pairs") > 0).select(*scope, "pairs", "valued_pairs")
-    parts = totals.unionByName(_lower_pairs(involved, scope, width), allowMissingColumns=True)
-    sign = F.when(F.col("kin").isNull(), 1).otherwise(-1)
-    counts = [
-        F.zeroifnull(F.sum(sign * F.col(name))).alias(name)
-        for name in ("pairs", "valued_pairs", "lower_pairs")
+    is_high_probe = (F.col("valued_pairs") > 0) & (value > F.col("lowest_ahead"))
+    forwards = Window.partitionBy(*scope).orderBy("position")
+    is_low_target = ~is_probe & (value < F.max(F.when(is_high_probe, value)).over(forwards))
+    details = [
+        F.when(F.col("is_open"), F.col(name)).alias(name)
+        for name in ("is_probe", "position", "value")
     ]
-    return parts.groupBy(*keys).agg(*counts).where(F.col("pairs") > 0)
+    merged = counted.withColumn("is_open", is_high_probe | is_low_target).groupBy(*scope, *details)
+    return add_up(merged, "n", *_IN_RANGE)
 
 
-def _lower_pairs(cells: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Partial counts of the targets that are in a probe's range and have a lower value.
+def _count_lower(cells: DataFrame, scope: Sequence[str], width: int) -> DataFrame:
+    """Add partial counts of the targets that are in a probe's range and have a lower value.
 
     Level k cuts the positions into blocks of 2**k. A target lies in one block per level, and a
     range is tiled exactly by at most two blocks per level. Inside a block position no longer
-    matters, so a running sum in order of value gives the count.
+    matters, so a running sum in order of value gives the count. A cell is copied into each of its
+    blocks, and only its first copy keeps the counts that it came with.
     """
     size, position, is_probe = F.col("block_size"), F.col("position"), F.col("is_probe")
     first, end = F.ceil(position / size), F.floor((position + width) / size)
@@ -87,16 +95,20 @@ def _lower_pairs(cells: DataFrame, keys: Sequence[str], width: int) -> DataFrame
     target_block = F.when(~is_probe, F.floor(position / size))
     blocks = F.array(target_block, tile(first, first), tile(end, end - 1))
     sizes = F.lit([2**level for level in range(width.bit_length())])
-    in_blocks = (
+    in_block, is_first_copy = F.col("block").isNotNull(), (size == 1) & (F.col("slot") == 0)
+    copies = (
         cells.withColumn("block_size", F.explode(sizes))
-        .withColumn("block", F.explode(blocks))
-        .where(F.col("block").isNotNull())
+        .select("*", F.posexplode(blocks).alias("slot", "block"))
+        .where(in_block | is_first_copy)
     )
     lower_values = (
-        Window.partitionBy(*keys, "slice", "block_size", "block")
+        Window.partitionBy(*scope, "block_size", "block")
         .orderBy("value")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     lower_targets = F.sum(F.when(~is_probe, F.col("n"))).over(lower_values)
-    lower_pairs = F.when(is_probe, F.col("n") * lower_targets)
-    return in_blocks.select(*keys, lower_pairs.alias("lower_pairs"))
+    return copies.select(
+        *scope,
+        *[F.when(is_first_copy, F.col(name)).alias(name) for name in _IN_RANGE],
+        F.when(is_probe & in_block, F.col("n") * lower_targets).alias("lower_pairs"),
+    )

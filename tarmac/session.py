@@ -39,6 +39,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def reading_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from giving a small input to one task."""
+    return _preferring(spark, _SMALL_SPLITS)
+
+
 def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep Spark from giving a small input or a small shuffle to one task.
 

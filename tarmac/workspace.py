@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tarmac.session import reading_on_all_cores
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,7 +39,8 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with reading_on_all_cores(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

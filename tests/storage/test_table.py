@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.storage.table import Table
+from tarmac.storage.warehouse import Warehouse
+from tarmac.streaming.runner import Runner
 from tests.support.compare import rows_of, values_of
 from tests.support.rows import data_files, frame
 
@@ -56,6 +58,24 @@ def test_a_small_partition_is_one_file_however_its_rows_were_spread(spark, wareh
     assert values_of(table.file_sizes(), "file_count") == [1, 1, 1]
 
 
+@pytest.mark.parametrize("streaming", [False, True])
+def test_a_huge_partition_is_written_by_several_tasks(spark, tmp_path, streaming):
+    session, landing = spark.newSession(), str(tmp_path / "landing")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    one_day = session.range(40_000, numPartitions=4).select(F.lit(MONDAY), F.hash("id"))
+    one_day.toDF("dt", "amount").write.parquet(landing)
+
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    table = warehouse.table("amounts", SCHEMA, "dt")
+    if streaming:
+        runner = Runner(warehouse)
+        runner.append(session.readStream.schema(SCHEMA).parquet(landing), table)
+        runner.wait()
+    else:
+        table.append(session.read.parquet(landing))
+    assert len(data_files(table)) > 1 and table.read().count() == 40_000
+
+
 def test_an_append_does_not_publish_what_a_killed_job_left(spark, table):
     root = Path(table.path)
     finished_task = root / "_temporary" / "0" / "task_201601050300_0001_m_000000"

@@ -1,5 +1,9 @@
 """Every query with a fixed result, against the SQL file of the same name beside its code."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from operator import itemgetter
+
 import pytest
 
 from tarmac.network import journeys, structure
@@ -108,19 +112,28 @@ def check(query, spark, archive):
     return assert_matches_sql(query(spark, archive), archive, package, query.__name__)
 
 
-@pytest.mark.parametrize("query", REPORTS)
-def test_on_sample_data(spark, sample_archive, query):
-    assert check(query, spark, sample_archive) > 0
-
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """All selected comparisons, run side by side: on so little data each keeps one core busy."""
+    selected = [item.callspec.params for item in request.session.items if item.obj is test_result]
+    archives = {case["data"]: request.getfixturevalue(case["data"]) for case in selected}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (query, data): pool.submit(check, query, spark, archives[data])
+            for query, data in map(itemgetter("query", "data"), selected)
+        }
 
-@pytest.mark.parametrize("query", LOADS + REPORTS)
-def test_on_messy_data(spark, messy_archive, query):
-    assert check(query, spark, messy_archive) > 0
 
-
-@pytest.mark.parametrize("query", LOADS + REPORTS)
-def test_on_no_data(spark, empty_archive, query):
-    check(query, spark, empty_archive)
+@pytest.mark.parametrize(
+    ("query", "data"),
+    [
+        *product(REPORTS, ["sample_archive"]),
+        *product(LOADS + REPORTS, ["messy_archive", "empty_archive"]),
+    ],
+)
+def test_result(comparisons, query, data):
+    rows_compared = comparisons[query, data].result()
+    assert rows_compared > 0 or data == "empty_archive"
 
 
 @pytest.mark.usefixtures("without_broadcasts")
