@@ -18,6 +18,7 @@ from tarmac.model.flights import to_facts
 from tarmac.plans.history import history_table
 from tarmac.reports.estimates import service_sketch_table
 from tarmac.sources.delivery import Delivery
+from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
 
 # How to read a parameter's value from text, by the parameter's annotation.
@@ -68,7 +69,7 @@ class Inputs:
     @property
     def flights(self) -> DataFrame:
         """Fact rows, from ``since`` until just ``before`` where these are given."""
-        rows = self.warehouse.flights.read() if self.warehouse_root else to_facts(self.delivered)
+        rows = _stored(self.warehouse.flights) if self.warehouse_root else to_facts(self.delivered)
         if self.since:
             rows = rows.where(F.col("dt") >= self.since)
         return rows.where(F.col("dt") < self.before) if self.before else rows
@@ -77,14 +78,14 @@ class Inputs:
     def airlines(self) -> DataFrame:
         """The airline dimension."""
         if self.warehouse_root:
-            return self.warehouse.airlines.read()
+            return _stored(self.warehouse.airlines)
         return airline_dimension(self.delivery.airlines())
 
     @property
     def airports(self) -> DataFrame:
         """The airport dimension."""
         if self.warehouse_root:
-            return self.warehouse.airports.read()
+            return _stored(self.warehouse.airports)
         return airport_dimension(self.delivery.airports())
 
     @property
@@ -116,9 +117,9 @@ class Inputs:
             "airlines": lambda: self.airlines,
             "airports": lambda: self.airports,
             "warehouse": lambda: self.warehouse,
-            "stored": lambda: self.warehouse.flights.read(),
-            "periods": lambda: history_table(self.warehouse).read(),
-            "sketches": lambda: service_sketch_table(self.warehouse).read(),
+            "stored": lambda: _stored(self.warehouse.flights),
+            "periods": lambda: _stored(history_table(self.warehouse)),
+            "sketches": lambda: _stored(service_sketch_table(self.warehouse)),
             "delivered": lambda: self.delivered,
             "incoming": lambda: to_facts(self.delivered),
             "listed": lambda: self.delivery.airlines(),
@@ -127,6 +128,13 @@ class Inputs:
         }
 
 
+def _stored(table: Table) -> DataFrame:
+    """A mistyped location must not look like a warehouse without flights."""
+    if not table.exists():
+        raise UsageError(f"{table.path} does not exist")
+    return table.read()
+
+
 def _read_value(parameter: inspect.Parameter, text: str) -> Any:
     try:
         return _READERS.get(parameter.annotation, str)(text)

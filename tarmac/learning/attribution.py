@@ -12,19 +12,22 @@ from tarmac.learning.additive import circumstances, effects
 from tarmac.model.flights import cancelled
 from tarmac.model.views import flights_in
 from tarmac.operators.projection import select_once
-from tarmac.workspace import checkpoint_and_measure
+from tarmac.workspace import checkpoint, checkpoint_and_measure
 
 FACTORS = {"airline": "airline_iata_code", "origin": "origin_airport", "day": "dt"}
 _ALL_LEVELS = 2**31 - 1
 
+# The normal equations take one pass, but a matrix of all levels in each task. More levels than
+# this are fitted iteratively.
+_MAX_LEVELS_SOLVED_DIRECTLY = 1200
 
-def factor_effects(flights: DataFrame, penalty: float = 100.0, solver: str = "auto") -> DataFrame:
+
+def factor_effects(flights: DataFrame, penalty: float = 100.0) -> DataFrame:
     """The ``effect`` of each ``level`` of each factor on the departure delay, given the others.
 
     The delay is modelled as its mean plus one effect per factor. The effects minimise the squared
     errors plus ``penalty`` times the squared effects. Flights with the same levels are averaged
-    first, which changes nothing about the solution. MLlib's ``auto`` solver uses the normal
-    equations, built in one pass, for up to 4096 levels, and L-BFGS beyond.
+    first, which changes nothing about the solution.
     """
     levels = circumstances({factor: F.col(column) for factor, column in FACTORS.items()})
     cells, overall = checkpoint_and_measure(
@@ -35,7 +38,7 @@ def factor_effects(flights: DataFrame, penalty: float = 100.0, solver: str = "au
         .select(levels.alias("circumstances"), "weight", "delay_sum"),
         mean=F.sum("delay_sum") / F.sum("weight"),
     )
-    counted = (
+    counted = checkpoint(
         cells.select(F.explode("circumstances").alias("circumstance"), "weight")
         .groupBy("circumstance")
         .agg(F.sum("weight").alias("flights"))
@@ -45,16 +48,16 @@ def factor_effects(flights: DataFrame, penalty: float = 100.0, solver: str = "au
 
     excess = F.col("delay_sum") / F.col("weight") - overall["mean"]
     # MLlib would rescale a penalty, so it is stated as examples: each level alone has effect 0.
-    examples = cells.select("circumstances", excess.alias("label"), "weight").union(
-        counted.select(F.array("circumstance"), F.lit(0.0), F.lit(penalty))
+    alone = F.array("circumstance").alias("circumstances")
+    zeros = counted.select(alone, F.lit(0.0), F.lit(penalty))
+    examples = cells.select("circumstances", excess.alias("label"), "weight").union(zeros)
+    encoding = {"inputCol": "circumstances", "outputCol": "features", "vocabSize": _ALL_LEVELS}
+    vectorizer = CountVectorizer(**encoding).fit(zeros)
+    solver = "normal" if len(vectorizer.vocabulary) <= _MAX_LEVELS_SOLVED_DIRECTLY else "l-bfgs"
+    regression = LinearRegression(
+        weightCol="weight", fitIntercept=False, solver=solver, maxIter=2000, tol=1e-13
     )
-    stages = [
-        CountVectorizer(inputCol="circumstances", outputCol="features", vocabSize=_ALL_LEVELS),
-        LinearRegression(
-            weightCol="weight", fitIntercept=False, solver=solver, maxIter=2000, tol=1e-13
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(examples)
+    model = Pipeline(stages=[vectorizer, regression]).fit(examples)
     return _by_factor(counted.join(effects(flights.sparkSession, model), "circumstance"))
 
 

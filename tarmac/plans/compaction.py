@@ -22,7 +22,7 @@ def days_with_late_rows(table: Table) -> list[date]:
 
 
 def compact_days(
-    table: Table, days: Collection[date], file_bytes: int = DEFAULT_FILE_BYTES
+    table: Table, days: Collection[date | None], file_bytes: int = DEFAULT_FILE_BYTES
 ) -> None:
     """Rewrite each of ``days`` into as few files of about ``file_bytes`` as will hold it.
 
@@ -32,8 +32,10 @@ def compact_days(
     table.finish_interrupted_rewrite()
     needed = F.ceil(F.col("bytes") / file_bytes)
     scattered = table.file_sizes(days).where(F.col("file_count") > needed)
-    plan = Lookup(scattered.select("dt", "bytes", needed.alias("files")), ["dt"])
-    sizes = {row.dt: row.bytes for row in plan.table.collect()}
+    # In a struct, the day of the undated flights matches itself.
+    day = F.struct("dt").alias("day")
+    plan = Lookup(scattered.select(day, "bytes", needed.alias("files")), ["day"])
+    sizes = {row.day.dt: row.bytes for row in plan.table.collect()}
     if not sizes:
         return
     total_files = math.ceil(sum(sizes.values()) / file_bytes)
@@ -41,7 +43,23 @@ def compact_days(
 
     def one_task_per_file(rows: DataFrame) -> DataFrame:
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        placed = plan.join(rows.withColumn("place", place))
+        placed = plan.join(rows.select("*", day, place.alias("place")))
         return placed.repartition(tasks, "dt", F.pmod("place", "files"))
 
     table.rewrite(lambda stored: stored, sizes, layout=one_task_per_file)
+
+
+def compact_late_days(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+    """Compact the days that have late rows, and return control totals and files for every day."""
+    compact_days(table, days_with_late_rows(table), file_bytes)
+    return (
+        table.read()
+        .groupBy("dt")
+        .agg(
+            F.count("*").alias("flights"),
+            F.count_distinct("pk").alias("distinct_keys"),
+            F.zeroifnull(F.sum("delay_time")).alias("delay_minutes"),
+            F.bool_or(delivered_late()).alias("rewritten"),
+            F.count_distinct("_metadata.file_name").cast("int").alias("file_count"),
+        )
+    )

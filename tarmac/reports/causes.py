@@ -13,9 +13,10 @@ from tarmac.functions.arithmetic import exact_product, share
 from tarmac.functions.periods import month_start, weekday
 from tarmac.model.flights import cancelled, planned_hour
 from tarmac.model.views import flights_in
+from tarmac.operators.lookup import Lookup
 from tarmac.operators.projection import select_once
 from tarmac.operators.tallies import add_up, tally
-from tarmac.workspace import checkpoint_and_measure
+from tarmac.workspace import checkpoint, checkpoint_and_measure
 
 
 def reason_mix(flights: DataFrame) -> DataFrame:
@@ -39,24 +40,23 @@ def delay_reason_mix(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def cancellation_mix(flights: DataFrame) -> DataFrame:
-    """Cancellations per month and code, as ``share`` of its cancellations and ``rate`` of all."""
-    codes = tally(
-        flights,
-        month_start(F.col("dt")).alias("month_start"),
-        F.when(cancelled(), F.col("cancellation_code")).alias("cancellation_code"),
-    )
-    month = Window.partitionBy("month_start")
-    totals = {f"month_{name}": F.sum(name).over(month) for name in ("cancelled", "flights")}
-    return (
-        codes.withColumns(totals)
-        .where(F.col("cancelled") > 0)
-        .select(
-            "month_start",
-            "cancellation_code",
-            "cancelled",
-            share("cancelled", "month_cancelled").alias("share"),
-            share("cancelled", "month_flights").alias("rate"),
-        )
+    """Cancellations per month and code, as ``share`` of its cancellations and ``rate`` of all.
+
+    Codes include free-text remarks, so a month can have any number of them. Its totals are
+    therefore looked up, and not summed in a window.
+    """
+    # In a struct, the month of the undated flights matches itself.
+    month = F.struct(month_start(F.col("dt")).alias("month_start")).alias("month")
+    code = F.when(cancelled(), F.col("cancellation_code")).alias("cancellation_code")
+    codes = checkpoint(tally(flights, month, code).drop("delayed", "delay_sum", "delay_count"))
+    totals = [F.sum(name).alias(f"month_{name}") for name in ("cancelled", "flights")]
+    months = Lookup(codes.groupBy("month").agg(*totals), ["month"])
+    return months.join(codes.where(F.col("cancelled") > 0)).select(
+        "month.month_start",
+        "cancellation_code",
+        "cancelled",
+        share("cancelled", "month_cancelled").alias("share"),
+        share("cancelled", "month_flights").alias("rate"),
     )
 
 

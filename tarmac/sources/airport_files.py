@@ -14,11 +14,8 @@ from tarmac.sources.text_files import (
     with_path,
     without_byte_order_mark,
 )
-from tarmac.storage.table import Table
 from tarmac.workspace import checkpoint
 
-QUARANTINE_SCHEMA = "file_name string, part string, text string"
-
 _WHITE_SPACE = r" \t\r\n"
 _AIRPORT = f"struct<{text_schema(AIRPORT_COLUMNS)}>"
 _STRICT_JSON = {
@@ -32,8 +29,8 @@ def read_airport_folder(spark: SparkSession, folder: str, quarantine: str) -> Da
     """``file_name`` and the airport columns as text, one row per JSON object under ``folder``.
 
     A file that starts with ``[`` is one array, which counts only if all of it is valid. In any
-    other file each line stands alone. Broken arrays and lines replace the Parquet table at
-    ``quarantine``, with ``part`` set to ``file`` or ``line``.
+    other file each line stands alone. Broken arrays and lines are written to the new Parquet
+    folder ``quarantine``: their ``file_name``, the ``part`` (file or line) and its ``text``.
 
     Line files are read in splits. An array can only be parsed whole, so very large extracts
     should be delivered as lines.
@@ -75,7 +72,8 @@ def read_airport_folder(spark: SparkSession, folder: str, quarantine: str) -> Da
         F.when(~is_valid, F.col("value")).alias("text"),
     ]
     parsed = checkpoint(objects.select(*outcome).unionByName(arrays.select(*outcome)))
-    Table(spark, quarantine, QUARANTINE_SCHEMA).replace(parsed.where(F.col("text").isNotNull()))
+    broken = parsed.where(F.col("text").isNotNull()).drop("airports")
+    broken.hint("rebalance").write.parquet(quarantine)
     return parsed.select("file_name", F.inline("airports"))
 
 

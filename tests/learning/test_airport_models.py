@@ -16,12 +16,11 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import facts, flight
 
 
-@pytest.mark.parametrize(
-    ("archive", "solver"),
-    [("sample", "auto"), ("messy", "auto"), ("messy", "l-bfgs")],
-    indirect=["archive"],
-)
-def test_effects_are_the_ridge_solution(spark, archive, solver):
+@pytest.mark.parametrize("archive", ["sample", "messy"], indirect=True)
+@pytest.mark.parametrize("iterative", [False, True])
+def test_effects_are_the_ridge_solution(spark, archive, iterative, monkeypatch):
+    if iterative:
+        monkeypatch.setattr("tarmac.learning.attribution._MAX_LEVELS_SOLVED_DIRECTLY", 0)
     flights = flights_in(spark, archive)
     used = flights.where(~cancelled()).select(*FACTORS.values(), "delay_time").dropna()
     table = used.toDF(*FACTORS, "delay").toArrow().to_pandas()
@@ -29,13 +28,19 @@ def test_effects_are_the_ridge_solution(spark, archive, solver):
     design, excess = levels.to_numpy(), table.delay - table.delay.mean()
     exact = np.linalg.solve(design.T @ design + 100 * np.eye(design.shape[1]), design.T @ excess)
 
-    found = factor_effects(flights, solver=solver).collect()
+    found = factor_effects(flights).collect()
     assert {f"{row.factor}={row.level}": (row.flights, row.effect) for row in found} == {
         level: (levels[level].sum(), pytest.approx(effect, rel=1e-3, abs=0.01))
         for level, effect in zip(levels, exact)
     }
 
 
+def test_equal_delays_have_no_effects(spark):
+    found = factor_effects(facts(spark, [flight(dep_delay="7", origin="A=B")] * 2))
+    expected = [("airline", "AA"), ("day", "2016-01-01"), ("origin", "A=B")]
+    assert rows_of(found) == [(*level, 2, 0.0) for level in expected]
+
+
 def test_the_forecast_beats_the_overall_rate(spark, sample_archive):
     past = flights_in(spark, sample_archive).where(F.col("dt") < DEFAULT_CUTOFF)
     usual = past.agg(F.avg(F.col("is_delayed").cast("int"))).first()[0]

@@ -154,10 +154,11 @@ def test_compaction_merges_files_and_changes_no_row(spark, warehouse, stop_while
     assert data_files(table) == compacted
 
 
-def test_a_large_day_is_compacted_into_several_files(spark, warehouse):
+@pytest.mark.parametrize("day", [JAN_1, None])
+def test_a_large_day_is_compacted_into_several_files(spark, warehouse, day):
     table = warehouse.flights
     for start in range(0, 200, 40):
-        table.append(facts(spark, [flight(number) for number in range(start, start + 40)]))
+        table.append(facts(spark, [flight(number, day) for number in range(start, start + 40)]))
     compact_days(table, table.stored_days(), file_bytes=table.file_sizes().first().bytes // 3 + 1)
     assert 1 < len(data_files(table)) <= 3
     assert values_of(table.read(), "flight_number") == list(range(200))

@@ -123,3 +123,9 @@ def test_mistakes_are_explained(loaded, arguments, message, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("report", *arguments, "--warehouse", loaded.root)
     assert message in capsys.readouterr().err
+
+
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("report", "period_rollup", "--warehouse", tmp_path / "nowhere")
+    assert "fct_flights.parquet does not exist" in capsys.readouterr().err
