@@ -20,7 +20,7 @@ def to_number(text: Column) -> Column:
 
     Nearly all values look like ``930.0``. Such text can hold no exponent, ``NaN`` or other form
     that a cast would wrongly accept, so it skips the pattern, which costs three times as much.
-    Other numbers get a 0 after the point, so that no run of nines can round them up.
+    Other numbers get a 0 after the point, so that no run of nines can carry over.
     """
     is_usual = text.endswith(".0") & (text >= "+")
     smaller_fraction = F.replace(text, F.lit("."), F.lit(".0"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from tarmac.workspace import checkpoint, checkpoint_and_measure
+from tarmac.workspace import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.tarmac.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -59,10 +59,15 @@ class Lookup:
 
 
 def _frequent_keys(keys: DataFrame) -> DataFrame:
-    """The keys above `_PIECE_SHARE` of the rows, of which there are at most its inverse."""
+    """The keys above `_PIECE_SHARE` of the rows, of which there are at most its inverse.
+
+    They are returned as a local table, whose size Spark knows. Derived from the rows, its estimate
+    would multiply with theirs, and in a loop grow until planning itself stalls on the digits.
+    """
     piece_rows = max(1.0, keys.count() * _PIECE_SHARE)
     counted = keys.groupBy("_key").agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
-    return checkpoint(counted.where(F.col("_pieces") > 1))
+    frequent = counted.where(F.col("_pieces") > 1)
+    return keys.sparkSession.createDataFrame(frequent.toArrow(), frequent.schema)
 
 
 def row_bytes(table: DataFrame) -> Column:

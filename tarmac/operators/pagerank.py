@@ -32,6 +32,9 @@ def pagerank(shares: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
     edges = Lookup(shares.select("node", "target", "share").unionByName(loops), ["node"])
 
+    # Scores are one row per node, so there is no frequent key among them to look for.
+    links = F.broadcast(edges.table) if edges.is_small else edges.table
+
     # A step is too little work to spread thinly, so the tasks follow the size of the graph.
     tasks = max(1, math.ceil(edges.size / _EDGE_BYTES_PER_TASK))
 
@@ -54,7 +57,7 @@ def pagerank(shares: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     for _ in range(_MAX_PASSES):
         scores = scores.repartition(tasks, "node").select("node", *_as_history(restart))
         for _ in range(_STEPS_PER_PASS):
-            flows = edges.join(scores, "inner")
+            flows = scores.join(links, "node")
             scores = flows.groupBy(F.col("target").alias("node")).agg(*next_step)
         scores, measured = checkpoint_and_measure(scores, **progress)
         if (measured["move"] or 0.0) <= tolerance:

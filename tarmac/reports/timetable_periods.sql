@@ -4,7 +4,8 @@ WITH days AS (
         min(crs_departure_minute) AS departure_minute, count(*) AS flights,
         count(*) FILTER (is_delayed) AS delayed
     FROM history_facts
-    WHERE COLUMNS('^(dt|airline_iata_code|flight_number|.*_airport|crs_departure_minute)$') IS NOT NULL
+    WHERE dt IS NOT NULL AND crs_departure_minute IS NOT NULL
+        AND COLUMNS('^(airline_iata_code|flight_number|.*_airport)$') IS NOT NULL
     GROUP BY ALL
 ),
 numbered AS (

@@ -145,7 +145,10 @@ class Table:
             markers = staged.child_names()
             if _READY in markers and _PUBLISHED not in markers:
                 log.warning("finishing an interrupted rewrite of %s", self.path)
-                self._publish(staged, self.cluster)
+                # The stopped job may have known more columns than this one.
+                schema = self.spark.read.parquet(staged.uri).schema.toDDL()
+                table = Table(self.spark, self.path, schema, self.partition_by)
+                table._publish(staged, table.cluster)
                 staged.mark(_PUBLISHED)
 
     @property

@@ -3,9 +3,10 @@ import random
 import numpy as np
 import pytest
 
-from tarmac.operators import pagerank as pagerank_module
 from tarmac.operators.components import connected_components
+from tarmac.operators.lookup import Lookup
 from tarmac.operators.pagerank import pagerank
+from tarmac.operators.paths import best_labels
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import frame
 
@@ -31,9 +32,11 @@ def test_components_of_a_long_chain_and_of_a_sparse_graph(spark):
     assert rows_of(found) == sorted(expected)
 
 
-@pytest.mark.parametrize("bytes_per_task", [600, 10**6])
-def test_pagerank_is_the_fixed_point(spark, monkeypatch, bytes_per_task):
-    monkeypatch.setattr(pagerank_module, "_EDGE_BYTES_PER_TASK", bytes_per_task)
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_pagerank_is_the_fixed_point(spark, request, monkeypatch, as_if_large):
+    if as_if_large:
+        request.getfixturevalue("without_broadcasts")
+        monkeypatch.setattr("tarmac.operators.pagerank._EDGE_BYTES_PER_TASK", 300)
     # A shuttle apart from the rest, a cycle, a node without inflow and one without outflow.
     edges = [(0, 1, 1.0), (1, 0, 1.0), (2, 3, 1.0), (3, 4, 0.9), (3, 6, 0.1), (4, 2, 1.0)]
     edges += [(5, 2, 1.0)]
@@ -46,3 +49,15 @@ def test_pagerank_is_the_fixed_point(spark, monkeypatch, bytes_per_task):
 
     scores = pagerank(frame(spark, edges, "node int, target int, share double"))
     assert_same_rows(scores.collect(), enumerate(expected))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_search_through_a_large_graph_can_take_many_passes(spark):
+    edges = Lookup(spark.range(18).selectExpr("id AS node", "id + 1 AS target"), ["node"])
+    seeds = frame(spark, [(0, 0)], "node long, steps int")
+
+    def step(ways):
+        return ways.selectExpr("target AS node", "steps + 1 AS steps")
+
+    found = best_labels(seeds, ["node"], ["steps"], edges, step)
+    assert rows_of(found) == [(node, node) for node in range(19)]

@@ -108,6 +108,15 @@ def test_a_merge_keeps_the_latest_version_of_each_key(spark, warehouse, stop_whi
     assert files_of_day(warehouse.flights, JAN_1) == untouched
 
 
+def test_any_load_finishes_a_stopped_merge_in_full(spark, warehouse, stop_while_publishing):
+    merge_flights(warehouse, raw(spark, [flight(batch=JAN_2)]), "first")
+    incoming = raw(spark, [flight(batch=JAN_3)])
+    stop_while_publishing(lambda: merge_flights(warehouse, incoming, "second"), lost_day=JAN_1)
+    warehouse.flights.append(facts(spark, []))
+    dates = rows_of(merged_flights(warehouse).read(), "first_batch_date", "batch_date")
+    assert dates == [(date(2016, 1, 2), date(2016, 1, 3))]
+
+
 def test_each_row_is_either_loaded_or_quarantined_with_its_text(spark, warehouse):
     delivered = [
         flight(1, day="2016-02-30", op_carrier=None),

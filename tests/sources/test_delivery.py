@@ -25,6 +25,12 @@ def test_airline_columns_are_found_by_their_header(delivery, tmp_path):
     assert rows_of(delivery.airlines()) == [("007", line[1], " A", None, "\\N", "A/B", "Y")]
 
 
+def test_a_marker_for_null_can_be_declared(spark, tmp_path):
+    write_flights(tmp_path / "flights" / "a.csv", [flight(op_carrier="\\N")])
+    delivery = Delivery(spark, str(tmp_path), csv_options={"nullValue": "\\N"})
+    assert values_of(delivery.flights(), "op_carrier") == [None]
+
+
 def test_flight_files_may_carry_further_and_unnamed_columns(delivery, tmp_path):
     values = [flight(7)[name] for name in FLIGHT_COLUMNS]
     for year in (2015, 2016):
