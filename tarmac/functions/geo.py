@@ -30,7 +30,7 @@ def distance_km(start: Column, end: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(total > 1, 1.0).otherwise(total)))
 
 
-def grid_cell(place: Column, size_km: float) -> Column:
+def grid_cell(place: Column, size_km: Column) -> Column:
     """The (x, y, z) cube, ``size_km`` wide, in which a position lies.
 
     Positions within ``size_km`` of each other lie in the same or in touching cubes. Unlike a

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.geo import distance_km, grid_cell
+from tarmac.operators.lookup import Lookup
+
+_AXES = ("x", "y", "z")
+_CELL = ("level", *_AXES)
+
+# The cells of level 0 are as wide as the search radius, and each further level halves them.
+_FINEST_LEVEL = 20
 
 
 def nearest_within(
@@ -14,28 +21,37 @@ def nearest_within(
     """For each place, the ``count`` nearest other candidates within ``radius_km``.
 
     Both inputs have ``key`` and a position ``place``. Returns ``key``, ``position`` from 1,
-    ``neighbour`` and ``distance_km``; ties go to the smaller key. A place is compared only with
-    the candidates in its own and the touching grid cells.
+    ``neighbour`` and ``distance_km``; ties go to the smaller key.
+
+    A place is compared only with the candidates in its own and the touching grid cells, and the
+    grid is finer where candidates crowd. That loses none: if a place's cell holds more than
+    ``count`` candidates, its nearest are less than twice the cell's width away.
     """
+
+    def in_cells(rows: DataFrame, level: Column) -> DataFrame:
+        cell = grid_cell(F.col("place"), radius_km / 2 ** F.col("level"))
+        placed = rows.withColumn("level", level).withColumn("cell", cell)
+        return placed.select(key, "place", "level", "cell.*")
+
     # Of candidates on one spot only the first few keys can win, and one may be the place itself.
-    on_spot = Window.partitionBy("place").orderBy(key)
-    neighbours = (
-        candidates.withColumn("rank", F.row_number().over(on_spot))
-        .where(F.col("rank") <= count + 1)
-        .select(F.col(key).alias("neighbour"), F.col("place").alias("neighbour_place"))
-        .withColumn("cell", grid_cell(F.col("neighbour_place"), radius_km))
-    )
-    axes = ["x", "y", "z"]
-    for axis in axes:
-        own = F.col("cell")[axis]
-        neighbours = neighbours.withColumn(axis, F.explode(F.sequence(own - 1, own + 1)))
+    on_spot = F.row_number().over(Window.partitionBy("place").orderBy(key))
+    eligible = candidates.withColumn("rank", on_spot).where(F.col("rank") <= count + 1)
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))
+    grid = Lookup(in_cells(eligible, every_level).toDF("neighbour", "there", *_CELL), _CELL)
+    crowded = Lookup(grid.table.groupBy(*_CELL).count().where(F.col("count") > count), _CELL)
+
+    sufficient = F.when(F.col("count").isNotNull(), F.col("level") - 1)
+    levels = crowded.join(in_cells(places, every_level)).groupBy(key, "place")
+    levels = levels.agg(F.greatest(F.max(sufficient), F.lit(0)).alias("level"))
+    searched = in_cells(levels, F.col("level"))
+    for axis in _AXES:
+        touching = F.sequence(F.col(axis) - 1, F.col(axis) + 1)
+        searched = searched.withColumn(axis, F.explode(touching))
 
     by_distance = Window.partitionBy(key).orderBy("distance_km", "neighbour")
     return (
-        places.withColumn("cell", grid_cell(F.col("place"), radius_km))
-        .select(key, "place", "cell.*")
-        .join(neighbours, axes)
-        .withColumn("distance_km", distance_km(F.col("place"), F.col("neighbour_place")))
+        grid.join(searched, "inner")
+        .withColumn("distance_km", distance_km(F.col("place"), F.col("there")))
         .where((F.col(key) != F.col("neighbour")) & (F.col("distance_km") <= radius_km))
         .withColumn("position", F.row_number().over(by_distance))
         .where(F.col("position") <= count)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import keep_first
 from tarmac.operators.lookup import Lookup, row_bytes
+from tarmac.session import working_on_all_cores
 from tarmac.workspace import checkpoint_and_measure
 
 
@@ -32,7 +33,9 @@ def best_labels(
     offers = seeds.withColumn("_fresh", F.lit(True))
     while True:
         best = keep_first(offers, keys, [*label, "_fresh"])
-        best, measured = checkpoint_and_measure(best, size=fresh_bytes)
+        # A few labels at a hub can yield a mass of offers, so they are kept spread out.
+        with working_on_all_cores(seeds.sparkSession):
+            best, measured = checkpoint_and_measure(best, size=fresh_bytes)
         if not measured["size"]:
             return best.drop("_fresh")
         improved = Lookup(best.where("_fresh").drop("_fresh"), edges.on, measured["size"])

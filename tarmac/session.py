@@ -44,10 +44,10 @@ def reading_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     return _preferring(spark, _SMALL_SPLITS)
 
 
-def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+def working_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep Spark from giving a small input or a small shuffle to one task.
 
-    A write to hundreds of folders spends its time creating files, however few bytes they hold.
+    Bytes say little about the work of writing to hundreds of folders, or of a join that fans out.
     """
     return _preferring(spark, _SMALL_SPLITS | _SMALL_TASKS)
 

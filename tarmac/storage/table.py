@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.session import listing_in_one_wave, writing_on_all_cores
+from tarmac.session import listing_in_one_wave, working_on_all_cores
 from tarmac.storage.folders import Location, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -188,7 +188,7 @@ class Table:
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
         writer = rows.select(*self.columns).write.options(**options)
-        with writing_on_all_cores(self.spark) if self.partition_by else nullcontext():
+        with working_on_all_cores(self.spark) if self.partition_by else nullcontext():
             writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
 
 

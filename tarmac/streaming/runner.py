@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tarmac.session import reading_on_all_cores, writing_on_all_cores
+from tarmac.session import reading_on_all_cores, working_on_all_cores
 from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
 from tarmac.workspace import checkpoint
@@ -48,7 +48,7 @@ class Runner:
         if table.exists() and not table.belongs_to_stream():
             raise RuntimeError(f"{table.path} holds rows of batch loads, which a stream would hide")
         writer = table.cluster(rows).writeStream.format("parquet").option("path", table.path)
-        with writing_on_all_cores(rows.sparkSession) if table.partition_by else nullcontext():
+        with working_on_all_cores(rows.sparkSession) if table.partition_by else nullcontext():
             self._start(writer.partitionBy(*table.partition_columns), table)
 
     def upsert(self, totals: DataFrame, table: Table, keys: Sequence[str]) -> None:

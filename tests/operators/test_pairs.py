@@ -83,6 +83,7 @@ def test_nearest_neighbours_also_at_the_pole_and_the_date_line(spark):
     spots = [(uniform(8, 14), uniform(48, 52)) for _ in range(40)]
     spots += [((uniform(177, 183) + 180) % 360 - 180, uniform(-2, 2)) for _ in range(40)]
     spots += [(uniform(-180, 180), uniform(88, 90)) for _ in range(40)]
+    spots += [(uniform(10, 10 + 0.9**n), uniform(50, 50 + 0.9**n)) for n in range(100)]
     spots += [spots[0]] * 12
 
     def on_sphere(spot):
@@ -102,3 +103,12 @@ def test_nearest_neighbours_also_at_the_pole_and_the_date_line(spark):
     places = given.select("key", position(F.col("x"), F.col("y")).alias("place"))
     found = nearest_within(places, places.where("key % 2 = 0"), "key", 3, 150)
     assert_same_rows(found.collect(), expected)
+
+
+def test_a_crowd_of_places_is_searched_without_forming_all_pairs(spark):
+    side = 150
+    column, row = F.col("id") % side, F.floor(F.col("id") / side)
+    crowd = spark.range(side**2).withColumn("place", position(column / 1000, row / 1000))
+    nearest = nearest_within(crowd, crowd, "id", 1, 150)
+    spacing = pytest.approx(math.radians(EARTH_RADIUS_KM / 1000), rel=1e-4)
+    assert nearest.agg(F.count("*"), F.max("distance_km")).first() == (side**2, spacing)
