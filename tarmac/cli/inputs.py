@@ -23,6 +23,7 @@ from tarmac.storage.warehouse import Warehouse
 
 # How to read a parameter's value from text, by the parameter's annotation.
 _READERS: dict[str, Callable[[str], Any]] = {
+    "str | None": str,
     "int": int,
     "float": float,
     "Fraction": Fraction,
@@ -97,7 +98,7 @@ class Inputs:
         """Call ``report`` with the tables that its parameters name, and ``values`` for the rest."""
         tables = self._tables()
         parameters = inspect.signature(report).parameters
-        settable = [name for name in parameters if name not in tables]
+        settable = [name for name in parameters if parameters[name].annotation in _READERS]
         if unknown := sorted(values.keys() - settable):
             raise UsageError(f"cannot set {unknown[0]}; the report takes {settable or 'nothing'}")
 
@@ -137,6 +138,6 @@ def _stored(table: Table) -> DataFrame:
 
 def _read_value(parameter: inspect.Parameter, text: str) -> Any:
     try:
-        return _READERS.get(parameter.annotation, str)(text)
+        return _READERS[parameter.annotation](text)
     except ValueError as error:
         raise UsageError(f"{parameter.name} must be {parameter.annotation}: {error}") from error

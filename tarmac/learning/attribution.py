@@ -67,5 +67,8 @@ def _by_factor(levels: DataFrame) -> DataFrame:
 
 
 def delay_effects(spark: SparkSession, archive: str) -> DataFrame:
-    """`factor_effects` for an archive."""
+    """How many minutes go with the airline, the airport and the day, each given the others?
+
+    Runs `factor_effects` on an archive.
+    """
     return factor_effects(flights_in(spark, archive))

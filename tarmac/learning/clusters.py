@@ -51,5 +51,8 @@ def airport_types(
 
 
 def cluster_airports(spark: SparkSession, archive: str) -> DataFrame:
-    """`airport_types` for an archive."""
+    """What types of airport are there, by how their departures go wrong?
+
+    Runs `airport_types` on an archive.
+    """
     return airport_types(flights_in(spark, archive))

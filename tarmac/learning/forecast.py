@@ -73,5 +73,8 @@ def _excess_rate(days: WindowSpec, usual: float) -> Column:
 def forecast_airport_delays(
     spark: SparkSession, archive: str, start: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """`delay_forecast` for an archive."""
+    """How many of a day's departures will be late, judged the day before?
+
+    Runs `delay_forecast` on an archive.
+    """
     return delay_forecast(flights_in(spark, archive), start)

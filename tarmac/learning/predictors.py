@@ -172,26 +172,38 @@ def _back_test(kind: type[Predictor], spark: SparkSession, archive: str, cutoff:
 def predict_departure_delay(
     spark: SparkSession, archive: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Back-test `DepartureDelay` on an archive."""
+    """How likely is each flight to leave late, judged when it is booked?
+
+    Trains `DepartureDelay` on an archive's flights before ``cutoff``, and scores the rest.
+    """
     return _back_test(DepartureDelay, spark, archive, cutoff)
 
 
 def predict_cancellation(
     spark: SparkSession, archive: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Back-test `Cancellation` on an archive."""
+    """How likely is each flight to be cancelled, judged when it is booked?
+
+    Trains `Cancellation` on an archive's flights before ``cutoff``, and scores the rest.
+    """
     return _back_test(Cancellation, spark, archive, cutoff)
 
 
 def predict_arrival_delay(
     spark: SparkSession, archive: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Back-test `ArrivalDelay` on an archive."""
+    """How late will each flight arrive, judged when it leaves the gate?
+
+    Trains `ArrivalDelay` on an archive's flights before ``cutoff``, and scores the rest.
+    """
     return _back_test(ArrivalDelay, spark, archive, cutoff)
 
 
 def infer_delay_reason(
     spark: SparkSession, archive: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Back-test `DelayReason` on an archive."""
+    """Why was each delayed flight probably late, also if it names no reason?
+
+    Trains `DelayReason` on an archive's flights before ``cutoff``, and scores the rest.
+    """
     return _back_test(DelayReason, spark, archive, cutoff)

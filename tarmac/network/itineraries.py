@@ -78,9 +78,16 @@ def route_offers(flights: DataFrame, min_flights: int = 5) -> DataFrame:
     )
 
 
-def cheapest_ways(offers: DataFrame, travellers: Sequence[Traveller] = TRAVELLERS) -> DataFrame:
-    """For each traveller and each two connected airports, the chain of offers of least ``cost``."""
+def cheapest_ways(
+    offers: DataFrame, travellers: Sequence[Traveller] = TRAVELLERS, origin: str | None = None
+) -> DataFrame:
+    """For each traveller and each two connected airports, the chain of offers of least ``cost``.
+
+    With an ``origin``, only the ways that start there are searched.
+    """
     direct = _cheapest_legs(offers, travellers, after_change=False)
+    if origin is not None:
+        direct = direct.where(F.col(ORIGIN) == origin)
     onward = Lookup(
         _cheapest_legs(offers, travellers, after_change=True).select(
             "traveller", F.col(ORIGIN).alias(DESTINATION), F.struct("*").alias("leg")
@@ -131,6 +138,7 @@ def recommend_itineraries(
     airlines: DataFrame,
     airports: DataFrame,
     travellers: Sequence[Traveller] = TRAVELLERS,
+    origin: str | None = None,
 ) -> DataFrame:
     """`cheapest_ways` between listed airports on airlines that still operate, with airport names.
 
@@ -139,7 +147,7 @@ def recommend_itineraries(
     airports = checkpoint(airports.select("iata_code", "name"))
     offers = restrict(route_offers(flights), airlines.where("active"), "airline_iata_code")
     offers = checkpoint(restrict(restrict(offers, airports, ORIGIN), airports, DESTINATION))
-    ways = cheapest_ways(offers, travellers)
+    ways = cheapest_ways(offers, travellers, origin)
     named = attach(ways, airports, ORIGIN, origin_name="name")
     named = attach(named, airports, DESTINATION, destination_name="name")
     details = [name for name in ways.columns if name not in ROUTE]
@@ -147,6 +155,9 @@ def recommend_itineraries(
 
 
 def itinerary_recommendations(spark: SparkSession, archive: str) -> DataFrame:
-    """`recommend_itineraries` for an archive."""
+    """Which way suits a hurried, a balanced and a cautious traveller?
+
+    Runs `recommend_itineraries` on an archive.
+    """
     flights = flights_in(spark, archive)
     return recommend_itineraries(flights, airlines_in(spark, archive), airports_in(spark, archive))

@@ -38,7 +38,10 @@ def leg_counts(flights: DataFrame) -> DataFrame:
 
 
 def fewest_legs(spark: SparkSession, archive: str) -> DataFrame:
-    """`leg_counts` for an archive."""
+    """How many flights does it take from each airport to each other?
+
+    Runs `leg_counts` on an archive.
+    """
     return leg_counts(flights_in(spark, archive))
 
 
@@ -76,7 +79,10 @@ def reliable_paths(
 
 
 def most_reliable_paths(spark: SparkSession, archive: str) -> DataFrame:
-    """`reliable_paths` from an archive's busiest airport."""
+    """Which way has the best chance that every leg is on time?
+
+    Runs `reliable_paths` from an archive's busiest airport.
+    """
     return reliable_paths(flights_in(spark, archive))
 
 
@@ -121,5 +127,8 @@ def first_arrivals(
 
 
 def earliest_arrivals(spark: SparkSession, archive: str) -> DataFrame:
-    """`first_arrivals` from an archive's busiest airport."""
+    """How early can each airport be reached on each day?
+
+    Runs `first_arrivals` from an archive's busiest airport.
+    """
     return first_arrivals(flights_in(spark, archive))

@@ -27,7 +27,10 @@ def airport_importance(flights: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def airport_pagerank(spark: SparkSession, archive: str) -> DataFrame:
-    """`airport_importance` for an archive."""
+    """From which airports does a disruption reach furthest?
+
+    Runs `airport_importance` on an archive.
+    """
     return airport_importance(flights_in(spark, archive))
 
 
@@ -46,5 +49,8 @@ def airline_networks(flights: DataFrame) -> DataFrame:
 
 
 def airline_network_components(spark: SparkSession, archive: str) -> DataFrame:
-    """`airline_networks` for an archive."""
+    """Between which airports can one travel without changing airline?
+
+    Runs `airline_networks` on an archive.
+    """
     return airline_networks(flights_in(spark, archive))

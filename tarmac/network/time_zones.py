@@ -57,5 +57,8 @@ def clock_offsets(flights: DataFrame, source: str | None = None) -> DataFrame:
 
 
 def airport_clock_offsets(spark: SparkSession, archive: str) -> DataFrame:
-    """`clock_offsets` from an archive's busiest airport."""
+    """In which time zone does each airport lie?
+
+    Runs `clock_offsets` from an archive's busiest airport.
+    """
     return clock_offsets(flights_in(spark, archive))

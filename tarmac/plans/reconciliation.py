@@ -36,7 +36,10 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
 
 
 def reconcile_flight_batches(spark: SparkSession, archive: str) -> DataFrame:
-    """Load the archive's incoming batches into an empty warehouse, and `reconcile` it."""
+    """Does the fact table hold what the batch log says?
+
+    Load the archive's incoming batches into an empty warehouse, and `reconcile` it.
+    """
     warehouse = Warehouse.scratch(spark)
     PendingBatches(warehouse, incoming_flights_in(spark, archive)).append()
     return reconcile(warehouse)

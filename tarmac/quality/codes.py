@@ -47,7 +47,10 @@ def unlisted_codes(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
 
 
 def orphan_codes(spark: SparkSession, archive: str) -> DataFrame:
-    """`unlisted_codes` for an archive."""
+    """Which codes do flights use that the dimensions lack?
+
+    Runs `unlisted_codes` on an archive.
+    """
     flights = flights_in(spark, archive)
     return unlisted_codes(flights, airlines_in(spark, archive), airports_in(spark, archive))
 
@@ -86,7 +89,10 @@ def dropped_dimension_rows(listed: DataFrame, register: DataFrame, flights: Data
 
 
 def dimension_drop_audit(spark: SparkSession, archive: str) -> DataFrame:
-    """`dropped_dimension_rows` for an archive."""
+    """Which airline and airport rows do the dimensions drop, and does it matter?
+
+    Runs `dropped_dimension_rows` on an archive.
+    """
     listed = read_raw(spark, archive, "raw_airlines")
     register = read_raw(spark, archive, "raw_airports")
     return dropped_dimension_rows(listed, register, flights_in(spark, archive))
@@ -122,5 +128,8 @@ def location_checks(
 
 
 def airport_location_check(spark: SparkSession, archive: str) -> DataFrame:
-    """`location_checks` for an archive."""
+    """Which airports' coordinates do not fit the time that flights spend in the air?
+
+    Runs `location_checks` on an archive.
+    """
     return location_checks(flights_in(spark, archive), airports_in(spark, archive))

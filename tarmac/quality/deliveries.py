@@ -43,7 +43,10 @@ def missing_days(flights: DataFrame) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, archive: str) -> DataFrame:
-    """`missing_days` for an archive's flights."""
+    """For which stretches of days did an airline report nothing?
+
+    Runs `missing_days` on an archive's flights.
+    """
     return missing_days(flights_in(spark, archive))
 
 
@@ -67,7 +70,10 @@ def daily_volumes(flights: DataFrame, weeks: int = 4, tolerance: float = 0.25) -
 
 
 def daily_volume_check(spark: SparkSession, archive: str) -> DataFrame:
-    """`daily_volumes` for an archive's flights."""
+    """Which days have far fewer or more flights than that weekday usually has?
+
+    Runs `daily_volumes` on an archive's flights.
+    """
     return daily_volumes(flights_in(spark, archive))
 
 
@@ -89,7 +95,10 @@ def reporting_lags(flights: DataFrame, percents: tuple[int, ...] = (50, 95, 99))
 
 
 def delivery_lag(spark: SparkSession, archive: str) -> DataFrame:
-    """`reporting_lags` for an archive's flights."""
+    """How long does it take until an airline's flights are all in?
+
+    Runs `reporting_lags` on an archive's flights.
+    """
     return reporting_lags(flights_in(spark, archive))
 
 
@@ -126,5 +135,8 @@ def restatements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def flight_restatements(spark: SparkSession, archive: str) -> DataFrame:
-    """`restatements` of an archive's history by its incoming batches."""
+    """What would a redelivered day add, remove or change?
+
+    Runs `restatements` of an archive's history by its incoming batches.
+    """
     return restatements(flights_in(spark, archive), incoming_flights_in(spark, archive))

@@ -55,5 +55,8 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def audit_flight_files(spark: SparkSession, archive: str) -> DataFrame:
-    """`audit_files` for the flight files kept in an archive."""
+    """Which delivered files have a wrong header or ragged lines, or came twice?
+
+    Runs `audit_files` on the flight files kept in an archive.
+    """
     return audit_files(read_raw(spark, archive, "flight_files"))

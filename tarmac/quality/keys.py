@@ -32,7 +32,10 @@ def key_report(flights: DataFrame) -> DataFrame:
 
 
 def flight_key_report(spark: SparkSession, archive: str) -> DataFrame:
-    """`key_report` for an archive's flights."""
+    """Which batches pass the key check, and do all together?
+
+    Runs `key_report` on an archive's flights.
+    """
     return key_report(flights_in(spark, archive))
 
 
@@ -65,7 +68,10 @@ def key_duplicates(delivered: DataFrame) -> DataFrame:
 
 
 def flight_key_duplicates(spark: SparkSession, archive: str) -> DataFrame:
-    """`key_duplicates` for an archive's flights."""
+    """Is a repeated key a plain repeat, a conflict or a collision?
+
+    Runs `key_duplicates` on an archive's flights.
+    """
     return key_duplicates(read_raw(spark, archive, "raw_flights"))
 
 
@@ -75,5 +81,8 @@ def key_preview(flights: DataFrame, count: int = 20) -> DataFrame:
 
 
 def preview_flight_keys(spark: SparkSession, archive: str) -> DataFrame:
-    """`key_preview` for an archive's flights."""
+    """What do the keys look like?
+
+    Runs `key_preview` on an archive's flights.
+    """
     return key_preview(flights_in(spark, archive))

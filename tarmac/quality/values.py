@@ -49,7 +49,10 @@ def value_profile(delivered: DataFrame) -> DataFrame:
 
 
 def raw_value_profile(spark: SparkSession, archive: str) -> DataFrame:
-    """`value_profile` for an archive's flights."""
+    """How many values does the typing turn into null or cut off?
+
+    Runs `value_profile` on an archive's flights.
+    """
     return value_profile(read_raw(spark, archive, "raw_flights"))
 
 
@@ -75,5 +78,8 @@ def rule_checks(flights: DataFrame) -> DataFrame:
 
 
 def flight_rule_checks(spark: SparkSession, archive: str) -> DataFrame:
-    """`rule_checks` for an archive's flights."""
+    """Which airlines' flights report fields that contradict each other?
+
+    Runs `rule_checks` on an archive's flights.
+    """
     return rule_checks(flights_in(spark, archive))

@@ -26,7 +26,10 @@ def airline_rates(flights: DataFrame, airlines: DataFrame) -> DataFrame:
 
 
 def rates_by_airline(spark: SparkSession, archive: str) -> DataFrame:
-    """`airline_rates` for an archive."""
+    """How often is each airline late or cancelled, and by how much?
+
+    Runs `airline_rates` on an archive.
+    """
     return airline_rates(flights_in(spark, archive), airlines_in(spark, archive))
 
 
@@ -46,7 +49,10 @@ def code_holder_counts(flights: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def rates_by_airline_as_of(spark: SparkSession, archive: str) -> DataFrame:
-    """`code_holder_counts` for an archive's flights and editions of the airline list."""
+    """How did each holder of an airline code do while the code was its own?
+
+    Runs `code_holder_counts` on an archive's flights and editions of the airline list.
+    """
     periods = airline_periods(read_raw(spark, archive, "airline_editions"))
     return code_holder_counts(flights_in(spark, archive), periods)
 
@@ -80,7 +86,10 @@ def monthly_ranking(flights: DataFrame, min_flights: int = 10) -> DataFrame:
 
 
 def airline_monthly_ranking(spark: SparkSession, archive: str) -> DataFrame:
-    """`monthly_ranking` for an archive."""
+    """Which airline was most punctual, compared with last month and last year?
+
+    Runs `monthly_ranking` on an archive.
+    """
     return monthly_ranking(flights_in(spark, archive))
 
 
@@ -103,7 +112,10 @@ def route_adjusted_delay(flights: DataFrame) -> DataFrame:
 
 
 def route_adjusted_airline_delay(spark: SparkSession, archive: str) -> DataFrame:
-    """`route_adjusted_delay` for an archive."""
+    """Which airline does better than others on the same routes in the same months?
+
+    Runs `route_adjusted_delay` on an archive.
+    """
     return route_adjusted_delay(flights_in(spark, archive))
 
 
@@ -128,7 +140,10 @@ def padding(flights: DataFrame) -> DataFrame:
 
 
 def schedule_padding(spark: SparkSession, archive: str) -> DataFrame:
-    """`padding` for an archive."""
+    """How much slack is planned in, and how often does it absorb a late start?
+
+    Runs `padding` on an archive.
+    """
     return padding(flights_in(spark, archive))
 
 
@@ -165,5 +180,8 @@ def delay_trend(flights: DataFrame, min_days: int = 30) -> DataFrame:
 
 
 def airline_delay_trend(spark: SparkSession, archive: str) -> DataFrame:
-    """`delay_trend` for an archive."""
+    """Which airlines are getting better or worse?
+
+    Runs `delay_trend` on an archive.
+    """
     return delay_trend(flights_in(spark, archive))

@@ -64,7 +64,10 @@ def airport_rates(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def rates_by_airport(spark: SparkSession, archive: str) -> DataFrame:
-    """`airport_rates` for an archive."""
+    """How do departures and arrivals fare at each airport?
+
+    Runs `airport_rates` on an archive.
+    """
     return airport_rates(flights_in(spark, archive), airports_in(spark, archive))
 
 
@@ -88,7 +91,10 @@ def rolling_rates(flights: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataF
 
 
 def rolling_airport_rates(spark: SparkSession, archive: str) -> DataFrame:
-    """`rolling_rates` for an archive."""
+    """What were each airport's rates over the last 7 and 28 days?
+
+    Runs `rolling_rates` on an archive.
+    """
     return rolling_rates(flights_in(spark, archive))
 
 
@@ -127,7 +133,10 @@ def disruption_days(
 
 
 def airport_disruption_days(spark: SparkSession, archive: str) -> DataFrame:
-    """`disruption_days` for an archive."""
+    """On which days did an airport do far worse than usual, and was it the weather?
+
+    Runs `disruption_days` on an archive.
+    """
     return disruption_days(flights_in(spark, archive))
 
 
@@ -145,7 +154,10 @@ def delay_correlation(flights: DataFrame, min_days: int = 30) -> DataFrame:
 
 
 def airport_delay_correlation(spark: SparkSession, archive: str) -> DataFrame:
-    """`delay_correlation` for an archive."""
+    """Which airports have their bad days together?
+
+    Runs `delay_correlation` on an archive.
+    """
     return delay_correlation(flights_in(spark, archive))
 
 
@@ -183,7 +195,10 @@ def taxi_times(flights: DataFrame, max_plausible: int = 300) -> DataFrame:
 
 
 def airport_taxi_times(spark: SparkSession, archive: str) -> DataFrame:
-    """`taxi_times` for an archive."""
+    """How long does it take between gate and runway?
+
+    Runs `taxi_times` on an archive.
+    """
     return taxi_times(flights_in(spark, archive))
 
 
@@ -207,7 +222,10 @@ def congestion(flights: DataFrame, within_minutes: int = 30) -> DataFrame:
 
 
 def departure_congestion(spark: SparkSession, archive: str) -> DataFrame:
-    """`congestion` for an archive."""
+    """Do delays grow with the departures planned around the same time?
+
+    Runs `congestion` on an archive.
+    """
     return congestion(flights_in(spark, archive))
 
 
@@ -231,5 +249,8 @@ def alternative_airports(
 
 
 def nearby_alternative_airports(spark: SparkSession, archive: str) -> DataFrame:
-    """`alternative_airports` for an archive."""
+    """Which airports with flights lie nearby, and are they more punctual?
+
+    Runs `alternative_airports` on an archive.
+    """
     return alternative_airports(flights_in(spark, archive), airports_in(spark, archive))

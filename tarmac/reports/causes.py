@@ -35,7 +35,10 @@ def reason_mix(flights: DataFrame) -> DataFrame:
 
 
 def delay_reason_mix(spark: SparkSession, archive: str) -> DataFrame:
-    """`reason_mix` for an archive."""
+    """Why is each airline late?
+
+    Runs `reason_mix` on an archive.
+    """
     return reason_mix(flights_in(spark, archive))
 
 
@@ -61,7 +64,10 @@ def cancellation_mix(flights: DataFrame) -> DataFrame:
 
 
 def cancellation_code_mix(spark: SparkSession, archive: str) -> DataFrame:
-    """`cancellation_mix` for an archive."""
+    """Why were flights cancelled each month?
+
+    Runs `cancellation_mix` on an archive.
+    """
     return cancellation_mix(flights_in(spark, archive))
 
 
@@ -108,5 +114,8 @@ def delay_patterns(
 
 
 def frequent_delay_patterns(spark: SparkSession, archive: str) -> DataFrame:
-    """`delay_patterns` for an archive."""
+    """Under which combined circumstances is a delay unusually likely?
+
+    Runs `delay_patterns` on an archive.
+    """
     return delay_patterns(flights_in(spark, archive))

@@ -54,7 +54,10 @@ def distinct_services(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_services(spark: SparkSession, archive: str) -> DataFrame:
-    """Store an archive's `service_sketches`, and derive `distinct_services` from the table."""
+    """About how many different services ran per month and year?
+
+    Stores an archive's `service_sketches`, and derives `distinct_services` from the table.
+    """
     table = service_sketch_table(Warehouse.scratch(spark))
     table.replace(service_sketches(flights_in(spark, archive)))
     return distinct_services(table.read())
@@ -80,7 +83,10 @@ def delay_quantiles(
 
 
 def approx_delay_quantiles(spark: SparkSession, archive: str) -> DataFrame:
-    """`delay_quantiles` for an archive."""
+    """About what are the median and tail of delays per airline and month?
+
+    Runs `delay_quantiles` on an archive.
+    """
     return delay_quantiles(flights_in(spark, archive))
 
 
@@ -100,7 +106,10 @@ def heavy_delay_routes(flights: DataFrame, min_share: Fraction = Fraction(1, 500
 
 
 def frequent_delayed_routes(spark: SparkSession, archive: str) -> DataFrame:
-    """`heavy_delay_routes` for an archive."""
+    """Which routes contribute most delayed flights?
+
+    Runs `heavy_delay_routes` on an archive.
+    """
     return heavy_delay_routes(flights_in(spark, archive))
 
 
@@ -112,5 +121,8 @@ def flight_sample(flights: DataFrame, one_in: int = 50, seed: int = 0) -> DataFr
 
 
 def stratified_flight_sample(spark: SparkSession, archive: str) -> DataFrame:
-    """`flight_sample` for an archive."""
+    """What does a repeatable 2% of the flights, with every airline and month, look like?
+
+    Runs `flight_sample` on an archive.
+    """
     return flight_sample(flights_in(spark, archive))

@@ -73,7 +73,10 @@ def connection_outcomes(
 
 
 def connection_reliability(spark: SparkSession, archive: str) -> DataFrame:
-    """`connection_outcomes` for an archive."""
+    """Where is changing planes risky?
+
+    Runs `connection_outcomes` on an archive.
+    """
     return connection_outcomes(flights_in(spark, archive))
 
 
@@ -112,5 +115,8 @@ def replacement_flights(flights: DataFrame, max_wait: int = 2880) -> DataFrame:
 
 
 def rebooking_wait(spark: SparkSession, archive: str) -> DataFrame:
-    """`replacement_flights` for an archive."""
+    """How long did the passengers of each cancelled flight wait for the next one?
+
+    Runs `replacement_flights` on an archive.
+    """
     return replacement_flights(flights_in(spark, archive))

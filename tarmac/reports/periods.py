@@ -38,7 +38,10 @@ def calendar_rollup(flights: DataFrame) -> DataFrame:
 
 
 def period_rollup(spark: SparkSession, archive: str) -> DataFrame:
-    """`calendar_rollup` for an archive."""
+    """What are the rates per month, quarter, semester and year?
+
+    Runs `calendar_rollup` on an archive.
+    """
     return calendar_rollup(flights_in(spark, archive))
 
 
@@ -59,7 +62,10 @@ def quarter_rates(warehouse: Warehouse, year: int, quarter: int) -> DataFrame:
 def quarter_daily_rates(
     spark: SparkSession, archive: str, year: int = 2016, quarter: int = 1
 ) -> DataFrame:
-    """Store an archive's flights and dates, and report `quarter_rates` from the stored tables."""
+    """How did one quarter go, day by day?
+
+    Stores an archive's flights and dates, and reports `quarter_rates` from the stored tables.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.flights.append(flights_in(spark, archive))
     warehouse.dates.replace(date_dimension(warehouse.flight_days()))
@@ -74,7 +80,10 @@ def weekday_hour_rates(flights: DataFrame) -> DataFrame:
 
 
 def delay_by_weekday_hour(spark: SparkSession, archive: str) -> DataFrame:
-    """`weekday_hour_rates` for an archive."""
+    """When is the best time to fly?
+
+    Runs `weekday_hour_rates` on an archive.
+    """
     return weekday_hour_rates(flights_in(spark, archive))
 
 
@@ -100,5 +109,8 @@ def dashboard_cube(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def performance_cube(spark: SparkSession, archive: str) -> DataFrame:
-    """`dashboard_cube` for an archive."""
+    """What are the counts for any mix of airline, region and year?
+
+    Runs `dashboard_cube` on an archive.
+    """
     return dashboard_cube(flights_in(spark, archive), airports_in(spark, archive))

@@ -25,7 +25,10 @@ def country_pair_rates(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def rates_by_country_pair(spark: SparkSession, archive: str) -> DataFrame:
-    """`country_pair_rates` for an archive."""
+    """How do flights between each two countries fare?
+
+    Runs `country_pair_rates` on an archive.
+    """
     return country_pair_rates(flights_in(spark, archive), airports_in(spark, archive))
 
 
@@ -39,7 +42,10 @@ def distance_band_rates(flights: DataFrame, airports: DataFrame, band_km: int =
 
 
 def rates_by_distance_band(spark: SparkSession, archive: str) -> DataFrame:
-    """`distance_band_rates` for an archive."""
+    """Are short flights later than long ones?
+
+    Runs `distance_band_rates` on an archive.
+    """
     return distance_band_rates(flights_in(spark, archive), airports_in(spark, archive))
 
 
@@ -57,7 +63,10 @@ def major_route_rates(flights: DataFrame, airlines: DataFrame, airports: DataFra
 
 
 def active_airline_route_rates(spark: SparkSession, archive: str) -> DataFrame:
-    """`major_route_rates` for an archive."""
+    """How do routes from large airports fare on airlines that still operate?
+
+    Runs `major_route_rates` on an archive.
+    """
     flights = flights_in(spark, archive)
     return major_route_rates(flights, airlines_in(spark, archive), airports_in(spark, archive))
 
@@ -80,7 +89,10 @@ def most_delayed_routes(
 
 
 def worst_routes(spark: SparkSession, archive: str) -> DataFrame:
-    """`most_delayed_routes` for an archive."""
+    """Which twenty routes are late most often?
+
+    Runs `most_delayed_routes` on an archive.
+    """
     return most_delayed_routes(flights_in(spark, archive), airports_in(spark, archive))
 
 
@@ -99,7 +111,10 @@ def delay_percentiles(flights: DataFrame, percents: tuple[int, ...] = (50, 90, 9
 
 
 def route_delay_percentiles(spark: SparkSession, archive: str) -> DataFrame:
-    """`delay_percentiles` for an archive."""
+    """How much slack should a traveller plan?
+
+    Runs `delay_percentiles` on an archive.
+    """
     return delay_percentiles(flights_in(spark, archive))
 
 
@@ -135,5 +150,8 @@ def best_airlines(flights: DataFrame, airlines: DataFrame, min_flights: int = 20
 
 
 def best_airline_per_route(spark: SparkSession, archive: str) -> DataFrame:
-    """`best_airlines` for an archive."""
+    """Whom to book on each route, and who comes second?
+
+    Runs `best_airlines` on an archive.
+    """
     return best_airlines(flights_in(spark, archive), airlines_in(spark, archive))

@@ -42,7 +42,10 @@ def chronic_delays(flights: DataFrame, min_flights: int = 10, late_minutes: int
 
 
 def chronically_late_flights(spark: SparkSession, archive: str) -> DataFrame:
-    """`chronic_delays` for an archive."""
+    """Which flight numbers are mostly late, and for how many months running?
+
+    Runs `chronic_delays` on an archive.
+    """
     return chronic_delays(flights_in(spark, archive))
 
 
@@ -76,7 +79,10 @@ def bad_streaks(flights: DataFrame, min_days: int = 5) -> DataFrame:
 
 
 def delay_streaks(spark: SparkSession, archive: str) -> DataFrame:
-    """`bad_streaks` for an archive."""
+    """Which flights were late or cancelled on many operating days in a row?
+
+    Runs `bad_streaks` on an archive.
+    """
     return bad_streaks(flights_in(spark, archive))
 
 
@@ -116,7 +122,10 @@ def timetable(flights: DataFrame) -> DataFrame:
 
 
 def timetable_periods(spark: SparkSession, archive: str) -> DataFrame:
-    """The `timetable` of an archive's flights."""
+    """When was a service retimed, and did that help?
+
+    Runs `timetable` on an archive's flights.
+    """
     return timetable(flights_in(spark, archive))
 
 
@@ -157,5 +166,8 @@ def turn_delays(flights: DataFrame) -> DataFrame:
 
 
 def knock_on_delay(spark: SparkSession, archive: str) -> DataFrame:
-    """`turn_delays` for an archive."""
+    """How much of a late arrival carries over into the next leg?
+
+    Runs `turn_delays` on an archive.
+    """
     return turn_delays(flights_in(spark, archive))

@@ -44,6 +44,8 @@ def test_each_way_is_the_cheapest_of_all(spark):
     given = frame(spark, [("AA", *route, *terms) for route, terms in offers.items()], OFFER_SCHEMA)
     found = cheapest_ways(given).collect()
     assert {row[:3]: (row.path, row.cost, row.smooth_chance) for row in found} == cheapest
+    from_one = [row for row in found if row.origin_airport == "A"]
+    assert from_one and rows_of(cheapest_ways(given, origin="A")) == sorted(from_one)
 
 
 def test_only_the_cautious_avoid_a_nonstop_that_is_often_late(spark):
