@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
@@ -35,8 +35,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        settings = self.table.sparkSession.conf
-        return self.size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return self.size <= broadcast_limit(self.table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -58,6 +57,11 @@ class Lookup:
         return salted.join(copied, [*self.on, "_salt"], how).drop("_salt")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which a table may be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _frequent_keys(keys: DataFrame) -> DataFrame:
     """The keys above `_PIECE_SHARE` of the rows, of which there are at most its inverse.
 

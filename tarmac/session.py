@@ -41,7 +41,7 @@ def build_session(
 
 def reading_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep Spark from giving a small input to one task."""
-    return _preferring(spark, _SMALL_SPLITS)
+    return preferring(spark, _SMALL_SPLITS)
 
 
 def working_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
@@ -49,17 +49,17 @@ def working_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
 
     Bytes say little about the work of writing to hundreds of folders, or of a join that fans out.
     """
-    return _preferring(spark, _SMALL_SPLITS | _SMALL_TASKS)
+    return preferring(spark, _SMALL_SPLITS | _SMALL_TASKS)
 
 
 def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark list folders with a task per core, and not with a task per folder."""
     tasks = str(max(_MIN_LISTING_TASKS, spark.sparkContext.defaultParallelism))
-    return _preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 @contextmanager
-def _preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use ``settings`` for a while, except those for which the session has a value of its own."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:

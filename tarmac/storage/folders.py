@@ -48,6 +48,14 @@ class Location:
                 return uri
         return None
 
+    def write(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def mark(self, marker: str) -> None:
         """Create the empty file ``marker`` in this folder."""
         self._files.createNewFile(self._path.suffix(f"/{marker}"))
