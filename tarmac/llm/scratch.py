@@ -1,0 +1,77 @@
+"""The intermediate tables of a job with many steps."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tarmac.operators.lookup import broadcast_limit
+from tarmac.session import preferring, reading_on_all_cores
+from tarmac.storage.folders import OwnFolder
+from tarmac.workspace import shared_folder
+
+_STEP_SETTINGS = {
+    # Once a step's table is written nothing reads its shuffles again, so they can leave the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Joins with a stored table split their hot keys, even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+_FIELD_BYTES = 32
+
+
+@dataclass(frozen=True)
+class Stored:
+    """A written table, with its number of rows and whatever else was measured on the way."""
+
+    rows: DataFrame
+    count: int
+    measured: dict[str, Any] = field(default_factory=dict)
+
+    def lookup(self, *columns: Column | str) -> DataFrame:
+        """Columns of fixed width for a join: broadcast if few enough rows, and else shuffled."""
+        rows = self.rows.select(*columns) if columns else self.rows
+        size = self.count * len(rows.columns) * _FIELD_BYTES
+        return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
+
+
+class Scratch:
+    """Keeps tables in the shared folder, safe from lost executors, until its block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._folders: dict[str, OwnFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for folder in self._folders.values():
+            folder.remove()
+
+    def store(self, name: str, rows: DataFrame, **measures: Column) -> Stored:
+        """Write ``rows`` and aggregate over them. An earlier table of this name is removed."""
+        folder, observation = OwnFolder(self.spark, shared_folder(self.spark)), Observation()
+        named = [measure.alias(key) for key, measure in {"count": F.count("*"), **measures}.items()]
+        with preferring(self.spark, _STEP_SETTINGS), reading_on_all_cores(self.spark):
+            rows.observe(observation, *named).write.parquet(folder.uri)
+        if name in self._folders:
+            self._folders[name].remove()
+        self._folders[name] = folder
+        measured = observation.get
+        written = self.spark.read.schema(rows.schema).parquet(folder.uri)
+        return Stored(written, measured["count"], measured)
+
+    def splitter(
+        self, rows: DataFrame, key: str, weight: Column, limit: int
+    ) -> Callable[[DataFrame], DataFrame]:
+        """A function that adds into how many ``pieces`` the ``rows`` of a ``key`` must be split.
+
+        The total ``weight`` of a piece is then about ``limit`` at most.
+        """
+        needed = rows.groupBy(key).agg(F.ceil(F.sum(weight) / limit).alias("pieces"))
+        crowded = self.store(f"crowded {key}", needed.where(F.col("pieces") > 1)).lookup()
+        return lambda keyed: keyed.join(crowded, key, "left").fillna({"pieces": 1})
