@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.partenum import BAND_MASK, PartEnum
+from tarmac.llm.partenum import BAND_MASK, PartEnum, Singletons
 from tarmac.llm.ragged import from_blobs, owners, to_blobs, to_lists, to_structs
 from tarmac.llm.scratch import Scratch
 from tarmac.llm.shingles import fingerprints, shingle_sets
@@ -76,7 +76,9 @@ def packed_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("doc_id", over_texts(texts.sparkSession, pack, "binary").alias("shingles"))
 
 
-def rarest_signatures(sets: DataFrame, scheme: PartEnum, scratch: Scratch) -> DataFrame:
+def rarest_signatures(
+    sets: DataFrame, scheme: PartEnum | Singletons, scratch: Scratch
+) -> DataFrame:
     """Those of each set's ``slack`` + 1 rarest signatures per band that other sets have too.
 
     All sets rank signatures alike, so the rarest one that two similar sets share is kept by both,

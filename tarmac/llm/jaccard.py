@@ -5,7 +5,8 @@
 3. Each other set keeps its rarest signatures, just so many that similar sets must share one.
 4. It is compared with the set that most of these point to, and with that one's other followers.
    This joins a large group of near copies with work in proportion to its size.
-5. Where sets of different groups still share a kept signature, they are compared too.
+5. Where sets of different groups still share a kept signature, they are compared too. If they are
+   many, as short texts around one long passage are, they must also share a rare shingle.
 
 Comparisons are made among blocks of bounded size. They return a spanning forest, never all pairs.
 """
@@ -24,7 +25,7 @@ from tarmac.llm import candidates
 from tarmac.llm.candidates import FINGERPRINT
 from tarmac.llm.components import components
 from tarmac.llm.corpus import read_table
-from tarmac.llm.partenum import PartEnum
+from tarmac.llm.partenum import PartEnum, Singletons
 from tarmac.llm.ragged import from_blobs
 from tarmac.llm.scratch import Scratch, Stored
 from tarmac.llm.shingles import similar_groups
@@ -119,7 +120,13 @@ class _Comparison:
         rarest = candidates.rarest_signatures(self.sets, self.scheme, self.scratch)
         kept = store("kept", rarest).rows
         first = store("first links", self._compare(self._tiles_by_leader(kept)))
-        contested = self._contested(kept, components([first], self.scratch, "groups"))
+        groups = components([first], self.scratch, "groups")
+        contested = self._contested(kept, groups)
+        if contested.count > self.block_shingles:
+            crowd = store("crowd", self.sets.join(contested.rows, "doc_id", "left_semi")).rows
+            by_shingle = Singletons(self.scheme.threshold)
+            kept = store("kept", candidates.rarest_signatures(crowd, by_shingle, self.scratch)).rows
+            contested = self._contested(kept, groups)
         if not contested.count:
             return [first]
         return [first, store("further links", self._compare(self._tiles_across_groups(contested)))]

@@ -103,3 +103,27 @@ class PartEnum:
         shared, total = self.threshold.numerator, self.threshold.denominator
         largest_partner = np.where(sizes <= tops, sizes * total // shared, tops)
         return (sizes + largest_partner) * (total - shared) // (total + shared)
+
+
+@dataclass(frozen=True)
+class Singletons:
+    """The finest partition of all, in which each element is a signature, with a single band.
+
+    These signatures are more and less selective than `PartEnum`'s, but they tell sets apart even if
+    most of each is one common passage.
+    """
+
+    threshold: Fraction
+
+    def entries(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Band 0 for each set, and the bounds by set."""
+        return np.zeros_like(sizes), np.arange(len(sizes) + 1)
+
+    def max_unshared(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """How many of a set's elements a similar set can lack."""
+        unshared = 1 - self.threshold
+        return sizes * unshared.numerator // unshared.denominator
+
+    def signatures(self, elements: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The elements themselves."""
+        return elements.view(np.int64), bounds

@@ -80,7 +80,8 @@ def test_components_of_chains_and_stars_that_span_many_tasks(spark):
     assert sorted(found) == sorted(least_reached(itertools.chain(*links), links).items())
 
 
-def test_crowded_and_odd_documents_are_grouped_exactly(spark):
+@pytest.mark.parametrize("block_shingles", [2000, 50_000])
+def test_crowded_and_odd_documents_are_grouped_exactly(spark, block_shingles):
     rng = random.Random(4)
 
     def edited(words, edits):
@@ -102,7 +103,7 @@ def test_crowded_and_odd_documents_are_grouped_exactly(spark):
     documents += [documents[0], (documents[200][0], " ".join(edited(base, 1)))]
 
     ids, texts = zip(*documents)
-    groups = duplicate_groups(documents_of(spark, texts, ids), 4, 0.85, block_shingles=5000)
+    groups = duplicate_groups(documents_of(spark, texts, ids), 4, 0.85, block_shingles)
     assert sorted(groups.collect()) == all_pairs(documents, 4, 85)
 
 
