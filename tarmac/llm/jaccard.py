@@ -35,6 +35,8 @@ BLOCK_SHINGLES = 1_000_000
 
 # What a set weighs in a block besides its shingles, which bounds the number of sets in one.
 _SET_WEIGHT = 250
+# A block of followers meets only its leader, so it can be this much smaller at next to no cost.
+_FOLLOWER_BLOCKS = 16
 
 
 def duplicate_groups(
@@ -149,7 +151,8 @@ class _Comparison:
         followers = kept.groupBy("doc_id").agg(
             F.mode("first", deterministic=True).alias("home"), F.max("n_shingles").alias("size")
         )
-        tiles = self._in_blocks(followers).groupBy(F.col("block").alias("tile"), "home")
+        blocks = self._in_blocks(followers, self.block_shingles // _FOLLOWER_BLOCKS + 1)
+        tiles = blocks.groupBy(F.col("block").alias("tile"), "home")
         return tiles.agg(F.array_union(F.collect_list("doc_id"), F.array("home")).alias("doc_ids"))
 
     def _contested(self, kept: DataFrame, groups: Stored) -> Stored:
@@ -191,7 +194,8 @@ class _Comparison:
             .join(clusters, F.col("group") == F.col("node"))
             .select("doc_id", "size", F.xxhash64("least", "is_minor").alias("home"))
         )
-        blocks = self.scratch.store("blocks", self._in_blocks(members).select("doc_id", "block"))
+        members = self._in_blocks(members, self.block_shingles)
+        blocks = self.scratch.store("blocks", members.select("doc_id", "block"))
         present = self.scratch.store(
             "present",
             postings.join(blocks.lookup(), "doc_id")
@@ -213,11 +217,11 @@ class _Comparison:
         ids = F.array_distinct(F.flatten(F.collect_list(F.concat("one.ids", "other.ids"))))
         return meetings.groupBy(tile).agg(ids.alias("doc_ids"))
 
-    def _in_blocks(self, members: DataFrame) -> DataFrame:
-        """``members`` with a ``block``: their ``home``, split as its total ``size`` needs."""
+    def _in_blocks(self, members: DataFrame, limit: int) -> DataFrame:
+        """``members`` with a ``block``: their ``home``, split to a ``size`` of about ``limit``."""
         members = self.scratch.store("members", members).rows
         weight = F.col("size") + _SET_WEIGHT
-        with_pieces = self.scratch.splitter(members, "home", weight, self.block_shingles)
+        with_pieces = self.scratch.splitter(members, "home", weight, limit)
         piece = F.pmod(F.xxhash64("doc_id"), "pieces")
         return with_pieces(members).withColumn("block", F.xxhash64("home", piece))
 
