@@ -17,10 +17,10 @@ from tarmac.llm.corpus import read_table, vocabulary_file
 from tarmac.llm.decontamination import drop_contaminated, find_leaks
 from tarmac.llm.jaccard import drop_near_duplicates
 from tarmac.llm.packing import pack_documents
-from tarmac.llm.scratch import Scratch
 from tarmac.llm.secret_scan import redact_secrets
 from tarmac.llm.toxicity import corpus_toxicity_model, drop_toxic
 from tarmac.session import build_session
+from tarmac.storage.scratch import Scratch
 from tarmac.workspace import run_folder
 
 
