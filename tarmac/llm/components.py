@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.scratch import Scratch, Stored
 from tarmac.llm.tasks import ship_library
+from tarmac.storage.scratch import Scratch, Stored
 
 LINKS_PER_TASK = 500_000
 

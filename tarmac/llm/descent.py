@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import ragged
-from tarmac.llm.scratch import Scratch, Stored
 from tarmac.llm.tasks import ship_library
+from tarmac.storage.scratch import Scratch, Stored
 
 _VALUES_PER_TASK = 4_000_000
 _DISTANCES_AT_ONCE = 2**18

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import ragged
 from tarmac.llm.expressions import record
-from tarmac.llm.scratch import Scratch, Stored
+from tarmac.storage.scratch import Scratch, Stored
 
 NODES_PER_CELL = 4096
 VISITS_PER_TASK = 20_000

@@ -27,8 +27,8 @@ from tarmac.llm.components import components
 from tarmac.llm.corpus import read_table
 from tarmac.llm.partenum import PartEnum, Singletons
 from tarmac.llm.ragged import from_blobs
-from tarmac.llm.scratch import Scratch, Stored
 from tarmac.llm.shingles import similar_groups
+from tarmac.storage.scratch import Scratch, Stored
 from tarmac.workspace import checkpoint, checkpoint_and_measure
 
 BLOCK_SHINGLES = 1_000_000

@@ -16,7 +16,7 @@ from tarmac.llm.descent import neighbour_graph
 from tarmac.llm.graph_search import BEAM_PER_ENTRY, euclidean, search_graph
 from tarmac.llm.ragged import matrix_of
 from tarmac.llm.samples import at_most
-from tarmac.llm.scratch import Scratch, Stored
+from tarmac.storage.scratch import Scratch, Stored
 from tarmac.workspace import checkpoint
 
 log = logging.getLogger(__name__)

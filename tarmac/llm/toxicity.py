@@ -15,9 +15,9 @@ from tarmac.llm.corpus import read_table
 from tarmac.llm.ordinal import exceeding, fit_ordinal
 from tarmac.llm.ragged import from_lists, owners, run_bounds, to_lists, to_structs
 from tarmac.llm.samples import labelled_sample
-from tarmac.llm.scratch import Scratch, Stored
 from tarmac.llm.tasks import over_texts
 from tarmac.llm.words import LETTERS_AND_DIGITS, hash_words, number_words, split_words
+from tarmac.storage.scratch import Scratch, Stored
 
 # A word's beginnings stand in for its stem, so what is learned carries over to its other forms.
 STEM_LENGTHS = (4, 5, 6, 7)

@@ -12,7 +12,7 @@ from tarmac.llm.components import components
 from tarmac.llm.corpus import read_table
 from tarmac.llm.jaccard import drop_near_duplicates, duplicate_groups, near_duplicate_groups
 from tarmac.llm.partenum import PartEnum
-from tarmac.llm.scratch import Scratch, Stored
+from tarmac.storage.scratch import Scratch, Stored
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
