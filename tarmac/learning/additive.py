@@ -1,92 +1,214 @@
 """Models in which each circumstance of a flight, such as ``origin=ABC``, adds its own effect.
 
 Effects are shrunk towards 0, so a rare circumstance counts for little, and one that is null or
-was never seen counts for nothing. Such models train in a few cheap passes and can be explained.
-Schedules repeat, so equal examples are merged into weighted ones before the optimiser sees them.
+was never seen counts for nothing. They are fitted and kept as a table, so there can be any number
+of them. Schedules repeat, so equal examples are merged into weighted ones first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-import pyarrow as pa
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.workspace import checkpoint_and_measure
+from tarmac.operators.linear_system import solve
+from tarmac.storage.scratch import Scratch, Stored
+from tarmac.workspace import checkpoint, local_table
 
-# The ridge penalty, on the scale of one flight's loss.
-_SHRINKAGE = 10.0
+# The circumstance that every flight has.
+BASELINE = "baseline="
 
-# A model is sent to every task, so it keeps effects for this many circumstances, the commonest.
-_EFFECTS = 2**18
+# The ridge penalties, on the scale of one flight's loss.
+_SHRINKAGE, _BASELINE_SHRINKAGE = 10.0, 0.1
+# The fit ends with a step that moves no effect by more than this. The next would be far smaller.
+_TOLERANCE = 0.01
+_MAX_STEPS = 500
 
-_FITTING = {"weightCol": "weight", "standardization": False, "maxIter": 20, "tol": 1e-5}
 
+@dataclass(frozen=True)
+class Loss:
+    """What a fit minimises.
 
-def circumstance(feature: str, value: Column) -> Column:
-    """The text ``feature=value``; null if the value is."""
-    return F.concat(F.lit(f"{feature}="), value.cast("string"))
+    ``terms`` gives the loss of a score and a label, and its first and second derivative by the
+    score. ``start`` is an aggregate of ``label`` and ``weight`` from which the baseline sets out,
+    or None for a model without one. No step moves an effect by more than ``max_step``.
+    """
 
+    terms: Callable[[Column, Column], tuple[Column, Column, Column]]
+    start: str | None = None
+    max_step: float = float("inf")
 
-def circumstances(features: Mapping[str, Column]) -> Column:
-    """The `circumstance` of each feature that is not null."""
-    return F.array_compact(F.array(*[circumstance(*feature) for feature in features.items()]))
 
+def _logistic(score: Column, label: Column) -> tuple[Column, Column, Column]:
+    chance = probability(score)
+    loss = F.greatest(score, F.lit(0)) + F.log1p(F.exp(-F.abs(score))) - label * score
+    return loss, chance - label, chance * (1 - chance)
 
-def fit_classifier(
-    rows: DataFrame, features: Mapping[str, Column], label: Column, classes: int = 2
-) -> PipelineModel:
-    """A logistic model of ``label``, 0 to ``classes - 1``, that gives every class some chance."""
-    alike = rows.groupBy(*_named(features), label.cast("double").alias("label"))
-    examples = alike.agg(F.count("*").alias("weight"))
-    return _fit(LogisticRegression(**_FITTING), examples, features, range(classes))
 
+LOGISTIC = Loss(_logistic, "ln((sum(label * weight) + 1) / (sum((1 - label) * weight) + 1))", 2.0)
+SQUARED = Loss(lambda score, label: (F.pow(score - label, 2) / 2, score - label, F.lit(1.0)))
 
-def fit_regressor(rows: DataFrame, features: Mapping[str, Column], label: Column) -> PipelineModel:
-    """A linear model of the number ``label``."""
-    alike = rows.groupBy(*_named(features))
-    examples = alike.agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-    return _fit(LinearRegression(solver="l-bfgs", **_FITTING), examples, features, [0])
 
+def huber(typical: float) -> Loss:
+    """The squared error up to ``typical``, beyond which an error pulls no harder."""
 
-def score(model: PipelineModel, rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    """``rows`` with their ``circumstances`` and the model's output columns."""
-    return model.transform(rows.withColumn("circumstances", circumstances(features)))
+    def terms(score: Column, label: Column) -> tuple[Column, Column, Column]:
+        error = score - label
+        pull = F.greatest(F.lit(-typical), F.least(error, F.lit(typical)))
+        return pull * (error - pull / 2), pull, (pull == error).cast("double")
 
+    return Loss(terms, "sum(0)", 2 * typical)
 
-def effects(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Each ``circumstance`` that a linear or two-class model knows, and its ``effect``."""
-    vectorizer, linear = model.stages
-    table = {
-        "circumstance": pa.array(vectorizer.vocabulary, pa.string()),
-        "effect": linear.coefficients.toArray(),
-    }
-    return spark.createDataFrame(pa.table(table))
 
+def probability(log_odds: Column) -> Column:
+    """The probability that has these log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
 
-def _named(features: Mapping[str, Column]) -> list[Column]:
-    return [value.alias(name) for name, value in features.items()]
+
+def circumstance(feature: str, value: Column) -> Column:
+    """The text ``feature=value``; null if the value is."""
+    return F.concat(F.lit(f"{feature}="), value.cast("string"))
 
 
-def _fit(
-    estimator: Estimator, merged: DataFrame, features: Iterable[str], prior_labels: Sequence[int]
-) -> PipelineModel:
-    seen = circumstances({name: F.col(name) for name in features})
-    observed = merged.withColumn("circumstances", seen)
-    # One neutral example per label keeps the fit defined, however little there is to learn from.
-    prior = merged.sparkSession.range(1, numPartitions=1).select(
-        F.lit(["prior="]).alias("circumstances"),
-        F.explode(F.lit([float(value) for value in prior_labels])).alias("label"),
-        F.lit(1).alias("weight"),
+def fit_effects(
+    rows: DataFrame,
+    features: Mapping[str, Column],
+    labels: Sequence[Column],
+    loss: Loss,
+    penalty: float = _SHRINKAGE,
+    weight: Column | None = None,
+) -> DataFrame:
+    """Each ``circumstance`` that occurs in ``rows``, and its ``effects`` on each of the ``labels``.
+
+    They minimise the total ``loss`` plus half the ``penalty`` times their squares. Each step of
+    Newton's method is one pass over the examples, which sums the curvature for each two
+    circumstances that occur together. A fit that does not converge raises an error.
+    """
+    with Scratch(rows.sparkSession) as scratch:
+        examples = _examples(rows, features, labels, loss, F.lit(1) if weight is None else weight)
+        examples = scratch.store("examples", examples).rows
+        effect, step, ridge = F.col("effect"), F.col("step"), F.col("ridge")
+
+        def store(effects: DataFrame) -> Stored:
+            return scratch.store("effects", effects, penalty=F.sum(ridge * effect * effect) / 2)
+
+        effects, lowest = store(_first_effects(examples, loss, penalty)), float("inf")
+        if not effects.count:
+            neutral = [(BASELINE, [0.0] * len(labels))] if loss.start else []
+            return local_table(scratch.spark, neutral, "circumstance string, effects array<double>")
+        for _ in range(_MAX_STEPS):
+            sums = _derivatives(examples, len(features) + bool(loss.start), effects, loss)
+            sums = scratch.store("derivatives", sums, loss=F.sum("loss"))
+            total = sums.measured["loss"] + effects.measured["penalty"]
+            if total > lowest * (1 + 1e-12):
+                halved = {"effect": effect - step / 2, "step": step / 2}
+                effects = store(effects.rows.withColumns(halved))
+                continue
+
+            lowest = total
+            slopes = effects.rows.join(sums.rows.where("id = other").select("id", "slope"), "id")
+            equations = slopes.withColumn("target", -F.col("slope") - ridge * effect)
+            solved = solve(sums, equations, penalty * _TOLERANCE / 10, scratch)
+            largest = solved.agg(F.max(F.abs("solution"))).first()[0]
+            taken = F.col("solution") / max(1.0, largest / loss.max_step)
+            moved = {"effect": effect + taken, "step": taken}
+            effects = store(effects.rows.join(solved, "id").withColumns(moved).drop("solution"))
+            if largest <= _TOLERANCE:
+                break
+        else:
+            raise RuntimeError(f"the effects did not converge in {_MAX_STEPS} steps")
+
+        by_label = F.sort_array(F.collect_list(F.struct("outcome", "effect")))["effect"]
+        return checkpoint(effects.rows.groupBy("circumstance").agg(by_label.alias("effects")))
+
+
+class AdditiveModel:
+    """The result of `fit_effects` with a baseline, as it was written to a Parquet ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        table = spark.read.parquet(folder)
+        own = F.max(F.when(F.col("circumstance") == BASELINE, F.col("effects")))
+        count, self.baseline = table.agg(F.count("*"), own).first()
+        self._table = Stored(table, count)
+
+    def with_effects(self, rows: DataFrame, features: Iterable[str]) -> DataFrame:
+        """Add an array ``<feature>_effect`` for each of these columns of circumstances."""
+        known = self._table.lookup(F.xxhash64("circumstance").alias("_id"), "effects")
+        effects = F.coalesce("effects", F.lit([0.0] * len(self.baseline)))
+        for name in features:
+            joined = rows.withColumn("_id", F.xxhash64(name)).join(known, "_id", "left")
+            rows = joined.withColumn(f"{name}_effect", effects).drop("_id", "effects")
+        return rows
+
+    def scores(self, features: Iterable[str]) -> list[Column]:
+        """Over `with_effects`: the baseline plus all effects, for each label."""
+        return [
+            sum((F.col(f"{name}_effect")[label] for name in features), F.lit(baseline))
+            for label, baseline in enumerate(self.baseline)
+        ]
+
+
+def _examples(
+    rows: DataFrame,
+    features: Mapping[str, Column],
+    labels: Sequence[Column],
+    loss: Loss,
+    weight: Column,
+) -> DataFrame:
+    """A ``weight``, a ``label`` and the ``circumstances`` for each numbered ``outcome``."""
+    values = [value.alias(name) for name, value in features.items()]
+    alike = rows.groupBy(*values, F.array(*labels).cast("array<double>").alias("labels"))
+    texts = [circumstance(name, F.col(name)) for name in features]
+    return alike.agg(F.sum(weight).alias("weight")).select(
+        "weight",
+        F.posexplode("labels").alias("outcome", "label"),
+        F.array(*[F.lit(BASELINE)] * bool(loss.start), *texts).alias("circumstances"),
     )
-    examples, measured = checkpoint_and_measure(
-        observed.select(*prior.columns).union(prior), weight=F.sum("weight")
+
+
+def _first_effects(examples: DataFrame, loss: Loss, penalty: float) -> DataFrame:
+    is_baseline = F.col("circumstance") == BASELINE
+    start = F.when(is_baseline, F.expr(loss.start or "0")).otherwise(0.0)
+    return (
+        examples.withColumn("circumstance", F.explode(F.array_compact("circumstances")))
+        .groupBy("outcome", "circumstance")
+        .agg(start.alias("effect"), F.lit(0.0).alias("step"))
+        .withColumn("id", F.xxhash64("outcome", "circumstance"))
+        .withColumn("ridge", F.when(is_baseline, _BASELINE_SHRINKAGE).otherwise(float(penalty)))
+    )
+
+
+def _derivatives(examples: DataFrame, width: int, effects: Stored, loss: Loss) -> DataFrame:
+    """For two effects ``id`` and ``other``, their curvature ``value``; for one, also its ``slope``.
+
+    The column ``loss`` adds up to that of all examples.
+    """
+    texts = [F.col("circumstances")[at] for at in range(width)]
+    ids = {
+        f"id_{at}": F.when(text.isNotNull(), F.xxhash64("outcome", text))
+        for at, text in enumerate(texts)
+    }
+    scored = examples.withColumns({**ids, "score": F.lit(0.0)})
+    for name in ids:
+        joined = scored.join(effects.lookup(F.col("id").alias(name), "effect"), name, "left")
+        scored = joined.withColumn("score", F.col("score") + F.zeroifnull("effect")).drop("effect")
+
+    terms = zip(("loss", "slope", "value"), loss.terms(F.col("score"), F.col("label")))
+    scored = scored.withColumns({name: F.col("weight") * term for name, term in terms})
+    pairs = list(combinations_with_replacement(ids, 2))
+    each_pair = F.stack(F.lit(len(pairs)), *(name for pair in pairs for name in pair))
+    counts_loss = (F.col("id") == F.col("first")) & (F.col("other") == F.col("first"))
+    return (
+        scored.withColumn("first", F.coalesce(*ids))
+        .select("loss", "slope", "value", "first", each_pair.alias("id", "other"))
+        .dropna(subset=["id", "other"])
+        .groupBy("id", "other")
+        .agg(
+            F.sum("value").alias("value"),
+            F.sum("slope").alias("slope"),
+            F.sum(F.when(counts_loss, F.col("loss"))).alias("loss"),
+        )
     )
-    vectorizer = CountVectorizer(inputCol="circumstances", outputCol="features", vocabSize=_EFFECTS)
-    estimator.setRegParam(_SHRINKAGE / measured["weight"])
-    return Pipeline(stages=[vectorizer, estimator]).fit(examples)

@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.learning.additive import circumstances, effects
+from tarmac.learning.additive import SQUARED, circumstance, fit_effects
 from tarmac.model.flights import cancelled
 from tarmac.model.views import flights_in
 from tarmac.operators.projection import select_once
-from tarmac.workspace import checkpoint, checkpoint_and_measure
+from tarmac.workspace import checkpoint_and_measure
 
 FACTORS = {"airline": "airline_iata_code", "origin": "origin_airport", "day": "dt"}
-_ALL_LEVELS = 2**31 - 1
-
-# The normal equations take one pass, but a matrix of all levels in each task. More levels than
-# this are fitted iteratively.
-_MAX_LEVELS_SOLVED_DIRECTLY = 1200
 
 
 def factor_effects(flights: DataFrame, penalty: float = 100.0) -> DataFrame:
@@ -27,43 +19,30 @@ def factor_effects(flights: DataFrame, penalty: float = 100.0) -> DataFrame:
 
     The delay is modelled as its mean plus one effect per factor. The effects minimise the squared
     errors plus ``penalty`` times the squared effects. Flights with the same levels are averaged
-    first, which changes nothing about the solution.
+    first, which changes nothing about the solution. The residual that the solver leaves puts every
+    effect within a thousandth of a minute of it.
     """
-    levels = circumstances({factor: F.col(column) for factor, column in FACTORS.items()})
     cells, overall = checkpoint_and_measure(
         select_once(flights.where(~cancelled()), *FACTORS.values(), "delay_time")
         .dropna()
         .groupBy(*FACTORS.values())
-        .agg(F.count("*").alias("weight"), F.sum("delay_time").alias("delay_sum"))
-        .select(levels.alias("circumstances"), "weight", "delay_sum"),
-        mean=F.sum("delay_sum") / F.sum("weight"),
+        .agg(F.count("*").alias("weight"), F.sum("delay_time").alias("delay_sum")),
+        mean=F.zeroifnull(F.sum("delay_sum") / F.sum("weight")),
     )
-    counted = checkpoint(
-        cells.select(F.explode("circumstances").alias("circumstance"), "weight")
+    factors = {factor: F.col(column) for factor, column in FACTORS.items()}
+    excess = F.col("delay_sum") / F.col("weight") - overall["mean"]
+    effects = fit_effects(cells, factors, [excess], SQUARED, penalty, F.col("weight"))
+
+    levels = F.explode(F.array(*(circumstance(*factor) for factor in factors.items())))
+    factor, level = (F.split("circumstance", "=", 2)[part] for part in (0, 1))
+    return (
+        cells.select(levels.alias("circumstance"), "weight")
         .groupBy("circumstance")
         .agg(F.sum("weight").alias("flights"))
+        .join(effects, "circumstance")
+        .select(factor, level, "flights", F.col("effects")[0])
+        .toDF("factor", "level", "flights", "effect")
     )
-    if overall["mean"] is None:
-        return _by_factor(counted.withColumn("effect", F.lit(0.0)))
-
-    excess = F.col("delay_sum") / F.col("weight") - overall["mean"]
-    # MLlib would rescale a penalty, so it is stated as examples: each level alone has effect 0.
-    alone = F.array("circumstance").alias("circumstances")
-    zeros = counted.select(alone, F.lit(0.0), F.lit(penalty))
-    examples = cells.select("circumstances", excess.alias("label"), "weight").union(zeros)
-    encoding = {"inputCol": "circumstances", "outputCol": "features", "vocabSize": _ALL_LEVELS}
-    vectorizer = CountVectorizer(**encoding).fit(zeros)
-    solver = "normal" if len(vectorizer.vocabulary) <= _MAX_LEVELS_SOLVED_DIRECTLY else "l-bfgs"
-    regression = LinearRegression(
-        weightCol="weight", fitIntercept=False, solver=solver, maxIter=2000, tol=1e-13
-    )
-    model = Pipeline(stages=[vectorizer, regression]).fit(examples)
-    return _by_factor(counted.join(effects(flights.sparkSession, model), "circumstance"))
-
-
-def _by_factor(levels: DataFrame) -> DataFrame:
-    parts = F.split("circumstance", "=", 2)
-    return levels.select(parts[0].alias("factor"), parts[1].alias("level"), "flights", "effect")
 
 
 def delay_effects(spark: SparkSession, archive: str) -> DataFrame:

@@ -14,6 +14,8 @@ from tarmac.model.flights import cancelled
 from tarmac.model.views import flights_in
 from tarmac.workspace import checkpoint_and_measure
 
+_MAX_PASSES = 10_000
+
 
 def airport_types(
     flights: DataFrame, clusters: int = 4, min_flights: int = 50, starts: int = 8
@@ -44,9 +46,12 @@ def airport_types(
 
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     # Each step of the initialisation finds a new point, so even a few points fill all clusters.
-    options = {"k": clusters, "initSteps": clusters - 1, "maxIter": 50, "predictionCol": "cluster"}
-    fits = [partial(KMeans(seed=seed, **options).fit, points) for seed in range(starts)]
-    best = min(side_by_side(flights.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    options = {"k": clusters, "initSteps": clusters - 1, "predictionCol": "cluster"}
+    estimators = [KMeans(seed=seed, maxIter=_MAX_PASSES, **options) for seed in range(starts)]
+    fits = side_by_side(flights.sparkSession, [partial(each.fit, points) for each in estimators])
+    if any(fit.summary.numIter >= _MAX_PASSES for fit in fits):
+        raise RuntimeError(f"k-means did not converge in {_MAX_PASSES} passes")
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).drop("features")
 
 

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.learning.additive import circumstance, effects
+from tarmac.learning.additive import AdditiveModel, probability
 from tarmac.learning.predictors import DEFAULT_CUTOFF, DepartureDelay
 from tarmac.model.flights import ROUTE
 from tarmac.model.views import flights_in
-from tarmac.operators.lookup import Lookup
 from tarmac.operators.projection import select_once
 from tarmac.workspace import run_folder
 
@@ -27,24 +25,17 @@ def explain_delay_risk(
     ``typical_probability`` they give those of ``probability``. ``main_risk`` names the
     circumstance that raises the risk most, and is null if none raises it.
     """
-    model = PipelineModel.load(predictor.model_folder)
-    known = Lookup(effects(flights.sparkSession, model), ["circumstance"])
-    texts = {name: circumstance(name, value) for name, value in predictor.features().items()}
+    model = AdditiveModel(flights.sparkSession, predictor.model_folder)
+    texts = predictor.circumstances()
     columns = [f"{name}_effect" for name in texts]
 
     def with_effects(rows: DataFrame, *kept: str) -> DataFrame:
-        rows = select_once(rows, *kept, **texts)
-        for name in texts:
-            rows = (
-                known.join(rows.withColumn("circumstance", F.col(name)))
-                .withColumn(f"{name}_effect", F.zeroifnull("effect"))
-                .drop("circumstance", "effect")
-            )
-        return rows
+        rows = model.with_effects(select_once(rows, *kept, **texts), texts)
+        return rows.withColumns({name: F.col(name)[0] for name in columns})
 
     averages = [F.zeroifnull(F.avg(name)) for name in columns]
     means = with_effects(typical_flights).agg(*averages).first()
-    typical_log_odds = F.lit(model.stages[-1].intercept + sum(means))
+    typical_log_odds = F.lit(model.baseline[0] + sum(means))
     largest = F.greatest(*columns)
     main_risk = F.get(F.array(*texts), F.array_position(F.array(*columns), largest).cast("int") - 1)
     return (
@@ -53,18 +44,14 @@ def explain_delay_risk(
         .select(
             "pk",
             *ROUTE,
-            _probability(sum(map(F.col, columns), typical_log_odds)).alias("probability"),
-            _probability(typical_log_odds).alias("typical_probability"),
+            probability(sum(map(F.col, columns), typical_log_odds)).alias("probability"),
+            probability(typical_log_odds).alias("typical_probability"),
             F.when(largest > 0, main_risk).alias("main_risk"),
             *columns,
         )
     )
 
 
-def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
-
-
 def explain_delay_predictions(
     spark: SparkSession, archive: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -9,21 +9,35 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import MINUTES_PER_DAY
-from tarmac.functions.labels import rank_in
 from tarmac.functions.periods import weekday
-from tarmac.learning.additive import fit_classifier, fit_regressor, score
+from tarmac.learning.additive import (
+    LOGISTIC,
+    AdditiveModel,
+    circumstance,
+    fit_effects,
+    huber,
+    probability,
+)
 from tarmac.model.flights import DELAY_REASONS, ROUTE, arrival_delay, cancelled, planned_hour
 from tarmac.model.views import flights_in
+from tarmac.operators.projection import select_once
 from tarmac.workspace import run_folder
 
 DEFAULT_CUTOFF = date(2016, 10, 1)
 
+_OUTCOMES = (
+    "delay_time",
+    "is_delayed",
+    "is_cancelled",
+    "main_delay_reason",
+    "crs_elapsed_time",
+    "actual_elapsed_time",
+)
+
 
 class Predictor(ABC):
     """A model that is kept in ``model_folder``, which must not exist before training."""
@@ -33,12 +47,17 @@ class Predictor(ABC):
 
     def train(self, flights: DataFrame) -> None:
         """Learn from the flights whose outcome is known, and save the model."""
-        self._fit(flights.where(self.has_outcome())).save(self.model_folder)
+        self._fit(flights.where(self.has_outcome())).write.parquet(self.model_folder)
 
     def predict(self, flights: DataFrame) -> DataFrame:
         """The saved model's prediction for every flight, beside its key, route and outcome."""
-        scored = score(PipelineModel.load(self.model_folder), flights, self.features())
-        return scored.select("pk", *ROUTE, *self._results())
+        model, texts = AdditiveModel(flights.sparkSession, self.model_folder), self.circumstances()
+        scored = model.with_effects(select_once(flights, "pk", *ROUTE, *_OUTCOMES, **texts), texts)
+        return scored.select("pk", *ROUTE, *self._results(*model.scores(texts)))
+
+    def circumstances(self) -> dict[str, Column]:
+        """The `features` as the texts under which the model keeps their effects."""
+        return {name: circumstance(name, value) for name, value in self.features().items()}
 
     def back_test(self, flights: DataFrame, cutoff: date) -> DataFrame:
         """Train on the flights before ``cutoff``, and predict the later ones with an outcome."""
@@ -61,10 +80,10 @@ class Predictor(ABC):
         """Whether a flight reports what is to be predicted."""
 
     @abstractmethod
-    def _fit(self, flights: DataFrame) -> PipelineModel: ...
+    def _fit(self, flights: DataFrame) -> DataFrame: ...
 
     @abstractmethod
-    def _results(self) -> list[Column | str]: ...
+    def _results(self, *scores: Column) -> list[Column | str]: ...
 
 
 class DepartureDelay(Predictor):
@@ -78,11 +97,11 @@ class DepartureDelay(Predictor):
         """Whether the flight operated and reports its departure delay."""
         return ~cancelled() & F.col("delay_time").isNotNull()
 
-    def _fit(self, flights: DataFrame) -> PipelineModel:
-        return fit_classifier(flights, self.features(), F.col("is_delayed"))
+    def _fit(self, flights: DataFrame) -> DataFrame:
+        return fit_effects(flights, self.features(), [F.col("is_delayed")], LOGISTIC)
 
-    def _results(self) -> list[Column | str]:
-        return ["is_delayed", class_probability(1).alias("probability")]
+    def _results(self, *scores: Column) -> list[Column | str]:
+        return ["is_delayed", probability(scores[0]).alias("probability")]
 
 
 class Cancellation(Predictor):
@@ -92,11 +111,11 @@ class Cancellation(Predictor):
         """Whether the flight says if it was cancelled."""
         return F.col("is_cancelled").isNotNull()
 
-    def _fit(self, flights: DataFrame) -> PipelineModel:
-        return fit_classifier(flights, self.features(), F.col("is_cancelled"))
+    def _fit(self, flights: DataFrame) -> DataFrame:
+        return fit_effects(flights, self.features(), [F.col("is_cancelled")], LOGISTIC)
 
-    def _results(self) -> list[Column | str]:
-        return ["is_cancelled", class_probability(1).alias("probability")]
+    def _results(self, *scores: Column) -> list[Column | str]:
+        return ["is_cancelled", probability(scores[0]).alias("probability")]
 
 
 class ArrivalDelay(Predictor):
@@ -105,7 +124,7 @@ class ArrivalDelay(Predictor):
     The model learns the minutes gained or lost on the way, and adds them to the departure delay.
     """
 
-    # Larger gains and losses are one-off events, which would only distort the effects.
+    # Larger gains and losses are one-off events, so beyond this an error pulls no harder.
     TYPICAL_MINUTES = 45
 
     def features(self) -> dict[str, Column]:
@@ -123,13 +142,12 @@ class ArrivalDelay(Predictor):
         plausible = planned.between(1, MINUTES_PER_DAY) & actual.between(1, MINUTES_PER_DAY)
         return ~cancelled() & F.col("delay_time").isNotNull() & plausible
 
-    def _fit(self, flights: DataFrame) -> PipelineModel:
+    def _fit(self, flights: DataFrame) -> DataFrame:
         lost = F.col("actual_elapsed_time") - F.col("crs_elapsed_time")
-        limit = F.lit(self.TYPICAL_MINUTES)
-        return fit_regressor(flights, self.features(), F.greatest(-limit, F.least(lost, limit)))
+        return fit_effects(flights, self.features(), [lost], huber(self.TYPICAL_MINUTES))
 
-    def _results(self) -> list[Column | str]:
-        predicted = F.col("delay_time") + F.col("prediction")
+    def _results(self, *scores: Column) -> list[Column | str]:
+        predicted = F.col("delay_time") + scores[0]
         actual = arrival_delay().alias("arrival_delay")
         return ["delay_time", actual, predicted.alias("predicted_delay")]
 
@@ -145,20 +163,17 @@ class DelayReason(Predictor):
         """Whether the flight was delayed. Those that name no reason are predicted, not learnt."""
         return F.col("is_delayed")
 
-    def _fit(self, flights: DataFrame) -> PipelineModel:
+    def _fit(self, flights: DataFrame) -> DataFrame:
         reason = F.col("main_delay_reason")
-        label = rank_in(reason, DELAY_REASONS) - 1
-        explained = flights.where(reason.isNotNull())
-        return fit_classifier(explained, self.features(), label, classes=len(DELAY_REASONS))
-
-    def _results(self) -> list[Column | str]:
-        chances = [class_probability(i).alias(f"p_{name}") for i, name in enumerate(DELAY_REASONS)]
-        return ["main_delay_reason", *chances]
-
-
-def class_probability(label: int) -> Column:
-    """Over a classifier's output: the probability of one class."""
-    return vector_to_array(F.col("probability"))[label]
+        labels = [reason == name for name in DELAY_REASONS]
+        return fit_effects(flights.where(reason.isNotNull()), self.features(), labels, LOGISTIC)
+
+    def _results(self, *scores: Column) -> list[Column | str]:
+        # Each reason is fitted against the rest, so their chances must be scaled to add up to 1.
+        chances = dict(zip(DELAY_REASONS, map(probability, scores), strict=True))
+        total = sum(chances.values())
+        shares = [(chance / total).alias(f"p_{name}") for name, chance in chances.items()]
+        return ["main_delay_reason", *shares]
 
 
 def _flight_designator() -> Column:

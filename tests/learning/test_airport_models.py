@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
@@ -16,12 +16,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import facts, flight
 
 
-@pytest.mark.parametrize("archive", ["sample", "messy"], indirect=True)
-@pytest.mark.parametrize("iterative", [False, True])
-def test_effects_are_the_ridge_solution(spark, archive, iterative, monkeypatch):
-    if iterative:
-        monkeypatch.setattr("tarmac.learning.attribution._MAX_LEVELS_SOLVED_DIRECTLY", 0)
-    flights = flights_in(spark, archive)
+def assert_ridge_solution(flights):
     used = flights.where(~cancelled()).select(*FACTORS.values(), "delay_time").dropna()
     table = used.toDF(*FACTORS, "delay").toArrow().to_pandas()
     levels = pd.get_dummies(table[list(FACTORS)].astype(str), prefix_sep="=", dtype=float)
@@ -35,6 +30,25 @@ def test_effects_are_the_ridge_solution(spark, archive, iterative, monkeypatch):
     }
 
 
+@pytest.mark.parametrize("archive", ["sample", "messy"], indirect=True)
+def test_effects_are_the_ridge_solution(spark, archive):
+    assert_ridge_solution(flights_in(spark, archive))
+
+
+def test_many_levels_that_are_nearly_collinear(spark):
+    # Each airline has an airport almost to itself, over four years of days.
+    rows = [
+        flight(
+            day=str(date(2012, 1, 1) + timedelta(n % 1461)),
+            op_carrier=f"A{n % 5}",
+            origin=f"O{n % 5 if n % 997 else 0}",
+            dep_delay=str(40 * (n % 5) + n * n % 31),
+        )
+        for n in range(6000)
+    ]
+    assert_ridge_solution(facts(spark, rows))
+
+
 def test_equal_delays_have_no_effects(spark):
     found = factor_effects(facts(spark, [flight(dep_delay="7", origin="A=B")] * 2))
     expected = [("airline", "AA"), ("day", "2016-01-01"), ("origin", "A=B")]

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.learning import predictors
-from tarmac.learning.calibration import calibration
-from tarmac.learning.explanations import explain_delay_risk
+from tarmac.learning.calibration import calibration, delay_risk_calibration
+from tarmac.learning.explanations import explain_delay_predictions, explain_delay_risk
 from tarmac.learning.predictors import DEFAULT_CUTOFF
 from tarmac.model.flights import DELAY_REASONS, planned_hour
 from tarmac.model.views import flights_in
@@ -118,6 +118,15 @@ def test_explanations_add_up_to_the_prediction_and_name_the_cause(spark, tmp_pat
     assert np.allclose(explained.toPandas().filter(regex="_effect$").mean(), 0)
 
 
+def test_an_archive_is_explained_and_its_predictions_fall_into_bands(spark, messy_archive):
+    cutoff = date(2016, 3, 20)
+    later = flights_in(spark, messy_archive).where(F.col("dt") >= cutoff)
+    explained = explain_delay_predictions(spark, messy_archive, cutoff)
+    assert values_of(explained, "pk") == values_of(later, "pk")
+    bands = delay_risk_calibration(spark, messy_archive, cutoff).collect()
+    assert bands and all(0 <= band.mean_probability - band.band_start < 0.05 for band in bands)
+
+
 def test_calibration_bands_reach_from_zero_to_one(spark):
     rows = [(0.0, False), (0.4, True), (0.5, True), (1.0, True)]
     bands = calibration(frame(spark, rows, "probability double, late boolean"), "late", bands=2)
