@@ -2,25 +2,36 @@
 
 Everything is priced in minutes. A leg costs its planned duration, plus a traveller's price for a
 late arrival and for a cancellation times their chances. A change of planes costs its layover and
-a price of its own. For each two airports, each kind of traveller gets the cheapest way there is.
+a price of its own. Ways are searched in the timetable of the day of travel, so each can be flown.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.model.flights import DESTINATION, ORIGIN, ROUTE, arrival_delay, cancelled
+from tarmac.functions.clock import wall_clock
+from tarmac.functions.periods import is_among
+from tarmac.model.flights import (
+    DESTINATION,
+    ORIGIN,
+    ROUTE,
+    arrival_delay,
+    cancelled,
+    planned_arrival,
+    planned_departure,
+)
 from tarmac.model.views import airlines_in, airports_in, flights_in
-from tarmac.operators.dedup import keep_first
+from tarmac.operators.dedup import keep_first, keep_last
 from tarmac.operators.lookup import Lookup
 from tarmac.operators.paths import best_labels
 from tarmac.operators.projection import select_once
 from tarmac.operators.star import attach, restrict
-from tarmac.workspace import checkpoint, checkpoint_and_measure
+from tarmac.workspace import checkpoint, checkpoint_and_measure, local_table
 
 
 class Traveller(NamedTuple):
@@ -32,6 +43,13 @@ class Traveller(NamedTuple):
     cancellation: float
 
 
+class Request(NamedTuple):
+    """Where and on which day a trip sets out."""
+
+    origin: str
+    travel_date: date
+
+
 TRAVELLERS = (
     Traveller("hurried", change=0, late_arrival=45, cancellation=300),
     Traveller("balanced", change=60, late_arrival=180, cancellation=900),
@@ -40,97 +58,97 @@ TRAVELLERS = (
 
 LATE_MINUTES = 15
 MIN_LAYOVER = 45
-_FLYING_DAY_MINUTES = 16 * 60
 _PRIOR_FLIGHTS = 20
+_OFFER = ["airline_iata_code", *ROUTE]
 
 
-def route_offers(flights: DataFrame, min_flights: int = 5) -> DataFrame:
-    """What each airline offers on each route that it flew at least ``min_flights`` times.
+def bookable_legs(flights: DataFrame, days: set[date]) -> DataFrame:
+    """The flights planned on ``days``, with the chances ``p_late`` and ``p_cancelled``.
 
-    ``minutes`` is the mean planned duration. ``layover`` is the expected time before boarding for
-    someone who lands at a random hour, so it is long where the airline flies seldom. The chances
-    ``p_late`` and ``p_cancelled`` lean towards the overall ones where flights are few.
+    The chances are the airline's on that route over all ``flights``. They lean towards the overall
+    ones where these are few, so a route that was flown once can be recommended too.
     """
     trouble = {"late": ~cancelled() & (arrival_delay() >= LATE_MINUTES), "cancelled": cancelled()}
-    planned = select_once(flights, "airline_iata_code", *ROUTE, "dt", "crs_elapsed_time", **trouble)
-    offers, overall = checkpoint_and_measure(
-        planned.dropna(subset=["airline_iata_code", "dt"])
-        .where((F.col(ORIGIN) != F.col(DESTINATION)) & (F.col("crs_elapsed_time") > 0))
-        .groupBy("airline_iata_code", *ROUTE)
-        .agg(
-            F.count("*").alias("flights"),
-            F.count_if("late").alias("late"),
-            F.count_if("cancelled").alias("cancelled"),
-            F.avg("crs_elapsed_time").alias("minutes"),
-            (F.datediff(F.max("dt"), F.min("dt")) + 1).alias("days"),
-        )
-        .where(F.col("flights") >= min_flights),
-        late=F.zeroifnull(F.sum("late") / F.sum("flights")),
-        cancelled=F.zeroifnull(F.sum("cancelled") / F.sum("flights")),
+    records, overall = checkpoint_and_measure(
+        select_once(flights, *_OFFER, **trouble)
+        .groupBy(*_OFFER)
+        .agg(F.count("*").alias("flights"), *(F.count_if(name).alias(name) for name in trouble)),
+        **{name: F.zeroifnull(F.sum(name) / F.sum("flights")) for name in trouble},
     )
     chances = {
         f"p_{name}": (F.col(name) + _PRIOR_FLIGHTS * usual) / (F.col("flights") + _PRIOR_FLIGHTS)
         for name, usual in overall.items()
     }
-    headway = _FLYING_DAY_MINUTES * (F.col("days") / F.col("flights"))
-    return offers.withColumns({**chances, "layover": MIN_LAYOVER + headway / 2}).select(
-        "airline_iata_code", *ROUTE, "minutes", "layover", *chances
-    )
+    times = {"departure": planned_departure(), "arrival": planned_arrival()}
+    kept = ("dt", *_OFFER, "flight_number", "crs_elapsed_time")
+    legs = select_once(flights.where(is_among("dt", days)), *kept, **times).dropna().distinct()
+    legs = legs.where((F.col(ORIGIN) != F.col(DESTINATION)) & (F.col("crs_elapsed_time") > 0))
+    return legs.join(records.withColumns(chances).select(*_OFFER, *chances), _OFFER)
 
 
 def cheapest_ways(
-    offers: DataFrame, travellers: Sequence[Traveller] = TRAVELLERS, origin: str | None = None
+    legs: DataFrame, requests: Sequence[Request], travellers: Sequence[Traveller], days: int
 ) -> DataFrame:
-    """For each traveller and each two connected airports, the chain of offers of least ``cost``.
+    """For each traveller and request, the chain of `bookable_legs` of least ``cost`` to anywhere.
 
-    With an ``origin``, only the ways that start there are searched.
+    The first leg is one of the ``travel_date``, and all are of the ``days`` that begin with it.
+    Each leaves at least `MIN_LAYOVER` minutes after the one before it is planned to land.
     """
-    direct = _cheapest_legs(offers, travellers, after_change=False)
-    if origin is not None:
-        direct = direct.where(F.col(ORIGIN) == origin)
-    onward = Lookup(
-        _cheapest_legs(offers, travellers, after_change=True).select(
-            "traveller", F.col(ORIGIN).alias(DESTINATION), F.struct("*").alias("leg")
-        ),
-        ["traveller", DESTINATION],
-    )
+    leg, prices = F.col("leg"), F.col("prices")
 
-    def fly_on(ways: DataFrame) -> DataFrame:
-        leg = F.col("leg")
+    def boarding(ways: DataFrame, layover: Column, changes: int) -> DataFrame:
+        minutes = layover + leg["crs_elapsed_time"]
+        risk = leg["p_late"] * prices["late_arrival"] + leg["p_cancelled"] * prices["cancellation"]
+        flight = F.concat_ws(" ", leg["airline_iata_code"], leg["flight_number"])
         longer = {
             DESTINATION: leg[DESTINATION],
+            "departure": F.coalesce("departure", leg["departure"]),
+            "arrival": leg["arrival"],
             "path": F.concat_ws(">", "path", leg[DESTINATION]),
-            "airlines": F.concat_ws(">", "airlines", leg["airlines"]),
-            "smooth_chance": F.col("smooth_chance") * leg["smooth_chance"],
-            **{name: F.col(name) + leg[name] for name in ("changes", "travel_minutes", "cost")},
+            "flights": F.concat_ws(">", "flights", flight),
+            "changes": F.col("changes") + changes,
+            "travel_minutes": F.col("travel_minutes") + minutes,
+            "smooth_chance": F.col("smooth_chance") * (1 - leg["p_late"] - leg["p_cancelled"]),
+            "cost": F.col("cost") + minutes + changes * prices["change"] + risk,
         }
         return ways.where(leg[DESTINATION] != F.col(ORIGIN)).withColumns(longer).drop("leg")
 
-    return best_labels(direct, ["traveller", *ROUTE], ["cost"], onward, fly_on)
+    def change_planes(ways: DataFrame) -> DataFrame:
+        layover = leg["departure"] - F.col("arrival")
+        return boarding(ways.where(layover >= MIN_LAYOVER), layover, changes=1)
 
+    travel_dates = F.array(*(F.date_sub("dt", back) for back in range(days)))
+    onward = legs.select(F.col(ORIGIN).alias(DESTINATION), F.struct("*").alias("leg"), "dt")
+    onward = onward.withColumn("travel_date", F.explode(travel_dates)).drop("dt")
+    onward = Lookup(onward, [DESTINATION, "travel_date"])
 
-def _cheapest_legs(
-    offers: DataFrame, travellers: Sequence[Traveller], after_change: bool
-) -> DataFrame:
-    """Each traveller's best offer on each route, as a first leg or after a change of planes."""
+    asked = local_table(legs.sparkSession, requests, f"{DESTINATION} string, travel_date date")
     price_lists = [
-        F.struct(*[F.lit(value).alias(name) for name, value in traveller._asdict().items()])
+        F.struct(*(F.lit(value).alias(name) for name, value in traveller._asdict().items()))
         for traveller in travellers
     ]
-    prices, changes = F.col("prices"), F.lit(int(after_change))
-    minutes = F.col("minutes") + changes * F.col("layover")
-    risk = F.col("p_late") * prices["late_arrival"] + F.col("p_cancelled") * prices["cancellation"]
-    priced = offers.withColumn("prices", F.explode(F.array(*price_lists))).select(
-        prices["name"].alias("traveller"),
+    at_home = {
+        "prices": F.explode(F.array(*price_lists)),
+        ORIGIN: F.col(DESTINATION),
+        "departure": F.lit(None).cast("long"),
+        "path": F.col(DESTINATION),
+        "flights": F.lit(None).cast("string"),
+        "changes": F.lit(0),
+        "travel_minutes": F.lit(0).cast("long"),
+        "smooth_chance": F.lit(1.0),
+        "cost": F.lit(0.0),
+    }
+    first = onward.table.where(leg["dt"] == F.col("travel_date")).join(asked, onward.on, "semi")
+    seeds = boarding(first.withColumns(at_home), F.lit(0), changes=0)
+    trip, order = ["prices", "travel_date", *ROUTE], ["cost", "changes"]
+    ways = best_labels(seeds, [*trip, "arrival"], order, onward, change_planes)
+    return keep_first(ways, trip, [*order, "arrival"]).select(
         *ROUTE,
-        F.concat_ws(">", *ROUTE).alias("path"),
-        F.col("airline_iata_code").alias("airlines"),
-        changes.alias("changes"),
-        minutes.alias("travel_minutes"),
-        (1 - F.col("p_late") - F.col("p_cancelled")).alias("smooth_chance"),
-        (minutes + changes * prices["change"] + risk).alias("cost"),
+        "travel_date",
+        prices["name"].alias("traveller"),
+        *(wall_clock(F.col(name)).alias(name) for name in ("departure", "arrival")),
+        *("path", "flights", "changes", "travel_minutes", "smooth_chance", "cost"),
     )
-    return keep_first(priced, ["traveller", *ROUTE], ["cost"])
 
 
 def recommend_itineraries(
@@ -139,15 +157,28 @@ def recommend_itineraries(
     airports: DataFrame,
     travellers: Sequence[Traveller] = TRAVELLERS,
     origin: str | None = None,
+    travel_date: date | None = None,
+    origins: int = 3,
+    days: int = 2,
 ) -> DataFrame:
     """`cheapest_ways` between listed airports on airlines that still operate, with airport names.
 
+    Without an ``origin``, trips start at so many of the busiest ``origins``, and without a
+    ``travel_date`` on each one's busiest day. ``departure`` and ``arrival`` are local times, and
     ``smooth_chance`` is the chance that no leg is cancelled or arrives late.
     """
     airports = checkpoint(airports.select("iata_code", "name"))
-    offers = restrict(route_offers(flights), airlines.where("active"), "airline_iata_code")
-    offers = checkpoint(restrict(restrict(offers, airports, ORIGIN), airports, DESTINATION))
-    ways = cheapest_ways(offers, travellers, origin)
+    starts = select_once(flights, ORIGIN, "dt").dropna().groupBy(ORIGIN, "dt").count()
+    for column, wanted in ((ORIGIN, origin), ("dt", travel_date)):
+        starts = starts if wanted is None else starts.where(F.col(column) == wanted)
+    busiest = restrict(keep_last(starts, [ORIGIN], ["count", "dt"]), airports, ORIGIN)
+    busiest = busiest.orderBy(F.desc("count"), ORIGIN).select(ORIGIN, "dt")
+    requests = [Request(*row) for row in busiest.take(origins)]
+
+    needed = {each.travel_date + timedelta(later) for each in requests for later in range(days)}
+    legs = restrict(bookable_legs(flights, needed), airlines.where("active"), "airline_iata_code")
+    legs = restrict(restrict(legs, airports, ORIGIN), airports, DESTINATION)
+    ways = cheapest_ways(legs, requests, travellers, days)
     named = attach(ways, airports, ORIGIN, origin_name="name")
     named = attach(named, airports, DESTINATION, destination_name="name")
     details = [name for name in ways.columns if name not in ROUTE]
@@ -155,7 +186,7 @@ def recommend_itineraries(
 
 
 def itinerary_recommendations(spark: SparkSession, archive: str) -> DataFrame:
-    """Which way suits a hurried, a balanced and a cautious traveller?
+    """Which ways from the three busiest airports suit a hurried, balanced or cautious traveller?
 
     Runs `recommend_itineraries` on an archive.
     """

@@ -1,70 +1,98 @@
-import math
 import random
-from itertools import pairwise, permutations
+from datetime import date
+from itertools import permutations
 
 import pytest
 
 from tarmac.model.airlines import airline_dimension
 from tarmac.model.airports import airport_dimension
-from tarmac.network.itineraries import TRAVELLERS, cheapest_ways, recommend_itineraries
+from tarmac.network.itineraries import (
+    TRAVELLERS,
+    Request,
+    cheapest_ways,
+    itinerary_recommendations,
+    recommend_itineraries,
+)
 from tests.support.compare import rows_of
 from tests.support.rows import airline, airport, facts, flight, frame, raw
 
-OFFER_SCHEMA = (
-    "airline_iata_code string, origin_airport string, destination_airport string, "
-    "minutes double, layover double, p_late double, p_cancelled double"
+LEG_SCHEMA = (
+    "origin_airport string, destination_airport string, dt date, departure long, arrival long, "
+    "crs_elapsed_time int, p_late double, p_cancelled double, airline_iata_code string, "
+    "flight_number int"
 )
 
 
-def test_each_way_is_the_cheapest_of_all(spark):
-    chance = random.Random(6)
-    offers = {
-        route: (chance.uniform(40, 600), chance.uniform(45, 200), chance.random() / 2, 0.01)
-        for route in chance.sample(list(permutations("ABCDEF", 2)), 13)
-    }
-    ways = [
-        stops
-        for length in range(2, 7)
-        for stops in permutations("ABCDEF", length)
-        if offers.keys() >= set(pairwise(stops))
-    ]
+def test_each_way_is_the_cheapest_that_the_timetable_allows(spark):
+    chance, rows = random.Random(6), []
+    for number, route in enumerate(chance.choices(list(permutations("ABCDEFG", 2)), k=70)):
+        start, minutes = chance.randrange(4 * 1440), chance.randrange(40, 300)
+        times = (date(1970, 1, 1 + start // 1440), start, start + minutes, minutes)
+        rows.append((*route, *times, chance.random() / 2, 0.01, "AA", number))
+    timetable = frame(spark, rows, LEG_SCHEMA)
+    legs, cheapest = timetable.collect(), {}
+
+    def board(traveller, request, leg, cost):
+        cost += leg.crs_elapsed_time + leg.p_late * traveller.late_arrival
+        cost += leg.p_cancelled * traveller.cancellation
+        trip = (request.origin, leg.destination_airport, request.travel_date, traveller.name)
+        cheapest[trip] = min(cost, cheapest.get(trip, cost))
+        for onward in legs:
+            layover, later = onward.departure - leg.arrival, onward.dt - request.travel_date
+            connects = onward.origin_airport == leg.destination_airport and layover >= 45
+            if connects and later.days < 2 and onward.destination_airport != request.origin:
+                board(traveller, request, onward, cost + layover + traveller.change)
+
+    requests = [Request(origin, date(1970, 1, day)) for origin in "AB" for day in (1, 2)]
+    for leg in legs:
+        if (request := Request(leg.origin_airport, leg.dt)) in requests:
+            for traveller in TRAVELLERS:
+                board(traveller, request, leg, 0)
+
+    found = cheapest_ways(timetable, requests, TRAVELLERS, days=2).collect()
+    assert {row[:4]: row.cost for row in found} == pytest.approx(cheapest)
+    assert max(row.changes for row in found) >= 2
+
 
-    def cost(stops, traveller):
-        minutes, layovers, late, cancelled = zip(*[offers[route] for route in pairwise(stops)])
-        risks = sum(late) * traveller.late_arrival + sum(cancelled) * traveller.cancellation
-        return sum(minutes) + sum(wait + traveller.change for wait in layovers[1:]) + risks
+def recommend(spark, flights, **request):
+    listed = raw(spark, [airline("AA"), airline("BB"), airline("XX", active="N")], "raw_airlines")
+    codes = ("AAA", "BBB", "CCC", "DDD", "EEE")
+    register = raw(spark, [airport(code) for code in codes], "raw_airports")
+    dimensions = airline_dimension(listed), airport_dimension(register)
+    return recommend_itineraries(facts(spark, flights), *dimensions, **request)
 
-    cheapest = {}
-    for traveller in TRAVELLERS:
-        for price, stops in sorted((cost(stops, traveller), stops) for stops in ways):
-            smooth = math.prod(1 - sum(offers[route][2:]) for route in pairwise(stops))
-            way = (">".join(stops), pytest.approx(price), pytest.approx(smooth))
-            cheapest.setdefault((traveller.name, stops[0], stops[-1]), way)
 
-    given = frame(spark, [("AA", *route, *terms) for route, terms in offers.items()], OFFER_SCHEMA)
-    found = cheapest_ways(given).collect()
-    assert {row[:3]: (row.path, row.cost, row.smooth_chance) for row in found} == cheapest
-    from_one = [row for row in found if row.origin_airport == "A"]
-    assert from_one and rows_of(cheapest_ways(given, origin="A")) == sorted(from_one)
+def test_only_legs_that_connect_are_chained_however_seldom_they_fly(spark):
+    flights = [
+        flight(1, origin="AAA", dest="BBB"),
+        flight(2, origin="BBB", dest="CCC", crs_dep_time="1115", crs_arr_time="1215"),
+        flight(3, origin="BBB", dest="DDD", crs_dep_time="1114", crs_arr_time="1214"),
+        flight(4, "2016-12-01", origin="BBB", dest="EEE", crs_dep_time="1800"),
+    ]
+    found = rows_of(recommend(spark, flights, origin="AAA"), "flights", "travel_minutes")
+    assert found == sorted([("AA 1", 60), ("AA 1>AA 2", 165)] * len(TRAVELLERS))
 
 
 def test_only_the_cautious_avoid_a_nonstop_that_is_often_late(spark):
+    later = {"crs_dep_time": "1130", "crs_arr_time": "1230"}
     flights = [
         *[flight(origin="AAA", dest="CCC", dep_delay="90")] * 60,
         *[flight(origin="AAA", dest="CCC")] * 40,
         *[flight(origin="AAA", dest="CCC", op_carrier="XX")] * 100,
         *[flight(origin="AAA", dest="BBB")] * 100,
-        *[flight(origin="BBB", dest="CCC", op_carrier="BB")] * 100,
-        *[flight(origin="CCC", dest="unlisted")] * 100,
+        *[flight(origin="BBB", dest="CCC", op_carrier="BB", **later)] * 100,
+        *[flight(origin="CCC", dest="unlisted", **later)] * 100,
     ]
-    listed = raw(spark, [airline("AA"), airline("BB"), airline("XX", active="N")], "raw_airlines")
-    register = raw(spark, [airport(code) for code in ("AAA", "BBB", "CCC")], "raw_airports")
-    found = recommend_itineraries(
-        facts(spark, flights), airline_dimension(listed), airport_dimension(register)
-    )
+    found = recommend(spark, flights, travel_date=date(2016, 1, 1))
     far = found.where("origin_name = 'AAA Field' AND destination_airport <> 'BBB'")
-    assert rows_of(far, "traveller", "path", "airlines", "changes") == [
-        ("balanced", "AAA>CCC", "AA", 0),
-        ("cautious", "AAA>BBB>CCC", "AA>BB", 1),
-        ("hurried", "AAA>CCC", "AA", 0),
+    assert rows_of(far, "traveller", "path", "flights", "changes") == [
+        ("balanced", "AAA>CCC", "AA 1", 0),
+        ("cautious", "AAA>BBB>CCC", "AA 1>BB 1", 1),
+        ("hurried", "AAA>CCC", "AA 1", 0),
     ]
+
+
+def test_an_archive_is_searched_from_three_airports(spark, sample_archive):
+    found = itinerary_recommendations(spark, sample_archive).collect()
+    assert len({(row.origin_airport, row.travel_date) for row in found}) == 3
+    assert all(0 < row.smooth_chance < 1 and row.cost > row.travel_minutes for row in found)
