@@ -95,6 +95,11 @@ def delivered_text() -> Column:
     return F.array(*[blank_to_null(F.col(name)) for name in FLIGHT_COLUMNS])
 
 
+def text_digest() -> Column:
+    """A 64-bit hash of `delivered_text`: enough to tell the versions of one flight apart."""
+    return F.xxhash64(*[F.ifnull(F.col(name), F.lit("")) for name in FLIGHT_COLUMNS])
+
+
 def has_readable_key() -> Column:
     """Over delivered rows: `has_complete_key` of their fact rows, without typing the rest."""
     parts = [

@@ -37,14 +37,21 @@ class Lookup:
         """Whether the table may be broadcast."""
         return self.size <= broadcast_limit(self.table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+    def join(
+        self, rows: DataFrame, how: str = "left", counts: DataFrame | None = None
+    ) -> DataFrame:
+        """``rows`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        Salting takes one more scan of the keys of ``rows``, unless the caller has their ``counts``:
+        at least the frequent keys, each with its ``count``.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
 
         # Structs match on null too, so a mass of rows without a key is spread like any other.
         key, pieces = F.struct(*self.on), F.coalesce("_pieces", F.lit(1))
-        frequent = F.broadcast(_frequent_keys(rows.select(key.alias("_key"))))
+        counts = rows.groupBy(*self.on).count() if counts is None else counts
+        frequent = F.broadcast(_frequent_keys(counts.select(key.alias("_key"), "count")))
 
         def with_salt(side: DataFrame, salt: Column) -> DataFrame:
             marked = side.withColumns({"_key": key, "_input": F.spark_partition_id()})
@@ -62,16 +69,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _frequent_keys(keys: DataFrame) -> DataFrame:
-    """The keys above `_PIECE_SHARE` of the rows, of which there are at most its inverse.
+def _frequent_keys(counts: DataFrame) -> DataFrame:
+    """The keys above `_PIECE_SHARE` of the rows with repeated keys: at most its inverse.
 
     They are returned as a local table, whose size Spark knows. Derived from the rows, its estimate
     would multiply with theirs, and in a loop grow until planning itself stalls on the digits.
     """
-    piece_rows = max(1.0, keys.count() * _PIECE_SHARE)
-    counted = keys.groupBy("_key").agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
-    frequent = counted.where(F.col("_pieces") > 1)
-    return keys.sparkSession.createDataFrame(frequent.toArrow(), frequent.schema)
+    repeated, measured = checkpoint_and_measure(counts.where("count > 1"), total=F.sum("count"))
+    piece_rows = max(1.0, (measured["total"] or 0) * _PIECE_SHARE)
+    pieces = F.ceil(F.col("count") / piece_rows)
+    frequent = repeated.select("_key", pieces.alias("_pieces")).where(F.col("_pieces") > 1)
+    return counts.sparkSession.createDataFrame(frequent.toArrow(), frequent.schema)
 
 
 def row_bytes(table: DataFrame) -> Column:

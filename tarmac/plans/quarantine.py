@@ -10,9 +10,9 @@ from tarmac.model.flights import KEY_FIELDS, delivered_text, to_facts, with_key
 from tarmac.operators.keys import repeated_keys, require_key
 from tarmac.operators.lookup import Lookup
 from tarmac.sources.archive import BATCHED_FLIGHT_SCHEMA, read_raw
+from tarmac.storage.scratch import Scratch
 from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
-from tarmac.workspace import checkpoint
 
 
 def quarantined_flights(warehouse: Warehouse) -> Table:
@@ -26,25 +26,30 @@ def load_sound_flights(warehouse: Warehouse, delivered: DataFrame) -> None:
     A row with an unusable key field is a ``bad_date``, ``bad_departure_time``, ``bad_airline`` or
     ``bad_flight_number``. Rows that share a pk but differ in their text are each a
     ``key_conflict``. Of equal rows, one from the earliest batch loads and the rest are a
-    ``repeat``. Only pk is shuffled to find the suspects, and only they are compared in full.
+    ``repeat``. The delivery is read twice: for its keys, and to store its rows with the suspects
+    marked. Only these are compared in full.
     """
     rows = with_key(delivered).withColumn("defect", _key_defect())
-    repeated = repeated_keys(rows, "pk").withColumn("rivalry", F.lit("repeated"))
-    rows = Lookup(repeated, ["pk"]).join(rows)
-    # As a single test on both sides of the join, this is not moved down into the parsing.
-    is_suspect = F.coalesce("defect", "rivalry").isNotNull()
-
-    # The checkpoint fixes the ids, which tell equal rows apart.
-    row_id = F.monotonically_increasing_id().alias("id")
-    suspects = checkpoint(rows.where(is_suspect).select(*delivered.columns, "pk", "defect", row_id))
-    judged = _judge(suspects).select(*delivered.columns, "outcome")
-    is_loaded = F.col("outcome") == "loaded"
-    undisputed = rows.where(~is_suspect).select(*delivered.columns)
-    loaded = to_facts(undisputed.unionByName(judged.where(is_loaded).drop("outcome")))
+    repeated = Lookup(repeated_keys(rows, "pk"), ["pk"])
+    marked = repeated.join(rows, counts=repeated.table).select(
+        *delivered.columns,
+        "pk",
+        "defect",
+        (F.col("defect").isNotNull() | F.col("count").isNotNull()).alias("is_suspect"),
+        # Storing the rows fixes their ids, which tell equal ones apart.
+        F.monotonically_increasing_id().alias("id"),
+    )
+    with Scratch(warehouse.spark) as scratch:
+        marked = scratch.store("marked", marked).rows
+        judged = scratch.store("judged", _judge(marked.where("is_suspect"), repeated.table)).rows
+        is_loaded = F.col("outcome") == "loaded"
+        loaded = marked.where("NOT is_suspect").union(
+            judged.where(is_loaded).select(marked.columns)
+        )
 
-    require_key(loaded, "pk")
-    quarantined_flights(warehouse).replace(judged.where(~is_loaded))
-    warehouse.flights.replace(loaded)
+        require_key(loaded, "pk")
+        quarantined_flights(warehouse).replace(judged.where(~is_loaded))
+        warehouse.flights.replace(to_facts(loaded.select(*delivered.columns)))
 
 
 def _key_defect() -> Column:
@@ -57,7 +62,7 @@ def _key_defect() -> Column:
     )
 
 
-def _judge(suspects: DataFrame) -> DataFrame:
+def _judge(suspects: DataFrame, counts: DataFrame) -> DataFrame:
     keys = (
         suspects.where(F.col("defect").isNull())
         .withColumn("text", delivered_text())
@@ -72,7 +77,8 @@ def _judge(suspects: DataFrame) -> DataFrame:
         .when(F.col("id") == F.col("first_id"), "loaded")
         .otherwise("repeat")
     )
-    return Lookup(keys, ["pk"]).join(suspects).withColumn("outcome", F.coalesce("defect", verdict))
+    judged = Lookup(keys, ["pk"]).join(suspects, counts=counts)
+    return judged.withColumn("outcome", F.coalesce("defect", verdict))
 
 
 def quarantine_flights(spark: SparkSession, archive: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.model.flights import KEY_FIELDS, delivered_text, has_complete_key, with_key
+from tarmac.model.flights import KEY_FIELDS, has_complete_key, text_digest, with_key
 from tarmac.model.views import flights_in
 from tarmac.operators.keys import repeated_keys
 from tarmac.operators.lookup import Lookup
@@ -44,15 +44,12 @@ def key_duplicates(delivered: DataFrame) -> DataFrame:
 
     A ``collision`` is different key fields that read the same when joined, such as airline Q7's
     flight 12 and airline Q's flight 712. A ``conflict`` is one flight in differing versions, and
-    a ``repeat`` is the same text sent again. Whole rows are shuffled only for the repeated keys.
+    a ``repeat`` is the same text sent again. The rows are read twice, and no text is shuffled.
     """
     flights = with_key(delivered)
-    suspects = (
-        Lookup(repeated_keys(flights, "pk"), ["pk"])
-        .join(flights, "inner")
-        .groupBy("pk", *KEY_FIELDS, "batch_date", delivered_text().alias("text"))
-        .count()
-    )
+    repeated = Lookup(repeated_keys(flights, "pk"), ["pk"])
+    digests = flights.select("pk", *KEY_FIELDS, "batch_date", text_digest().alias("text"))
+    suspects = repeated.join(digests, "left_semi", repeated.table).groupBy(*digests.columns).count()
     versions = F.count_distinct("text")
     kind = (
         F.when(F.count_distinct(F.struct(*KEY_FIELDS)) > 1, "collision")

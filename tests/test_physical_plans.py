@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tarmac.model.dates import date_dimension
 from tarmac.model.views import flights_in
-from tarmac.quality import codes, deliveries, values
+from tarmac.plans.quarantine import load_sound_flights
+from tarmac.quality import codes, deliveries, keys, values
 from tarmac.reports import airlines, airports, passengers, periods, routes, services
 from tests.support.compare import final_plan
-from tests.support.rows import facts, flight
+from tests.support.rows import facts, flight, raw
 
 # The JVM interprets methods of more bytes than this instead of compiling them.
 JIT_LIMIT = 8000
@@ -47,6 +48,23 @@ def test_flights_are_scanned_once_without_python_or_nested_loops(spark, messy_ar
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(
+    "job", [load_sound_flights, lambda _, rows: keys.key_duplicates(rows).collect()]
+)
+def test_jobs_on_repeated_keys_read_the_delivery_twice(spark, warehouse, job):
+    rows = [flight(number) for number in range(20)] + [flight(0)] * 10
+    delivered, rows_read = raw(spark, rows), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job(warehouse, delivered.mapInArrow(counting, delivered.schema))
+    assert rows_read.value == 2 * len(rows)
+
+
 def test_restatements_read_only_the_redelivered_days(spark, warehouse):
     warehouse.flights.append(facts(spark, [flight(day="2016-01-01"), flight(day="2016-01-02")]))
     changes = deliveries.restatements(warehouse.flights.read(), facts(spark, [flight(2)]))
