@@ -13,7 +13,7 @@ from tarmac.operators.projection import select_once
 from tarmac.operators.ranking import histogram, percentile
 from tarmac.operators.timeline import days_window
 from tarmac.plans.gate import latest_batch_per_day
-from tarmac.workspace import checkpoint
+from tarmac.workspace import checkpoint, checkpoint_and_measure
 
 
 def missing_days(flights: DataFrame) -> DataFrame:
@@ -50,22 +50,34 @@ def reporting_gaps(spark: SparkSession, archive: str) -> DataFrame:
     return missing_days(flights_in(spark, archive))
 
 
-def daily_volumes(flights: DataFrame, weeks: int = 4, tolerance: float = 0.25) -> DataFrame:
-    """Each day's flights against the mean of the same weekday in the ``weeks`` before it.
+def daily_volumes(flights: DataFrame, weeks: int = 6, tolerance: float = 0.25) -> DataFrame:
+    """Each day's flights against the median of the same weekday in the ``weeks`` before it.
 
     Timetables repeat weekly, so a day that is ``thin`` or ``swollen`` by more than ``tolerance``
-    was probably delivered in part or twice. Days without flights are left to `missing_days`.
+    was probably delivered in part or twice. A day before the last that should have flights but has
+    none is ``absent``. The median is that of the days with flights, and needs three of them, so
+    that one faulty day casts no doubt on the next; until then the verdict is ``unknown``.
     """
-    earlier = days_window(weekday(F.col("dt")), -7 * weeks, -1)
     count, usual = F.col("flights"), F.col("usual_flights")
+    reported, span = checkpoint_and_measure(
+        select_once(flights, "dt").dropna().groupBy("dt").count(), last=F.max(F.unix_date("dt"))
+    )
+    days = (
+        reported.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        .groupBy(F.date_add("dt", 7 * F.col("week")).alias("dt"))
+        .agg(F.sum(F.when(F.col("week") == 0, F.col("count")).otherwise(0)).alias("flights"))
+        .where(F.unix_date("dt") <= F.lit(span["last"]))
+    )
+    earlier, flown = days_window(weekday(F.col("dt")), -7 * weeks, -1), F.nullifzero(count)
+    median = F.when(F.count(flown).over(earlier) >= 3, F.percentile(flown, 0.5).over(earlier))
     verdict = (
         F.when(usual.isNull(), "unknown")
+        .when(count == 0, "absent")
         .when(count < (1 - tolerance) * usual, "thin")
         .when(count > (1 + tolerance) * usual, "swollen")
         .otherwise("usual")
     )
-    days = select_once(flights, "dt").dropna().groupBy("dt").agg(F.count("*").alias("flights"))
-    compared = days.withColumn("usual_flights", F.avg(count).over(earlier))
+    compared = days.withColumn("usual_flights", median).where((count > 0) | usual.isNotNull())
     return compared.withColumn("verdict", verdict)
 
 
