@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.model.flights import cancelled, to_facts
+from tarmac.operators.lookup import Lookup
 from tarmac.operators.projection import select_once
+from tarmac.storage.folders import Location
 from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
 from tarmac.streaming.runner import Runner
@@ -14,8 +16,8 @@ from tarmac.workspace import checkpoint
 
 DEPARTURE = ("airline_iata_code", "flight_number", "origin_airport")
 RECENT_DAYS = 10
-
-_AIRLINE_BUCKETS = 16
+DEFAULT_BUCKETS = 16
+BUCKETS_SETTING = "spark.tarmac.trackRecordBuckets"
 
 
 def track_records(warehouse: Warehouse) -> Table:
@@ -30,13 +32,20 @@ def track_records(warehouse: Warehouse) -> Table:
 
 
 def start_track_records(runner: Runner, delivered: DataFrame) -> None:
-    """Keep `track_records` current."""
+    """Keep `track_records` current.
+
+    The first start fixes the table's number of buckets, from ``spark.tarmac.trackRecordBuckets``.
+    """
     table = track_records(runner.warehouse)
-    runner.each_batch(delivered, table, lambda batch: update_records(table, to_facts(batch)))
+    layout = Location(table.spark, runner.warehouse.folder(f"_buckets/{table.name}"))
+    if not layout.child_names():
+        layout.mark(str(int(table.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))))
+    buckets = int(layout.child_names()[0])
+    runner.each_batch(delivered, table, lambda rows: update_records(table, to_facts(rows), buckets))
 
 
-def update_records(table: Table, flights: DataFrame) -> None:
-    """Merge ``flights`` into the stored records, rewriting only the buckets of their airlines.
+def update_records(table: Table, flights: DataFrame, buckets: int) -> None:
+    """Merge ``flights`` into their records. Others in the same buckets are copied as they are.
 
     Recent means by date, so a day that has dropped out can never return, and the stored days are
     all the state there is. Days merge by maximum, which makes a repeated update harmless.
@@ -44,13 +53,15 @@ def update_records(table: Table, flights: DataFrame) -> None:
     outcome = {"delayed": F.col("is_delayed"), "cancelled": cancelled()}
     reported = select_once(flights, *DEPARTURE, "dt", "delay_time", **outcome)
     new_days = checkpoint(_merge_days(reported.dropna(subset=[*DEPARTURE, "dt"])))
-    bucket = F.pmod(F.hash("airline_iata_code"), F.lit(_AIRLINE_BUCKETS))
+    changed = Lookup(new_days.select(*DEPARTURE).distinct(), DEPARTURE)
+    bucket = F.pmod(F.xxhash64(*DEPARTURE), F.lit(buckets)).cast("int")
 
     def updated(stored: DataFrame) -> DataFrame:
-        known_days = stored.select(*DEPARTURE, F.inline("recent")).unionByName(new_days)
-        return _summarise(_merge_days(known_days)).withColumn("bucket", bucket)
+        known_days = changed.join(stored, "left_semi").select(*DEPARTURE, F.inline("recent"))
+        records = _summarise(_merge_days(known_days.unionByName(new_days)))
+        return records.withColumn("bucket", bucket).unionByName(changed.join(stored, "left_anti"))
 
-    table.rewrite(updated, table.partitions_of(new_days.withColumn("bucket", bucket)))
+    table.rewrite(updated, table.partitions_of(changed.table.withColumn("bucket", bucket)))
 
 
 def _merge_days(days: DataFrame) -> DataFrame:

@@ -122,3 +122,15 @@ def test_the_recent_days_go_by_date_and_not_by_arrival(feed, warehouse):
     feed(track_record.start_track_records, first, later)
     records = track_record.track_records(warehouse).read().drop("recent", "bucket")
     assert rows_of(records) == [("AA", 1, "AAA", 10, date(2016, 1, 4), date(2016, 1, 13), 1, 1, 7)]
+
+
+def test_one_airline_fills_all_buckets_and_one_row_recomputes_one_record(spark, warehouse):
+    table = track_record.track_records(warehouse)
+    track_record.update_records(table, fact_rows(spark, list(map(flight, range(40)))), buckets=4)
+    assert set(table.partitions_of(table.read())) == {0, 1, 2, 3}
+
+    # A record that is computed again loses this mark.
+    table.rewrite(lambda records: records.drop("days").selectExpr("*", "-1 AS days"))
+    track_record.update_records(table, fact_rows(spark, [flight(7, "2016-01-02")]), buckets=4)
+    assert rows_of(table.read().where("days > 0"), "flight_number", "days") == [(7, 2)]
+    assert table.read().count() == 40
