@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tarmac.operators.lookup import Lookup
 from tarmac.sources.schemas import AIRPORT_COLUMNS, text_schema
 from tarmac.sources.text_files import (
-    first_lines,
     folder_reader,
+    line_kinds,
     name_within,
     with_path,
     without_byte_order_mark,
@@ -17,6 +17,7 @@ from tarmac.sources.text_files import (
 from tarmac.workspace import checkpoint
 
 _WHITE_SPACE = r" \t\r\n"
+_NAMED_FILES = 10_000
 _AIRPORT = f"struct<{text_schema(AIRPORT_COLUMNS)}>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -35,27 +36,19 @@ def read_airport_folder(spark: SparkSession, folder: str, quarantine: str) -> Da
     Line files are read in splits. An array can only be parsed whole, so very large extracts
     should be delivered as lines.
     """
-    lines = folder_reader(spark).text(folder)
-    files = Lookup(
-        first_lines(lines, blank=_WHITE_SPACE).select(
-            "path",
-            "file_size",
-            name_within(spark, folder),
-            F.col("first_line").rlike(rf"^[{_WHITE_SPACE}]*\[").alias("is_array"),
-        ),
-        ["path"],
-    )
+    lines = folder_reader(spark).text(folder).where(F.col("value").rlike(f"[^{_WHITE_SPACE}]"))
+    kinds = line_kinds(lines, F.col("value").rlike(rf"^[{_WHITE_SPACE}]*\["))
+    first = kinds.where("is_first").withColumnRenamed("kind", "is_array")
+    files = Lookup(first.select("path", "size", name_within(spark, folder), "is_array"), ["path"])
 
     objects = (
         files.join(with_path(lines), "inner")
-        .where(~F.col("is_array") & F.col("value").rlike(f"[^{_WHITE_SPACE}]"))
+        .where(~F.col("is_array"))
         .withColumn("envelope", _parse_enveloped(F.col("value"), _AIRPORT))
         .withColumn("airports", F.slice("envelope.items", 1, 1))
     )
-    # Filtering on the size skips the large line files before they are opened.
-    largest_array = files.table.where("is_array").agg(F.max("file_size")).first()[0] or 0
     whole_files = folder_reader(spark).text(folder, wholetext=True)
-    whole_files = whole_files.where(F.col("_metadata.file_size") <= largest_array)
+    whole_files = whole_files.where(_opens(files.table.where("is_array")))
     array_text = without_byte_order_mark(F.col("value"))
     arrays = (
         files.join(with_path(whole_files), "inner")
@@ -77,6 +70,14 @@ def read_airport_folder(spark: SparkSession, folder: str, quarantine: str) -> Da
     return parsed.select("file_name", F.inline("airports"))
 
 
+def _opens(files: DataFrame) -> Column:
+    """A filter with which a reader opens just ``files``, or if they are many, none larger."""
+    paths = [row.path for row in files.select("path").take(_NAMED_FILES + 1)]
+    if len(paths) <= _NAMED_FILES:
+        return F.col("_metadata.file_path").isin(paths)
+    return F.col("_metadata.file_size") <= files.agg(F.max("size")).first()[0]
+
+
 def _parse_enveloped(text: Column, schema: str) -> Column:
     """Parse ``text`` as the first of two array items, the second being null.
 

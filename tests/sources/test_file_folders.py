@@ -51,6 +51,19 @@ def test_ragged_lines_are_filled_up_or_cut(spark, folder_of):
     ]
 
 
+def test_tabs_repeated_headers_and_endless_lines_are_rows_like_any_other(spark, folder_of):
+    endless = ",x" * 21_000
+    lines = [HEADER, "\t", HEADER, f"plain{endless}", f'"a ""b"""{endless}']
+    found = read_flight_folder(spark, folder_of({"a.csv": "\n".join(lines), "b.csv": endless}))
+    assert rows_of(found.refused) == [("b.csv", "other")]
+    assert rows_of(found.rows, "fl_date", "security_delay") == [
+        ("\t", None),
+        ("FL_DATE", "SECURITY_DELAY"),
+        ('a "b"', "x"),
+        ("plain", "x"),
+    ]
+
+
 def test_a_large_file_is_read_in_splits_and_judged_by_its_first_line(spark, folder_of):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
