@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,26 +24,42 @@ def batch_log(warehouse: Warehouse) -> Table:
     return warehouse.table("batch_log", schema)
 
 
+def batch_progress(warehouse: Warehouse) -> tuple[set[date], set[date]]:
+    """The batches whose load has ever begun, and those whose latest load has finished."""
+    if not batch_log(warehouse).exists():
+        return set(), set()
+    status = F.col("status")
+    by_batch = batch_log(warehouse).read().groupBy("batch_date")
+    entries = by_batch.agg(F.max(status == "started"), F.max_by(status, "logged_at")).collect()
+    started = {batch for batch, has_started, _ in entries if has_started}
+    return started, {batch for batch, _, latest in entries if latest == "loaded"}
+
+
 class PendingBatches:
     """The batches of ``flights`` that a warehouse has not loaded yet, with their key ``check``.
 
-    Refused batches stay pending, so they load once they are delivered corrected.
+    Refused batches stay pending, so they load once they are delivered corrected. Those that have
+    ``grown`` since they were loaded are checked again whole, and their new rows are added.
     """
 
-    def __init__(self, warehouse: Warehouse, flights: DataFrame) -> None:
+    def __init__(
+        self, warehouse: Warehouse, flights: DataFrame, grown: Collection[date] = ()
+    ) -> None:
         self._warehouse = warehouse
         self._flights = flights
-        entries = batch_log(warehouse).read().select("batch_date", "status").distinct().collect()
-        self._started = {batch for batch, status in entries if status == "started"}
-        self._loaded = {batch for batch, status in entries if status == "loaded"}
+        self._started, loaded = batch_progress(warehouse)
+        self._loaded = loaded.difference(grown)
         is_loaded = is_among("batch_date", self._loaded).eqNullSafe(True)
         self.check = check_batches(flights.where(~is_loaded))
 
-    def append(self, max_batches: int | None = None) -> None:
+    def append(
+        self, max_batches: int | None = None, on_start: Callable[[set[date]], None] | None = None
+    ) -> None:
         """Append the accepted batches in one write, or only the oldest ``max_batches`` of them.
 
         A batch is logged before and after its rows are written. If a load stops in between, the
         next one adds just the rows that the table still lacks. No stored file is ever changed.
+        ``on_start`` is called with the batches once they are logged, before any row is written.
         """
         chosen = set(sorted(self.check.accepted - self._loaded)[:max_batches])
         new_rows = self._flights.where(is_among("batch_date", chosen))
@@ -54,6 +70,8 @@ class PendingBatches:
         self._log(refused=self.check.refused, started=chosen)
         self._started |= chosen
         if chosen:
+            if on_start:
+                on_start(chosen)
             self._warehouse.flights.append(new_rows)
             self._log(loaded=chosen)
             self._loaded |= chosen

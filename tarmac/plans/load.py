@@ -5,6 +5,7 @@ The airline, airport and flight tasks share nothing, so each can run alone or be
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
@@ -16,7 +17,8 @@ from tarmac.model.airlines import airline_dimension
 from tarmac.model.airports import airport_dimension
 from tarmac.model.dates import date_dimension
 from tarmac.model.flights import to_facts
-from tarmac.plans.append import PendingBatches
+from tarmac.plans.append import PendingBatches, batch_progress
+from tarmac.plans.arrivals import Arrivals
 from tarmac.plans.gate import BatchCheck
 from tarmac.sources.delivery import Delivery
 from tarmac.storage.table import Table
@@ -29,8 +31,11 @@ def load_airlines(delivery: Delivery, warehouse: Warehouse) -> None:
 
 
 def load_airports(delivery: Delivery, warehouse: Warehouse) -> None:
-    """Replace dim_airports from the delivered register."""
-    warehouse.airports.replace(airport_dimension(delivery.airports()))
+    """Replace dim_airports from the delivered register, unless a blank one would wipe it."""
+    register, table = delivery.airports(), warehouse.airports
+    if table.exists() and register.isEmpty() and not table.read().isEmpty():
+        raise ValueError(f"the airport register in {delivery.root} is empty")
+    table.replace(airport_dimension(register))
 
 
 def load_dates(delivery: Delivery, warehouse: Warehouse) -> None:
@@ -41,19 +46,19 @@ def load_dates(delivery: Delivery, warehouse: Warehouse) -> None:
 def load_flights(
     delivery: Delivery, warehouse: Warehouse, run_date: date, one_batch: bool = False
 ) -> BatchCheck:
-    """Replace dim_date, then append the delivered batches that are new and pass the key check.
+    """Replace dim_date, then append the flights of new files whose batches pass the key check.
 
-    Without ``batch_date=`` folders, or with ``one_batch``, all files form the batch of
-    ``run_date``. The files are read twice: once for keys and dates, once for the accepted rows.
-    The folders of batches that are loaded already are not read at all.
+    Without ``batch_date=`` folders, or with ``one_batch``, all new files form the batch of
+    ``run_date``. A file that lands in a loaded batch is added to it, and one that has changed since
+    it was loaded is refused. Files are read twice: for keys and dates, and for the accepted rows.
     """
-    delivered = delivery.flights(run_date)
-    if one_batch:
-        delivered = delivered.withColumn("batch_date", F.lit(run_date))
-    pending = PendingBatches(warehouse, to_facts(delivered))
+    arrivals = Arrivals(delivery, warehouse, run_date, one_batch)
+    _, loaded = batch_progress(warehouse)
+    delivered = arrivals.flights(finished=loaded - arrivals.grown)
+    pending = PendingBatches(warehouse, to_facts(delivered), arrivals.grown)
     _replace_dates(warehouse, pending.check.days)
-    pending.append()
-    return pending.check
+    pending.append(on_start=arrivals.record)
+    return replace(pending.check, refused=pending.check.refused | arrivals.refused)
 
 
 def load_warehouse(delivery: Delivery, warehouse: Warehouse, run_date: date) -> BatchCheck:

@@ -5,6 +5,7 @@
     airlines/airlines.csv
     airports/*.json
     flights/*.csv   or   flights/batch_date=2016-01-31/*.csv
+    details/*.csv   likewise, if there is a second feed
 
 These readers are strict: a misplaced column or broken JSON stops the load. For readers that set
 bad files aside, see `tarmac.sources.flight_files` and `tarmac.sources.airport_files`.
@@ -17,13 +18,25 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tarmac.session import listing_in_one_wave
-from tarmac.sources.schemas import AIRLINE_COLUMNS, AIRPORT_COLUMNS, FLIGHT_COLUMNS, text_schema
-from tarmac.sources.text_files import folder_reader, name_within, with_path
+from tarmac.sources.schemas import (
+    AIRLINE_COLUMNS,
+    AIRPORT_COLUMNS,
+    DETAIL_COLUMNS,
+    FLIGHT_COLUMNS,
+    text_schema,
+)
+from tarmac.sources.text_files import (
+    file_stamp,
+    folder_reader,
+    name_within,
+    with_path,
+    written_since,
+)
 from tarmac.storage.folders import Location
 
 log = logging.getLogger(__name__)
@@ -42,8 +55,10 @@ class Delivery:
     json_options: Mapping[str, str] = field(default_factory=dict)
 
     def airlines(self) -> DataFrame:
-        """The airline list."""
+        """The airline list. One without even a header was cut off in transit, and is an error."""
         path = self._locate("airlines/airlines.csv")
+        if Location(self.spark, path).first_data_file() is None:
+            raise ValueError(f"{path} has no header")
         return read_csv(self.spark, path, AIRLINE_COLUMNS, self.csv_options)
 
     def airports(self) -> DataFrame:
@@ -53,23 +68,46 @@ class Delivery:
 
     def flights(self, default_batch: date | None = None) -> DataFrame:
         """All flights, with the ``batch_date`` that their folder names or ``default_batch``."""
-        folder = self._locate("flights")
-        names = [name for name in Location(self.spark, folder).child_names() if name[0] not in "_."]
-        is_batch = [name.startswith("batch_date=") for name in names]
-        if any(is_batch) and not all(is_batch):
-            raise ValueError(f"{folder} has files beside its batch folders, which Spark would skip")
-
-        options = {"recursiveFileLookup": str(not any(is_batch)), **self.csv_options}
-        rows = read_csv(self.spark, folder, FLIGHT_COLUMNS, options)
-        batch_date = F.col("batch_date") if "batch_date" in rows.columns else F.lit(default_batch)
+        rows = self._flight_rows()
+        batch_date = _folder_date(rows) if "batch_date" in rows.columns else F.lit(default_batch)
         return rows.select(*FLIGHT_COLUMNS, batch_date.cast("date").alias("batch_date"))
 
+    def details(self, default_batch: date) -> DataFrame:
+        """The second feed, with the ``batch_date`` that its folders name or ``default_batch``."""
+        rows = read_csv(self.spark, self._locate("details"), DETAIL_COLUMNS, self.csv_options)
+        batch_date = F.coalesce(_folder_date(rows), F.lit(default_batch))
+        return rows.select(*DETAIL_COLUMNS, batch_date.alias("batch_date"))
+
+    def flights_by_file(self, oldest: int | None) -> DataFrame:
+        """The flights of the files `written_since` then, with ``path`` and ``folder_date``."""
+        rows = with_path(self._flight_rows().where(written_since(oldest)))
+        return rows.select(*FLIGHT_COLUMNS, "path", _folder_date(rows))
+
+    def flight_listing(self) -> DataFrame:
+        """The `file_stamp` and ``folder_date`` of each flight file that is not empty."""
+        folder, options = self._flight_folder()
+        with listing_in_one_wave(self.spark):
+            files = self.spark.read.load(folder, "binaryFile", **options)
+        return files.select(*file_stamp(), _folder_date(files))
+
     def flight_files(self) -> DataFrame:
         """``file_name`` and the whole ``content`` of each of a night's flight files."""
         folder = self._locate("flights")
         texts = with_path(folder_reader(self.spark).text(folder, wholetext=True))
         return texts.select(name_within(self.spark, folder), F.col("value").alias("content"))
 
+    def _flight_rows(self) -> DataFrame:
+        folder, options = self._flight_folder()
+        return read_csv(self.spark, folder, FLIGHT_COLUMNS, options)
+
+    def _flight_folder(self) -> tuple[str, dict[str, str]]:
+        folder = self._locate("flights")
+        names = [name for name in Location(self.spark, folder).child_names() if name[0] not in "_."]
+        is_batch = [name.startswith("batch_date=") for name in names]
+        if any(is_batch) and not all(is_batch):
+            raise ValueError(f"{folder} has files beside its batch folders, which Spark would skip")
+        return folder, {"recursiveFileLookup": str(not any(is_batch)), **self.csv_options}
+
     def _locate(self, name: str) -> str:
         path = f"{self.root.rstrip('/')}/{name}"
         if not Location(self.spark, path).exists():
@@ -78,6 +116,11 @@ class Delivery:
         return path
 
 
+def _folder_date(rows: DataFrame) -> Column:
+    named = F.col("batch_date") if "batch_date" in rows.columns else F.lit(None)
+    return named.cast("date").alias("folder_date")
+
+
 def read_csv(
     spark: SparkSession, path: str, columns: Sequence[str], options: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -12,6 +12,8 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+from tarmac.workspace import SHARED_FOLDER_SETTING
+
 _PROVIDER_PACKAGE = "org.apache.hadoop.fs.s3a"
 
 
@@ -56,7 +58,23 @@ class Credentials:
         return {f"{prefix}.{name}": value for name, value in settings.items() if value}
 
     def grant(self, spark: SparkSession, *uris: str) -> None:
-        """Let the session use this key for the buckets of ``uris``. Call it before reading them."""
-        for uri in uris:
+        """Use this key for the buckets of ``uris`` and of the shared folder, before any is read.
+
+        Tables are read with the session's settings, but checkpoints with those of its context.
+        """
+        for uri in (*uris, spark.conf.get(SHARED_FOLDER_SETTING, "")):
             for name, value in self.settings_for(uri).items():
                 spark.conf.set(name, value)
+                spark.sparkContext._jsc.hadoopConfiguration().set(name, value)
+
+    def startup_settings(self, shared_folder: str) -> dict[str, str]:
+        """Settings for a new session, which opens its shared folder before any `grant`."""
+        settings = self.settings_for(shared_folder)
+        return {f"spark.hadoop.{name}": value for name, value in settings.items()}
+
+
+def has_key_for(spark: SparkSession, uri: str) -> bool:
+    """Whether ``uri`` is in no bucket, or in one for which session and context both have a key."""
+    location, context = urlsplit(uri), spark.sparkContext._jsc.hadoopConfiguration()
+    name = f"fs.s3a.bucket.{location.netloc}.secret.key"
+    return location.scheme != "s3a" or bool(spark.conf.get(name, None) and context.get(name))

@@ -33,6 +33,11 @@ FLIGHT_NUMBER_COLUMNS = tuple(
     name for name in FLIGHT_COLUMNS if name not in ("fl_date", *FLIGHT_CODE_COLUMNS)
 )
 
+# The columns of the second feed: a flight's key fields, its aircraft and whether it was diverted.
+DETAIL_COLUMNS = (
+    "fl_date", "op_carrier", "op_carrier_fl_num", "crs_dep_time", "tail_num", "diverted"
+)
+
 # The airline list's columns; its header spells the first as "Airline ID".
 AIRLINE_COLUMNS = ("airline_id", "name", "iata", "icao", "callsign", "country", "active")
 

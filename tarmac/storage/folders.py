@@ -7,9 +7,20 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def has_connector(spark: SparkSession, scheme: str) -> bool:
+    """Whether the class path has a file system for URIs of this scheme."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    try:
+        spark._jvm.org.apache.hadoop.fs.FileSystem.getFileSystemClass(scheme, settings)
+    except Py4JJavaError:
+        return False
+    return True
+
+
 class Location:
     """A file or folder, which need not exist."""
 
@@ -48,6 +59,14 @@ class Location:
                 return uri
         return None
 
+    def read(self) -> bytes:
+        """The content of this file, which should be small."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, content: bytes) -> None:
         """Create this file, which must not exist yet."""
         stream = self._files.create(self._path, False)

@@ -8,10 +8,13 @@ from tarmac.operators.keys import KeyCheckError
 from tarmac.plans import nightly
 from tarmac.plans.load import inventory, load_airlines, load_airports, load_flights, load_warehouse
 from tarmac.plans.nightly import attempt, night_report, run_night
+from tarmac.plans.reconciliation import reconcile
+from tarmac.plans.setup import SetupError, inspect_setup, require_setup
 from tarmac.sources.delivery import Delivery
 from tarmac.storage.table import Table
+from tarmac.storage.warehouse import Warehouse
 from tests.support.compare import rows_of, values_of
-from tests.support.rows import airline, airport, flight, write_delivery
+from tests.support.rows import airline, airport, flight, write_delivery, write_flights
 
 NIGHT = date(2016, 1, 9)
 NO_PAUSE = timedelta()
@@ -71,6 +74,59 @@ def test_stored_days_stay_in_the_date_dimension_when_their_files_are_gone(delive
     assert values_of(warehouse.dates.read(), "dt") == days
 
 
+def test_a_file_that_lands_in_a_loaded_batch_is_added_or_refused(deliver, warehouse):
+    delivery = deliver([flight(1)])
+    folder = Path(delivery.root, "flights", "batch_date=2016-01-02")
+    load_flights(delivery, warehouse, NIGHT)
+    write_flights(folder / "late +1%.csv", [flight(2)])
+    assert not load_flights(delivery, warehouse, NIGHT).refused
+    assert rows_of(reconcile(warehouse), "stored_rows", "is_consistent") == [(2, True)]
+
+    write_flights(folder / "clashing.csv", [flight(1), flight(3)])
+    assert list(load_flights(delivery, warehouse, NIGHT).refused) == [date(2016, 1, 2)]
+    assert rows_of(reconcile(warehouse), "stored_rows", "is_consistent") == [(2, False)]
+
+
+def test_the_same_flat_files_add_nothing_on_a_later_day(deliver, warehouse):
+    delivery = deliver([flight(1)], batch_folders=False)
+    for later in range(2):
+        assert not load_flights(delivery, warehouse, NIGHT + timedelta(later)).refused
+    assert values_of(warehouse.flights.read(), "flight_number") == [1]
+
+    write_flights(Path(delivery.root, "flights", "2016-01-02.csv"), [flight(1), flight(2)])
+    write_flights(Path(delivery.root, "flights", "new.csv"), [flight(3)])
+    check = load_flights(delivery, warehouse, NIGHT + timedelta(2))
+    assert "2016-01-02.csv has changed" in check.refused[NIGHT]
+    assert values_of(warehouse.flights.read(), "flight_number") == [1, 3]
+
+
+@pytest.mark.parametrize(
+    ("load", "file"),
+    [(load_airlines, "airlines/airlines.csv"), (load_airports, "airports/register.json")],
+)
+def test_a_zero_byte_source_fails_and_leaves_its_dimension(deliver, warehouse, load, file):
+    delivery = deliver()
+    load(delivery, warehouse)
+    Path(delivery.root, file).write_bytes(b"")
+    with pytest.raises(ValueError, match="has no header|is empty"):
+        load(delivery, warehouse)
+    assert not getattr(warehouse, file.partition("/")[0]).read().isEmpty()
+
+
+def test_a_broken_setup_is_explained_before_anything_is_written(spark, deliver, warehouse):
+    delivery = deliver([flight()])
+    assert all(finding.passes for finding in inspect_setup(delivery, warehouse))
+    assert not list(Path(warehouse.root).iterdir())
+    with pytest.raises(
+        SetupError, match="source: .*nowhere does not exist; warehouse: .*hadoop-aws"
+    ):
+        require_setup(
+            Delivery(spark, f"{delivery.root}/nowhere"), Warehouse(spark, "s3a://made-up")
+        )
+    with pytest.raises(SetupError, match="^warehouse: .*airlines.csv"):
+        require_setup(delivery, Warehouse(spark, f"{delivery.root}/airlines/airlines.csv"))
+
+
 def test_a_failed_key_check_fails_only_the_flight_task(deliver, warehouse):
     delivery = deliver([flight(batch="2016-01-02"), flight(batch="2016-01-03")])
     outcomes = run_night(delivery, warehouse, NIGHT, pause=NO_PAUSE)

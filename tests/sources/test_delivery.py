@@ -4,7 +4,7 @@ from datetime import date
 import pytest
 
 from tarmac.sources.delivery import Delivery
-from tarmac.sources.object_store import Credentials
+from tarmac.sources.object_store import Credentials, has_key_for
 from tarmac.sources.schemas import FLIGHT_COLUMNS
 from tests.support.compare import rows_of, values_of
 from tests.support.rows import FLIGHT_HEADER, airport, flight, write_csv, write_flights
@@ -102,6 +102,20 @@ def test_a_key_is_granted_for_the_named_buckets_only(spark):
     }
 
 
+def test_the_shared_folder_gets_the_key_in_session_and_context(spark, monkeypatch):
+    session, credentials = spark.newSession(), Credentials.from_config(CONFIG)
+    # A running session cannot change its shared folder, so another setting stands in for it.
+    monkeypatch.setattr("tarmac.sources.object_store.SHARED_FOLDER_SETTING", "test.shared")
+    session.conf.set("test.shared", "s3a://scratch/checkpoints")
+    assert not has_key_for(session, "s3a://scratch")
+    credentials.grant(session)
+    name = "fs.s3a.bucket.scratch.secret.key"
+    in_context = spark.sparkContext._jsc.hadoopConfiguration().get(name)
+    at_startup = credentials.startup_settings("s3a://scratch")[f"spark.hadoop.{name}"]
+    assert session.conf.get(name) == in_context == at_startup == "made-up%secret"
+    assert has_key_for(session, "s3a://scratch")
+
+
 def test_a_temporary_key_brings_its_token_and_no_secret_is_printed():
     credentials = Credentials.from_config(CONFIG + "AWS_SESSION_TOKEN=made-up-token\n")
     settings = credentials.settings_for("s3a://raw")
