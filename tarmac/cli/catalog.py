@@ -7,8 +7,11 @@ from tarmac.network import itineraries, journeys, structure, time_zones
 from tarmac.plans import reconciliation
 from tarmac.quality import codes, deliveries, files, keys, values
 from tarmac.reports import (
+    advice,
+    aircraft,
     airlines,
     airports,
+    backlogs,
     causes,
     estimates,
     passengers,
@@ -50,6 +53,7 @@ REPORTS = {
     "airport_delay_correlation": airports.delay_correlation,
     "airport_taxi_times": airports.taxi_times,
     "departure_congestion": airports.congestion,
+    "departure_backlogs": backlogs.backlogs,
     "nearby_alternative_airports": airports.alternative_airports,
     # Routes
     "rates_by_country_pair": routes.country_pair_rates,
@@ -58,6 +62,10 @@ REPORTS = {
     "worst_routes": routes.most_delayed_routes,
     "route_delay_percentiles": routes.delay_percentiles,
     "best_airline_per_route": routes.best_airlines,
+    "backtest_airline_advice": advice.advice_outcomes,
+    # With the second feed
+    "aircraft_rotation_delay": aircraft.rotation_delays,
+    "diversion_rates": aircraft.diversions,
     # Periods and causes
     "period_rollup": periods.calendar_rollup,
     "quarter_daily_rates": periods.quarter_rates,

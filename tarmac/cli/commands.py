@@ -8,27 +8,43 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tarmac.cli.catalog import MODELS, REPORTS, STREAMS
-from tarmac.cli.inputs import Inputs
+from tarmac.cli.inputs import Inputs, UsageError
 from tarmac.learning.explanations import explain_delay_risk
 from tarmac.learning.predictors import DepartureDelay
+from tarmac.model.editions import AIRPORTS
 from tarmac.model.flights import to_facts
+from tarmac.plans.backfill import apply_details
 from tarmac.plans.compaction import compact_days
 from tarmac.plans.dimensions import extend_dates, refresh_airlines
+from tarmac.plans.file_load import load_new_files
 from tarmac.plans.history import merge_edition
 from tarmac.plans.load import load_airlines, load_airports, load_flights, load_warehouse
 from tarmac.plans.nightly import night_report, run_night
+from tarmac.plans.publishing import publish_night
 from tarmac.plans.quarantine import load_sound_flights
 from tarmac.plans.reload import reload_days
+from tarmac.plans.repair import mend_codes
+from tarmac.plans.setup import inspect_setup, require_setup
 from tarmac.plans.summary import build_summary, refresh_summary
-from tarmac.plans.upsert import merge_flights, merged_flights
+from tarmac.plans.upsert import merge_flights
 from tarmac.plans.wide import publish_wide
 from tarmac.reports.estimates import service_sketch_table, service_sketches
+from tarmac.storage.releases import Releases
 from tarmac.streaming.landing import landed_csv, landed_parquet
 from tarmac.streaming.runner import Runner
 
 
+def check(inputs: Inputs, options: Namespace) -> bool:
+    """Check that a load could reach its source, its warehouse and its checkpoint folder."""
+    findings = inspect_setup(inputs.delivery, inputs.warehouse, bool(options.credentials))
+    for finding in findings:
+        print(f"{finding.subject}, {finding.check}: {finding.problem or 'ok'}")
+    return all(finding.passes for finding in findings)
+
+
 def load(inputs: Inputs, options: Namespace) -> bool:
     """Load all three sources into the four tables of the star schema."""
+    require_setup(inputs.delivery, inputs.warehouse, bool(options.credentials))
     return not load_warehouse(inputs.delivery, inputs.warehouse, inputs.run_date).refused
 
 
@@ -78,6 +94,45 @@ def quarantine(inputs: Inputs, options: Namespace) -> bool:
     return True
 
 
+def files(inputs: Inputs, options: Namespace) -> bool:
+    """Append each new flight file of a folder once, and pass over copies and faulty files."""
+    refusals = load_new_files(inputs.warehouse, options.landing)
+    extend_dates(inputs.warehouse, inputs.warehouse.flight_days())
+    return not refusals
+
+
+def details(inputs: Inputs, options: Namespace) -> bool:
+    """Add the delivered tail numbers and diversions to the stored flights."""
+    apply_details(inputs.warehouse, inputs.delivery.details(inputs.run_date))
+    return True
+
+
+def repair(inputs: Inputs, options: Namespace) -> bool:
+    """Mend padded and lower-case codes in the stored flights, and log each change."""
+    mend_codes(inputs.warehouse, inputs.airlines, inputs.airports)
+    return True
+
+
+def release(inputs: Inputs, options: Namespace) -> bool:
+    """Publish the delivery as the run date's release; without --source, go back to that release."""
+    releases = Releases(inputs.warehouse)
+    if inputs.delivery_root:
+        editions = [inputs.delivery.airlines()], [inputs.delivery.airports()]
+        published = publish_night(releases, inputs.run_date, to_facts(inputs.delivered), *editions)
+        return published.batch_accepted
+    if not (earlier := releases.by_night().get(inputs.run_date)):
+        raise UsageError(f"there is no release of {inputs.run_date}")
+    releases.make_current(earlier)
+    return True
+
+
+def register(inputs: Inputs, options: Namespace) -> bool:
+    """Put the delivered airport register in force from the run date, and add it to the history."""
+    load_airports(inputs.delivery, inputs.warehouse)
+    merge_edition(inputs.warehouse, inputs.delivery.airports(), inputs.run_date, AIRPORTS)
+    return True
+
+
 def edition(inputs: Inputs, options: Namespace) -> bool:
     """Put the delivered airline list in force from the run date, and add it to the history."""
     listed = inputs.delivery.airlines()
@@ -89,7 +144,7 @@ def edition(inputs: Inputs, options: Namespace) -> bool:
 def compact(inputs: Inputs, options: Namespace) -> bool:
     """Merge the files of each day that has more of them than its size calls for."""
     # This view of the fact table has every column that any load writes, so none is lost.
-    table = merged_flights(inputs.warehouse)
+    table = inputs.warehouse.extended_flights
     compact_days(table, [day for day in table.stored_days() if day], options.file_mb * 2**20)
     return True
 

@@ -28,6 +28,7 @@ _READERS: dict[str, Callable[[str], Any]] = {
     "float": float,
     "Fraction": Fraction,
     "date": date.fromisoformat,
+    "date | None": date.fromisoformat,
     "tuple[int, ...]": lambda text: tuple(map(int, text.split(","))),
 }
 
@@ -125,6 +126,7 @@ class Inputs:
             "incoming": lambda: to_facts(self.delivered),
             "listed": lambda: self.delivery.airlines(),
             "register": lambda: self.delivery.airports(),
+            "feed": lambda: self.delivery.details(self.run_date),
             "files": lambda: self.delivery.flight_files(),
         }
 

@@ -13,8 +13,10 @@ from tarmac.cli.catalog import MODELS, REPORTS, STREAMS
 from tarmac.cli.inputs import Inputs, UsageError
 from tarmac.plans.compaction import DEFAULT_FILE_BYTES
 from tarmac.plans.nightly import DEFAULT_PAUSE, DEFAULT_RETRIES
+from tarmac.plans.setup import SetupError
 from tarmac.session import build_session
 from tarmac.sources.object_store import Credentials
+from tarmac.workspace import SHARED_FOLDER_SETTING
 
 _LOCATIONS = ("source", "warehouse", "landing", "model", "output")
 
@@ -27,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tarmac").setLevel(logging.INFO)
     try:
         return 0 if options.run(_inputs(options), options) else 1
-    except (UsageError, FileNotFoundError) as error:
+    except (UsageError, SetupError, FileNotFoundError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
@@ -50,11 +52,17 @@ def build_parser() -> ArgumentParser:
     reading = ("--run-date", "--csv-option", "--json-option")
     days, result = ("--since", "--before"), ("--output", "--rows")
 
+    command(commands.check, *reading, needs=both)
     for load in (commands.load, commands.airlines, commands.airports, commands.flights):
         command(load, *reading, needs=both)
     command(commands.nightly, *reading, "--retries", "--pause-seconds", needs=both)
     for load in (commands.reload, commands.merge, commands.quarantine, commands.edition):
         command(load, *reading, needs=both)
+    for load in (commands.details, commands.register):
+        command(load, *reading, needs=both)
+    command(commands.files, needs=(*stored, "--landing"))
+    command(commands.repair, needs=stored)
+    command(commands.release, "--source", *reading, needs=stored)
     command(commands.compact, "--file-mb", needs=stored)
     command(commands.summary, "--source", *reading, needs=stored)
     command(commands.publish, needs=stored)
@@ -69,9 +77,12 @@ def build_parser() -> ArgumentParser:
 
 def _inputs(options: Namespace) -> Inputs:
     given = vars(options)
-    spark = build_session(options.master, dict(options.conf))
+    settings, credentials = dict(options.conf), None
     if options.credentials:
         credentials = Credentials.from_config(options.credentials.read_text(encoding="utf-8"))
+        settings |= credentials.startup_settings(settings.get(SHARED_FOLDER_SETTING, ""))
+    spark = build_session(options.master, settings)
+    if credentials:
         credentials.grant(spark, *[given[name] for name in _LOCATIONS if given.get(name)])
     return Inputs(
         spark,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +44,10 @@ _TIE_BREAKERS = (
 )
 
 
-def airport_dimension(register: DataFrame, unknown_type_first: bool = True) -> DataFrame:
-    """One airport per IATA code, chosen by type and then by its other columns.
+def airport_dimension(
+    register: DataFrame, unknown_type_first: bool = True, per: Sequence[str] = ()
+) -> DataFrame:
+    """One airport per IATA code and value of ``per``, chosen by type and then by other columns.
 
     An entry of null or unknown type takes the code before any other, unless
     ``unknown_type_first`` is false; then it comes last.
@@ -58,11 +62,11 @@ def airport_dimension(register: DataFrame, unknown_type_first: bool = True) -> D
                 "latitude": float_piece(F.col("coordinates"), 1),
             }
         )
-        .select(*column_names(AIRPORT_SCHEMA))
+        .select(*per, *column_names(AIRPORT_SCHEMA))
     )
     unknown_rank = 0 if unknown_type_first else len(AIRPORT_TYPES) + 1
     preference = [rank_in(F.col("type"), AIRPORT_TYPES, unknown_rank), *_TIE_BREAKERS]
-    return keep_first(candidates, ["iata_code"], preference)
+    return keep_first(candidates, [*per, "iata_code"], preference)
 
 
 def airport_places(airports: DataFrame) -> DataFrame:

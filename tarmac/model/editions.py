@@ -1,20 +1,42 @@
-"""The airline dimension through time: who held each code in each edition of the list."""
+"""The dimensions through time: who held each code in each edition of a list."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.model.airlines import AIRLINE_ATTRIBUTES, airline_dimension
+from tarmac.model.airlines import AIRLINE_SCHEMA, airline_dimension
+from tarmac.model.airports import AIRPORT_SCHEMA, airport_dimension
 from tarmac.operators.timeline import number_runs
+from tarmac.sources.schemas import column_names
 
-PERIOD_SCHEMA = (
-    "iata_code string, valid_from date, valid_to date, icao_code string, name string, "
-    "callsign string, country string, active boolean"
-)
+
+@dataclass(frozen=True)
+class Edited:
+    """A source that comes in editions, with the function and the schema of its ``dimension``."""
+
+    subject: str
+    dimension: Callable[..., DataFrame]
+    schema: str
+
+    @property
+    def attributes(self) -> tuple[str, ...]:
+        """The dimension's columns after its code."""
+        return column_names(self.schema)[1:]
+
+    @property
+    def period_schema(self) -> str:
+        """The schema of `code_periods`."""
+        return self.schema.replace(",", ", valid_from date, valid_to date,", 1)
+
+
+AIRLINES = Edited("airline", airline_dimension, AIRLINE_SCHEMA)
+AIRPORTS = Edited("airport", airport_dimension, AIRPORT_SCHEMA)
 
 
 def edition_dates(editions: DataFrame) -> list[date]:
@@ -22,7 +44,7 @@ def edition_dates(editions: DataFrame) -> list[date]:
     return sorted(row[0] for row in editions.select("edition_date").distinct().collect())
 
 
-def airline_periods(editions: DataFrame) -> DataFrame:
+def code_periods(editions: DataFrame, source: Edited = AIRLINES) -> DataFrame:
     """One row per code and unbroken run of editions in which it has the same attributes.
 
     A period lasts from ``valid_from`` until just before ``valid_to``, which is null while it is
@@ -36,25 +58,27 @@ def airline_periods(editions: DataFrame) -> DataFrame:
         }
     )
     versions = (
-        airline_dimension(editions, per=["edition_date"])
+        source.dimension(editions, per=["edition_date"])
         .join(editions.sparkSession.createDataFrame(terms), "edition_date")
-        .withColumn("airline", F.struct(*AIRLINE_ATTRIBUTES))
+        .withColumn("holder", F.struct(*source.attributes))
     )
     sequence = Window.partitionBy("iata_code").orderBy("edition_date")
     follows_directly = F.lag("superseded").over(sequence) == F.col("edition_date")
-    is_unchanged = F.lag("airline").over(sequence) == F.col("airline")
+    is_unchanged = F.lag("holder").over(sequence) == F.col("holder")
     return (
         number_runs(versions, sequence, follows_directly & is_unchanged)
-        .groupBy("iata_code", "run", *AIRLINE_ATTRIBUTES)
+        .groupBy("iata_code", "run", *source.attributes)
         .agg(
             F.min("edition_date").alias("valid_from"),
             F.max_by("superseded", "edition_date").alias("valid_to"),
         )
-        .select("iata_code", "valid_from", "valid_to", *AIRLINE_ATTRIBUTES)
+        .select("iata_code", "valid_from", "valid_to", *source.attributes)
     )
 
 
-def apply_edition(periods: DataFrame, listed: DataFrame, edition_date: date) -> DataFrame:
+def apply_edition(
+    periods: DataFrame, listed: DataFrame, edition_date: date, source: Edited
+) -> DataFrame:
     """``periods`` with a further edition in force from ``edition_date``, the latest so far.
 
     Whatever an edition of that date did before is undone first. Applying one twice therefore
@@ -64,11 +88,11 @@ def apply_edition(periods: DataFrame, listed: DataFrame, edition_date: date) ->
     before = periods.where(F.col("valid_from") < day).withColumn(
         "valid_to", F.nullif(F.col("valid_to"), day)
     )
-    identity = F.struct("iata_code", *AIRLINE_ATTRIBUTES).alias("airline")
+    identity = F.struct("iata_code", *source.attributes).alias("holder")
     in_force = before.where(F.col("valid_to").isNull()).select(identity, "valid_from")
-    edition = airline_dimension(listed).select(identity, day.alias("listed_from"))
-    updated = in_force.join(edition, "airline", "full").select(
-        "airline.*",
+    edition = source.dimension(listed).select(identity, day.alias("listed_from"))
+    updated = in_force.join(edition, "holder", "full").select(
+        "holder.*",
         F.coalesce("valid_from", "listed_from").alias("valid_from"),
         F.when(F.col("listed_from").isNull(), day).alias("valid_to"),
     )

@@ -14,8 +14,10 @@ SHARED_DEFINITIONS = (
     "typed_flights",
     "history_facts",
     "incoming_facts",
+    "detailed_facts",
     "chosen_airlines",
     "dim_airlines",
+    "chosen_airports",
     "dim_airports",
     "located_airports",
     "flown_legs",

@@ -1,4 +1,4 @@
-"""The stored history of airline codes, which overwriting dim_airlines would forget."""
+"""The stored histories of airline and airport codes, which overwriting a dimension would forget."""
 
 from __future__ import annotations
 
@@ -7,36 +7,54 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.model.editions import PERIOD_SCHEMA, airline_periods, apply_edition, edition_dates
+from tarmac.model.editions import (
+    AIRLINES,
+    AIRPORTS,
+    Edited,
+    apply_edition,
+    code_periods,
+    edition_dates,
+)
 from tarmac.sources.archive import read_raw
 from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
 
 
-def history_table(warehouse: Warehouse) -> Table:
-    """One row per airline code and period; see `tarmac.model.editions.airline_periods`."""
-    return warehouse.table("airline_history", PERIOD_SCHEMA)
+def history_table(warehouse: Warehouse, source: Edited = AIRLINES) -> Table:
+    """One row per code and period; see `tarmac.model.editions.code_periods`."""
+    return warehouse.table(f"{source.subject}_history", source.period_schema)
 
 
-def merge_edition(warehouse: Warehouse, listed: DataFrame, edition_date: date) -> None:
-    """Add an edition of the airline list to the stored history. Editions must come in order."""
-    table = history_table(warehouse)
+def merge_edition(
+    warehouse: Warehouse, listed: DataFrame, edition_date: date, source: Edited = AIRLINES
+) -> None:
+    """Add an edition of ``source`` to its stored history. Editions must come in order."""
 
     def with_edition(periods: DataFrame) -> DataFrame:
         last_change = periods.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
         if last_change and edition_date < last_change:
             raise ValueError(f"edition {edition_date} is older than the history ({last_change})")
-        return apply_edition(periods, listed, edition_date)
+        return apply_edition(periods, listed, edition_date, source)
 
-    table.rewrite(with_edition)
+    history_table(warehouse, source).rewrite(with_edition)
 
 
-def airline_history(spark: SparkSession, archive: str) -> DataFrame:
-    """The history of the archive's editions: the earlier ones built at once, the newest merged."""
+def _archived_history(spark: SparkSession, archive: str, source: Edited) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    editions = read_raw(spark, archive, "airline_editions")
+    table = history_table(warehouse, source)
+    editions = read_raw(spark, archive, f"{source.subject}_editions")
     if dates := edition_dates(editions):
         is_newest = F.col("edition_date") == dates[-1]
-        history_table(warehouse).replace(airline_periods(editions.where(~is_newest)))
-        merge_edition(warehouse, editions.where(is_newest), dates[-1])
-    return history_table(warehouse).read()
+        table.replace(code_periods(editions.where(~is_newest), source))
+        merge_edition(warehouse, editions.where(is_newest), dates[-1], source)
+    return table.read()
+
+
+def airline_history(spark: SparkSession, archive: str) -> DataFrame:
+    """The history of the archive's airline lists: the earlier built at once, the newest merged."""
+    return _archived_history(spark, archive, AIRLINES)
+
+
+def airport_history(spark: SparkSession, archive: str) -> DataFrame:
+    """The history of the archive's registers: the earlier built at once, the newest merged."""
+    return _archived_history(spark, archive, AIRPORTS)

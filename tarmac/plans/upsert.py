@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +16,6 @@ from tarmac.storage.warehouse import Warehouse
 VERSION_ORDER = ("batch_date", "delay_time", "is_cancelled", *ROUTE)
 
 
-def merged_flights(warehouse: Warehouse) -> Table:
-    """The fact table, with the date on which each key was first delivered."""
-    return replace(warehouse.flights, schema=f"{warehouse.flights.schema}, first_batch_date date")
-
-
 def unkeyed_flights(warehouse: Warehouse) -> Table:
     """The rows with a null key field, which match nothing reliably, as they were delivered."""
     return warehouse.table("unkeyed_flights", f"{BATCHED_FLIGHT_SCHEMA}, load string", "load")
@@ -37,7 +30,7 @@ def merge_flights(warehouse: Warehouse, delivered: DataFrame, load: str) -> None
     unkeyed = delivered.where(~has_readable_key()).withColumn("load", F.lit(load))
     unkeyed_flights(warehouse).replace_partitions(unkeyed)
 
-    table = merged_flights(warehouse)
+    table = warehouse.extended_flights
     days = table.partitions_of(to_facts(delivered.where(has_readable_key())))
     versions = select_once(to_facts(delivered), *warehouse.flights.columns)
 
@@ -55,4 +48,4 @@ def upsert_flights(spark: SparkSession, archive: str) -> DataFrame:
     for name in ("raw_flights", "incoming_flights"):
         merge_flights(warehouse, read_raw(spark, archive, name), load=name)
     shown = ("pk", "dt", *ROUTE, "delay_time", "is_cancelled", "batch_date", "first_batch_date")
-    return merged_flights(warehouse).read().select(*shown)
+    return warehouse.extended_flights.read().select(*shown)

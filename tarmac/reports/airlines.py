@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.arithmetic import share, without_noise
 from tarmac.functions.periods import month_number, month_start
-from tarmac.model.editions import airline_periods
+from tarmac.model.editions import code_periods
 from tarmac.model.flights import ROUTE, cancelled
 from tarmac.model.views import airlines_in, flights_in
 from tarmac.operators.projection import select_once
@@ -53,7 +53,7 @@ def rates_by_airline_as_of(spark: SparkSession, archive: str) -> DataFrame:
 
     Runs `code_holder_counts` on an archive's flights and editions of the airline list.
     """
-    periods = airline_periods(read_raw(spark, archive, "airline_editions"))
+    periods = code_periods(read_raw(spark, archive, "airline_editions"))
     return code_holder_counts(flights_in(spark, archive), periods)
 
 

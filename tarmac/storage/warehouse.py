@@ -64,3 +64,12 @@ class Warehouse:
     def flights(self) -> Table:
         """One row per flight, with the date of the batch that brought it."""
         return self.table("fct_flights", f"{FACT_SCHEMA}, batch_date date", "dt")
+
+    @property
+    def extended_flights(self) -> Table:
+        """`flights` with the columns that only some loads fill. A rewrite through it loses none."""
+        extras = (
+            "first_batch_date date, file_name string, tail_number string, is_diverted boolean, "
+            "diverted_number int, detail_batch_date date"
+        )
+        return self.table("fct_flights", f"{self.flights.schema}, {extras}", "dt")

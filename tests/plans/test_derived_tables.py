@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.model.editions import airline_periods, edition_dates
+from tarmac.model.editions import code_periods, edition_dates
 from tarmac.plans.dimensions import extend_dates, refresh_airlines
 from tarmac.plans.history import history_table, merge_edition
 from tarmac.plans.summary import build_summary, monthly_summary, refresh_summary
@@ -39,7 +39,7 @@ def test_merging_editions_one_by_one_equals_building_the_history(spark, warehous
     dates = edition_dates(editions)
     for day in [*dates, dates[-1]]:
         merge_edition(warehouse, editions.where(F.col("edition_date") == day), day)
-    assert rows_of(history_table(warehouse).read()) == rows_of(airline_periods(editions))
+    assert rows_of(history_table(warehouse).read()) == rows_of(code_periods(editions))
 
     with pytest.raises(ValueError, match="older than the history"):
         merge_edition(warehouse, editions.where(F.col("edition_date") == dates[0]), dates[0])

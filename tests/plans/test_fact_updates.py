@@ -11,7 +11,7 @@ from tarmac.plans.compaction import compact_days, days_with_late_rows
 from tarmac.plans.quarantine import load_sound_flights, quarantined_flights
 from tarmac.plans.reconciliation import reconcile
 from tarmac.plans.reload import reload_days, undated_flights
-from tarmac.plans.upsert import merge_flights, merged_flights, unkeyed_flights
+from tarmac.plans.upsert import merge_flights, unkeyed_flights
 from tarmac.storage.table import Table
 from tests.support.compare import rows_of, values_of
 from tests.support.rows import data_files, facts, flight, raw
@@ -97,7 +97,7 @@ def test_a_merge_keeps_the_latest_version_of_each_key(spark, warehouse, stop_whi
     stop_while_publishing(lambda: merge_flights(warehouse, incoming, "second"), lost_day=JAN_2)
     merge_flights(warehouse, incoming, "second")
     shown = ("flight_number", "delay_time", "day(batch_date)", "day(first_batch_date)")
-    assert rows_of(merged_flights(warehouse).read().selectExpr(*shown)) == [
+    assert rows_of(warehouse.extended_flights.read().selectExpr(*shown)) == [
         (1, 0, 2, 2),
         (2, 9, 4, 3),
         (3, 0, 3, 2),
@@ -113,7 +113,7 @@ def test_any_load_finishes_a_stopped_merge_in_full(spark, warehouse, stop_while_
     incoming = raw(spark, [flight(batch=JAN_3)])
     stop_while_publishing(lambda: merge_flights(warehouse, incoming, "second"), lost_day=JAN_1)
     warehouse.flights.append(facts(spark, []))
-    dates = rows_of(merged_flights(warehouse).read(), "first_batch_date", "batch_date")
+    dates = rows_of(warehouse.extended_flights.read(), "first_batch_date", "batch_date")
     assert dates == [(date(2016, 1, 2), date(2016, 1, 3))]
 
 

@@ -84,9 +84,30 @@ def messy_tables(seed=1):
         "raw_airports": _register(chance),
         "flight_files": _flight_files(history),
         "airport_files": _airport_files(_register(chance)),
+        "flight_details": _details(chance, [*history, *incoming[:20]]),
+        "airport_editions": [
+            row | {"edition_date": days[-1] + timedelta(offset)}
+            for offset, size in ((-30, 30), (-9, 30), (4, 0), (6, 30), (8, 35))
+            for row in [airport("-"), *chance.sample(_register(chance), size)]
+        ],
     }
 
 
+def _details(chance, flights):
+    """None to two rows of the second feed per flight. An aircraft mostly keeps its number."""
+
+    def detail(row):
+        usual = f"N{row['op_carrier_fl_num']}"
+        return row | {
+            "tail_num": chance.choice([*[usual] * 12, "N1", "", None]),
+            "diverted": chance.choice([*["0.0"] * 12, "1.0", "1", "2", "n/a", None]),
+            "crs_dep_time": row["crs_dep_time"] and row["crs_dep_time"].removesuffix(".0"),
+            "batch_date": row["batch_date"] + timedelta(chance.choice([0, 0, 20])),
+        }
+
+    return [detail(row) for row in flights for _ in range(chance.choice([0, 1, 1, 1, 1, 2]))]
+
+
 def _timetable(chance):
     legs = []
     for number in range(1, 25):

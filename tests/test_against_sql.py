@@ -9,19 +9,25 @@ import pytest
 from tarmac.network import journeys, structure
 from tarmac.plans import (
     append,
+    backfill,
     dimensions,
     history,
+    publishing,
     quarantine,
     reconciliation,
     reload,
+    repair,
     summary,
     upsert,
     wide,
 )
 from tarmac.quality import codes, deliveries, files, keys, values
 from tarmac.reports import (
+    advice,
+    aircraft,
     airlines,
     airports,
+    backlogs,
     causes,
     estimates,
     passengers,
@@ -32,6 +38,10 @@ from tarmac.reports import (
 from tests.support.compare import assert_matches_sql
 
 LOADS = [
+    publishing.publish_warehouse_releases,
+    backfill.backfill_fact_details,
+    repair.repair_flight_codes,
+    history.airport_history,
     append.append_flight_batches,
     dimensions.extend_dim_date,
     dimensions.refresh_dim_airlines,
@@ -46,6 +56,10 @@ LOADS = [
 ]
 
 REPORTS = [
+    aircraft.aircraft_rotation_delay,
+    aircraft.diversion_rates,
+    backlogs.departure_backlogs,
+    advice.backtest_airline_advice,
     codes.airport_location_check,
     codes.dimension_drop_audit,
     codes.orphan_codes,
@@ -96,6 +110,7 @@ REPORTS = [
 
 # Those that take another way when a table is too large to broadcast.
 WITH_LOOKUPS = [
+    backfill.backfill_fact_details,
     quarantine.quarantine_flights,
     reload.reload_flight_days,
     wide.publish_wide_flights,

@@ -5,11 +5,12 @@ import pytest
 from tarmac.cli.catalog import REPORTS
 from tarmac.cli.main import main
 from tarmac.plans.summary import monthly_summary
-from tarmac.plans.upsert import merged_flights
 from tarmac.plans.wide import wide_table
+from tarmac.sources.schemas import DETAIL_COLUMNS
+from tarmac.storage.releases import Releases
 from tarmac.storage.warehouse import Warehouse
 from tests.support.compare import rows_of, values_of
-from tests.support.rows import data_files, flight, write_delivery
+from tests.support.rows import data_files, flight, write_csv, write_delivery
 
 # The parameters that some reports have no default for.
 SETTINGS = {
@@ -32,7 +33,9 @@ def run(*arguments):
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
     flights = [flight(1, dep_delay="30"), flight(2, "2016-01-02", "2016-01-03", cancelled="1")]
-    return write_delivery(tmp_path_factory.mktemp("source"), flights)
+    root = tmp_path_factory.mktemp("source")
+    write_csv(root / "details" / "feed.csv", DETAIL_COLUMNS, [["2016-1-1", "AA", 1, 930, "N1", 0]])
+    return write_delivery(root, flights)
 
 
 @pytest.fixture(scope="module")
@@ -90,10 +93,20 @@ def test_every_kind_of_load_keeps_the_date_dimension_in_step(warehouse, source,
 def test_compaction_keeps_the_column_that_only_merges_write(warehouse, source):
     for command in ("merge", "flights"):
         run(command, "--source", source, "--warehouse", warehouse.root)
-    before = rows_of(merged_flights(warehouse).read())
+    before = rows_of(warehouse.extended_flights.read())
     assert run("compact", "--warehouse", warehouse.root) == 0
     assert len(data_files(warehouse.flights)) == 2
-    assert rows_of(merged_flights(warehouse).read()) == before
+    assert rows_of(warehouse.extended_flights.read()) == before
+
+
+def test_files_are_loaded_detailed_repaired_and_released(warehouse, source):
+    stored, delivered = ["--warehouse", warehouse.root], ["--source", source]
+    assert run("files", "--landing", f"{source}/flights", *stored) == 0
+    for command in ("check", "airlines", "register", "details", "release"):
+        assert run(command, *delivered, *stored, "--run-date", "2016-01-03") == 0
+    assert run("repair", *stored) == run("release", *stored, "--run-date", "2016-01-03") == 0
+    assert values_of(warehouse.extended_flights.read(), "tail_number") == [None, "N1"]
+    assert len(Releases(warehouse).current().days) == 2
 
 
 def test_a_stream_runs_once_over_the_landed_files(warehouse, source):
