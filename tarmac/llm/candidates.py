@@ -17,6 +17,9 @@ from tarmac.storage.scratch import Scratch
 
 FINGERPRINT = ["high", "low"]
 
+# Shingles and signatures take about thirty times the room of their text while they are computed.
+_BATCH_BYTES = 2**20
+
 
 def profile_sets(texts: DataFrame, words: int, scheme: PartEnum) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles``, its set's `FINGERPRINT` and the ``bands`` it enters.
@@ -33,7 +36,7 @@ def profile_sets(texts: DataFrame, words: int, scheme: PartEnum) -> DataFrame:
         return to_structs(n_shingles=sizes, high=high, low=low, bands=entries)
 
     fields = "n_shingles long, high long, low long, bands array<struct<band long, slack long>>"
-    profiles = over_texts(texts.sparkSession, profile, fields)
+    profiles = over_texts(texts.sparkSession, profile, fields, batch_bytes=_BATCH_BYTES)
     return texts.select("doc_id", profiles.alias("profile")).select("doc_id", "profile.*")
 
 
@@ -48,8 +51,9 @@ def linkable_ids(texts: DataFrame, profiles: DataFrame, words: int, scheme: Part
         signatures, signature_bounds = scheme.signatures(shingles, bounds)
         return to_lists(signatures, signature_bounds[scheme.entries(np.diff(bounds))[1]])
 
+    signatures = over_texts(texts.sparkSession, sign, "array<long>", batch_bytes=_BATCH_BYTES)
     unique = (
-        texts.select("doc_id", over_texts(texts.sparkSession, sign, "array<long>").alias("all"))
+        texts.select("doc_id", signatures.alias("all"))
         .select("doc_id", F.explode("all").alias("signature"))
         .groupBy("signature")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
@@ -73,7 +77,8 @@ def packed_sets(texts: DataFrame, words: int) -> DataFrame:
     def pack(batch: pa.Array) -> pa.Array:
         return to_blobs(*shingle_sets(batch, words))
 
-    return texts.select("doc_id", over_texts(texts.sparkSession, pack, "binary").alias("shingles"))
+    shingles = over_texts(texts.sparkSession, pack, "binary", batch_bytes=_BATCH_BYTES)
+    return texts.select("doc_id", shingles.alias("shingles"))
 
 
 def rarest_signatures(
@@ -88,7 +93,7 @@ def rarest_signatures(
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["shingles"]):
+            for part in text_slices(batch["shingles"], _BATCH_BYTES):
                 shingles, bounds = from_blobs(batch["shingles"][part], np.uint64)
                 bands, entry_bounds = scheme.entries(np.diff(bounds))
                 entrant = owners(entry_bounds)

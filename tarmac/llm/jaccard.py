@@ -28,6 +28,7 @@ from tarmac.llm.corpus import read_table
 from tarmac.llm.partenum import PartEnum, Singletons
 from tarmac.llm.ragged import from_blobs
 from tarmac.llm.shingles import similar_groups
+from tarmac.session import preferring
 from tarmac.storage.scratch import Scratch, Stored
 from tarmac.workspace import checkpoint, checkpoint_and_measure
 
@@ -37,6 +38,8 @@ BLOCK_SHINGLES = 1_000_000
 _SET_WEIGHT = 250
 # A block of followers meets only its leader, so it can be this much smaller at next to no cost.
 _FOLLOWER_BLOCKS = 16
+# Counting signatures fills an executor's heap, so little should be in transit to Python beside it.
+_SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def duplicate_groups(
@@ -57,7 +60,8 @@ def duplicate_groups(
     """
     scheme = PartEnum(Fraction(threshold).limit_denominator(10**6))
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    with Scratch(documents.sparkSession) as scratch:
+    spark = documents.sparkSession
+    with Scratch(spark) as scratch, preferring(spark, _SMALL_TRANSFERS):
         profiles = scratch.store("profiles", candidates.profile_sets(texts, words, scheme)).rows
         copies = scratch.store("copies", _links_between_copies(profiles, scratch))
 

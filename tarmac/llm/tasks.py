@@ -49,7 +49,9 @@ def readable(text: Column | str) -> Column:
 
 def text_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Slices of whole texts with about ``batch_bytes`` each."""
-    return even_slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, batch_bytes)
+    yield from even_slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, batch_bytes)
+    # Workers outlive their tasks, and Arrow would keep the most memory that one ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def over_texts(
