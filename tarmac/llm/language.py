@@ -31,6 +31,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 250
 
 _SMOOTHING = 0.01
+_LONGEST_WORD = 100
 _REMEMBERED_SCORES = 3_000_000
 
 
@@ -65,7 +66,7 @@ class LanguageModel:
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(self.languages))
 
     def _identify(self, texts: pa.Array) -> pa.Array:
-        words, bounds = split_words(texts, LETTERS)
+        words, bounds = _words(texts)
         rows, scores = self._memo.look_up(words)
         text = owners(bounds)
         by_language = scores.flatten().to_numpy().reshape(-1, len(self.languages)).T
@@ -117,13 +118,29 @@ def train_languages(
             before = log_likelihood
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of letters in each text. An endless one counts as words of `_LONGEST_WORD` each.
+
+    The forward algorithm takes a step per byte of a word, but takes it for many words at once.
+    """
+    words, bounds = split_words(texts, LETTERS)
+    endless = np.flatnonzero(pc.binary_length(words).to_numpy() > _LONGEST_WORD)
+    if not len(endless):
+        return words, bounds
+    spaced = pc.replace_substring_regex(words.take(endless), f".{{{_LONGEST_WORD}}}", r"\0 ")
+    order = np.arange(len(words))
+    order[endless] = len(words) + np.arange(len(endless))
+    parts, part_bounds = split_words(pa.concat_arrays([words, spaced]).take(order), LETTERS)
+    return parts, part_bounds[bounds]
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each ``word`` occurs in each ``language``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, rows in _by_language(batches):
             for part in text_slices(rows["text"]):
-                words, vocabulary = number_words(split_words(rows["text"][part], LETTERS)[0])
+                words, vocabulary = number_words(_words(rows["text"][part])[0])
                 yield pa.record_batch(
                     {
                         "language": np.full(len(vocabulary), language, np.int32),

@@ -54,7 +54,15 @@ def test_odd_texts_get_a_defined_language(spark):
     ab, xy = (" ".join(made_up_words(1, 300, letters)) for letters in ("abé", "xyz"))
     training = [(1, ab, "ab", None, 0), (2, xy, "xy", None, 0), (3, xy, None, None, 0)]
     training += [(None, None, "ab", None, None), (2, xy, "xy", None, 0)]
-    texts = [None, "", "12 ?! 😀", "ABBA É", "zyx", "xy" * 3000, "abab " * 20 + "xyz " * 100_000]
+    texts = [
+        None,
+        "",
+        "12 ?! 😀",
+        "ABBA É",
+        "zyx",
+        "é" * 150 + "xy" * 500_000,
+        "abab " * 20 + "xyz " * 100_000,
+    ]
     found = identify(spark, training, texts)
     assert [lang for lang, _ in found] == ["und"] * 3 + ["ab", "xy", "xy", "xy"]
     assert all(score == 0 for _, score in found[:3])
