@@ -26,6 +26,8 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # and the likelihood ratio test puts that beyond chance at about the 0.001 level.
 _MIN_RISK_RATIO = 4
 _MIN_EVIDENCE = 10.8
+# Listing all features of all words takes about forty times the room of the text.
+_BATCH_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,9 @@ def _telling_features(sample: Stored) -> np.ndarray:
         seen * F.log(F.greatest(seen, F.lit(1)) / (expected * F.col("texts")))
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    features = over_texts(sample.rows.sparkSession, all_features, "array<long>")
+    features = over_texts(
+        sample.rows.sparkSession, all_features, "array<long>", batch_bytes=_BATCH_BYTES
+    )
     telling = (
         sample.rows.select("grade", features.alias("features"))
         .select("grade", F.explode("features").alias("feature"))
