@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.corpus import read_table, vocabulary_file
 from tarmac.llm.ragged import bounds_of, owners, ranges, sums, to_blobs, to_lists, to_structs
-from tarmac.llm.tasks import readable, ship_library, text_slices
-from tarmac.llm.tokenizing import encoder_for
+from tarmac.llm.tasks import kept_warm, readable, ship_library, text_slices
+from tarmac.llm.tokenizing import TextEncoder
 
 _SEQUENCES = (
     "n_tokens long, input_ids binary, "
@@ -61,9 +61,10 @@ def pack_documents(
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = kept_warm(TextEncoder, definition.value)
         for batch in batches:
             for block in text_slices(batch["text"], block_bytes):
-                ids, bounds = encoder_for(definition.value).encode(batch["text"][block])
+                ids, bounds = encoder.encode(batch["text"][block])
                 ids, lengths = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
                 windows = plan_windows(lengths.tolist(), capacity, max_padding)
                 yield _fill(windows, batch["doc_id"][block], ids, lengths, capacity, pad_id)

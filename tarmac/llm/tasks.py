@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from importlib.resources import files
+from typing import Any, TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +23,10 @@ from tarmac.workspace import run_folder
 
 BATCH_BYTES = 4 * 2**20
 
+Built = TypeVar("Built")
+
 _ROW_BYTES = 64
+_warm: dict[Hashable, Any] = {}
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -50,8 +56,22 @@ def readable(text: Column | str) -> Column:
 def text_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Slices of whole texts with about ``batch_bytes`` each."""
     yield from even_slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, batch_bytes)
-    # Workers outlive their tasks, and Arrow would keep the most memory that one ever needed.
+    # Workers outlive their tasks, and would keep the most memory that one of them ever needed.
     pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def kept_warm(build: Callable[..., Built], *arguments: Hashable) -> Built:
+    """``build(*arguments)``, kept for this worker's next tasks until it is given other work."""
+    if (build, arguments) not in _warm:
+        _warm.clear()
+        _warm[build, arguments] = build(*arguments)
+    return _warm[build, arguments]
+
+
+def _let_go_of_warm() -> None:
+    _warm.clear()
 
 
 def over_texts(
@@ -64,6 +84,7 @@ def over_texts(
     """The column that ``compute`` derives from batches of the column ``text`` and of ``others``."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _let_go_of_warm()
         for batch in batches:
             columns = batch.flatten()
             for part in text_slices(columns[0], batch_bytes):

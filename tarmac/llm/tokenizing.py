@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -50,9 +48,3 @@ class TextEncoder:
             lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
             parts.append(to_lists(np.array(encoded.ids, np.uint32), bounds_of(lengths)))
         return pa.concat_arrays(parts)
-
-
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> TextEncoder:
-    """This process's encoder, whose memory of words serves one task after the other."""
-    return TextEncoder(definition)
