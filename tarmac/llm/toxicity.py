@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.corpus import read_table
 from tarmac.llm.ordinal import exceeding, fit_ordinal
-from tarmac.llm.ragged import from_lists, owners, run_bounds, to_lists, to_structs
+from tarmac.llm.ragged import from_lists, owners, ranges, run_bounds, to_lists, to_structs
 from tarmac.llm.samples import labelled_sample
 from tarmac.llm.tasks import over_texts
 from tarmac.llm.words import LETTERS_AND_DIGITS, hash_words, number_words, split_words
@@ -21,20 +21,25 @@ from tarmac.storage.scratch import Scratch, Stored
 
 # A word's beginnings stand in for its stem, so what is learned carries over to its other forms.
 STEM_LENGTHS = (4, 5, 6, 7)
+# Words and stems are terms. A term's first so many occurrences in a text are a feature each, since
+# what may be chance once is rarely so the second or third time.
+OCCURRENCES = 3
 
-# A feature enters the regression if it is so many times as common in toxic texts as in clean ones,
-# and the likelihood ratio test puts that beyond chance at about the 0.001 level.
+# A term enters the regression if one of its features is so many times as common in toxic texts as
+# in clean ones, and the likelihood ratio test puts that beyond chance at about the 0.001 level.
 _MIN_RISK_RATIO = 4
 _MIN_EVIDENCE = 10.8
 # Listing all features of all words takes about forty times the room of the text.
 _BATCH_BYTES = 2**20
+_TERM_HASHES = 2**63 // OCCURRENCES
+_NO_TERM = -1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of hashed ``features``, and the ``thresholds`` between severity grades."""
+    """Hashed ``terms``, their ``weights`` by occurrence, and the ``thresholds`` between grades."""
 
-    features: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
@@ -42,15 +47,16 @@ class ToxicityModel:
         """The toxicity of the column ``text``.
 
         ``severity`` is the expected grade, ``grade`` the median one, and ``probability`` that of a
-        grade above 0. Each feature counts once and none counts in a text's favour, so harmless
-        words cannot dilute an abusive passage. Null and empty texts get the lowest score there is.
+        grade above 0. A term counts up to `OCCURRENCES` times and never in a text's favour, so
+        harmless words cannot dilute an abusive passage. Null and empty texts get the lowest score
+        there is.
         """
         shared = spark.sparkContext.broadcast(self)
 
         def assess(texts: pa.Array) -> pa.Array:
             model = shared.value
-            present, bounds = _present(texts, model.features)
-            scores = np.bincount(owners(bounds), model.weights[present], len(texts))
+            present, bounds = _present(texts, model.terms)
+            scores = np.bincount(owners(bounds), model.weights.take(present), len(texts))
             above = exceeding(scores, model.thresholds)
             grade = (above > 0.5).sum(axis=1, dtype=np.int32)
             return to_structs(severity=above.sum(axis=1), grade=grade, probability=above[:, 0])
@@ -81,20 +87,24 @@ def train_toxicity(
         distinct = examples.groupBy("text").agg(F.greatest(F.max("label"), F.lit(0)).alias("grade"))
         sample = scratch.store("sample", distinct, toxic=F.count_if(F.col("grade") > 0))
         if not 0 < sample.measured["toxic"] < sample.count:
-            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf]))
-        features = _telling_features(sample)
-        found = over_texts(spark, lambda texts: to_lists(*_present(texts, features)), "array<long>")
+            no_weights = np.zeros((0, OCCURRENCES))
+            return ToxicityModel(np.zeros(0, np.int64), no_weights, np.array([np.inf]))
+        terms = _telling_terms(sample)
+        found = over_texts(spark, lambda texts: to_lists(*_present(texts, terms)), "array<long>")
         rows = sample.rows.withColumns({"order": F.xxhash64("text"), "present": found})
         table = rows.drop("text").toArrow().sort_by("order")
 
     (present, bounds), grades = from_lists(table["present"]), table["grade"].to_numpy()
-    weights, thresholds = fit_ordinal(present, bounds, grades, len(features), penalty)
+    width = len(terms) * OCCURRENCES
+    weights, thresholds = fit_ordinal(present, bounds, grades, width, penalty)
     if grades.max(initial=0) == 1 < top_grade:
         evidence = np.bincount(owners(bounds), weights[present], len(grades))
         steps = np.unique(np.quantile(evidence[grades > 0], np.arange(1, top_grade) / top_grade))
         grades = grades * (1 + np.searchsorted(steps, evidence))
-        weights, thresholds = fit_ordinal(present, bounds, grades, len(features), penalty)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], thresholds)
+        weights, thresholds = fit_ordinal(present, bounds, grades, width, penalty)
+    weights = weights.reshape(len(terms), OCCURRENCES)
+    is_used = weights.any(axis=1)
+    return ToxicityModel(terms[is_used], weights[is_used], thresholds)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, max_grade: int = 0) -> DataFrame:
@@ -104,13 +114,16 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, max_grade: int = 0) -
     return assessed.where(F.col("toxicity.grade") <= max_grade).select("document.*")
 
 
-def _telling_features(sample: Stored) -> np.ndarray:
-    """The features that are clearly more common in the toxic texts of the sample."""
+def _telling_terms(sample: Stored) -> np.ndarray:
+    """The terms with a feature that is clearly more common in the toxic texts of the sample."""
 
     def all_features(texts: pa.Array) -> pa.Array:
-        features = np.unique(_hashes(number_words(split_words(texts, LETTERS_AND_DIGITS)[0])[1]))
-        present, bounds = _present(texts, features)
-        return to_lists(features[present], bounds)
+        _, vocabulary = number_words(split_words(texts, LETTERS_AND_DIGITS)[0])
+        hashes = _hashes(vocabulary)
+        terms = pd.unique(hashes[hashes != _NO_TERM])
+        present, bounds = _present(texts, terms)
+        place, occurrence = np.divmod(present, OCCURRENCES)
+        return to_lists(terms[place] * OCCURRENCES + occurrence, bounds)
 
     share = sample.measured["toxic"] / sample.count
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
@@ -129,30 +142,33 @@ def _telling_features(sample: Stored) -> np.ndarray:
         .where(toxic / share >= _MIN_RISK_RATIO * clean / (1 - share))
         .where((toxic > 1) & (evidence >= _MIN_EVIDENCE))
     )
-    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
+    return np.unique(telling.select("feature").toArrow()["feature"].to_numpy() // OCCURRENCES)
 
 
 def _hashes(vocabulary: pa.Array) -> np.ndarray:
-    """The features of each word, one to a row: the word itself and its stems."""
+    """The terms of each word, one to a row: the word itself and the stems it is long enough for."""
     words = pc.utf8_lower(vocabulary)
-    features = [hash_words(words)]
+    hashes = [hash_words(words)]
     for length in STEM_LENGTHS:
         stem, stems = number_words(pc.utf8_slice_codeunits(words, 0, length))
-        features.append(~hash_words(stems)[stem])
-    return np.array(features).view(np.int64)
+        hashes.append(~hash_words(stems)[stem])
+    fits = np.less_equal.outer((0, *STEM_LENGTHS), pc.utf8_length(words).to_numpy())
+    return np.where(fits, (np.array(hashes) % _TERM_HASHES).view(np.int64), _NO_TERM)
 
 
-def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the distinct places in ``features`` of those that it has."""
+def _present(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features of each text, numbered by their place in ``terms`` and then by occurrence."""
     spelt, bounds = split_words(texts, LETTERS_AND_DIGITS)
     words, vocabulary = number_words(spelt)
     hashes = _hashes(vocabulary)
-    places = pd.Index(features).get_indexer(hashes.ravel()).reshape(hashes.shape)
+    places = pd.Index(terms).get_indexer(hashes.ravel()).reshape(hashes.shape)
     matters = np.flatnonzero((places >= 0).any(axis=0)[words])
     found = places[:, words[matters]]
-    pairs = np.sort((owners(bounds)[matters] * len(features) + found)[found >= 0])
-    text, place = np.divmod(pairs[run_bounds(pairs)[:-1]], max(1, len(features)))
-    return place, np.searchsorted(text, np.arange(len(bounds)))
+    pairs = np.sort((owners(bounds)[matters] * len(terms) + found)[found >= 0])
+    occurrence = ranges(0, np.diff(run_bounds(pairs)))
+    counts = occurrence < OCCURRENCES
+    text, place = np.divmod(pairs[counts], max(1, len(terms)))
+    return place * OCCURRENCES + occurrence[counts], np.searchsorted(text, np.arange(len(bounds)))
 
 
 def corpus_toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:

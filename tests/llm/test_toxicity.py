@@ -48,6 +48,22 @@ def test_severity_rises_with_abuse_wherever_it_stands(spark, top_label):
     assert drop_toxic(documents, model).collect() == [rows[0], *rows[4:]]
 
 
+def test_a_stem_that_is_harmless_once_is_abuse_when_it_recurs(spark):
+    rng = random.Random(2)
+    uses = [rng.choice([0] * 6 + [1] * 3 + [2, 3]) for _ in range(600)]
+    texts = [
+        " ".join(rng.sample(HARMLESS, 20) + [f"zurx{end}" for end in rng.sample(HARMLESS, times)])
+        for times in uses
+    ]
+    labels = [(id_, int(times > 1)) for id_, times in enumerate(uses)]
+    model = train_toxicity(
+        documents_of(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
+    probes = ["zurx", "zurx9", "zurx9 zurx8", "zurx9 " * 1000]
+    kept = drop_toxic(documents_of(spark, probes), model).collect()
+    assert [row.text for row in kept] == probes[:2]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)]])
 def test_without_toxic_examples_all_documents_stay(spark, labels):
     documents = documents_of(spark, ["zurx", "zurx", None], [0, 0, None])
