@@ -24,7 +24,7 @@ from tarmac.streaming import daily, disruptions, facts, track_record
 # `Inputs.call` gives each report its tables by the names of its parameters.
 REPORTS = {
     # Delivered files
-    "audit_flight_files": files.audit_files,
+    "audit_flight_files": files.audit_delivery,
     "raw_value_profile": values.value_profile,
     "flight_key_duplicates": keys.key_duplicates,
     "dimension_drop_audit": codes.dropped_dimension_rows,

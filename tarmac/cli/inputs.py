@@ -113,7 +113,7 @@ class Inputs:
                 raise UsageError(f"this needs --set {name}=VALUE")
         return report(**arguments)
 
-    def _tables(self) -> dict[str, Callable[[], DataFrame | Warehouse]]:
+    def _tables(self) -> dict[str, Callable[[], DataFrame | Delivery | Warehouse]]:
         return {
             "flights": lambda: self.flights,
             "airlines": lambda: self.airlines,
@@ -122,12 +122,12 @@ class Inputs:
             "stored": lambda: _stored(self.warehouse.flights),
             "periods": lambda: _stored(history_table(self.warehouse)),
             "sketches": lambda: _stored(service_sketch_table(self.warehouse)),
+            "delivery": lambda: self.delivery,
             "delivered": lambda: self.delivered,
             "incoming": lambda: to_facts(self.delivered),
             "listed": lambda: self.delivery.airlines(),
             "register": lambda: self.delivery.airports(),
             "feed": lambda: self.delivery.details(self.run_date),
-            "files": lambda: self.delivery.flight_files(),
         }
 
 

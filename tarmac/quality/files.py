@@ -2,47 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.lookup import Lookup
 from tarmac.sources.archive import read_raw
-from tarmac.sources.flight_files import field_count, header_verdict
+from tarmac.sources.delivery import Delivery
+from tarmac.sources.digests import with_digests
+from tarmac.sources.flight_files import could_be_header, field_count, header_verdict
 from tarmac.sources.schemas import FLIGHT_COLUMNS
-from tarmac.sources.text_files import without_byte_order_mark
+from tarmac.sources.text_files import (
+    folder_reader,
+    line_kinds,
+    list_files,
+    name_within,
+    without_byte_order_mark,
+)
 from tarmac.workspace import checkpoint
 
 
-def audit_files(files: DataFrame) -> DataFrame:
-    """For each ``file_name`` and ``content``: its header, its ragged lines and what it copies.
+def audit_delivery(delivery: Delivery) -> DataFrame:
+    """For each delivered flight file: its header, its ragged lines and what it copies.
 
-    ``copy_of`` is the first other name under which the same content came. Contents are read once
-    and compared by their SHA-256 digest, so none is shuffled.
+    ``copy_of`` is the first other name under which the same content came. Files are read in splits
+    and their lines are counted there, so none is held whole, sorted or shuffled.
     """
+    spark, folder = delivery.spark, delivery.locate("flights")
+    lines = folder_reader(spark).text(folder).where(F.trim("value") != "")
+    kinds = line_kinds(lines, _kind(F.col("value"))).select("*", name_within(spark, folder))
+    return _audit(with_digests(list_files(spark, folder), folder), kinds)
+
+
+def audit_files(files: DataFrame) -> DataFrame:
+    """Like `audit_delivery`, for files that a table holds as ``file_name`` and ``content``."""
     numbered = F.posexplode(F.split(without_byte_order_mark(F.col("content")), r"\r?\n"))
-    lines = (
-        files.withColumn("digest", F.sha2("content", 256))
-        .select("file_name", "digest", numbered.alias("number", "line"))
-        .withColumn("fields", F.when(F.trim("line") != "", field_count(F.col("line"))))
+    first_number = F.min("number").over(Window.partitionBy("file_name"))
+    kinds = (
+        files.select("file_name", numbered.alias("number", "line"))
+        .where(F.trim("line") != "")
+        .groupBy("file_name", _kind(F.col("line")).alias("kind"))
+        .agg(F.min("number").alias("number"), F.count("*").alias("count"))
+        .withColumn("is_first", F.col("number") == first_number)
     )
-    fields, expected = F.col("fields"), len(FLIGHT_COLUMNS)
-    kinds = {
-        "data_lines": fields.isNotNull(),
-        "short_lines": fields < expected,
-        "long_lines": fields > expected,
+    return _audit(files.select("file_name", F.sha2("content", 256).alias("digest")), kinds)
+
+
+def _kind(line: Column) -> Column:
+    """What the audit needs of a line: its text if it could be a header, and its ``fields``."""
+    title = F.when(could_be_header(line), line).otherwise("")
+    return F.struct(title.alias("title"), field_count(line).alias("fields"))
+
+
+def _audit(files: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The audit of ``files`` with a ``digest``, from the `line_kinds` in each."""
+    fields, expected = F.col("kind.fields"), len(FLIGHT_COLUMNS)
+    data_lines = F.col("count") - F.col("is_first").cast("int")
+    counts = {
+        "data_lines": data_lines,
+        "short_lines": F.when(fields < expected, data_lines),
+        "long_lines": F.when(fields > expected, data_lines),
     }
-    first = F.min(F.when(fields.isNotNull(), F.struct("number", "line", "fields")))
-    counted = lines.groupBy("file_name", "digest").agg(
-        first["line"].alias("first_line"),
-        first["fields"].alias("fields"),
-        *[F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()],
+    counted = kinds.groupBy("file_name").agg(
+        F.max(F.when(F.col("is_first"), F.col("kind.title"))).alias("first_line"),
+        *(F.sum(count).alias(name) for name, count in counts.items()),
+    )
+    audited = checkpoint(
+        files.join(counted, "file_name", "left").select(
+            "file_name",
+            "digest",
+            header_verdict(F.col("first_line")).alias("header"),
+            *(F.zeroifnull(name).alias(name) for name in counts),
+        )
     )
-    # From here on, "fields" describes the first line, which is not a data line.
-    without_first = {
-        name: F.col(name) - F.when(is_kind, 1).otherwise(0) for name, is_kind in kinds.items()
-    }
-    judged = counted.withColumns({"header": header_verdict(F.col("first_line")), **without_first})
-    audited = checkpoint(judged.select("file_name", "digest", "header", *kinds))
 
     originals = (
         audited.groupBy("digest")
@@ -51,7 +82,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
     copy_of = F.nullif(F.col("original"), F.col("file_name")).alias("copy_of")
     matched = Lookup(originals, ["digest"]).join(audited)
-    return matched.select("file_name", "header", *kinds, copy_of)
+    return matched.select("file_name", "header", *counts, copy_of)
 
 
 def audit_flight_files(spark: SparkSession, archive: str) -> DataFrame:

@@ -30,13 +30,7 @@ from tarmac.sources.schemas import (
     FLIGHT_COLUMNS,
     text_schema,
 )
-from tarmac.sources.text_files import (
-    file_stamp,
-    folder_reader,
-    name_within,
-    with_path,
-    written_since,
-)
+from tarmac.sources.text_files import file_stamp, with_path, written_since
 from tarmac.storage.folders import Location
 
 log = logging.getLogger(__name__)
@@ -56,7 +50,7 @@ class Delivery:
 
     def airlines(self) -> DataFrame:
         """The airline list. One without even a header was cut off in transit, and is an error."""
-        path = self._locate("airlines/airlines.csv")
+        path = self.locate("airlines/airlines.csv")
         if Location(self.spark, path).first_data_file() is None:
             raise ValueError(f"{path} has no header")
         return read_csv(self.spark, path, AIRLINE_COLUMNS, self.csv_options)
@@ -64,7 +58,7 @@ class Delivery:
     def airports(self) -> DataFrame:
         """The airport register: an object or an array per line, unless ``multiLine`` is set."""
         reader = self.spark.read.schema(text_schema(AIRPORT_COLUMNS)).option("mode", "FAILFAST")
-        return reader.options(**self.json_options).json(self._locate("airports"))
+        return reader.options(**self.json_options).json(self.locate("airports"))
 
     def flights(self, default_batch: date | None = None) -> DataFrame:
         """All flights, with the ``batch_date`` that their folder names or ``default_batch``."""
@@ -74,7 +68,7 @@ class Delivery:
 
     def details(self, default_batch: date) -> DataFrame:
         """The second feed, with the ``batch_date`` that its folders name or ``default_batch``."""
-        rows = read_csv(self.spark, self._locate("details"), DETAIL_COLUMNS, self.csv_options)
+        rows = read_csv(self.spark, self.locate("details"), DETAIL_COLUMNS, self.csv_options)
         batch_date = F.coalesce(_folder_date(rows), F.lit(default_batch))
         return rows.select(*DETAIL_COLUMNS, batch_date.alias("batch_date"))
 
@@ -90,31 +84,26 @@ class Delivery:
             files = self.spark.read.load(folder, "binaryFile", **options)
         return files.select(*file_stamp(), _folder_date(files))
 
-    def flight_files(self) -> DataFrame:
-        """``file_name`` and the whole ``content`` of each of a night's flight files."""
-        folder = self._locate("flights")
-        texts = with_path(folder_reader(self.spark).text(folder, wholetext=True))
-        return texts.select(name_within(self.spark, folder), F.col("value").alias("content"))
+    def locate(self, name: str) -> str:
+        """The path of a file or folder that the delivery must have."""
+        path = f"{self.root.rstrip('/')}/{name}"
+        if not Location(self.spark, path).exists():
+            raise FileNotFoundError(f"the delivery lacks {path}")
+        log.info("reading %s", path)
+        return path
 
     def _flight_rows(self) -> DataFrame:
         folder, options = self._flight_folder()
         return read_csv(self.spark, folder, FLIGHT_COLUMNS, options)
 
     def _flight_folder(self) -> tuple[str, dict[str, str]]:
-        folder = self._locate("flights")
+        folder = self.locate("flights")
         names = [name for name in Location(self.spark, folder).child_names() if name[0] not in "_."]
         is_batch = [name.startswith("batch_date=") for name in names]
         if any(is_batch) and not all(is_batch):
             raise ValueError(f"{folder} has files beside its batch folders, which Spark would skip")
         return folder, {"recursiveFileLookup": str(not any(is_batch)), **self.csv_options}
 
-    def _locate(self, name: str) -> str:
-        path = f"{self.root.rstrip('/')}/{name}"
-        if not Location(self.spark, path).exists():
-            raise FileNotFoundError(f"the delivery lacks {path}")
-        log.info("reading %s", path)
-        return path
-
 
 def _folder_date(rows: DataFrame) -> Column:
     named = F.col("batch_date") if "batch_date" in rows.columns else F.lit(None)
