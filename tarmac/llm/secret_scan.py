@@ -20,6 +20,8 @@ from tarmac.llm.expressions import let, record, replace_spans, running_sums
 _STRETCHES = "array<struct<start: int, end: int>>"
 # Entropy is summed in whole units, so that rounding cannot pile up along a long candidate.
 _UNITS_PER_BIT = 10**9
+# Each step copies the stretches found so far, so a long candidate is covered in several slides.
+_WINDOWS_PER_SLIDE = 256
 
 
 @dataclass(frozen=True)
@@ -53,13 +55,19 @@ class CharacterClass:
 
     def stretches(self, candidate: Column) -> Column:
         """The stretches of a candidate that windows of high entropy cover."""
+
+        def slides(symbols: Column) -> Column:
+            last = F.greatest(F.size(symbols) - self.window, F.lit(0))
+            firsts = F.sequence(F.lit(0), last, F.lit(_WINDOWS_PER_SLIDE))
+            return F.flatten(F.transform(firsts, lambda first: self._slide(symbols, first)))
+
         symbols = F.transform(
             F.split(candidate, ""), lambda char: F.position(char, F.lit(self.alphabet)) - 1
         )
-        return let(symbols, self._slide)
+        return let(let(symbols, slides), _joined)
 
-    def _slide(self, symbols: Column) -> Column:
-        """Move the window along, changing only the counts of the symbols that enter and leave.
+    def _slide(self, symbols: Column, first: Column) -> Column:
+        """Move the window on from ``first``, recounting only the symbols that enter and leave.
 
         With counts c its entropy is log2(window) - mass / window, where mass sums c * log2(c).
         """
@@ -68,18 +76,17 @@ class CharacterClass:
         max_mass = round(self.window * (math.log2(self.window) - self.min_bits) * _UNITS_PER_BIT)
 
         def step(state: Column, at: Column) -> Column:
-            counts = state["counts"]
-            entering, leaving = symbols[at], F.get(symbols, at - self.window)
+            counts, start = state["counts"], at + 1 - self.window
+            entering, leaving = symbols[at], F.when(start > first, F.get(symbols, start - 1))
             gained = gains[counts[entering]] - F.coalesce(gains[counts[leaving] - 1], F.lit(0))
             mass = state["mass"] + F.when(entering == leaving, 0).otherwise(gained)
-            start = at + 1 - self.window
 
             def recount(count: Column, symbol: Column) -> Column:
                 leaves = symbol.eqNullSafe(leaving)
                 return count + (symbol == entering).cast("int") - leaves.cast("int")
 
             def moved(mass: Column) -> Column:
-                is_high = (start >= 0) & (mass <= max_mass)
+                is_high = (start >= first) & (mass <= max_mass)
                 opens = is_high & (start > state["end"])
                 return record(
                     counts=F.transform(counts, recount),
@@ -102,7 +109,8 @@ class CharacterClass:
             start=F.lit(-1),
             end=F.lit(-1),
         )
-        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step, so_far)
+        beyond = F.least(first + _WINDOWS_PER_SLIDE + self.window - 1, F.size(symbols))
+        return F.aggregate(F.sequence(first, beyond - 1), empty, step, so_far)
 
 
 # A credential assigned to a telling name, a cloud access key id, and a long hexadecimal number.
@@ -200,6 +208,18 @@ def _locate(text: Column, pattern: str, within: Callable[[Column], Column]) -> C
     )
 
 
+def _joined(stretches: Column) -> Column:
+    """Stretches whose starts and ends both rise, with those that overlap or touch made one."""
+
+    def has_gap_after(at: Column) -> Column:
+        is_apart = F.get(stretches, at)["end"] < F.get(stretches, at + 1)["start"]
+        return F.coalesce(is_apart, F.lit(True))
+
+    starts = F.filter(stretches["start"], lambda _, at: has_gap_after(at - 1))
+    ends = F.filter(stretches["end"], lambda _, at: has_gap_after(at))
+    return F.zip_with(starts, ends, lambda start, end: record(start=start, end=end))
+
+
 def _only_if(condition: Column, stretches: Column) -> Column:
     return F.when(condition, stretches).otherwise(F.array().cast(_STRETCHES))
 

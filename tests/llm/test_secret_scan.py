@@ -1,5 +1,6 @@
 """Secret scans, against plain loops. Every credential here is made up for the tests."""
 
+import base64
 import math
 import random
 import re
@@ -70,6 +71,21 @@ def test_spans_equal_those_of_counting_each_window_anew(spark):
     assert scan(spark, texts, allow_list=()) == expected
 
 
+def test_long_encoded_files_give_the_spans_of_counting_each_window_anew(spark):
+    rng = random.Random(4)
+
+    def sparse_file(runs):
+        return b"".join(
+            rng.randbytes(rng.randint(5, 40)) + bytes(rng.randint(0, 20)) for _ in range(runs)
+        )
+
+    files = [sparse_file(1000), *map(rng.randbytes, [3000, *range(134, 142), *range(203, 210)])]
+    texts = [text for file in files for text in (base64.b64encode(file).decode(), file.hex())]
+    expected = [sorted(rule_spans(t) + entropy_spans(t), key=lambda span: span[1]) for t in texts]
+    assert len(expected[0]) > 500
+    assert scan(spark, texts, allow_list=()) == expected
+
+
 def test_the_allow_list_spares_harmless_strings_but_no_rule(spark):
     harmless = [
         "getBoundingClientRectWithJumpyFox",
