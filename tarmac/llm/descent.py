@@ -3,10 +3,14 @@
 A neighbour's neighbour is likely to be a neighbour. Each round joins the links with the vectors,
 brings the neighbours of each node together and introduces them to each other (Dong, Charikar and
 Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures", 2011).
+
+Every round moves each vector to all of its neighbours, and from random links the rounds grow in
+number with the table. So the descent starts from the nearest among the nodes that share a pivot.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +19,16 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import ragged
+from tarmac.llm.samples import at_most
 from tarmac.llm.tasks import ship_library
 from tarmac.storage.scratch import Scratch, Stored
 
 _VALUES_PER_TASK = 4_000_000
 _DISTANCES_AT_ONCE = 2**18
-# At first each node meets two random circles of so many times its degree.
-_FIRST_CIRCLE = 8
+# At first each node joins the circles of its nearest pivots, each of about so many nodes at most.
+_FIRST_CIRCLES, _CIRCLE_NODES = 12, 3072
+# The pivots are a sample of the nodes, with at most so many components in all.
+_PIVOT_VALUES = 2**20
 _LINKS = "neighbours array<long>, distances array<double>"
 
 
@@ -36,15 +43,17 @@ def neighbour_graph(points: Stored, scratch: Scratch, degree: int, tolerance: fl
     blocks = points.count * 2 * degree * points.measured["width"] // _VALUES_PER_TASK + 1
     vector_type = points.rows.schema["vector"].dataType.simpleString()
 
-    def improved(graph: DataFrame, circles: DataFrame) -> Stored:
-        def by_block(rows: DataFrame, key: str) -> GroupedData:
-            return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks))).groupBy("block")
+    def by_block(rows: DataFrame, key: str) -> GroupedData:
+        return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks))).groupBy("block")
 
+    def introduced(graph: DataFrame, circles: DataFrame) -> DataFrame:
         reach = F.coalesce(F.get("distances", degree - 1), F.lit(float("inf")))
         members = circles.join(graph.select("node", "vector", reach.alias("reach")), "node")
-        proposals = by_block(members, "host").applyInArrow(
+        return by_block(members, "host").applyInArrow(
             lambda block: _introduce(block, degree), f"node long, {_LINKS}"
         )
+
+    def improved(graph: DataFrame, proposals: DataFrame) -> Stored:
         together = by_block(graph, "node").cogroup(by_block(proposals, "node"))
         merged = together.applyInArrow(
             lambda block, proposed: _accept(block, proposed, degree),
@@ -59,15 +68,15 @@ def neighbour_graph(points: Stored, scratch: Scratch, degree: int, tolerance: fl
         F.array().cast("array<long>").alias("neighbours"),
         F.array().cast("array<double>").alias("distances"),
     )
-    count = points.count // (_FIRST_CIRCLE * degree) + 1
-    hosts = [2 * F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(count)) + draw for draw in (0, 1)]
-    circles = unlinked.select("node", F.explode(F.array(*hosts)).alias("host"))
-    graph, number = improved(unlinked, circles.withColumn("is_new", F.lit(True))), 0
+    first = _first_circles(points, scratch).applyInArrow(
+        lambda circle: _nearest_within(circle, degree), f"node long, {_LINKS}"
+    )
+    graph, number = improved(unlinked, first), 0
     while graph.measured["renewed"] > tolerance * degree * graph.count:
         number += 1
         choice = [F.desc("is_new"), F.xxhash64("node", "host", F.lit(number))]
         circles = _outgoing(graph.rows).unionByName(_incoming(graph.rows, choice, degree))
-        graph = improved(graph.rows, circles.drop("distance"))
+        graph = improved(graph.rows, introduced(graph.rows, circles.drop("distance")))
 
     incoming = _incoming(graph.rows, [F.col("distance"), F.col("node")], degree)
     incoming = incoming.groupBy("host").agg(F.collect_list("node").alias("sources"))
@@ -76,6 +85,61 @@ def neighbour_graph(points: Stored, scratch: Scratch, degree: int, tolerance: fl
     return scratch.store("graph", linked.select("node", "vector", both))
 
 
+def _first_circles(points: Stored, scratch: Scratch) -> GroupedData:
+    """Every node under each of its nearest pivots. A crowded circle is cut into random pieces."""
+    wanted = 2 * _FIRST_CIRCLES * points.count // _CIRCLE_NODES
+    wanted = min(wanted, _PIVOT_VALUES // points.measured["width"] + 1)
+    count = wanted if points.count > _CIRCLE_NODES else 1
+    sample = at_most(points.rows, points.count, count, "node").select("vector").toArrow()
+    pivots = ragged.matrix_of(sample["vector"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hosts, _ = _nearest(ragged.matrix_of(batch["vector"]), pivots, _FIRST_CIRCLES)
+            bounds = np.arange(len(hosts) + 1) * hosts.shape[1]
+            yield batch.append_column("hosts", ragged.to_lists(hosts.ravel(), bounds))
+
+    nodes = points.rows.select("node", "vector")
+    placed = nodes.mapInArrow(place, f"{nodes.schema.toDDL()}, hosts array<long>")
+    placed = scratch.store("circles", placed).rows
+    members = placed.select("node", "vector", F.explode("hosts").alias("host"))
+    with_pieces = scratch.splitter(members, "host", F.lit(1), _CIRCLE_NODES)
+    piece = F.pmod(F.xxhash64("node", "host"), "pieces")
+    return with_pieces(members).withColumn("piece", piece).groupBy("host", "piece")
+
+
+def _nearest(vectors: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the places of the ``count`` nearest ``others`` and the squared distances."""
+    count = min(count, len(others))
+    vectors, others = (np.subtract(side, others[0], dtype=float) for side in (vectors, others))
+    squares, doubled, found = np.einsum("ij,ij->i", others, others), -2 * others.T, []
+    at_once = _DISTANCES_AT_ONCE // len(others) + 1
+    for start in range(0, len(vectors), at_once):
+        part = vectors[start : start + at_once]
+        distances = part @ doubled
+        distances += squares
+        places = np.argpartition(distances, count - 1)[:, :count].copy()
+        own = np.einsum("ij,ij->i", part, part)[:, None]
+        found.append((places, np.take_along_axis(distances, places, axis=1) + own))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _nearest_within(circle: pa.Table, degree: int) -> pa.Table:
+    """For each node of a circle, the nearest of the others."""
+    circle = circle.sort_by("node")
+    node, vectors = circle["node"].to_numpy(), ragged.matrix_of(circle["vector"])
+    places, distances = _nearest(vectors, vectors, degree + 1)
+    is_other = node[places] != node[:, None]
+    bounds = ragged.bounds_of(is_other.sum(axis=1))
+    return pa.table(
+        {
+            "node": node,
+            "neighbours": ragged.to_lists(node[places[is_other]], bounds),
+            "distances": ragged.to_lists(distances[is_other], bounds),
+        }
+    )
+
+
 def _outgoing(graph: DataFrame) -> DataFrame:
     """Each ``host`` with each ``node`` that it links to."""
     links = F.inline(F.arrays_zip("neighbours", "distances", "is_new"))

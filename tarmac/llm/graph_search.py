@@ -16,7 +16,8 @@ from tarmac.llm import ragged
 from tarmac.llm.expressions import record
 from tarmac.storage.scratch import Scratch, Stored
 
-NODES_PER_CELL = 4096
+# A query's vector travels to every cell that it visits, so cells grow before they multiply.
+NODES_PER_CELL, MAX_NODES_PER_CELL, PREFERRED_CELLS = 4096, 65_536, 32
 VISITS_PER_TASK = 20_000
 # Besides its own start, a query sets out from one arbitrary node for so many places in its beam.
 BEAM_PER_ENTRY = 16
@@ -33,7 +34,7 @@ def search_graph(
     queries: DataFrame,
     beam: int,
     scratch: Scratch,
-    nodes_per_cell: int = NODES_PER_CELL,
+    nodes_per_cell: int | None = None,
     visits_per_task: int = VISITS_PER_TASK,
 ) -> DataFrame:
     """Each ``query_id`` with the ``nodes`` of its final beam and their ``distances``, in order.
@@ -41,6 +42,9 @@ def search_graph(
     ``queries`` have a ``vector``, and a node to ``start`` from or null. A cell that more than
     ``visits_per_task`` queries visit at once, as for a hub, is copied to several tasks.
     """
+    if nodes_per_cell is None:
+        even_share = graph.count // PREFERRED_CELLS + 1
+        nodes_per_cell = min(max(NODES_PER_CELL, even_share), MAX_NODES_PER_CELL)
     cells, entries = -(-graph.count // nodes_per_cell), -(-beam // BEAM_PER_ENTRY)
 
     @F.arrow_udf("long")
@@ -109,6 +113,12 @@ def _cell(nodes: np.ndarray, cells: int) -> np.ndarray:
     return (ragged.scramble(nodes) % np.uint64(cells)).view(np.int64)
 
 
+def _distinct(nodes: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, whose hash table is much slower than sorting."""
+    nodes = np.sort(nodes)
+    return nodes[ragged.run_bounds(nodes)[:-1]]
+
+
 def _sight(cell: pa.Table, visits: pa.Table, entries: int) -> pa.Table:
     """The visited nodes within each query's reach. A visit that names none gets the first ones."""
     cell = cell.sort_by("node")
@@ -141,9 +151,9 @@ def _advance(query: pa.Table, sighted: pa.Table, beam: int, cells: int) -> pa.Ta
     best = np.argsort(distances, kind="stable")[:beam]
     newcomers = first[best][first[best] >= len(held)] - len(held)
 
-    seen = np.union1d(ragged.from_blobs(query["seen"], np.int64)[0], nodes)
-    onward = pc.list_flatten(sighted["neighbours"].take(newcomers)).unique().to_numpy()
-    onward = onward[~np.isin(onward, seen, assume_unique=True)]
+    seen = _distinct(np.append(ragged.from_blobs(query["seen"], np.int64)[0], nodes))
+    onward = _distinct(pc.list_flatten(sighted["neighbours"].take(newcomers)).to_numpy())
+    onward = onward[seen.take(np.searchsorted(seen, onward), mode="clip") != onward]
     onward = onward[np.argsort(_cell(onward, cells))]
     bounds = ragged.run_bounds(_cell(onward, cells))
     visits = ragged.to_structs(

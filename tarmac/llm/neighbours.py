@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from tarmac.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
+# The beam is tried on the audited queries alone if all are more than so many times as many.
+_TRIAL_RATIO = 5
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,8 @@ class Effort:
 
     Nodes get ``degree`` links, until a round renews less than the share ``tolerance`` of them. The
     answers to ``audited`` queries are compared with brute force, and while their recall is below
-    ``min_recall`` the search is repeated with twice the ``beam``. Beyond ``max_beam`` it fails.
+    ``min_recall`` the search is repeated with a wider ``beam``. Beyond ``max_beam`` it fails. Where
+    the queries are many, the others wait until the audited ones have found a beam that suffices.
     """
 
     degree: int = 20
@@ -74,17 +78,29 @@ def nearest_neighbours(
         scanned = _brute_force(points, audit, count + 1)
         truth = scratch.store("truth", _ranked(scanned, points, count))
         beam = max(effort.beam, BEAM_PER_ENTRY * (count + 1))
+        is_trial = 0 < _TRIAL_RATIO * len(audit) < asked.count
+        audited = asked.rows.where(F.col("query_id").isin(audit["query_id"].to_pylist()))
         while beam <= effort.max_beam:
-            beams = search_graph(graph, asked.rows, beam, scratch)
+            beams = search_graph(graph, audited if is_trial else asked.rows, beam, scratch)
             found = checkpoint(_ranked(beams, points, count))
             recall = _recall(found, truth)
             log.info("recall %.3f with a beam of %d", recall, beam)
-            if recall >= effort.min_recall:
+            if recall < effort.min_recall:
+                beam = _widened(beam, recall, effort)
+            elif is_trial:
+                is_trial = False
+            else:
                 return found
-            beam *= 2
     raise RuntimeError(f"no beam up to {effort.max_beam} reaches a recall of {effort.min_recall}")
 
 
+def _widened(beam: int, recall: float, effort: Effort) -> int:
+    """2 to 8 times the beam. The logarithm of the share missed grows a little slower than it."""
+    wanted, reached = (math.log(1 - min(max(r, 0.01), 0.999)) for r in (effort.min_recall, recall))
+    wider = math.ceil(beam * min(max(1.1 * (wanted / reached) ** 1.5, 2), 8))
+    return min(wider, effort.max_beam) if beam < effort.max_beam else wider
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     def is_finite(value: Column) -> Column:
         return F.coalesce(F.abs(value) < float("inf"), F.lit(False))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.llm import neighbours
 from tarmac.llm.corpus import read_table
 from tarmac.llm.descent import neighbour_graph
 from tarmac.llm.graph_search import search_graph
@@ -91,3 +92,34 @@ def test_recall_on_the_sample_corpus(spark, data_dir):
     hits = found.keys() & truth.keys()
     assert len(found) == len(truth) and len(hits) >= 0.95 * len(truth)
     assert all(found[pair] == pytest.approx(truth[pair], rel=1e-14) for pair in hits)
+
+
+def test_the_descent_needs_one_round_for_vectors_without_clusters(spark, monkeypatch):
+    vectors, stored, store = np.random.default_rng(3).normal(size=(6000, 48)), [], Scratch.store
+
+    def recording(scratch, name, rows, **measures):
+        stored.extend(measures)
+        return store(scratch, name, rows, **measures)
+
+    monkeypatch.setattr(Scratch, "store", recording)
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "node long, vector array<double>")
+    with Scratch(spark) as scratch:
+        points = scratch.store("points", rows, width=F.max(F.size("vector")))
+        graph = neighbour_graph(points, scratch, degree=10, tolerance=0.1)
+        links = dict(graph.rows.select("node", "neighbours").collect())
+    nearest = [np.argsort(np.linalg.norm(vectors - one, axis=1))[1:11] for one in vectors[:100]]
+    assert len(links) == len(vectors) and stored.count("renewed") == 2
+    assert np.mean([np.isin(true, links[node]) for node, true in enumerate(nearest)]) > 0.95
+
+
+def test_many_queries_are_searched_only_with_a_beam_that_has_been_tried(spark, monkeypatch):
+    searched = []
+
+    def recording(graph, queries, *others):
+        searched.append(queries.count())
+        return search_graph(graph, queries, *others)
+
+    monkeypatch.setattr(neighbours, "search_graph", recording)
+    embeddings = spark.createDataFrame([(id_, [id_ + 1.0]) for id_ in range(12)], EMBEDDINGS)
+    assert nearest_neighbours(embeddings, embeddings, effort=Effort(audited=2)).count() == 120
+    assert searched == [2, 12]
