@@ -1,23 +1,33 @@
 """Models in which each circumstance of a flight, such as ``origin=ABC``, adds its own effect.
 
 Effects are shrunk towards 0, so a rare circumstance counts for little, and one that is null or
-was never seen counts for nothing. They are fitted and kept as a table, so there can be any number
-of them. Schedules repeat, so equal examples are merged into weighted ones first.
+was never seen counts for nothing. The examples are partitioned by the feature with the most levels,
+such as the flight number. Its effects are fitted in the tasks and kept as a table, so there can be
+any number of them. Only the effects of the other features are sent to every task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import logging
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.learning.blocks import Block, Terms
 from tarmac.operators.linear_system import solve
+from tarmac.operators.tallies import add_up
+from tarmac.shipping import ship_library
 from tarmac.storage.scratch import Scratch, Stored
 from tarmac.workspace import checkpoint, local_table
 
+log = logging.getLogger(__name__)
+
 # The circumstance that every flight has.
 BASELINE = "baseline="
 
@@ -26,6 +36,11 @@ _SHRINKAGE, _BASELINE_SHRINKAGE = 10.0, 0.1
 # The fit ends with a step that moves no effect by more than this. The next would be far smaller.
 _TOLERANCE = 0.01
 _MAX_STEPS = 500
+_EXAMPLES_PER_BLOCK = 400_000
+# Effects are tightly coupled, so equations that are split over tasks take many more passes.
+_PAIRS_PER_TASK = 8_000_000
+# Up to so many levels, a feature is not worth partitioning by.
+_FEW_LEVELS = 1000
 
 
 @dataclass(frozen=True)
@@ -34,31 +49,32 @@ class Loss:
 
     ``terms`` gives the loss of a score and a label, and its first and second derivative by the
     score. ``start`` is an aggregate of ``label`` and ``weight`` from which the baseline sets out,
-    or None for a model without one. No step moves an effect by more than ``max_step``.
+    or None for a model without one. No step moves a shared effect by more than ``max_step``.
     """
 
-    terms: Callable[[Column, Column], tuple[Column, Column, Column]]
+    terms: Terms
     start: str | None = None
     max_step: float = float("inf")
 
 
-def _logistic(score: Column, label: Column) -> tuple[Column, Column, Column]:
-    chance = probability(score)
-    loss = F.greatest(score, F.lit(0)) + F.log1p(F.exp(-F.abs(score))) - label * score
+def _logistic(score: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, ...]:
+    lesser_odds = np.exp(-np.abs(score))
+    chance = np.where(score > 0, 1, lesser_odds) / (1 + lesser_odds)
+    loss = np.maximum(score, 0) + np.log1p(lesser_odds) - label * score
     return loss, chance - label, chance * (1 - chance)
 
 
 LOGISTIC = Loss(_logistic, "ln((sum(label * weight) + 1) / (sum((1 - label) * weight) + 1))", 2.0)
-SQUARED = Loss(lambda score, label: (F.pow(score - label, 2) / 2, score - label, F.lit(1.0)))
+SQUARED = Loss(lambda score, label: ((score - label) ** 2 / 2, score - label, np.ones_like(score)))
 
 
 def huber(typical: float) -> Loss:
     """The squared error up to ``typical``, beyond which an error pulls no harder."""
 
-    def terms(score: Column, label: Column) -> tuple[Column, Column, Column]:
+    def terms(score: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, ...]:
         error = score - label
-        pull = F.greatest(F.lit(-typical), F.least(error, F.lit(typical)))
-        return pull * (error - pull / 2), pull, (pull == error).cast("double")
+        pull = np.clip(error, -typical, typical)
+        return pull * (error - pull / 2), pull, (pull == error).astype(float)
 
     return Loss(terms, "sum(0)", 2 * typical)
 
@@ -84,45 +100,36 @@ def fit_effects(
     """Each ``circumstance`` that occurs in ``rows``, and its ``effects`` on each of the ``labels``.
 
     They minimise the total ``loss`` plus half the ``penalty`` times their squares. Each step of
-    Newton's method is one pass over the examples, which sums the curvature for each two
+    Newton's method is one pass over the examples, which sums the curvature for each two shared
     circumstances that occur together. A fit that does not converge raises an error.
     """
-    with Scratch(rows.sparkSession) as scratch:
-        examples = _examples(rows, features, labels, loss, F.lit(1) if weight is None else weight)
-        examples = scratch.store("examples", examples).rows
-        effect, step, ridge = F.col("effect"), F.col("step"), F.col("ridge")
-
-        def store(effects: DataFrame) -> Stored:
-            return scratch.store("effects", effects, penalty=F.sum(ridge * effect * effect) / 2)
-
-        effects, lowest = store(_first_effects(examples, loss, penalty)), float("inf")
-        if not effects.count:
-            neutral = [(BASELINE, [0.0] * len(labels))] if loss.start else []
-            return local_table(scratch.spark, neutral, "circumstance string, effects array<double>")
-        for _ in range(_MAX_STEPS):
-            sums = _derivatives(examples, len(features) + bool(loss.start), effects, loss)
-            sums = scratch.store("derivatives", sums, loss=F.sum("loss"))
-            total = sums.measured["loss"] + effects.measured["penalty"]
-            if total > lowest * (1 + 1e-12):
-                halved = {"effect": effect - step / 2, "step": step / 2}
-                effects = store(effects.rows.withColumns(halved))
-                continue
-
-            lowest = total
-            slopes = effects.rows.join(sums.rows.where("id = other").select("id", "slope"), "id")
-            equations = slopes.withColumn("target", -F.col("slope") - ridge * effect)
-            solved = solve(sums, equations, penalty * _TOLERANCE / 10, scratch)
-            largest = solved.agg(F.max(F.abs("solution"))).first()[0]
-            taken = F.col("solution") / max(1.0, largest / loss.max_step)
-            moved = {"effect": effect + taken, "step": taken}
-            effects = store(effects.rows.join(solved, "id").withColumns(moved).drop("solution"))
-            if largest <= _TOLERANCE:
-                break
-        else:
-            raise RuntimeError(f"the effects did not converge in {_MAX_STEPS} steps")
-
-        by_label = F.sort_array(F.collect_list(F.struct("outcome", "effect")))["effect"]
-        return checkpoint(effects.rows.groupBy("circumstance").agg(by_label.alias("effects")))
+    spark, schema = rows.sparkSession, "circumstance string, effects array<double>"
+    ship_library(spark)
+    with Scratch(spark) as scratch:
+        texts = [F.lit(BASELINE)] * bool(loss.start)
+        texts += [circumstance(name, value) for name, value in features.items()]
+        texts = {f"feature_{at}": text for at, text in enumerate(texts)}
+        examples = rows.select(
+            *(text.alias(name) for name, text in texts.items()),
+            *(label.cast("double").alias(f"label_{at}") for at, label in enumerate(labels)),
+            (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
+        )
+        examples = scratch.store("examples", examples)
+        if not examples.count:
+            return local_table(spark, [(BASELINE, [0.0] * len(labels))] * bool(loss.start), schema)
+
+        widest, shared, owned = _levels(examples.rows, list(texts), scratch)
+        blocks = scratch.store("blocks", _blocks(examples, list(texts), widest, shared)).rows
+        effects, ridge = np.zeros((len(labels), len(shared))), np.full(len(shared), float(penalty))
+        if loss.start:
+            ridge[shared.index(BASELINE)] = _BASELINE_SHRINKAGE
+            for at in range(len(labels)):
+                labelled = examples.rows.withColumnRenamed(f"label_{at}", "label")
+                effects[at, shared.index(BASELINE)] = labelled.selectExpr(loss.start).first()[0]
+        if shared:
+            effects = _descend(blocks, effects, ridge, loss, penalty, scratch)
+        own = owned.join(_own_effects(blocks, effects, loss, penalty), "id").drop("id")
+        return checkpoint(own.union(local_table(spark, zip(shared, effects.T.tolist()), schema)))
 
 
 class AdditiveModel:
@@ -151,64 +158,138 @@ class AdditiveModel:
         ]
 
 
-def _examples(
-    rows: DataFrame,
-    features: Mapping[str, Column],
-    labels: Sequence[Column],
-    loss: Loss,
-    weight: Column,
-) -> DataFrame:
-    """A ``weight``, a ``label`` and the ``circumstances`` for each numbered ``outcome``."""
-    values = [value.alias(name) for name, value in features.items()]
-    alike = rows.groupBy(*values, F.array(*labels).cast("array<double>").alias("labels"))
-    texts = [circumstance(name, F.col(name)) for name in features]
-    return alike.agg(F.sum(weight).alias("weight")).select(
-        "weight",
-        F.posexplode("labels").alias("outcome", "label"),
-        F.array(*[F.lit(BASELINE)] * bool(loss.start), *texts).alias("circumstances"),
-    )
+def _levels(
+    examples: DataFrame, features: list[str], scratch: Scratch
+) -> tuple[str, list[str], DataFrame]:
+    """The feature with the most levels, the shared circumstances, and those that a block owns.
 
+    A level with too many examples for a block is shared, whatever its feature.
+    """
+    each = examples.select(F.posexplode(F.array(*features)).alias("feature", "circumstance"))
+    levels = scratch.store("levels", each.dropna().groupBy("feature", "circumstance").count()).rows
+    counts = dict(levels.groupBy("feature").count().collect())
+    widest = max(range(len(features)), key=lambda at: counts.get(at, 0))
+    limit = _EXAMPLES_PER_BLOCK // 10 if counts.get(widest, 0) > _FEW_LEVELS else 0
+    is_owned = (F.col("feature") == widest) & (F.col("count") <= limit)
+    shared = levels.where(~is_owned).toArrow()["circumstance"].to_pylist()
+    owned = levels.where(is_owned).select(F.xxhash64("circumstance").alias("id"), "circumstance")
+    return features[widest], sorted(shared), owned
+
+
+def _blocks(examples: Stored, features: list[str], widest: str, shared: list[str]) -> DataFrame:
+    """The examples as one packed `Block` per row. Those that no block owns are spread evenly."""
+    spark = examples.rows.sparkSession
+    labels = [name for name in examples.rows.columns if name.startswith("label_")]
+    known = spark.createDataFrame(pa.table({"text": pa.array(shared, pa.string())}))
+    ids = dict(known.select("text", F.xxhash64("text")).collect())
+    ids = pa.array([ids[text] for text in shared], pa.int64())
+
+    def pack(rows: pa.Table) -> pa.Table:
+        def places(name: str, among: pa.Array) -> np.ndarray:
+            return pc.index_in(rows[name], among).fill_null(len(among)).to_numpy()
+
+        own_ids = rows["own"].drop_null().unique()
+        block = Block(
+            np.array([places(name, ids) for name in features]).astype(np.min_scalar_type(len(ids))),
+            places("own", own_ids).astype(np.int64),
+            own_ids.to_numpy(),
+            np.array([rows[name].to_numpy() for name in labels]),
+            rows["weight"].to_numpy(),
+        )
+        return pa.table({"content": [block.packed()]})
+
+    def id_of(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.xxhash64(name))
 
-def _first_effects(examples: DataFrame, loss: Loss, penalty: float) -> DataFrame:
-    is_baseline = F.col("circumstance") == BASELINE
-    start = F.when(is_baseline, F.expr(loss.start or "0")).otherwise(0.0)
+    needed = examples.count / _EXAMPLES_PER_BLOCK
+    count = math.ceil(max(needed, min(10 * needed, spark.sparkContext.defaultParallelism)))
+    own = F.when(F.col("text").isNull(), id_of(widest))
+    block = F.pmod(F.coalesce(own, "anywhere"), F.lit(count)).cast("int").alias("block")
+    hashed = [id_of(name).alias(name) for name in features]
     return (
-        examples.withColumn("circumstance", F.explode(F.array_compact("circumstances")))
-        .groupBy("outcome", "circumstance")
-        .agg(start.alias("effect"), F.lit(0.0).alias("step"))
-        .withColumn("id", F.xxhash64("outcome", "circumstance"))
-        .withColumn("ridge", F.when(is_baseline, _BASELINE_SHRINKAGE).otherwise(float(penalty)))
+        examples.rows.withColumn("anywhere", F.xxhash64("_metadata.row_index", *features))
+        .join(F.broadcast(known), F.col(widest) == F.col("text"), "left")
+        .select(block, own.alias("own"), *hashed, *labels, "weight")
+        .repartitionById(count, "block")
+        .groupBy("block")
+        .applyInArrow(pack, "content binary")
     )
 
 
-def _derivatives(examples: DataFrame, width: int, effects: Stored, loss: Loss) -> DataFrame:
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return (Block.unpacked(content.as_py()) for batch in batches for content in batch["content"])
+
+
+def _descend(
+    blocks: DataFrame,
+    effects: np.ndarray,
+    ridge: np.ndarray,
+    loss: Loss,
+    penalty: float,
+    scratch: Scratch,
+) -> np.ndarray:
+    """The best shared effects, one row per label. A step that raises the loss is halved."""
+    lowest, step = float("inf"), np.zeros_like(effects)
+    for _ in range(_MAX_STEPS):
+        sums = _derivatives(blocks, effects, loss, penalty)
+        sums = scratch.store("derivatives", sums, loss=F.sum("loss"))
+        total = sums.measured["loss"] + np.sum(ridge * effects**2) / 2
+        log.info("loss %.3f with %d pairs of effects", total, sums.count)
+        if total > lowest * (1 + 1e-12):
+            effects, step = effects - step / 2, step / 2
+            continue
+
+        lowest = total
+        ridges, pulls = np.tile(ridge, len(effects)), (ridge * effects).ravel()
+        unknowns = pa.table({"id": np.arange(effects.size), "ridge": ridges, "pull": pulls})
+        slopes = sums.rows.where("id = other").select("id", "slope")
+        equations = slopes.join(scratch.spark.createDataFrame(unknowns), "id")
+        equations = equations.withColumn("target", -F.col("slope") - F.col("pull"))
+        solved = solve(sums, equations, penalty * _TOLERANCE / 10, scratch, _PAIRS_PER_TASK)
+        solution = solved.toArrow().sort_by("id")["solution"].to_numpy().reshape(effects.shape)
+        largest = np.abs(solution).max()
+        step = solution / max(1.0, largest / loss.max_step)
+        effects = effects + step
+        if largest <= _TOLERANCE:
+            return effects
+    raise RuntimeError(f"the effects did not converge in {_MAX_STEPS} steps")
+
+
+def _derivatives(blocks: DataFrame, effects: np.ndarray, loss: Loss, penalty: float) -> DataFrame:
     """For two effects ``id`` and ``other``, their curvature ``value``; for one, also its ``slope``.
 
-    The column ``loss`` adds up to that of all examples.
+    The column ``loss`` adds up to that of all examples, plus the penalty of the owned effects.
     """
-    texts = [F.col("circumstances")[at] for at in range(width)]
-    ids = {
-        f"id_{at}": F.when(text.isNotNull(), F.xxhash64("outcome", text))
-        for at, text in enumerate(texts)
-    }
-    scored = examples.withColumns({**ids, "score": F.lit(0.0)})
-    for name in ids:
-        joined = scored.join(effects.lookup(F.col("id").alias(name), "effect"), name, "left")
-        scored = joined.withColumn("score", F.col("score") + F.zeroifnull("effect")).drop("effect")
-
-    terms = zip(("loss", "slope", "value"), loss.terms(F.col("score"), F.col("label")))
-    scored = scored.withColumns({name: F.col("weight") * term for name, term in terms})
-    pairs = list(combinations_with_replacement(ids, 2))
-    each_pair = F.stack(F.lit(len(pairs)), *(name for pair in pairs for name in pair))
-    counts_loss = (F.col("id") == F.col("first")) & (F.col("other") == F.col("first"))
-    return (
-        scored.withColumn("first", F.coalesce(*ids))
-        .select("loss", "slope", "value", "first", each_pair.alias("id", "other"))
-        .dropna(subset=["id", "other"])
-        .groupBy("id", "other")
-        .agg(
-            F.sum("value").alias("value"),
-            F.sum("slope").alias("slope"),
-            F.sum(F.when(counts_loss, F.col("loss"))).alias("loss"),
-        )
-    )
+    count = effects.shape[1]
+
+    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _unpacked(batches):
+            for outcome, shared in enumerate(effects):
+                own, (losses, slopes, values) = block.fit_own(shared, outcome, loss.terms, penalty)
+                keys, sums = block.curvature(values, count, penalty)
+                slope = sum(np.bincount(places, slopes, count + 1) for places in block.shared)
+                total = losses.sum() + penalty * (own @ own) / 2
+                yield pa.record_batch(
+                    {
+                        "id": outcome * count + np.append(np.arange(count), keys // count),
+                        "other": outcome * count + np.append(np.arange(count), keys % count),
+                        "value": np.append(np.zeros(count), sums),
+                        "slope": np.append(slope[:-1], np.zeros(len(keys))),
+                        "loss": np.append(total, np.zeros(count + len(keys) - 1)),
+                    }
+                )
+
+    sums = blocks.mapInArrow(derive, "id long, other long, value double, slope double, loss double")
+    return add_up(sums.groupBy("id", "other"), "value", "slope", "loss")
+
+
+def _own_effects(blocks: DataFrame, effects: np.ndarray, loss: Loss, penalty: float) -> DataFrame:
+    """The ``id`` of each owned circumstance, with the ``effects`` that go with the shared ones."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _unpacked(batches):
+            own = [block.fit_own(row, at, loss.terms, penalty)[0] for at, row in enumerate(effects)]
+            by_id = pa.array(np.transpose(own).tolist(), pa.list_(pa.float64()))
+            yield pa.record_batch({"id": block.own_ids, "effects": by_id})
+
+    return blocks.mapInArrow(fit, "id long, effects array<double>")

@@ -3,23 +3,17 @@
 from __future__ import annotations
 
 import ctypes
-import io
 import platform
-import weakref
-import zipfile
 from collections.abc import Callable, Hashable, Iterator
-from importlib.resources import files
 from typing import Any, TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.ragged import even_slices
-from tarmac.storage.folders import Location
-from tarmac.workspace import run_folder
+from tarmac.shipping import ship_library
 
 BATCH_BYTES = 4 * 2**20
 
@@ -27,25 +21,6 @@ Built = TypeVar("Built")
 
 _ROW_BYTES = 64
 _warm: dict[Hashable, Any] = {}
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send Tarmac's modules to the executors, so that it need not be installed on them."""
-    if spark.sparkContext in _supplied:
-        return
-    content, folders = io.BytesIO(), [("tarmac", files("tarmac"))]
-    with zipfile.ZipFile(content, "w") as archive:
-        for path, folder in folders:
-            for entry in folder.iterdir():
-                if entry.is_dir():
-                    folders.append((f"{path}/{entry.name}", entry))
-                elif entry.name.endswith(".py"):
-                    archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
-    library = Location(spark, f"{run_folder(spark, 'tarmac')}.zip")
-    library.write(content.getvalue())
-    spark.sparkContext.addPyFile(library.qualified_uri())
-    _supplied.add(spark.sparkContext)
 
 
 def readable(text: Column | str) -> Column:

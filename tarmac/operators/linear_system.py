@@ -45,10 +45,17 @@ def solve(
         row, column = (np.searchsorted(ids, cells[end].to_numpy()) for end in ("row", "column"))
         value = cells["value"].to_numpy()
         diagonal = ridge + np.bincount(row, value * (row == column), len(ids))
+        # With its ridge as one more entry no row is empty, and sorted rows are summed in runs.
+        each = np.arange(len(ids))
+        order = np.argsort(np.append(row, each))
+        starts = np.append(0, np.cumsum(np.bincount(row, minlength=len(ids)) + 1)[:-1])
+        column, value = np.append(column, each)[order], np.append(value, ridge)[order]
+        products = np.empty_like(value)
         guess, way = np.zeros(len(ids)), rest / diagonal
         left = at_first = rest @ way
         while left > 1e-18 * at_first:
-            image = ridge * way + np.bincount(row, value * way[column], len(ids))
+            way.take(column, out=products, mode="clip")
+            image = np.add.reduceat(np.multiply(products, value, out=products), starts)
             length = left / (way @ image)
             guess, rest = guess + length * way, rest - length * image
             left, before = rest @ (rest / diagonal), left

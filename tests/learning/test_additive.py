@@ -61,3 +61,32 @@ def test_a_fit_that_is_cut_short_is_an_error(spark, examples, monkeypatch):
     rows = frame(spark, examples.to_dict("records"), "a string, late double")
     with pytest.raises(RuntimeError, match="did not converge"):
         fit_effects(rows, {"a": F.col("a")}, [F.col("late")], LOGISTIC)
+
+
+@pytest.mark.parametrize(
+    ("label", "loss", "slope"),
+    [
+        ("late", LOGISTIC, lambda score, label: 1 / (1 + np.exp(-score)) - label),
+        ("lost", huber(45), lambda score, label: np.clip(score - label, -45, 45)),
+    ],
+)
+def test_many_levels_reach_the_optimum_without_entering_the_equations(
+    spark, examples, monkeypatch, label, loss, slope
+):
+    sizes = []
+
+    def recording(matrix, *others):
+        sizes.append(matrix.count)
+        return solve(matrix, *others)
+
+    monkeypatch.setattr(additive, "solve", recording)
+    monkeypatch.setattr(additive, "_EXAMPLES_PER_BLOCK", 1000, raising=False)
+    table = examples.assign(c=[f"n{at % 1200}" for at in range(2600)] + ["busy", None] * 200)
+    rows = frame(spark, table.to_dict("records"), f"a string, b string, c string, {label} double")
+    fitted = fit_effects(rows, {name: F.col(name) for name in "abc"}, [F.col(label)], loss)
+    effects = pd.Series({name: effect for name, (effect,) in fitted.collect()})
+    design = pd.get_dummies(table[["a", "b", "c"]], prefix_sep="=", dtype=float)
+    design[BASELINE] = 1.0
+    ridge = np.where(effects.index == BASELINE, 0.1, 10)
+    gradient = design.T @ slope(design @ effects, table[label]) + ridge * effects
+    assert gradient.abs().max() < 0.01 and max(sizes) <= 36
