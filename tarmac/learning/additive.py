@@ -138,14 +138,21 @@ class AdditiveModel:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         table = spark.read.parquet(folder)
         own = F.max(F.when(F.col("circumstance") == BASELINE, F.col("effects")))
-        count, self.baseline = table.agg(F.count("*"), own).first()
-        self._table = Stored(table, count)
+        feature = F.substring_index("circumstance", "=", 1)
+        found = table.groupBy(feature).agg(F.count("*"), own).collect()
+        self.baseline = next(baseline for _, _, baseline in found if baseline is not None)
+        self._table, self._counts = table, {name: count for name, count, _ in found}
 
     def with_effects(self, rows: DataFrame, features: Iterable[str]) -> DataFrame:
-        """Add an array ``<feature>_effect`` for each of these columns of circumstances."""
-        known = self._table.lookup(F.xxhash64("circumstance").alias("_id"), "effects")
+        """Add an array ``<feature>_effect`` for each feature's column of circumstances.
+
+        Each is looked up among its own effects, so only one with very many shuffles the rows.
+        """
         effects = F.coalesce("effects", F.lit([0.0] * len(self.baseline)))
         for name in features:
+            levels = self._table.where(F.col("circumstance").startswith(f"{name}="))
+            levels = Stored(levels, self._counts.get(name, 0))
+            known = levels.lookup(F.xxhash64("circumstance").alias("_id"), "effects")
             joined = rows.withColumn("_id", F.xxhash64(name)).join(known, "_id", "left")
             rows = joined.withColumn(f"{name}_effect", effects).drop("_id", "effects")
         return rows

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.learning import additive
-from tarmac.learning.additive import BASELINE, LOGISTIC, fit_effects, huber
+from tarmac.learning.additive import BASELINE, LOGISTIC, AdditiveModel, fit_effects, huber
 from tarmac.operators.linear_system import solve
+from tarmac.operators.lookup import BROADCAST_LIMIT_SETTING
 from tarmac.storage.scratch import Scratch
+from tarmac.workspace import local_table
+from tests.support.compare import final_plan
 from tests.support.rows import frame
 
 
@@ -90,3 +93,17 @@ def test_many_levels_reach_the_optimum_without_entering_the_equations(
     ridge = np.where(effects.index == BASELINE, 0.1, 10)
     gradient = design.T @ slope(design @ effects, table[label]) + ridge * effects
     assert gradient.abs().max() < 0.01 and max(sizes) <= 36
+
+
+def test_only_the_feature_with_many_levels_shuffles_the_scored_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "1000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    effects = [(BASELINE, [1.0]), ("a=x", [2.0]), *((f"b={at}", [at / 2]) for at in range(100))]
+    table = local_table(session, effects, "circumstance string, effects array<double>")
+    table.write.parquet(str(tmp_path / "model"))
+    model = AdditiveModel(session, str(tmp_path / "model"))
+    rows = frame(session, [("a=x", "b=8"), ("a=y", None)], "a string, b string")
+    scores = model.with_effects(rows, "ab").select(model.scores("ab"))
+    assert final_plan(scores).count("SortMergeJoin") == 1
+    assert sorted(scores.collect()) == [(1.0,), (7.0,)]
