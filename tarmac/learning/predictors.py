@@ -22,37 +22,42 @@ from tarmac.learning.additive import (
     huber,
     probability,
 )
-from tarmac.model.flights import DELAY_REASONS, ROUTE, arrival_delay, cancelled, planned_hour
+from tarmac.model.flights import (
+    DELAY_REASONS,
+    KEY_FIELDS,
+    ROUTE,
+    arrival_delay,
+    cancelled,
+    planned_hour,
+)
 from tarmac.model.views import flights_in
 from tarmac.operators.projection import select_once
 from tarmac.workspace import run_folder
 
 DEFAULT_CUTOFF = date(2016, 10, 1)
 
-_OUTCOMES = (
-    "delay_time",
-    "is_delayed",
-    "is_cancelled",
-    "main_delay_reason",
-    "crs_elapsed_time",
-    "actual_elapsed_time",
-)
+_BOOKING = (*KEY_FIELDS, *ROUTE)
 
 
 class Predictor(ABC):
     """A model that is kept in ``model_folder``, which must not exist before training."""
 
+    # The fact columns that the model needs besides those of the booking.
+    OUTCOMES: tuple[str, ...]
+
     def __init__(self, model_folder: str) -> None:
         self.model_folder = model_folder
 
     def train(self, flights: DataFrame) -> None:
         """Learn from the flights whose outcome is known, and save the model."""
-        self._fit(flights.where(self.has_outcome())).write.parquet(self.model_folder)
+        typed = select_once(flights, *_BOOKING, *self.OUTCOMES)
+        self._fit(typed.where(self.has_outcome())).write.parquet(self.model_folder)
 
     def predict(self, flights: DataFrame) -> DataFrame:
         """The saved model's prediction for every flight, beside its key, route and outcome."""
         model, texts = AdditiveModel(flights.sparkSession, self.model_folder), self.circumstances()
-        scored = model.with_effects(select_once(flights, "pk", *ROUTE, *_OUTCOMES, **texts), texts)
+        described = select_once(flights, "pk", *ROUTE, *self.OUTCOMES, **texts)
+        scored = model.with_effects(described, texts)
         return scored.select("pk", *ROUTE, *self._results(*model.scores(texts)))
 
     def circumstances(self) -> dict[str, Column]:
@@ -62,7 +67,8 @@ class Predictor(ABC):
     def back_test(self, flights: DataFrame, cutoff: date) -> DataFrame:
         """Train on the flights before ``cutoff``, and predict the later ones with an outcome."""
         self.train(flights.where(F.col("dt") < cutoff))
-        return self.predict(flights.where((F.col("dt") >= cutoff) & self.has_outcome()))
+        later = select_once(flights.where(F.col("dt") >= cutoff), "pk", *_BOOKING, *self.OUTCOMES)
+        return self.predict(later.where(self.has_outcome()))
 
     def features(self) -> dict[str, Column]:
         """What the model may see of a flight; here, what is known when it is booked."""
@@ -89,6 +95,8 @@ class Predictor(ABC):
 class DepartureDelay(Predictor):
     """The ``probability`` that a flight, if it operates, leaves late."""
 
+    OUTCOMES = ("is_cancelled", "delay_time", "is_delayed")
+
     def features(self) -> dict[str, Column]:
         """The booking details, and the flight number: some services are habitually late."""
         return {**super().features(), "flight": _flight_designator()}
@@ -107,6 +115,8 @@ class DepartureDelay(Predictor):
 class Cancellation(Predictor):
     """The ``probability`` that a flight is cancelled. The classes keep their natural shares."""
 
+    OUTCOMES = ("is_cancelled",)
+
     def has_outcome(self) -> Column:
         """Whether the flight says if it was cancelled."""
         return F.col("is_cancelled").isNotNull()
@@ -124,6 +134,8 @@ class ArrivalDelay(Predictor):
     The model learns the minutes gained or lost on the way, and adds them to the departure delay.
     """
 
+    OUTCOMES = ("is_cancelled", "delay_time", "crs_elapsed_time", "actual_elapsed_time")
+
     # Larger gains and losses are one-off events, so beyond this an error pulls no harder.
     TYPICAL_MINUTES = 45
 
@@ -155,6 +167,8 @@ class ArrivalDelay(Predictor):
 class DelayReason(Predictor):
     """For a delayed flight, the probability ``p_<reason>`` of each main reason."""
 
+    OUTCOMES = ("delay_time", "is_delayed", "main_delay_reason")
+
     def features(self) -> dict[str, Column]:
         """The booking details, and the size of the delay in steps of about 40%."""
         return {**super().features(), "delay_step": F.floor(2 * F.log2("delay_time"))}
