@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import wall_clock
@@ -141,7 +142,11 @@ def cheapest_ways(
     first = onward.table.where(leg["dt"] == F.col("travel_date")).join(asked, onward.on, "semi")
     seeds = boarding(first.withColumns(at_home), F.lit(0), changes=0)
     trip, order = ["prices", "travel_date", *ROUTE], ["cost", "changes"]
-    ways = best_labels(seeds, [*trip, "arrival"], order, onward, change_planes)
+    departures = checkpoint(
+        onward.table.select(*onward.on, leg["departure"].alias("minute")).distinct()
+    )
+    meet = partial(_best_to_board, onward=onward, departures=departures)
+    ways = best_labels(seeds, [*trip, "arrival"], order, onward, change_planes, meet)
     return keep_first(ways, trip, [*order, "arrival"]).select(
         *ROUTE,
         "travel_date",
@@ -151,6 +156,34 @@ def cheapest_ways(
     )
 
 
+def _best_to_board(ways: DataFrame, onward: Lookup, departures: DataFrame) -> DataFrame:
+    """Each ``onward`` leg with each trip's cheapest way to board it, if that way is ``_fresh``.
+
+    Waiting costs all ways the same, so among those that land in time the least cost less arrival
+    wins. A running minimum over an airport's minutes finds it without pairing ways and legs.
+    """
+    stop = ["prices", "travel_date", *ROUTE]
+    details = [name for name in ways.columns if name not in stop]
+    ties = ["changes", "departure", *(F.concat(name, F.lit(">")) for name in ("path", "flights"))]
+    rank = F.struct(F.col("cost") - F.col("arrival"), *ties)
+    ready = ways.select(
+        *stop,
+        (F.col("arrival") + MIN_LAYOVER).alias("minute"),
+        F.struct(rank.alias("rank"), F.struct(*details).alias("way")).alias("landed"),
+    )
+    calls = ways.where("_fresh").select(*stop).distinct().join(departures, onward.on)
+    best = F.min("landed").over(Window.partitionBy(*stop).orderBy("minute"))
+    boarding = (
+        ready.unionByName(calls, allowMissingColumns=True)
+        .withColumn("best", best)
+        .where(F.col("landed").isNull() & F.col("best.way._fresh"))
+        .select(*stop, "minute", "best.way.*")
+    )
+    legs = onward.table.withColumn("minute", F.col("leg.departure"))
+    legs = F.broadcast(legs) if onward.is_small else legs
+    return boarding.join(legs, [*onward.on, "minute"]).drop("minute", "_fresh")
+
+
 def recommend_itineraries(
     flights: DataFrame,
     airlines: DataFrame,

@@ -19,12 +19,15 @@ def best_labels(
     label: Sequence[str],
     edges: Lookup,
     extend: Callable[[DataFrame], DataFrame],
+    meet: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The least ``label`` that each key can get from ``seeds`` along any number of ``edges``.
 
     ``extend`` takes rows like the seeds, each joined to an edge, and returns what they offer at
     its far end. Each pass extends only the labels that the pass before improved, and ends in a
-    checkpoint. Of those labels and the edges, the smaller side is looked up from the larger.
+    checkpoint. Of those labels and the edges, the smaller side is looked up from the larger. Where
+    a node has many of both, ``meet`` replaces that join: it gets all labels, of which the improved
+    are ``_fresh``, and returns just the pairs of a label and an edge that are worth extending.
 
     There is no limit on the number of passes: the search ends when nothing improves, so no cycle
     may lower a label for ever.
@@ -38,7 +41,11 @@ def best_labels(
             best, measured = checkpoint_and_measure(best, size=fresh_bytes)
         if not measured["size"]:
             return best.drop("_fresh")
-        improved = Lookup(best.where("_fresh").drop("_fresh"), edges.on, measured["size"])
-        smaller, larger = sorted([edges, improved], key=lambda side: side.size)
-        extended = extend(smaller.join(larger.table, "inner")).withColumn("_fresh", F.lit(True))
+        if meet:
+            joined = meet(best)
+        else:
+            improved = Lookup(best.where("_fresh").drop("_fresh"), edges.on, measured["size"])
+            smaller, larger = sorted([edges, improved], key=lambda side: side.size)
+            joined = smaller.join(larger.table, "inner")
+        extended = extend(joined).withColumn("_fresh", F.lit(True))
         offers = best.withColumn("_fresh", F.lit(False)).unionByName(extended)

@@ -13,6 +13,8 @@ from tarmac.network.itineraries import (
     itinerary_recommendations,
     recommend_itineraries,
 )
+from tarmac.operators import paths
+from tarmac.operators.dedup import keep_first
 from tests.support.compare import rows_of
 from tests.support.rows import airline, airport, facts, flight, frame, raw
 
@@ -96,3 +98,21 @@ def test_an_archive_is_searched_from_three_airports(spark, sample_archive):
     found = itinerary_recommendations(spark, sample_archive).collect()
     assert len({(row.origin_airport, row.travel_date) for row in found}) == 3
     assert all(0 < row.smooth_chance < 1 and row.cost > row.travel_minutes for row in found)
+
+
+def test_a_hub_does_not_pair_every_arrival_with_every_departure(spark, monkeypatch):
+    day, offers = date(1970, 1, 1), []
+
+    def recording(rows, *others):
+        offers.append(rows.count())
+        return keep_first(rows, *others)
+
+    monkeypatch.setattr(paths, "keep_first", recording)
+    rows = [
+        (*route, day, start + at, start + at + 60, 60, 0.0, 0.0, "AA", start + at)
+        for route, start in (("AH", 0), ("HB", 500))
+        for at in range(50)
+    ]
+    ways = cheapest_ways(frame(spark, rows, LEG_SCHEMA), [Request("A", day)], TRAVELLERS[:1], 1)
+    assert {way.flights for way in ways.collect()} == {"AA 0", "AA 49>AA 500"}
+    assert max(offers) == len(rows)
