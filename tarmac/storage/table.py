@@ -99,10 +99,10 @@ class Table:
         self.finish_interrupted_rewrite()
         self._write(self.cluster(rows) if shuffle else rows, "overwrite", "static")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files."""
+    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Add ``rows`` as new files. Rows that already lie by partition need no ``shuffle``."""
         self.finish_interrupted_rewrite()
-        self._write(self.cluster(rows), "append", "static")
+        self._write(self.cluster(rows) if shuffle else rows, "append", "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions into which ``rows`` fall and leave all other files alone."""

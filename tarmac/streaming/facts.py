@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.model.flights import FACT_SCHEMA, delivered_text, to_facts
+from tarmac.model.flights import FACT_SCHEMA, delivered_text, to_facts, with_key
+from tarmac.operators.gather import gather_by_day
+from tarmac.sources.schemas import FLIGHT_COLUMNS
 from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
 from tarmac.streaming.runner import Runner
@@ -31,11 +33,19 @@ def append_unseen(table: Table, delivered: DataFrame) -> None:
     """Append the distinct delivered rows that ``table`` lacks.
 
     The table itself is the memory. Equal rows have the same day, so only the digests of the days
-    at hand are read, and a micro-batch that runs again finds its own rows already there.
+    at hand are read, and a micro-batch that runs again finds its own rows already there. The
+    rows are shuffled once, as text, which is shorter than a fact row with its digest.
     """
-    digest = F.unhex(F.sha2(F.to_json(delivered_text()), 256))
-    flights = to_facts(delivered.withColumn("digest", digest))
-    seen = table.read(table.partitions_of(flights)).select("digest", F.lit(True).alias("seen"))
-    # Spark would move an anti join before the deduplication, and send all copies to one task.
-    candidates = flights.select(*table.columns).distinct().join(seen, "digest", "left")
-    table.append(candidates.where(F.col("seen").isNull()))
+    key = F.hash("pk").alias("key")
+    texts = with_key(delivered.select(*FLIGHT_COLUMNS)).select(*FLIGHT_COLUMNS, "dt", key)
+    seen = table.read(table.partitions_of(texts)).select("dt", key, F.col("digest").alias("seen"))
+    together = texts.unionByName(seen, allowMissingColumns=True)
+    digest = F.coalesce("seen", F.unhex(F.sha2(F.to_json(delivered_text()), 256)))
+    stored_first = Window.partitionBy("dt", "piece", "digest").orderBy(F.col("seen").isNull())
+    unseen = (
+        gather_by_day(together, "key", lambda copies: copies.distinct())
+        .withColumn("digest", digest)
+        .withColumn("copy", F.row_number().over(stored_first))
+        .where((F.col("copy") == 1) & F.col("seen").isNull())
+    )
+    table.append(to_facts(unseen.select(*FLIGHT_COLUMNS, "digest")), shuffle=False)
