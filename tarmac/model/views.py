@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.model.airlines import airline_dimension
 from tarmac.model.airports import airport_dimension
 from tarmac.model.flights import to_facts
+from tarmac.session import sized_for
 from tarmac.sources.archive import read_raw
 
 
+def sized_for_flights(spark: SparkSession, archive: str) -> SparkSession:
+    """The session for a job that groups or sorts the archive's single flights; see `sized_for`."""
+    return sized_for(spark, read_raw(spark, archive, "raw_flights").count())
+
+
 def flights_in(spark: SparkSession, archive: str) -> DataFrame:
     """The flights delivered so far, as unchecked fact rows with their ``batch_date``."""
     return to_facts(read_raw(spark, archive, "raw_flights"))

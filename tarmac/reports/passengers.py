@@ -14,7 +14,7 @@ from tarmac.model.flights import (
     planned_arrival,
     planned_departure,
 )
-from tarmac.model.views import flights_in
+from tarmac.model.views import flights_in, sized_for_flights
 from tarmac.operators.lookup import Lookup
 from tarmac.operators.pair_counts import count_pairs
 from tarmac.operators.projection import select_once
@@ -77,7 +77,7 @@ def connection_reliability(spark: SparkSession, archive: str) -> DataFrame:
 
     Runs `connection_outcomes` on an archive.
     """
-    return connection_outcomes(flights_in(spark, archive))
+    return connection_outcomes(flights_in(sized_for_flights(spark, archive), archive))
 
 
 def replacement_flights(flights: DataFrame, max_wait: int = 2880) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -12,6 +13,7 @@ _SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "1m"}
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 _MANY_FILES = {"spark.sql.files.openCostInBytes": "64k"}
 _MIN_LISTING_TASKS = 16
+_ROWS_PER_TASK = 500_000
 
 # Results never depend on these settings; the library runs in any session.
 DEFAULT_SETTINGS = {
@@ -64,6 +66,28 @@ def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
     return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def sized_for(spark: SparkSession, rows: int) -> SparkSession:
+    """A session like ``spark`` in which the tasks over so many ``rows`` stay of bounded size.
+
+    Spark sizes tasks by compressed bytes, and a flight takes twenty times those in memory. Unlike
+    `preferring`, this also holds for a result that is computed later.
+    """
+    tasks = math.ceil(rows / _ROWS_PER_TASK)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return spark
+    own = spark.conf.getAll
+    counts = {
+        "spark.sql.files.minPartitionNum": own.get("spark.sql.files.minPartitionNum", 1),
+        "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
+    }
+    raised = {name: str(max(tasks, int(count))) for name, count in counts.items()}
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m", **own, **raised}
+    session = spark.newSession()
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use ``settings`` for a while, except those for which the session has a value of its own."""
