@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.model.flights import KEY_FIELDS, has_complete_key, text_digest, with_key
-from tarmac.model.views import flights_in
+from tarmac.model.views import flights_in, sized_for_flights
 from tarmac.operators.keys import repeated_keys
 from tarmac.operators.lookup import Lookup
 from tarmac.sources.archive import read_raw
@@ -36,7 +36,7 @@ def flight_key_report(spark: SparkSession, archive: str) -> DataFrame:
 
     Runs `key_report` on an archive's flights.
     """
-    return key_report(flights_in(spark, archive))
+    return key_report(flights_in(sized_for_flights(spark, archive), archive))
 
 
 def key_duplicates(delivered: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ import pytest
 
 from tarmac import session
 from tarmac.model.views import flights_in
+from tarmac.quality import keys
 from tarmac.reports import passengers
 from tests.support.compare import final_plan, rows_of
 
 QUERIES = [
     passengers.connection_reliability,
+    keys.flight_key_report,
 ]
 
 
