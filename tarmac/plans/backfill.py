@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.model.details import DETAIL_FIELDS, chosen_details
-from tarmac.model.flights import KEY_FIELDS, ROUTE, with_key
-from tarmac.model.views import flights_in
+from tarmac.model.flights import KEY_FIELDS, ROUTE, has_complete_key, with_key
+from tarmac.model.views import flights_in, sized_for_flights
 from tarmac.operators.lookup import Lookup
+from tarmac.operators.projection import select_once
 from tarmac.sources.archive import RAW_SCHEMAS, read_raw
 from tarmac.storage.journal import Journal
 from tarmac.storage.warehouse import Warehouse
+from tarmac.workspace import checkpoint
 
 
 def unmatched_details(warehouse: Warehouse) -> Journal:
@@ -28,12 +30,19 @@ def apply_details(warehouse: Warehouse, feed: DataFrame) -> None:
     table, details = warehouse.extended_flights, chosen_details(feed)
     table.finish_interrupted_rewrite()
     days = table.partitions_of(details.table)
-    stored_keys = Lookup(table.read(days).select(*KEY_FIELDS).distinct(), KEY_FIELDS)
-    unmatched_details(warehouse).record(stored_keys.join(with_key(feed), "left_anti"))
+    # One count of the stored keys tells both which details match nothing and which keys to salt.
+    stored = table.read(days).select(*KEY_FIELDS, F.lit(1).alias("count"))
+    keys = stored.union(details.table.select(*KEY_FIELDS, F.lit(0)))
+    counts = keys.groupBy(*KEY_FIELDS).agg(F.sum("count").alias("count"))
+    irregular = checkpoint(counts.where("count != 1"))
+    unknown = Lookup(irregular.where("count = 0"), KEY_FIELDS)
+    marked = unknown.join(select_once(with_key(feed), *feed.columns, *KEY_FIELDS))
+    unmatched_details(warehouse).record(marked.where((F.col("count") == 0) | ~has_complete_key()))
 
     def filled(flights: DataFrame) -> DataFrame:
         later = F.greatest(F.struct(*DETAIL_FIELDS), F.col("detail"))
-        chosen = details.join(flights).withColumn("detail", later).drop(*DETAIL_FIELDS)
+        joined = details.join(flights, counts=irregular)
+        chosen = joined.withColumn("detail", later).drop(*DETAIL_FIELDS)
         return chosen.select("*", "detail.*").withColumn(
             "is_diverted", F.expr("diverted_number = 1")
         )
@@ -43,6 +52,7 @@ def apply_details(warehouse: Warehouse, feed: DataFrame) -> None:
 
 def backfill_fact_details(spark: SparkSession, archive: str) -> DataFrame:
     """The archive's flights after its feed was applied in two loads, the later half first."""
+    spark = sized_for_flights(spark, archive)
     warehouse = Warehouse.scratch(spark)
     warehouse.flights.append(flights_in(spark, archive))
     feed, night = read_raw(spark, archive, "flight_details"), F.unix_date("batch_date")
