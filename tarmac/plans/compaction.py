@@ -14,6 +14,8 @@ from tarmac.operators.lookup import Lookup
 from tarmac.storage.table import Table
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
+# Rows take several times the room of their files, so small days share a task only up to this.
+_TASK_BYTES = 16 * 1024 * 1024
 
 
 def days_with_late_rows(table: Table) -> list[date]:
@@ -38,8 +40,8 @@ def compact_days(
     sizes = {row.day.dt: row.bytes for row in plan.table.collect()}
     if not sizes:
         return
-    total_files = math.ceil(sum(sizes.values()) / file_bytes)
-    tasks = max(total_files, table.spark.sparkContext.defaultParallelism)
+    shares = math.ceil(sum(sizes.values()) / min(file_bytes, _TASK_BYTES))
+    tasks = max(shares, table.spark.sparkContext.defaultParallelism)
 
     def one_task_per_file(rows: DataFrame) -> DataFrame:
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
