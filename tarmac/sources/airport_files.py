@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.lookup import Lookup
+from tarmac.session import reading_many_files
 from tarmac.sources.schemas import AIRPORT_COLUMNS, text_schema
 from tarmac.sources.text_files import (
     folder_reader,
@@ -36,13 +37,23 @@ def read_airport_folder(spark: SparkSession, folder: str, quarantine: str) -> Da
     Line files are read in splits. An array can only be parsed whole, so very large extracts
     should be delivered as lines.
     """
+    with reading_many_files(spark):
+        parsed = checkpoint(_parse_folder(spark, folder))
+    broken = parsed.where(F.col("text").isNotNull()).drop("airports")
+    broken.hint("rebalance").write.parquet(quarantine)
+    return parsed.select("file_name", F.inline("airports"))
+
+
+def _parse_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line or array as ``file_name``, ``part``, and its ``airports`` or broken ``text``."""
     lines = folder_reader(spark).text(folder).where(F.col("value").rlike(f"[^{_WHITE_SPACE}]"))
-    kinds = line_kinds(lines, F.col("value").rlike(rf"^[{_WHITE_SPACE}]*\["))
+    kinds = checkpoint(line_kinds(lines, F.col("value").rlike(rf"^[{_WHITE_SPACE}]*\[")))
+    counts = kinds.groupBy("path").agg(F.sum("count").alias("count"))
     first = kinds.where("is_first").withColumnRenamed("kind", "is_array")
     files = Lookup(first.select("path", "size", name_within(spark, folder), "is_array"), ["path"])
 
     objects = (
-        files.join(with_path(lines), "inner")
+        files.join(with_path(lines), "inner", counts)
         .where(~F.col("is_array"))
         .withColumn("envelope", _parse_enveloped(F.col("value"), _AIRPORT))
         .withColumn("airports", F.slice("envelope.items", 1, 1))
@@ -51,7 +62,7 @@ def read_airport_folder(spark: SparkSession, folder: str, quarantine: str) -> Da
     whole_files = whole_files.where(_opens(files.table.where("is_array")))
     array_text = without_byte_order_mark(F.col("value"))
     arrays = (
-        files.join(with_path(whole_files), "inner")
+        files.join(with_path(whole_files), "inner", counts.withColumn("count", F.lit(1)))
         .where("is_array")
         .withColumn("envelope", _parse_enveloped(array_text, f"array<{_AIRPORT}>"))
         .withColumn("airports", F.get("envelope.items", 0))
@@ -64,10 +75,7 @@ def read_airport_folder(spark: SparkSession, folder: str, quarantine: str) -> Da
         F.when(is_valid, F.col("airports")).alias("airports"),
         F.when(~is_valid, F.col("value")).alias("text"),
     ]
-    parsed = checkpoint(objects.select(*outcome).unionByName(arrays.select(*outcome)))
-    broken = parsed.where(F.col("text").isNotNull()).drop("airports")
-    broken.hint("rebalance").write.parquet(quarantine)
-    return parsed.select("file_name", F.inline("airports"))
+    return objects.select(*outcome).unionByName(arrays.select(*outcome))
 
 
 def _opens(files: DataFrame) -> Column:
