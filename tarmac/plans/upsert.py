@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.model.flights import ROUTE, has_complete_key, has_readable_key, to_facts
+from tarmac.model.views import sized_for_flights
 from tarmac.operators.dedup import keep_last
+from tarmac.operators.gather import gather_by_day
 from tarmac.operators.projection import select_once
 from tarmac.sources.archive import BATCHED_FLIGHT_SCHEMA, read_raw
 from tarmac.storage.table import Table
@@ -34,16 +36,20 @@ def merge_flights(warehouse: Warehouse, delivered: DataFrame, load: str) -> None
     days = table.partitions_of(to_facts(delivered.where(has_readable_key())))
     versions = select_once(to_facts(delivered), *warehouse.flights.columns)
 
+    def latest(rows: DataFrame, *within: str) -> DataFrame:
+        first_seen = F.min(F.coalesce("first_batch_date", "batch_date"))
+        return keep_last(rows, ["dt", *within, "pk"], VERSION_ORDER, first_batch_date=first_seen)
+
     def latest_versions(stored: DataFrame) -> DataFrame:
         known = stored.unionByName(versions.where(has_complete_key()), allowMissingColumns=True)
-        first_seen = F.min(F.coalesce("first_batch_date", "batch_date"))
-        return keep_last(known, ["dt", "pk"], VERSION_ORDER, first_batch_date=first_seen)
+        return latest(gather_by_day(known, "pk", latest), "piece")
 
-    table.rewrite(latest_versions, days)
+    table.rewrite(latest_versions, days, layout=lambda gathered: gathered)
 
 
 def upsert_flights(spark: SparkSession, archive: str) -> DataFrame:
     """The latest version of every flight in the archive's history and incoming batches."""
+    spark = sized_for_flights(spark, archive)
     warehouse = Warehouse.scratch(spark)
     for name in ("raw_flights", "incoming_flights"):
         merge_flights(warehouse, read_raw(spark, archive, name), load=name)
