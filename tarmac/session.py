@@ -66,6 +66,11 @@ def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
     return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def writing_unsorted(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """Have a task keep a file open in so many ``folders``, and not sort and spill its rows."""
+    return preferring(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(folders + 1)})
+
+
 def sized_for(spark: SparkSession, rows: int) -> SparkSession:
     """A session like ``spark`` in which the tasks over so many ``rows`` stay of bounded size.
 
