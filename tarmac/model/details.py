@@ -24,6 +24,11 @@ def chosen_details(feed: DataFrame) -> Lookup:
 
 def with_details(flights: DataFrame, feed: DataFrame) -> DataFrame:
     """``flights`` with ``tail_number`` and ``is_diverted``, both null where the feed is silent."""
-    joined = chosen_details(feed).join(flights)
+    return join_details(flights, chosen_details(feed))
+
+
+def join_details(flights: DataFrame, details: Lookup, counts: DataFrame | None = None) -> DataFrame:
+    """`with_details` from the `chosen_details`, with ``counts`` as for `Lookup.join`."""
+    joined = details.join(flights, counts=counts)
     is_diverted = (F.col("detail.diverted_number") == 1).alias("is_diverted")
     return joined.select(*flights.columns, "detail.tail_number", is_diverted)

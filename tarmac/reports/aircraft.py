@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.arithmetic import share
 from tarmac.functions.clock import wall_clock
+from tarmac.functions.labels import composite_key
 from tarmac.functions.periods import month_start
-from tarmac.model.details import with_details
+from tarmac.model.details import chosen_details, join_details, with_details
 from tarmac.model.flights import (
     DESTINATION,
     KEY_FIELDS,
@@ -19,11 +20,14 @@ from tarmac.model.flights import (
     planned_arrival,
     planned_departure,
 )
-from tarmac.model.views import flights_in
+from tarmac.model.views import flights_in, sized_for_flights
 from tarmac.operators.dedup import keep_first
+from tarmac.operators.lookup import Lookup
 from tarmac.operators.projection import select_once
 from tarmac.sources.archive import read_raw
 
+_CROWDED_ROWS = 250_000
+
 
 def rotation_delays(flights: DataFrame, feed: DataFrame, turnaround: int = 30) -> DataFrame:
     """Each leg of each aircraft, with the delay that it inherits and the leg on which that began.
@@ -33,16 +37,23 @@ def rotation_delays(flights: DataFrame, feed: DataFrame, turnaround: int = 30) -
     ``depth`` counts the legs back to ``root_pk``, the last that inherited nothing. Of rival rows
     the latest counts, so even a placeholder for a tail number has at most one leg per minute.
     """
-    times = {
-        "departure": planned_departure(), "late": arrival_delay(), "arrival": planned_arrival()
-    }
-    kept = ("pk", *KEY_FIELDS, *ROUTE, "delay_time", "batch_date")
-    flown = select_once(flights.where(~cancelled()), *kept, **times)
-    rows = with_details(flown, feed).dropna(subset=["tail_number", "departure", *ROUTE])
+    times = {"late": arrival_delay(), "arrival": planned_arrival()}
+    kept = (*KEY_FIELDS, *ROUTE, "delay_time", "batch_date")
+    operated, details = flights.where(~cancelled()), chosen_details(feed)
+    repeated = Lookup(operated.groupBy(*KEY_FIELDS).count().where("count > 1"), KEY_FIELDS)
+    # What follows from the key fields need not pass through the join.
+    derived = {"pk": composite_key([*map(F.col, KEY_FIELDS)]), "departure": planned_departure()}
+    rows = join_details(select_once(operated, *kept, **times), details, repeated.table)
+    rows = rows.withColumns(derived).drop(*KEY_FIELDS)
+    rows = rows.dropna(subset=["tail_number", "departure", *ROUTE])
     nullable = map(F.col, ("delay_time", "late", "arrival", "is_diverted"))
     nulls_last = [part for value in nullable for part in (value.isNull(), value)]
     order = [-F.unix_date("batch_date"), "pk", *ROUTE, *nulls_last]
-    legs = keep_first(rows.drop(*KEY_FIELDS), ["tail_number", "departure"], order)
+    slot = ["tail_number", "departure"]
+    if crowded := _crowded_tails(details.table, repeated):
+        is_crowded = F.col("tail_number").isin(crowded)
+        rows = rows.where(~is_crowded).unionByName(keep_first(rows.where(is_crowded), slot, order))
+    legs = keep_first(rows.repartition("tail_number"), slot, order)
 
     rotation = Window.partitionBy("tail_number").orderBy("departure")
     before = F.lag(F.struct("pk", DESTINATION, "late", "arrival", "is_diverted")).over(rotation)
@@ -71,11 +82,21 @@ def rotation_delays(flights: DataFrame, feed: DataFrame, turnaround: int = 30) -
     )
 
 
+def _crowded_tails(details: DataFrame, repeated: Lookup) -> list[str]:
+    """The tail numbers with more rows than one task should get, counting ``repeated`` flights."""
+    once = details.select("detail.tail_number", F.lit(1).alias("rows"))
+    again = repeated.join(details, "inner", counts=repeated.table.limit(0))
+    again = again.select("detail.tail_number", F.col("count") - 1)
+    totals = once.union(again).dropna().groupBy("tail_number").agg(F.sum("rows").alias("rows"))
+    return [tail for tail, _ in totals.where(F.col("rows") > _CROWDED_ROWS).collect()]
+
+
 def aircraft_rotation_delay(spark: SparkSession, archive: str) -> DataFrame:
     """On which earlier leg of its aircraft did a flight's delay begin?
 
     Runs `rotation_delays` on an archive.
     """
+    spark = sized_for_flights(spark, archive)
     return rotation_delays(flights_in(spark, archive), read_raw(spark, archive, "flight_details"))
 
 
