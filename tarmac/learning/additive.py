@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from tarmac.learning.blocks import Block, Terms
 from tarmac.operators.linear_system import solve
+from tarmac.operators.projection import select_once
 from tarmac.operators.tallies import add_up
+from tarmac.session import in_bounded_tasks
 from tarmac.shipping import ship_library
 from tarmac.storage.scratch import Scratch, Stored
 from tarmac.workspace import checkpoint, local_table
@@ -101,20 +103,22 @@ def fit_effects(
 
     They minimise the total ``loss`` plus half the ``penalty`` times their squares. Each step of
     Newton's method is one pass over the examples, which sums the curvature for each two shared
-    circumstances that occur together. A fit that does not converge raises an error.
+    circumstances that occur together. Rows that agree in all features and labels are one example,
+    with the sum of their weights. A fit that does not converge raises an error.
     """
     spark, schema = rows.sparkSession, "circumstance string, effects array<double>"
     ship_library(spark)
     with Scratch(spark) as scratch:
+        values = {f"value_{at}": value for at, value in enumerate(features.values())}
+        outcomes = {f"label_{at}": label.cast("double") for at, label in enumerate(labels)}
+        weight = (F.lit(1) if weight is None else weight).cast("double")
+        alike = select_once(rows, **values, **outcomes, weight=weight).groupBy(*values, *outcomes)
         texts = [F.lit(BASELINE)] * bool(loss.start)
-        texts += [circumstance(name, value) for name, value in features.items()]
+        texts += [circumstance(name, F.col(value)) for name, value in zip(features, values)]
         texts = {f"feature_{at}": text for at, text in enumerate(texts)}
-        examples = rows.select(
-            *(text.alias(name) for name, text in texts.items()),
-            *(label.cast("double").alias(f"label_{at}") for at, label in enumerate(labels)),
-            (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
-        )
-        examples = scratch.store("examples", examples)
+        examples = add_up(alike, "weight").withColumns(texts).drop(*values)
+        with in_bounded_tasks(spark):
+            examples = scratch.store("examples", examples)
         if not examples.count:
             return local_table(spark, [(BASELINE, [0.0] * len(labels))] * bool(loss.start), schema)
 

@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 _SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "1m"}
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 _MANY_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+_BOUNDED_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
 _MIN_LISTING_TASKS = 16
 _ROWS_PER_TASK = 500_000
 
@@ -55,6 +59,11 @@ def working_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     return preferring(spark, _SMALL_SPLITS | _SMALL_TASKS)
 
 
+def in_bounded_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give a task no more flights than it can group or sort without spilling them."""
+    return preferring(spark, _SMALL_SPLITS | _BOUNDED_TASKS)
+
+
 def reading_many_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Have a task read thousands of tiny files, and not a few dozen."""
     return preferring(spark, _MANY_FILES)
