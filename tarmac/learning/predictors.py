@@ -177,6 +177,10 @@ class DelayReason(Predictor):
         """Whether the flight was delayed. Those that name no reason are predicted, not learnt."""
         return F.col("is_delayed")
 
+    def back_test(self, flights: DataFrame, cutoff: date) -> DataFrame:
+        """Most flights are punctual, and are dropped before their other fields are typed."""
+        return super().back_test(flights.where(self.has_outcome()), cutoff)
+
     def _fit(self, flights: DataFrame) -> DataFrame:
         reason = F.col("main_delay_reason")
         labels = [reason == name for name in DELAY_REASONS]

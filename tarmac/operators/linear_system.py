@@ -29,7 +29,8 @@ def solve(
     and a positive ``ridge`` that adds to the diagonal.
 
     This is the method of conjugate gradients. As its preconditioner the unknowns are hashed into
-    blocks of at most about ``entries_per_task``, and a task solves each block on its own.
+    blocks of at most about ``entries_per_task``, and a task solves each block on its own. If there
+    is just one block, that is the solution already.
     """
     blocks = matrix.count // entries_per_task + 1
     block, other_block = (F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("id", "other"))
@@ -53,7 +54,7 @@ def solve(
         products = np.empty_like(value)
         guess, way = np.zeros(len(ids)), rest / diagonal
         left = at_first = rest @ way
-        while left > 1e-18 * at_first:
+        while left > 1e-18 * at_first or rest @ rest > tolerance**2:
             way.take(column, out=products, mode="clip")
             image = np.add.reduceat(np.multiply(products, value, out=products), starts)
             length = left / (way @ image)
@@ -70,6 +71,8 @@ def solve(
         guessed = scratch.store("guess", guessed, left=F.sum(residual * F.col("guess")))
         if not (left := guessed.measured["left"]):
             return guessed.rows.select("id", "solution")
+        if blocks == 1:
+            return guessed.rows.select("id", F.col("guess").alias("solution"))
 
         aimed = guessed.rows.withColumn("direction", F.col("guess") + left / before * direction)
         weights = Stored(aimed, guessed.count).lookup(F.col("id").alias("other"), "direction")
