@@ -57,6 +57,21 @@ def to_facts(delivered: DataFrame) -> DataFrame:
     return delivered.select(*_fact_columns().values(), *extras)
 
 
+def facts_by_day(delivered: DataFrame) -> DataFrame:
+    """The rows of `to_facts`, distributed so that a small day has one task and a huge one many.
+
+    They are shuffled as numbers. The key and the clock texts are spelt out afterwards, also for
+    rows that come `with_key`.
+    """
+    extras = [name for name in delivered.columns if name not in (*FLIGHT_COLUMNS, *FACT_COLUMNS)]
+    typed = delivered.select(*[value.alias(name) for name, value in _typed().items()], *extras)
+    by_day = typed.hint("rebalance", "dt")
+    if not by_day.isStreaming:
+        # Otherwise the writer sorts the wider fact rows. Spark allows no such sort in a stream.
+        by_day = by_day.sortWithinPartitions("dt")
+    return by_day.select(*_spelt_out({name: F.col(name) for name in _typed()}).values(), *extras)
+
+
 def with_key(delivered: DataFrame) -> DataFrame:
     """Delivered rows, still as text, with ``pk`` and the typed key fields added."""
     return delivered.select("*", *[_fact_columns()[name] for name in ("pk", *KEY_FIELDS)])
@@ -69,23 +84,33 @@ def _fact_columns() -> dict[str, Column]:
     Spark then parses each value once, in a small method of its own. In a chain of projections
     all parsing lands in one generated method, which is too long for the JVM to compile.
     """
+    return _spelt_out(_typed())
+
+
+@cache
+def _typed() -> dict[str, Column]:
+    """Over delivered rows: the values from which the fact follows, with times of day as hhmm."""
     number = {name: to_number(F.col(name)) for name in FLIGHT_NUMBER_COLUMNS}
     code = {name: blank_to_null(F.col(name)) for name in FLIGHT_CODE_COLUMNS}
-    fact = {
+    return {
         "dt": to_date(F.col("fl_date")),
         "airline_iata_code": code["op_carrier"],
         "flight_number": number["op_carrier_fl_num"],
         "origin_airport": code["origin"],
         "destination_airport": code["dest"],
-        **{name: clock_text(number[source]) for name, source in CLOCK_SOURCES.items()},
+        **{name: number[source] for name, source in CLOCK_SOURCES.items()},
         **{name: number[name] for name in ("air_time", "crs_elapsed_time", "actual_elapsed_time")},
         "delay_time": number["dep_delay"],
-        "is_delayed": is_positive(number["dep_delay"]),
         "delay_is_carrier": is_positive(number["carrier_delay"]),
         "main_delay_reason": dominant({name: number[f"{name}_delay"] for name in DELAY_REASONS}),
         "is_cancelled": number["cancelled"] == 1,
         "cancellation_code": code["cancellation_code"],
     }
+
+
+def _spelt_out(typed: dict[str, Column]) -> dict[str, Column]:
+    fact = typed | {name: clock_text(typed[name]) for name in CLOCK_SOURCES}
+    fact["is_delayed"] = is_positive(fact["delay_time"])
     fact["pk"] = composite_key([fact[name] for name in KEY_FIELDS])
     return {name: fact[name].alias(name) for name in FACT_COLUMNS}
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.periods import is_among
 from tarmac.model.views import flights_in, incoming_flights_in
 from tarmac.plans.gate import check_batches
-from tarmac.storage.table import Table
+from tarmac.storage.table import Table, Transform
 from tarmac.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,14 +39,20 @@ class PendingBatches:
     """The batches of ``flights`` that a warehouse has not loaded yet, with their key ``check``.
 
     Refused batches stay pending, so they load once they are delivered corrected. Those that have
-    ``grown`` since they were loaded are checked again whole, and their new rows are added.
+    ``grown`` since they were loaded are checked again whole, and their new rows are added. With
+    a ``layout`` that makes the fact rows, ``flights`` need only have their key fields typed.
     """
 
     def __init__(
-        self, warehouse: Warehouse, flights: DataFrame, grown: Collection[date] = ()
+        self,
+        warehouse: Warehouse,
+        flights: DataFrame,
+        grown: Collection[date] = (),
+        layout: Transform | None = None,
     ) -> None:
         self._warehouse = warehouse
         self._flights = flights
+        self._layout = layout
         self._started, loaded = batch_progress(warehouse)
         self._loaded = loaded.difference(grown)
         is_loaded = is_among("batch_date", self._loaded).eqNullSafe(True)
@@ -72,7 +78,7 @@ class PendingBatches:
         if chosen:
             if on_start:
                 on_start(chosen)
-            self._warehouse.flights.append(new_rows)
+            self._warehouse.flights.through(self._layout).append(new_rows)
             self._log(loaded=chosen)
             self._loaded |= chosen
 

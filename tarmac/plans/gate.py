@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.periods import is_among
 from tarmac.operators.keys import KeyCheckError, key_counts, key_fault
 from tarmac.operators.tallies import add_up
+from tarmac.session import in_bounded_tasks
 from tarmac.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,8 @@ def check_batches(flights: DataFrame) -> BatchCheck:
     This reads only the key fields, once. Since pk begins with dt, keys can be counted per day,
     and the same pass tells the loads which days each batch holds. One row per batch is collected.
     """
-    days = checkpoint(key_counts(flights, "pk", by=["batch_date", "dt"]))
+    with in_bounded_tasks(flights.sparkSession):
+        days = checkpoint(key_counts(flights, "pk", by=["batch_date", "dt"]))
     verdicts = add_up(days.groupBy("batch_date"), "row_count", "distinct_keys", "null_keys").select(
         "batch_date", "row_count", key_fault("pk").alias("reason")
     )

@@ -16,7 +16,7 @@ from tarmac.concurrency import side_by_side
 from tarmac.model.airlines import airline_dimension
 from tarmac.model.airports import airport_dimension
 from tarmac.model.dates import date_dimension
-from tarmac.model.flights import to_facts
+from tarmac.model.flights import facts_by_day, to_facts, with_key
 from tarmac.plans.append import PendingBatches, batch_progress
 from tarmac.plans.arrivals import Arrivals
 from tarmac.plans.gate import BatchCheck
@@ -55,7 +55,7 @@ def load_flights(
     arrivals = Arrivals(delivery, warehouse, run_date, one_batch)
     _, loaded = batch_progress(warehouse)
     delivered = arrivals.flights(finished=loaded - arrivals.grown)
-    pending = PendingBatches(warehouse, to_facts(delivered), arrivals.grown)
+    pending = PendingBatches(warehouse, with_key(delivered), arrivals.grown, facts_by_day)
     _replace_dates(warehouse, pending.check.days)
     pending.append(on_start=arrivals.record)
     return replace(pending.check, refused=pending.check.refused | arrivals.refused)

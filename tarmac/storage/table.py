@@ -38,6 +38,7 @@ class Table:
     path: str
     schema: str
     partition_by: str | None = None
+    layout: Transform | None = None
 
     @property
     def name(self) -> str:
@@ -90,8 +91,14 @@ class Table:
             .agg(F.count("*").cast("int").alias("file_count"), F.sum("file_size").alias("bytes"))
         )
 
+    def through(self, layout: Transform | None) -> Table:
+        """This table, with a ``layout`` that makes and distributes the rows for `cluster`."""
+        return Table(self.spark, self.path, self.schema, self.partition_by, layout)
+
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Distribute ``rows`` so that a small partition gets one file and a huge one many tasks."""
+        if self.layout:
+            return self.layout(rows).select(*self.columns)
         return rows.select(*self.columns).hint("rebalance", *self.partition_columns)
 
     def replace(self, rows: DataFrame, shuffle: bool = True) -> None:

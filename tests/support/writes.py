@@ -5,15 +5,31 @@ import re
 
 def write_plans(spark, job, folder):
     """Run ``job``, and return the operator tree of each of its writes to a path with ``folder``."""
+    writes = _described_writes(spark, job, folder)
+    return [plan.split("\n\n")[0].split("== Initial Plan ==")[0] for plan in writes]
+
+
+def shuffled_columns(spark, job, column):
+    """Run ``job``, and return the columns of all its shuffles that carry ``column``."""
+    plans = "".join(_described_runs(spark, job))
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans)
+    carried = [re.findall(r"(\w+)#", names) for names in inputs]
+    return {name for names in carried if column in names for name in names}
+
+
+def _described_writes(spark, job, folder):
+    plans = _described_runs(spark, job)
+    return [plan for plan in plans if re.search(rf"Arguments: file:\S*{folder}", plan)]
+
+
+def _described_runs(spark, job):
     context, store = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
     context.listenerBus().waitUntilEmpty()
     before = store.executionsList().last().executionId() if store.executionsCount() else -1
     job()
     context.listenerBus().waitUntilEmpty()
     runs = map(store.execution, range(before + 1, store.executionsList().last().executionId() + 1))
-    plans = [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
-    writes = [plan for plan in plans if re.search(rf"Arguments: file:\S*{folder}", plan)]
-    return [plan.split("\n\n")[0].split("== Initial Plan ==")[0] for plan in writes]
+    return [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
 
 
 def shuffles(plan):
