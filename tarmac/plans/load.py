@@ -20,6 +20,7 @@ from tarmac.model.flights import facts_by_day, to_facts, with_key
 from tarmac.plans.append import PendingBatches, batch_progress
 from tarmac.plans.arrivals import Arrivals
 from tarmac.plans.gate import BatchCheck
+from tarmac.session import sized_for
 from tarmac.sources.delivery import Delivery
 from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
@@ -69,15 +70,21 @@ def load_warehouse(delivery: Delivery, warehouse: Warehouse, run_date: date) ->
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Rows, distinct keys and partitions of each of the four tables; null counts as a value."""
+    session = sized_for(warehouse.spark, warehouse.flights.read().count())
+    warehouse = replace(warehouse, spark=session)
 
     def measure(table: Table, key: str) -> DataFrame:
         partition = F.struct(table.partition_by) if table.partition_by else F.lit(None)
-        return table.read().agg(
+        rows = table.read()
+        # Beside another distinct count, Spark would triple the rows and shuffle the keys padded.
+        keys = rows.select(key).distinct().agg(F.count("*").alias("key_count"))
+        sizes = rows.agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.count_distinct(F.struct(key)).alias("key_count"),
             F.count_distinct(partition).alias("partition_count"),
         )
+        counts = sizes.crossJoin(keys)
+        return counts.select("table_name", "row_count", "key_count", "partition_count")
 
     measured = [
         measure(warehouse.airlines, "iata_code"),
