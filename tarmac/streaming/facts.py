@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.model.flights import FACT_SCHEMA, delivered_text, to_facts, with_key
+from tarmac.model.flights import FACT_SCHEMA, delivered_text, facts_by_day, to_facts, with_key
 from tarmac.operators.gather import gather_by_day
 from tarmac.sources.schemas import FLIGHT_COLUMNS
 from tarmac.storage.table import Table
@@ -15,7 +15,7 @@ from tarmac.streaming.runner import Runner
 
 def start_fact_load(runner: Runner, delivered: DataFrame) -> None:
     """Type every landing row into the fact table exactly once. No row or batch is refused."""
-    runner.append(to_facts(delivered), runner.warehouse.flights)
+    runner.append(delivered, runner.warehouse.flights.through(facts_by_day))
 
 
 def distinct_flights(warehouse: Warehouse) -> Table:
