@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tarmac.session import reading_on_all_cores, working_on_all_cores
+from tarmac.session import in_bounded_tasks, working_on_all_cores
 from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
 from tarmac.workspace import checkpoint
@@ -58,7 +58,7 @@ class Runner:
     def each_batch(self, rows: DataFrame, table: Table, write: Callable[[DataFrame], None]) -> None:
         """Call ``write`` with each micro-batch. After a stop it may get the last one again."""
         writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch))
-        with reading_on_all_cores(rows.sparkSession):
+        with in_bounded_tasks(rows.sparkSession):
             self._start(writer, table)
 
     def _start(self, writer: DataStreamWriter, table: Table) -> None:

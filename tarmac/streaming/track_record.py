@@ -52,37 +52,34 @@ def update_records(table: Table, flights: DataFrame, buckets: int) -> None:
     """
     outcome = {"delayed": F.col("is_delayed"), "cancelled": cancelled()}
     reported = select_once(flights, *DEPARTURE, "dt", "delay_time", **outcome)
-    new_days = checkpoint(_merge_days(reported.dropna(subset=[*DEPARTURE, "dt"])))
+    new_days = checkpoint(_recent_days(reported.dropna(subset=[*DEPARTURE, "dt"])))
     changed = Lookup(new_days.select(*DEPARTURE).distinct(), DEPARTURE)
     bucket = F.pmod(F.xxhash64(*DEPARTURE), F.lit(buckets)).cast("int")
 
     def updated(stored: DataFrame) -> DataFrame:
         known_days = changed.join(stored, "left_semi").select(*DEPARTURE, F.inline("recent"))
-        records = _summarise(_merge_days(known_days.unionByName(new_days)))
+        records = _summarise(_recent_days(known_days.unionByName(new_days)))
         return records.withColumn("bucket", bucket).unionByName(changed.join(stored, "left_anti"))
 
     table.rewrite(updated, table.partitions_of(changed.table.withColumn("bucket", bucket)))
 
 
-def _merge_days(days: DataFrame) -> DataFrame:
+def _recent_days(days: DataFrame) -> DataFrame:
+    """One row per departure and recent day. Tasks drop their older days before the one shuffle."""
+    newest_first = Window.partitionBy(*DEPARTURE).orderBy(F.desc("dt"))
+    aged = days.withColumn("age", F.dense_rank().over(newest_first))
     worst = [F.max(name).alias(name) for name in ("delayed", "cancelled", "delay_time")]
-    return days.groupBy(*DEPARTURE, "dt").agg(*worst)
+    return aged.where(F.col("age") <= RECENT_DAYS).groupBy(*DEPARTURE, "dt").agg(*worst)
 
 
 def _summarise(days: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy(*DEPARTURE).orderBy(F.desc("dt"))
     day = F.struct("dt", "delayed", "cancelled", "delay_time")
-    return (
-        days.withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= RECENT_DAYS)
-        .groupBy(*DEPARTURE)
-        .agg(
-            F.count("*").cast("int").alias("days"),
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
-            F.count_if("delayed").cast("int").alias("delayed_days"),
-            F.count_if("cancelled").cast("int").alias("cancelled_days"),
-            F.max("delay_time").alias("max_delay"),
-            F.sort_array(F.collect_list(day)).alias("recent"),
-        )
+    return days.groupBy(*DEPARTURE).agg(
+        F.count("*").cast("int").alias("days"),
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+        F.count_if("delayed").cast("int").alias("delayed_days"),
+        F.count_if("cancelled").cast("int").alias("cancelled_days"),
+        F.max("delay_time").alias("max_delay"),
+        F.sort_array(F.collect_list(day)).alias("recent"),
     )
