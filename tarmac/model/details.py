@@ -14,12 +14,22 @@ from tarmac.operators.projection import select_once
 DETAIL_FIELDS = ("detail_batch_date", "tail_number", "diverted_number")
 
 
-def chosen_details(feed: DataFrame) -> Lookup:
-    """The key fields of each flight in the ``feed``, and the greatest of its ``detail`` structs."""
+def typed_details(feed: DataFrame, *kept: str) -> DataFrame:
+    """Of each row in the ``feed``: the ``kept`` columns, the key fields and a ``detail`` struct."""
     values = F.col("batch_date"), blank_to_null(F.col("tail_num")), to_number(F.col("diverted"))
     detail = F.struct(*(value.alias(name) for name, value in zip(DETAIL_FIELDS, values)))
-    typed = select_once(with_key(feed), *KEY_FIELDS, detail=detail).dropna()
-    return Lookup(typed.groupBy(*KEY_FIELDS).agg(F.max("detail").alias("detail")), KEY_FIELDS)
+    return select_once(with_key(feed), *kept, *KEY_FIELDS, detail=detail)
+
+
+def chosen_details(feed: DataFrame, size: int | None = None) -> Lookup:
+    """The key fields of each flight in the ``feed``, and the greatest of its ``detail`` structs.
+
+    A caller that has already stored the `typed_details` passes those as the ``feed``, with their
+    ``size`` as for `Lookup`. They are then neither typed nor stored again.
+    """
+    typed = typed_details(feed) if size is None else feed
+    by_flight = typed.dropna(subset=KEY_FIELDS).groupBy(*KEY_FIELDS)
+    return Lookup(by_flight.agg(F.max("detail").alias("detail")), KEY_FIELDS, size)
 
 
 def with_details(flights: DataFrame, feed: DataFrame) -> DataFrame:

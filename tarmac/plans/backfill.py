@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.model.details import DETAIL_FIELDS, chosen_details
-from tarmac.model.flights import KEY_FIELDS, ROUTE, has_complete_key, with_key
+from tarmac.model.details import DETAIL_FIELDS, chosen_details, typed_details
+from tarmac.model.flights import KEY_FIELDS, ROUTE, has_complete_key
 from tarmac.model.views import flights_in, sized_for_flights
-from tarmac.operators.lookup import Lookup
-from tarmac.operators.projection import select_once
+from tarmac.operators.lookup import Lookup, row_bytes
 from tarmac.sources.archive import RAW_SCHEMAS, read_raw
 from tarmac.storage.journal import Journal
 from tarmac.storage.warehouse import Warehouse
-from tarmac.workspace import checkpoint
+from tarmac.workspace import checkpoint, checkpoint_and_measure
 
 
 def unmatched_details(warehouse: Warehouse) -> Journal:
@@ -27,16 +26,20 @@ def apply_details(warehouse: Warehouse, feed: DataFrame) -> None:
     Only the feed's days are rewritten, and the others read as null. The outcome does not depend on
     the order of loads or on repeating one, so after a stop the same call finishes the work.
     """
-    table, details = warehouse.extended_flights, chosen_details(feed)
+    # The feed is read and typed once. Its text stays with it for the rows that match nothing.
+    typed = typed_details(feed, *feed.columns)
+    size = F.when(has_complete_key(), row_bytes(typed.select(*KEY_FIELDS, "detail")))
+    typed, measured = checkpoint_and_measure(typed, size=F.sum(size))
+    table, details = warehouse.extended_flights, chosen_details(typed, measured["size"] or 0)
     table.finish_interrupted_rewrite()
-    days = table.partitions_of(details.table)
+    keyed = typed.where(has_complete_key())
+    days = table.partitions_of(keyed)
     # One count of the stored keys tells both which details match nothing and which keys to salt.
     stored = table.read(days).select(*KEY_FIELDS, F.lit(1).alias("count"))
-    keys = stored.union(details.table.select(*KEY_FIELDS, F.lit(0)))
+    keys = stored.union(keyed.select(*KEY_FIELDS, F.lit(0)))
     counts = keys.groupBy(*KEY_FIELDS).agg(F.sum("count").alias("count"))
     irregular = checkpoint(counts.where("count != 1"))
-    unknown = Lookup(irregular.where("count = 0"), KEY_FIELDS)
-    marked = unknown.join(select_once(with_key(feed), *feed.columns, *KEY_FIELDS))
+    marked = Lookup(irregular.where("count = 0"), KEY_FIELDS).join(typed)
     unmatched_details(warehouse).record(marked.where((F.col("count") == 0) | ~has_complete_key()))
 
     def filled(flights: DataFrame) -> DataFrame:

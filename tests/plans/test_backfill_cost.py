@@ -4,8 +4,9 @@ import pytest
 
 from tarmac.operators import lookup
 from tarmac.plans.backfill import apply_details, unmatched_details
-from tests.support.compare import values_of
-from tests.support.rows import facts, flight, raw
+from tests.support.compare import rows_of, values_of
+from tests.support.rows import data_files, facts, flight, raw
+from tests.support.writes import scanned_columns
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -23,3 +24,25 @@ def test_stored_keys_are_not_counted_again_for_the_join(spark, warehouse, monkey
     assert values_of(warehouse.extended_flights.read(), "tail_number") == ["N1", "N1"]
     assert values_of(unmatched_details(warehouse).read(), "tail_num") == ["N2", "Nx"]
     assert not opened
+
+
+def test_the_feed_is_scanned_once(spark, warehouse, tmp_path):
+    warehouse.flights.append(facts(spark, [flight(1)]))
+    raw(spark, [flight(1), flight(2)], "flight_details").write.parquet(str(tmp_path / "feed"))
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    assert len(scanned_columns(spark, lambda: apply_details(warehouse, feed), "fl_date")) == 1
+
+
+def test_unmatched_rows_stay_as_delivered_and_unkeyed_ones_touch_no_day(spark, warehouse):
+    # The unreadable values are made up for the test.
+    unkeyed = [flight(3, "2016-01-05", op_carrier=None), flight(4, "n/a"), flight(5, None)]
+    unknown = [flight(2), flight(2), flight(2, batch="2016-01-09", crs_dep_time="930")]
+    matching = [flight(1) | {"tail_num": tail} for tail in ("N1", "N2", "N2", "", None)]
+    warehouse.flights.append(facts(spark, [flight(1), flight(1), *unkeyed]))
+    others = {item for item in data_files(warehouse.flights).items() if "01-01" not in item[0]}
+    for feed in ([*unkeyed, *unkeyed, *unknown, *matching], []):
+        apply_details(warehouse, raw(spark, feed, "flight_details"))
+    unmatched = raw(spark, [*unkeyed, *unkeyed, *unknown], "flight_details")
+    assert rows_of(unmatched_details(warehouse).read()) == rows_of(unmatched)
+    assert values_of(warehouse.extended_flights.read(), "tail_number") == [None] * 3 + ["N2"] * 2
+    assert others <= data_files(warehouse.flights).items()

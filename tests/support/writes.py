@@ -17,6 +17,17 @@ def shuffled_columns(spark, job, column):
     return {name for names in carried if column in names for name in names}
 
 
+def scanned_columns(spark, job, column):
+    """Run ``job``, and return the columns of each of its file scans that reads ``column``."""
+    scans = []
+    for plan in _described_runs(spark, job):
+        tree = plan.split("\n\n")[0].split("== Initial Plan ==")[0]
+        for node in re.findall(r"Scan (?:parquet|csv) +\((\d+)\)", tree):
+            names = re.search(rf"\({node}\) Scan .*\nOutput.*?: \[(.*)\]", plan)[1]
+            scans.append(set(re.findall(r"(\w+)#", names)))
+    return [names for names in scans if column in names]
+
+
 def _described_writes(spark, job, folder):
     plans = _described_runs(spark, job)
     return [plan for plan in plans if re.search(rf"Arguments: file:\S*{folder}", plan)]
