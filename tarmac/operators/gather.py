@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,26 +14,38 @@ from tarmac.workspace import local_table
 _ROWS_PER_PIECE = 250_000
 
 
+def day_sizes(rows: DataFrame, key: str, rows_per_piece: int = _ROWS_PER_PIECE) -> DataFrame:
+    """The ``count`` of rows per ``dt``, with each key that overfills a piece apart, by ``mark``."""
+    counted = rows.groupBy("dt", F.xxhash64(key).alias("mark")).count()
+    crowded = F.when(F.col("count") > rows_per_piece, F.col("mark")).alias("mark")
+    return counted.groupBy("dt", crowded).agg(F.sum("count").alias("count"))
+
+
 def gather_by_day(
     rows: DataFrame,
     key: str,
     reduce: Callable[[DataFrame], DataFrame],
     rows_per_piece: int = _ROWS_PER_PIECE,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """``rows``, partitioned by ``dt`` and a new column ``piece`` that equal ``key`` values share.
 
     A small day is one piece and a large one many, and the tasks grow in number with the rows. A
     grouping that includes both columns needs no further shuffle. The rows of a key that would
     overfill a piece first pass through ``reduce``, an aggregate that leaves few of them.
+
+    Sizing the pieces takes one more scan of ``rows``, unless the caller has their ``counts``: the
+    `day_sizes`, which may come in parts that add up.
     """
     spark, mark = rows.sparkSession, F.xxhash64(key)
-    counted = rows.groupBy("dt", mark.alias("mark")).count()
-    crowded = F.when(F.col("count") > rows_per_piece, F.col("mark"))
-    sizes = counted.groupBy("dt", crowded).agg(F.sum("count")).collect()
+    sizes = (day_sizes(rows, key, rows_per_piece) if counts is None else counts).collect()
     if marks := {value for _, value, _ in sizes if value is not None}:
         rows = rows.where(~mark.isin(marks)).unionByName(reduce(rows.where(mark.isin(marks))))
 
-    shares = {day: count / rows_per_piece for day, value, count in sizes if value is None}
+    shares = defaultdict(float)
+    for day, value, count in sizes:
+        if value is None:
+            shares[day] += count / rows_per_piece
     large = [(day, math.ceil(share)) for day, share in shares.items() if share > 1]
     days = F.broadcast(local_table(spark, large, "_day date, _pieces long"))
     piece = F.pmod(mark, F.coalesce("_pieces", F.lit(1))).alias("piece")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.model.flights import FACT_SCHEMA, delivered_text, facts_by_day, to_facts, with_key
-from tarmac.operators.gather import gather_by_day
+from tarmac.operators.gather import day_sizes, gather_by_day
 from tarmac.sources.schemas import FLIGHT_COLUMNS
 from tarmac.storage.table import Table
 from tarmac.storage.warehouse import Warehouse
 from tarmac.streaming.runner import Runner
+from tarmac.workspace import local_table
 
 
 def start_fact_load(runner: Runner, delivered: DataFrame) -> None:
@@ -38,12 +39,17 @@ def append_unseen(table: Table, delivered: DataFrame) -> None:
     """
     key = F.hash("pk").alias("key")
     texts = with_key(delivered.select(*FLIGHT_COLUMNS)).select(*FLIGHT_COLUMNS, "dt", key)
-    seen = table.read(table.partitions_of(texts)).select("dt", key, F.col("digest").alias("seen"))
+    # One count of the delivered rows tells both their days and how to split these.
+    sizes = day_sizes(texts, "key").collect()
+    arrived = local_table(texts.sparkSession, sizes, "dt date, mark long, count long").coalesce(1)
+    seen = table.read(table.partitions_of(arrived)).select("dt", key, F.col("digest").alias("seen"))
+    # Stored rows hold no copies to reduce, so their number is enough, which reads no column.
+    counts = arrived.unionByName(seen.groupBy("dt").count(), allowMissingColumns=True)
     together = texts.unionByName(seen, allowMissingColumns=True)
     digest = F.coalesce("seen", F.unhex(F.sha2(F.to_json(delivered_text()), 256)))
     stored_first = Window.partitionBy("dt", "piece", "digest").orderBy(F.col("seen").isNull())
     unseen = (
-        gather_by_day(together, "key", lambda copies: copies.distinct())
+        gather_by_day(together, "key", lambda copies: copies.distinct(), counts=counts)
         .withColumn("digest", digest)
         .withColumn("copy", F.row_number().over(stored_first))
         .where((F.col("copy") == 1) & F.col("seen").isNull())

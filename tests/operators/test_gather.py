@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tarmac.operators.gather import gather_by_day
+from tarmac.operators.gather import day_sizes, gather_by_day
 from tests.support.rows import frame
 
 
@@ -17,3 +17,13 @@ def test_large_days_are_split_and_a_mass_of_copies_is_reduced_first(spark):
     assert gathered.distinct().count() == len(set(usual)) + 1
     assert gathered.where(F.col("dt") == small).select("piece").distinct().count() == 1
     assert max(row["count"] for row in gathered.groupBy("dt", "piece").count().collect()) <= 40
+
+
+def test_counts_that_come_in_parts_add_up(spark):
+    day = date(2016, 1, 1)
+    first = frame(spark, [(day, n) for n in range(15)] + [(None, -1)] * 50, "dt date, key long")
+    second = frame(spark, [(day, n) for n in range(15, 30)], "dt date, key long")
+    counts = day_sizes(first, "key", 20).union(day_sizes(second, "key", 20))
+    gathered = gather_by_day(first.union(second), "key", lambda rows: rows.distinct(), 20, counts)
+    assert gathered.count() == 31
+    assert gathered.where(F.col("dt") == day).select("piece").distinct().count() == 2

@@ -2,10 +2,12 @@
 
 import pytest
 
+from tarmac.model.flights import FACT_COLUMNS
+from tarmac.sources.schemas import FLIGHT_COLUMNS
 from tarmac.streaming.facts import append_unseen, distinct_flights
-from tests.support.compare import values_of
-from tests.support.rows import flight, raw
-from tests.support.writes import shuffles, write_plans
+from tests.support.compare import rows_of, values_of
+from tests.support.rows import facts, flight, raw
+from tests.support.writes import scanned_columns, shuffles, write_plans
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -14,3 +16,23 @@ def test_rows_are_shuffled_once(spark, warehouse):
     append_unseen(table, raw(spark, [flight(1)]))
     (plan,) = write_plans(spark, lambda: append_unseen(table, again), table.name)
     assert shuffles(plan) == 1 and values_of(table.read(), "flight_number") == [1, 2]
+
+
+def test_one_scan_gives_the_days_and_their_sizes(spark, warehouse, tmp_path):
+    table = distinct_flights(warehouse)
+    append_unseen(table, raw(spark, [flight(1)]))
+    raw(spark, [flight(1), flight(2)]).write.parquet(str(tmp_path / "landed"))
+    landed = spark.read.parquet(str(tmp_path / "landed"))
+    assert len(scanned_columns(spark, lambda: append_unseen(table, landed), "fl_date")) == 2
+    assert len(scanned_columns(spark, lambda: append_unseen(table, landed), "pk")) == 1
+
+
+def test_rows_without_a_key_are_stored_once_and_an_empty_batch_adds_none(spark, warehouse):
+    # The unreadable values are made up for the test.
+    blank = flight(1) | dict.fromkeys(FLIGHT_COLUMNS)
+    odd = [blank, flight(1, "n/a"), flight(1, None), flight("x", op_carrier=None)]
+    table, versions = distinct_flights(warehouse), [flight(1), flight(1, crs_dep_time="930")]
+    for batch in ([], odd * 2, [], odd + versions):
+        append_unseen(table, raw(spark, batch))
+    expected = facts(spark, odd + versions)
+    assert rows_of(table.read(), *FACT_COLUMNS) == rows_of(expected, *FACT_COLUMNS)
