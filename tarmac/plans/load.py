build_warehouse: take the inventory with fewer scans

Symptom: The inventory scanned the fact table three times and each dimension twice, and then joined the counts by broadcast.
Evidence: On 5 million flights, three stages of 365 tasks each read the same 4,690,714 stored rows, two of them only to count rows and days.
Fix: One count of the fact per day now gives its rows, its partitions and the number of tasks for its keys. Each dimension is measured in one aggregate. object_store_load shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3156 -> 2606 s, shuffle 3.96 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.62 GB, longest task 95 -> 65 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 17515 -> 12836 s, shuffle 24.04 -> 24.04 GB, spill 0.00 -> 0.00 GB, read 27.70 -> 27.69 GB, longest task 317 -> 190 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 3446 -> 2578 s, shuffle 4.02 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 4.65 GB, longest task 87 -> 66 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -70,29 +70,33 @@ def load_warehouse(delivery: Delivery, warehouse: Warehouse, run_date: date) ->
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Rows, distinct keys and partitions of each of the four tables; null counts as a value."""
-    session = sized_for(warehouse.spark, warehouse.flights.read().count())
-    warehouse = replace(warehouse, spark=session)
+    # This count reads no column, and also tells how many tasks the fact's keys need.
+    per_day = [count for _, count in warehouse.flights.read().groupBy("dt").count().collect()]
+    warehouse = replace(warehouse, spark=sized_for(warehouse.spark, sum(per_day)))
+    keys = warehouse.flights.read().select("pk").distinct()
+    fact = keys.agg(
+        F.lit(warehouse.flights.name).alias("table_name"),
+        F.lit(sum(per_day)).cast("long").alias("row_count"),
+        F.count("*").alias("key_count"),
+        F.lit(len(per_day)).cast("long").alias("partition_count"),
+    )
 
     def measure(table: Table, key: str) -> DataFrame:
         partition = F.struct(table.partition_by) if table.partition_by else F.lit(None)
-        rows = table.read()
-        # Beside another distinct count, Spark would triple the rows and shuffle the keys padded.
-        keys = rows.select(key).distinct().agg(F.count("*").alias("key_count"))
-        sizes = rows.agg(
+        return table.read().agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.count_distinct(partition).alias("partition_count"),
+            F.count_distinct(F.struct(key)).alias("key_count"),
+            # A value per folder at most. For a second distinct count Spark would triple the rows.
+            F.size(F.collect_set(partition)).cast("long").alias("partition_count"),
         )
-        counts = sizes.crossJoin(keys)
-        return counts.select("table_name", "row_count", "key_count", "partition_count")
 
-    measured = [
+    dimensions = [
         measure(warehouse.airlines, "iata_code"),
         measure(warehouse.airports, "iata_code"),
         measure(warehouse.dates, "dt"),
-        measure(warehouse.flights, "pk"),
     ]
-    return reduce(DataFrame.unionByName, measured)
+    return reduce(DataFrame.unionByName, [*dimensions, fact])
 
 
 def _replace_dates(warehouse: Warehouse, delivered: DataFrame) -> None:

@@ -3,7 +3,8 @@
 from tarmac import session
 from tarmac.plans.load import inventory
 from tests.support.compare import final_plan, rows_of
-from tests.support.rows import facts, flight
+from tests.support.rows import facts, flight, frame
+from tests.support.writes import scanned_tables
 
 
 def test_keys_are_counted_alone_in_tasks_of_bounded_size(spark, warehouse, monkeypatch):
@@ -13,3 +14,27 @@ def test_keys_are_counted_alone_in_tasks_of_bounded_size(spark, warehouse, monke
     assert counts.sparkSession.conf.get("spark.sql.shuffle.partitions") == "6"
     assert "Expand" not in final_plan(counts)
     assert rows_of(counts)[-2:] == [("dim_date", 0, 0, 0), ("fct_flights", 12, 11, 2)]
+
+
+def test_dimensions_are_scanned_once_and_the_fact_for_its_sizes_and_its_keys(spark, warehouse):
+    warehouse.flights.append(facts(spark, [flight(1)]))
+    for table in (warehouse.airlines, warehouse.dates):
+        table.append(frame(spark, [{}], table.schema))
+    scanned = scanned_tables(spark, lambda: inventory(warehouse).collect())
+    assert sorted(scanned) == ["dim_airlines", "dim_date", "fct_flights", "fct_flights"]
+
+
+def test_null_counts_as_one_value_and_a_key_once_in_any_number_of_partitions(spark, warehouse):
+    codes = [("AA", "Utopia"), ("AA", "Utopia"), ("AA", "Oz"), (None, "Oz"), (None, None)]
+    listed = [{"iata_code": code, "country": country} for code, country in codes]
+    warehouse.airlines.append(frame(spark, listed, warehouse.airlines.schema))
+    for table in (warehouse.dates, warehouse.flights):
+        table.append(frame(spark, [{}, {}], table.schema))
+    counts = inventory(warehouse)
+    assert [kind for _, kind in counts.dtypes] == ["string", "bigint", "bigint", "bigint"]
+    assert rows_of(counts) == [
+        ("dim_airlines", 5, 2, 3),
+        ("dim_airports", 0, 0, 0),
+        ("dim_date", 2, 1, 0),
+        ("fct_flights", 2, 1, 1),
+    ]

@@ -19,13 +19,21 @@ def shuffled_columns(spark, job, column):
 
 def scanned_columns(spark, job, column):
     """Run ``job``, and return the columns of each of its file scans that reads ``column``."""
-    scans = []
+    outputs = [re.search(r"Output.*", scan)[0] for scan in _described_scans(spark, job)]
+    scans = [set(re.findall(r"(\w+)#", output)) for output in outputs]
+    return [names for names in scans if column in names]
+
+
+def scanned_tables(spark, job):
+    """Run ``job``, and return the name of a stored table for each scan of it."""
+    return re.findall(r"Location: .*/(\w+)\.parquet", "\n".join(_described_scans(spark, job)))
+
+
+def _described_scans(spark, job):
     for plan in _described_runs(spark, job):
         tree = plan.split("\n\n")[0].split("== Initial Plan ==")[0]
         for node in re.findall(r"Scan (?:parquet|csv) +\((\d+)\)", tree):
-            names = re.search(rf"\({node}\) Scan .*\nOutput.*?: \[(.*)\]", plan)[1]
-            scans.append(set(re.findall(r"(\w+)#", names)))
-    return [names for names in scans if column in names]
+            yield plan.split(f"\n({node}) Scan ")[1].split("\n\n")[0]
 
 
 def _described_writes(spark, job, folder):
