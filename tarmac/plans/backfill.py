@@ -9,6 +9,7 @@ from tarmac.model.details import DETAIL_FIELDS, chosen_details, typed_details
 from tarmac.model.flights import KEY_FIELDS, ROUTE, has_complete_key
 from tarmac.model.views import flights_in, sized_for_flights
 from tarmac.operators.lookup import Lookup, row_bytes
+from tarmac.session import freeing_shuffles
 from tarmac.sources.archive import RAW_SCHEMAS, read_raw
 from tarmac.storage.journal import Journal
 from tarmac.storage.warehouse import Warehouse
@@ -26,6 +27,11 @@ def apply_details(warehouse: Warehouse, feed: DataFrame) -> None:
     Only the feed's days are rewritten, and the others read as null. The outcome does not depend on
     the order of loads or on repeating one, so after a stop the same call finishes the work.
     """
+    with freeing_shuffles(warehouse.spark):
+        _apply_details(warehouse, feed)
+
+
+def _apply_details(warehouse: Warehouse, feed: DataFrame) -> None:
     # The feed is read and typed once. Its text stays with it for the rows that match nothing.
     typed = typed_details(feed, *feed.columns)
     size = F.when(has_complete_key(), row_bytes(typed.select(*KEY_FIELDS, "detail")))
@@ -57,7 +63,8 @@ def backfill_fact_details(spark: SparkSession, archive: str) -> DataFrame:
     """The archive's flights after its feed was applied in two loads, the later half first."""
     spark = sized_for_flights(spark, archive)
     warehouse = Warehouse.scratch(spark)
-    warehouse.flights.append(flights_in(spark, archive))
+    with freeing_shuffles(spark):
+        warehouse.flights.append(flights_in(spark, archive))
     feed, night = read_raw(spark, archive, "flight_details"), F.unix_date("batch_date")
     is_later = night > F.lit(feed.agg(F.avg(night)).first()[0])
     for half in (is_later, ~is_later):

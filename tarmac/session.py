@@ -16,6 +16,7 @@ _BOUNDED_TASKS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
 }
+_FREED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MIN_LISTING_TASKS = 16
 _ROWS_PER_TASK = 500_000
 
@@ -80,6 +81,11 @@ def writing_unsorted(spark: SparkSession, folders: int) -> AbstractContextManage
     return preferring(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(folders + 1)})
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop a step's shuffle files when it ends, not at some later garbage collection."""
+    return preferring(spark, _FREED_SHUFFLES)
+
+
 def sized_for(spark: SparkSession, rows: int) -> SparkSession:
     """A session like ``spark`` in which the tasks over so many ``rows`` stay of bounded size.
 

@@ -1,5 +1,7 @@
 """What applying the second feed costs."""
 
+from pathlib import Path
+
 import pytest
 
 from tarmac.operators import lookup
@@ -46,3 +48,18 @@ def test_unmatched_rows_stay_as_delivered_and_unkeyed_ones_touch_no_day(spark, w
     assert rows_of(unmatched_details(warehouse).read()) == rows_of(unmatched)
     assert values_of(warehouse.extended_flights.read(), "tail_number") == [None] * 3 + ["N2"] * 2
     assert others <= data_files(warehouse.flights).items()
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_load_leaves_no_shuffle_files(spark, warehouse):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    warehouse.flights.append(facts(spark, [flight(1)]))
+    before = shuffle_files()
+    apply_details(warehouse, raw(spark, [flight(1) | {"tail_num": "N1"}], "flight_details"))
+    assert values_of(warehouse.extended_flights.read(), "tail_number") == ["N1"]
+    assert shuffle_files() <= before
